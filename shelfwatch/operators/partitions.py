@@ -1,0 +1,11 @@
+"""Keeping every core busy on input that is small on disk but costly per row."""
+
+from pyspark.sql import DataFrame
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that were read from fewer files than there are cores. Larger input isn't shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores)

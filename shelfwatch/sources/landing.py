@@ -1,0 +1,29 @@
+"""Folders of JSON-lines files, one file per delivery of scraped records."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfwatch.operators.ordered import total, with_preceding
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file, blank ones included, with the columns of ``landing_lines``.
+
+    ``batch_id`` is the last number in the file's name before its extensions, or a hash of the name if
+    there is none. Large files are read in blocks, and lines are numbered from 1 across them.
+    """
+    name = F.col("_metadata.file_name")
+    number = F.regexp_extract(F.substring_index(name, ".", 1), r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
+    lines = (
+        spark.read.schema("json_text string")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+            F.coalesce(number, F.xxhash64(name)).alias("batch_id"),
+            "json_text",
+        )
+    )
+    counted = with_preceding(lines, ["file"], ["place"], slice_by=F.col("block"), earlier=total(F.lit(1)))
+    return counted.selectExpr("batch_id", "earlier + 1 AS line_no", "json_text")

@@ -1,0 +1,19 @@
+"""Landing folders of Parquet files, read as streams."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwatch.schemas import INPUT_TABLES
+
+
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files at ``path``, a folder or a single file, with the declared schema of an input ``table``."""
+    reader = spark.readStream.schema(INPUT_TABLES[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # By default a file is ignored if it was last modified a week before the newest one, as a late one may be.
+    reader = reader.option("maxFileAge", "36500d")
+    # A plain path would have to be a folder; a pattern that matches just that path may also be a file.
+    parent, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", str(path).rstrip("/")).rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
