@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.common import let
+
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -32,5 +34,4 @@ def json_object(line: Column | str, keys: Sequence[str]) -> Column:
         closed = (F.size(elements) == 2) & F.get(elements, 1)["__end__"].isNotNull()
         return F.when(wrapper["__corrupt__"].isNull() & closed, F.get(elements, 0))
 
-    # Going through a one-element array parses the line once, however often the result is looked at.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return let(parsed, unwrap)

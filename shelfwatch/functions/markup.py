@@ -1,7 +1,8 @@
 """Finding elements, attributes and text in HTML with Spark's regular expression functions.
 
-A page goes through ``visible_markup`` first. A found element is a string that runs from just after
-its tag name to its end tag, such as `` id="7"><b>Tea</b>``, and can be searched in turn.
+A page goes through ``tidy_markup`` first, after which every tag is written the way a browser writes it. A
+found element is a string that runs from just after its tag name to its end tag, such as
+`` id="7"><b>Tea</b>``, and can be searched in turn.
 """
 
 import re
@@ -11,13 +12,15 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.common import first_capture, let
+
 # How many levels of its own tag an element may hold before an inner end tag is taken for its own.
 MAX_NESTING = 32
 
-_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)[\s>].*?(?:</\1\s*>|\z))"
-_START_TAG = r"""<[a-zA-Z](?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
-_BRACKET_IN_VALUE = r"""=\s*+(?:"[^"<>]*+|'[^'<>]*+)[<>]"""
-_OTHER_ATTRIBUTE = r"""[\s/]*+(?!(?i:{name})[\s=>])[^\s/=>]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
+_HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|s(cript|tyle)[\s>].*?(?:</s\1\s*>|\z))"
+_UNTIDY = r"""<(?!!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*(?:="[^"<>]*")?)*+>)"""
+_TAG = r"""</?[a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
+_ATTRIBUTE = r"""(?<=[\s"'/])([^\s"'/=<>]+)(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
 _ENTITIES = " ".join(f"&{name};={chr(code)}" for name, code in (name2codepoint | {"apos": 39}).items())
 
 
@@ -31,44 +34,55 @@ class Element:
 
     def pattern(self, nested: bool) -> str:
         """Captures such an element. With ``nested``, the search goes on inside it instead of after it."""
-        tests = [f"(?={_up_to_value('class')}{_among_words(word)})" for word in self.classes.split()]
+        wanted = [("class", rf'(?:[^"]*\s)??{re.escape(word)}[\s"]') for word in self.classes.split()]
         if self.having:
-            name, value = self.having[0], re.escape(self.having[1])
-            tests.append(rf"""(?={_up_to_value(name)}(?:"{value}"|'{value}'|{value}[\s>]))""")
-        tag = rf"(?i:{self.tag})(?=[\s/>])"
-        element = "([^>]*+>)" if self.tag == "img" else f"({_up_to_end_tag(tag)})"
-        return f"<{tag}{''.join(tests)}" + (f"(?={element})" if nested else element)
-
+            wanted.append((self.having[0], f'{re.escape(self.having[1])}"'))
+        tests = "".join(f"(?={_up_to_value(name)}{value})" for name, value in wanted) or "(?=[ >])"
+        element = "([^>]*>)" if self.tag == "img" else f"({_up_to_end_tag(self.tag)})"
+        return f"<{self.tag}{tests}" + (f"(?={element})" if nested else element)
 
-def _up_to_value(attribute_name: str) -> str:
-    others = _OTHER_ATTRIBUTE.format(name=attribute_name)
-    return rf"(?:{others})*+[\s/]*+(?i:{attribute_name})\s*+=\s*+"
 
-
-def _among_words(word: str) -> str:
-    word = re.escape(word)
-    return rf"""(?:"(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>])"""
+def _up_to_value(name: str) -> str:
+    return f'(?:(?! {name}=) [^ =>]+(?:="[^"]*")?)*+ {name}="'
 
 
 def _up_to_end_tag(tag: str) -> str:
     """Skips inner pairs of the same tag. Nothing backtracks, so the time is linear in the text."""
-    content = f"(?:[^<]++|<(?!/{tag}))*+"
+    content = f"(?:[^<]+|<(?!/{tag}>))*+"
     for _ in range(MAX_NESTING):
-        content = f"(?:[^<]++|<(?!/?{tag})|<(?!/){content}<?+)*+"
+        content = f"(?:<(?!/?{tag}[ >])[^<]*|[^<]+|<(?!/){content}<?)*+"
     return content
 
 
-def visible_markup(html: Column) -> Column:
-    """The page without comments, scripts and styles, and with angle brackets in attribute values escaped."""
+def tidy_markup(html: Column) -> Column:
+    """The page without comments, scripts and styles, and with every tag in the form a browser writes.
+
+    That form has lower-case names and double-quoted values without angle brackets. Only pages with some
+    other tag pay for being rewritten.
+    """
+
+    def tidy(visible: Column) -> Column:
+        pieces = F.regexp_extract_all(html, F.lit(f"{_HIDDEN}|{_TAG}|<|[^<]+"), 0)
+        rewritten = F.transform(
+            pieces,
+            lambda piece: F.when(piece.rlike(rf"\A{_HIDDEN}"), "")
+            .when(piece.rlike(rf"\A{_TAG}"), _tidy_tag(piece))
+            .otherwise(piece),
+        )
+        return F.when(visible.rlike(_UNTIDY), F.array_join(rewritten, "")).otherwise(visible)
+
+    return let(F.regexp_replace(html, _HIDDEN, ""), tidy)
+
 
-    def escape_brackets(piece: Column) -> Column:
-        inside = piece.substr(F.lit(2), F.length(piece) - 2)
-        escaped = F.regexp_replace(F.regexp_replace(inside, "<", "&lt;"), ">", "&gt;")
-        return F.when(piece.rlike(rf"\A{_START_TAG}\z"), F.format_string("<%s>", escaped)).otherwise(piece)
+def _tidy_tag(tag: Column) -> Column:
+    def tidy_attribute(pair: Column) -> Column:
+        name, value = (F.regexp_extract(F.concat(F.lit(" "), pair), _ATTRIBUTE, group) for group in (1, 2))
+        for character, entity in (('"', "&quot;"), ("<", "&lt;"), (">", "&gt;")):
+            value = F.regexp_replace(value, character, entity)
+        return F.format_string(' %s="%s"', F.lower(name), value)
 
-    pieces = F.regexp_extract_all(html, F.lit(f"{_HIDDEN}|{_START_TAG}|<|[^<]++"), 0)
-    escaped_page = F.array_join(F.transform(pieces, escape_brackets), "")
-    return F.regexp_replace(F.when(html.rlike(_BRACKET_IN_VALUE), escaped_page).otherwise(html), _HIDDEN, "")
+    attributes = F.transform(F.regexp_extract_all(tag, F.lit(_ATTRIBUTE), 0), tidy_attribute)
+    return F.concat(F.lower(F.regexp_extract(tag, r"</?[^\s/>]+", 0)), F.array_join(attributes, ""), F.lit(">"))
 
 
 def find_all(markup: Column | str, *path: Element) -> Column:
@@ -85,18 +99,17 @@ def find_first(markup: Column | str, *path: Element) -> Column:
 
 def attribute(element: Column | str, name: str) -> Column:
     """The decoded value of one of the element's own attributes, or null."""
-    value = rf"""\A{_up_to_value(name)}["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return decode_entities(F.get(F.regexp_extract_all(element, F.lit(value)), 0))
+    return decode_entities(first_capture(element, rf'\A{_up_to_value(name)}([^"]*)'))
 
 
 def text(element: Column | str) -> Column:
     """The element's decoded text without inner tags, not trimmed."""
-    return decode_entities(F.regexp_replace(element, r"(?:\A|</?[a-zA-Z])[^>]*+>?", ""))
+    return decode_entities(F.regexp_replace(element, r"(?:\A|</?[a-z])[^>]*>?", ""))
 
 
 def trimmed_text(element: Column | str) -> Column:
     """``text`` without the white space and control characters around it. No-break spaces stay."""
-    return F.btrim(text(element), F.lit("".join(map(chr, range(0x21)))))
+    return F.regexp_extract(text(element), r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?", 0)
 
 
 def decode_entities(encoded: Column) -> Column:
@@ -106,7 +119,7 @@ def decode_entities(encoded: Column) -> Column:
         named = F.try_element_at(F.str_to_map(F.lit(_ENTITIES), F.lit(" "), F.lit("=")), piece)
         return F.when(piece.startswith("&"), F.coalesce(named, _numbered(piece), piece)).otherwise(piece)
 
-    pieces = F.regexp_extract_all(encoded, F.lit(r"&#?\w++;|&|[^&]++"), 0)
+    pieces = F.regexp_extract_all(encoded, F.lit(r"[^&]+|&#?\w+;|&"), 0)
     return F.array_join(F.transform(pieces, decode), "")
 
 
@@ -116,6 +129,6 @@ def _numbered(entity: Column) -> Column:
         F.conv(F.regexp_extract(entity, r"&#0*([0-9]{1,7});", 1), 10, 16),
         F.conv(F.regexp_extract(entity, r"(?i)&#x0*([0-9a-f]{1,6});", 1), 16, 16),
     )
-    code = F.lpad(hex_digits, 8, "0")
-    is_character = code.rlike("^00(0.|10)") & ~code.rlike("^0000D[89A-F]")
-    return F.decode(F.unhex(F.when(is_character, code)), "UTF-32")
+    # Code points above U+10FFFF and surrogates are no characters.
+    code = first_capture(F.lpad(hex_digits, 8, "0"), r"\A(?!0000D[89A-F])(00(?:0.|10).*)")
+    return F.decode(F.unhex(code), "UTF-32")

@@ -2,17 +2,23 @@
 
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014). The number of passes grows only with the logarithm of the longest chain, and the number of edges
-never grows.
+never grows. Before each pass, every task also joins up the edges that it happens to hold, which saves passes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import lookup, with_group_values
 from shelfwatch.sources.scratch import materialize
 
+# How many Arrow batches, of 10,000 edges by default, a task holds in memory at a time.
+_BATCHES_AT_ONCE = 200
+
 
 def links_by_shared_value(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Links ``(a, b)`` that connect the ids with equal ``keys``: one per row, to the lowest of those ids."""
@@ -21,9 +27,9 @@ def links_by_shared_value(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_component(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
     """Add the lowest id that each row's unique ``id`` is connected to through any chain of ``links``."""
-    edges = materialize(_downward(links))
+    edges = materialize(_join_up_locally(_downward(links)))
     while not _is_flat(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_join_up_locally(_small_star(_large_star(edges))))
     roots = edges.selectExpr("a AS id", f"b AS {name}")
     return rows.join(roots, "id", "left").withColumn(name, F.coalesce(name, "id"))
 
@@ -46,6 +52,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _downward(with_lowest.selectExpr("if(b = lowest, a, b) AS a", "lowest AS b"))
 
 
+def _join_up_locally(edges: DataFrame) -> DataFrame:
+    """Replace each task's edges by ones that lead straight to the lowest node that they connect."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Defined here so that it travels with the job, and executors need not have the package."""
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            held = pa.Table.from_batches(chunk)
+            nodes, places = np.unique(np.concatenate([held["a"], held["b"]]), return_inverse=True)
+            a, b = np.split(places, 2)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            moved = nodes[root] != nodes
+            yield pa.record_batch({"a": nodes[moved], "b": nodes[root][moved]})
+
+    return edges.mapInArrow(flatten, "a bigint, b bigint")
+
+
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every node that has an edge downward has no other edge, so that it points to its root."""
     ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, points_down)")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.sizes import has_small_input, is_broadcastable
+
 HOT_KEY_ROWS = 1_000
 SALTED_KEYS = 256
 MIN_SALTS = 32
@@ -25,13 +27,18 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``values``, which has few rows per key, without sending a hot key to one task.
 
-    The rows of the most frequent keys are salted with a hash of ``spread_by``, which should tell the
-    rows of a key apart, and their values are repeated for every salt. Any other key is small or holds
-    less than 1/``SALTED_KEYS`` of the rows. The salt also gives both sides a shuffle of their own,
-    without which adaptive execution cannot split what skew remains. Spark broadcasts ``values`` when
-    it finds them small enough.
+    Small ``rows`` need no care, and ``values`` of a checked small size are broadcast. Otherwise the rows of
+    the most frequent keys are salted with a hash of ``spread_by``, which should tell the rows of a key
+    apart, and their values are repeated for every salt. Any other key is small or holds less than
+    1/``SALTED_KEYS`` of the rows. The salt also gives both sides a shuffle of their own, without which
+    adaptive execution cannot split what skew remains.
     """
-    salts = salt_count(rows)
+    if has_small_input(rows):
+        return rows.join(values, list(keys), how)
+    if is_broadcastable(values):
+        return rows.join(F.broadcast(values), list(keys), how)
+
+    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key_hash = F.xxhash64(*keys)
     hot_hashes = (
         rows.groupBy(key_hash.alias("key_hash"))
@@ -55,11 +62,6 @@ def with_group_values(
     return lookup(rows, values, keys, spread_by)
 
 
-def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is split: enough to reach every shuffle partition."""
-    return max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

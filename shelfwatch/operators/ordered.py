@@ -109,16 +109,11 @@ def with_tile(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiles:
 
 
 def with_tile_of_small_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    tiles: int,
-    name: str,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiles: int, name: str
 ) -> DataFrame:
-    """``ntile`` for many groups, most of them small: only those above ``max_window_rows`` are sliced."""
+    """``ntile`` for many groups, most of them small: only those above ``MAX_WINDOW_ROWS`` are sliced."""
     tile = F.ntile(tiles).over(Window.partitionBy(*keys).orderBy(*order))
-    large_groups = rows.groupBy(*keys).agg((F.count("*") > max_window_rows).alias("_large")).where("_large")
+    large_groups = rows.groupBy(*keys).agg((F.count("*") > MAX_WINDOW_ROWS).alias("_large")).where("_large")
     if large_groups.isEmpty():
         return rows.withColumn(name, tile)
 

@@ -1,19 +1,20 @@
 """The catalog jobs on a data folder. They write to a sandbox and leave the folder as it is."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.defaults import LOAD_TIME
-from shelfwatch.operators.partitions import use_all_cores
+from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.catalog import archive, backfill, current, repair, summary
-from shelfwatch.plans.catalog.database_load import load_and_summarise
+from shelfwatch.plans.catalog.database_load import load_into_database
 from shelfwatch.plans.catalog.load import CatalogLoad, load_batch
 from shelfwatch.plans.intake.admission import admit_pages, admit_records
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.schemas import CATALOG_TABLES
-from shelfwatch.sources.database import Database, embedded_database
+from shelfwatch.sources.database import Database, EmbeddedDatabase
 from shelfwatch.sources.scratch import materialize, scratch_folder
 from shelfwatch.sources.store import Store
 
@@ -82,11 +83,11 @@ def database_catalog_load(
     store = Store(spark, data_dir).sandbox()
     listings = admit_records(store.read("raw_listings"), store, "database")
     if database:
-        return load_and_summarise(listings, database, load_time)
-    with embedded_database(spark) as embedded:
+        return load_into_database(listings, database, load_time)
+    with closing(EmbeddedDatabase(spark)) as embedded:
         for name, rows in _catalog(store).items():
-            embedded.create(name, rows)
-        return load_and_summarise(listings, embedded, load_time)
+            embedded.copy_in(name, rows)
+        return load_into_database(listings, embedded, load_time)
 
 
 def backfill_prices_by_batch(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:

@@ -1,5 +1,7 @@
 """The price level of each keyword: its spread, and indices that compare like with like."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -62,35 +64,54 @@ def weekly_fixed_effects(skus: DataFrame, history: DataFrame) -> DataFrame:
         normal_matrix = np.diag(weeks.products) - shared
         effects = np.where(linked, 0.0, np.nan)
         effects[free] = np.linalg.solve(normal_matrix[np.ix_(free, free)], weeks.deviation.to_numpy()[free])
-        index = weeks.rename(columns={"week": "week_start", "products": "product_count"})
-        return index[["keyword", "week_start", "product_count"]].assign(price_index=100 * np.exp(effects))
+        return weeks[["keyword", "week", "products"]].assign(effect=effects)
 
+    series = (
+        _closing_prices(history, F.unix_date(week_of("created")).alias("week"))
+        .groupBy("fk_sku_id")
+        .agg(F.expr("collect_list(struct(week, ln(price) AS level)) AS series"))
+        .join(product_keywords(skus), "fk_sku_id")
+        .select("keyword", "series.week", "series.level")
+    )
     return (
-        _week_by_week_cells(skus, history)
+        _normal_equations(series)
         .groupBy("keyword")
-        .applyInPandas(solve, "keyword string, week_start date, product_count bigint, price_index double")
+        .applyInPandas(solve, "keyword string, week int, product_count bigint, effect double")
+        .selectExpr(
+            "keyword", "date_from_unix_date(week) AS week_start", "product_count", "100 * exp(effect) AS price_index"
+        )
     )
 
 
-def _week_by_week_cells(skus: DataFrame, history: DataFrame) -> DataFrame:
-    """Per keyword and pair of weeks, sums over the products that have a price in both.
+def _normal_equations(series: DataFrame) -> DataFrame:
+    """Sum one row per product, with its weeks and log prices, into a week-by-week matrix per keyword.
 
-    ``shared`` adds 1 / the product's number of weeks. ``deviation`` adds its log price in the first week
-    of the pair minus its mean log price. A product's list of weeks is bounded by the calendar.
+    A cell's ``shared`` adds up 1 / (number of weeks) of the products priced in both of its weeks. On the
+    diagonal, ``products`` counts the week's products and ``deviation`` adds up how far their log prices lie
+    from each one's own mean. The calendar bounds both a product's row and a keyword's matrix.
     """
+
+    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for keyword, products in batch.groupby("keyword"):
+                counts = products.week.map(len).to_numpy()
+                row = np.repeat(np.arange(len(products)), counts)
+                weeks, column = np.unique(np.concatenate(products.week.to_list()), return_inverse=True)
+                levels = np.concatenate(products.level.to_list())
+                deviations = levels - (np.bincount(row, levels) / counts)[row]
+                priced = np.zeros((len(products), len(weeks)))
+                priced[row, column] = 1
+                shared = (priced.T / counts) @ priced
+                i, j = shared.nonzero()
+                cells = {"keyword": keyword, "week": weeks[i], "other_week": weeks[j], "shared": shared[i, j]}
+                sums = {"products": np.bincount(column)[i], "deviation": np.bincount(column, deviations)[i]}
+                yield pd.DataFrame(cells | sums)
+
+    cell = "keyword string, week int, other_week int, shared double, products bigint, deviation double"
     return (
-        _closing_prices(history, week_of("created").alias("week"))
-        .groupBy("fk_sku_id")
-        .agg(F.expr("collect_list(struct(week, ln(price) AS level)) AS weeks"), F.expr("avg(ln(price)) AS mean"))
-        .join(product_keywords(skus), "fk_sku_id")
-        .selectExpr("keyword", "mean", "weeks.week AS all_weeks", "inline(weeks)")
-        .selectExpr("*", "size(all_weeks) AS week_count", "explode(all_weeks) AS other_week")
+        series.mapInPandas(accumulate, cell)
         .groupBy("keyword", "week", "other_week")
-        .agg(
-            F.expr("count(*) AS products"),
-            F.expr("sum(1 / week_count) AS shared"),
-            F.expr("sum(level - mean) AS deviation"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("shared", "products", "deviation")))
     )
 
 

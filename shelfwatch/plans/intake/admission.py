@@ -1,6 +1,7 @@
 """Letting input into a store: what is usable goes to ``listings``, the rest to quarantine with a reason.
 
-Each function writes under a ``write_id`` and does nothing new when called again with the same one.
+Each function writes under a ``write_id`` and adds nothing when called again with the same one. In ``strict``
+mode, anything in quarantine fails the job before a listing is written.
 """
 
 from pyspark.sql import DataFrame
@@ -8,50 +9,55 @@ from pyspark.sql import functions as F
 
 from shelfwatch.defaults import SHOP_URL
 from shelfwatch.plans.intake.landing import classify_lines
-from shelfwatch.plans.intake.listings import rejected_records, require_valid, to_listings
+from shelfwatch.plans.intake.listings import rejected_records, to_listings
 from shelfwatch.plans.intake.pages import scan_pages, scanned_records, unusable_pages
-from shelfwatch.sources.scratch import cached
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.scratch import scratch_table
+from shelfwatch.sources.store import Store, Table
 
 
-def quarantine_records(records: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
-    """Write the invalid records to ``rejected_listings`` and return them. If ``strict``, fail instead."""
-    if strict:
-        require_valid(records)
-    quarantine = store.table("rejected_listings")
-    quarantine.append(rejected_records(records), write_id)
-    return quarantine.written_by(write_id)
+class RejectedInputError(ValueError):
+    """A job in strict mode met input that it cannot use."""
+
+
+def quarantine(rejected: DataFrame, table: Table, write_id: str, strict: bool = False) -> None:
+    """Append rows that have a ``reason`` to a quarantine table."""
+    table.append(rejected, write_id)
+    if strict and (example := table.written_by(write_id).select("reason").first()):
+        raise RejectedInputError(f"Input was rejected, for instance as {example.reason}; see table {table.name}.")
 
 
 def admit_records(records: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit scraped text records and return the listings that were written."""
-    quarantine_records(records, store, write_id, strict)
+    quarantine(rejected_records(records), store.table("rejected_listings"), write_id, strict)
     return _append_listings(to_listings(records), store, write_id)
 
 
-def admit_pages(pages: DataFrame, store: Store, write_id: str, shop_url: str = SHOP_URL) -> DataFrame:
+def admit_pages(
+    pages: DataFrame, store: Store, write_id: str, strict: bool = False, shop_url: str = SHOP_URL
+) -> DataFrame:
     """Admit the records on saved result pages and return the listings that were written."""
-    with cached(scan_pages(pages, shop_url)) as scanned:
-        return admit_scanned_pages(scanned, store, write_id)
+    with scratch_table(scan_pages(pages, shop_url)) as scanned:
+        return admit_scanned_pages(scanned, store, write_id, strict)
 
 
-def admit_scanned_pages(scanned: DataFrame, store: Store, write_id: str) -> DataFrame:
+def admit_scanned_pages(scanned: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit the result of ``scan_pages`` and return the listings that were written."""
     records = scanned_records(scanned)
-    store.table("rejected_pages").append(unusable_pages(scanned), write_id)
-    store.table("rejected_cards").append(rejected_records(records), write_id)
+    quarantine(unusable_pages(scanned), store.table("rejected_pages"), write_id, strict)
+    quarantine(rejected_records(records), store.table("rejected_cards"), write_id, strict)
     return _append_listings(to_listings(records), store, write_id)
 
 
-def admit_lines(lines: DataFrame, store: Store, write_id: str) -> DataFrame:
+def admit_lines(lines: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit the lines of landed JSON files and return the listings that were written."""
-    with cached(classify_lines(lines)) as classified:
-        return admit_classified_lines(classified, store, write_id)
+    with scratch_table(classify_lines(lines)) as classified:
+        return admit_classified_lines(classified, store, write_id, strict)
 
 
-def admit_classified_lines(classified: DataFrame, store: Store, write_id: str) -> DataFrame:
+def admit_classified_lines(classified: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit the result of ``classify_lines`` and return the listings that were written."""
-    store.table("rejected_lines").append(classified.where("status IN ('corrupt', 'invalid')"), write_id)
+    unusable = classified.where("status IN ('corrupt', 'invalid')")
+    quarantine(unusable, store.table("rejected_lines"), write_id, strict)
     return _append_listings(classified.where("status = 'valid'"), store, write_id)
 
 

@@ -5,23 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.json_text import json_object
 from shelfwatch.plans.intake.listings import LISTING_COLUMNS, check_records
-from shelfwatch.schemas import RECORD
-
-# The keys of a landed object, in the order of the record's columns.
-JSON_KEYS = (
-    "KeyWord",
-    "Brand",
-    "SKU_ID",
-    "Product",
-    "Price",
-    "Ratings",
-    "Stars",
-    "Create",
-    "url",
-    "img_url",
-    "BaseSize",
-    "source",
-)
+from shelfwatch.schemas import RECORD, RECORD_KEYS
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -29,8 +13,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Valid lines get the columns of a listing. The others keep their ``json_text`` and get a ``reason``.
     """
-    fields = [f"object.{key} AS {name}" for key, name in zip(JSON_KEYS, RECORD.names, strict=True)]
-    records = lines.withColumn("object", json_object("json_text", JSON_KEYS)).selectExpr("*", *fields)
+    fields = [f"object.{key} AS {name}" for key, name in zip(RECORD_KEYS, RECORD.names, strict=True)]
+    records = lines.withColumn("object", json_object("json_text", RECORD_KEYS)).selectExpr("*", *fields)
     status = r"""
         CASE WHEN NOT json_text RLIKE r'[^\x00-\x20]' THEN 'blank'
              WHEN object IS NULL THEN 'corrupt'

@@ -28,18 +28,15 @@ _TYPED = {
 LISTING_COLUMNS = tuple(_TYPED.get(name, name) for name in LISTING.names)
 
 
-class InvalidRecordError(ValueError):
-    """A job in strict mode met a record that cannot be typed."""
-
-
 def check_records(records: DataFrame) -> DataFrame:
     """Add ``typed_price``, ``typed_ratings``, ``created`` and the first ``reason`` to reject a record, if any."""
-    converted = {
-        "typed_price": price_digits("price"),
-        "typed_ratings": review_count(F.col("ratings")),
-        "created": run_time(F.col("create_time")),
-    }
-    return records.withColumns(converted).withColumn("reason", F.expr(_REASON))
+    converted = F.struct(
+        price_digits("price").alias("typed_price"),
+        review_count(F.col("ratings")).alias("typed_ratings"),
+        run_time(F.col("create_time")).alias("created"),
+    )
+    # As plain columns, the conversions would be copied into any later filter on the reason and run twice.
+    return records.select("*", F.inline(F.array(converted))).withColumn("reason", F.expr(_REASON))
 
 
 def to_listings(records: DataFrame, *keep: str) -> DataFrame:
@@ -50,9 +47,3 @@ def to_listings(records: DataFrame, *keep: str) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that ``to_listings`` leaves out, unchanged, each with its ``reason``."""
     return check_records(records).where("reason IS NOT NULL").select(*records.columns, "reason")
-
-
-def require_valid(records: DataFrame) -> None:
-    """Strict mode: raise ``InvalidRecordError`` if any record is invalid."""
-    for record in rejected_records(records).take(1):
-        raise InvalidRecordError(f"{record.reason}: {record}")

@@ -7,15 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.defaults import DATA_SOURCE, SHOP_URL, UNKNOWN_BRAND
-from shelfwatch.functions.markup import (
-    Element,
-    attribute,
-    find_all,
-    find_first,
-    text,
-    trimmed_text,
-    visible_markup,
-)
+from shelfwatch.functions.common import first_capture
+from shelfwatch.functions.markup import Element, attribute, find_all, find_first, text, tidy_markup, trimmed_text
 from shelfwatch.functions.times import time_text
 from shelfwatch.schemas import RECORD
 
@@ -128,7 +121,7 @@ def facet_coverage(pages: DataFrame) -> DataFrame:
 
 
 def _with_markup(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("markup", visible_markup(F.coalesce("html", F.lit(""))))
+    return pages.withColumn("markup", tidy_markup(F.coalesce("html", F.lit(""))))
 
 
 def _with_part_lists(pages: DataFrame) -> DataFrame:
@@ -163,7 +156,7 @@ def _read_cards(pages: DataFrame, cards: Column, shop_url: str, *keep: str) -> D
         F.coalesce(ticked_label, F.lit(UNKNOWN_BRAND)).alias("brand"),
         time_text("run_time").alias("create_time"),
     )
-    stars = _capture(trimmed_text(find_first("card.rating", *STARS_TEXT)), STARS_PATTERN)
+    stars = first_capture(trimmed_text(find_first("card.rating", *STARS_TEXT)), STARS_PATTERN)
     return with_cards.select("*", F.posexplode_outer("cards").alias("card_no", "card")).select(
         *page_columns,
         F.expr("if(card_no IS NULL, html, NULL) AS html"),
@@ -172,7 +165,7 @@ def _read_cards(pages: DataFrame, cards: Column, shop_url: str, *keep: str) -> D
         attribute("card.article", "id").alias("sku_id"),
         trimmed_text(find_first("card.title", Element("h3"))).alias("product"),
         trimmed_text(find_first("card.price", Element("p"))).alias("price"),
-        _capture(text(find_first("card.rating", *REVIEWS_TEXT)), REVIEWS_PATTERN).alias("ratings"),
+        first_capture(text(find_first("card.rating", *REVIEWS_TEXT)), REVIEWS_PATTERN).alias("ratings"),
         F.replace(stars, F.lit(" sur "), F.lit("/")).alias("stars"),
         "create_time",
         F.concat(F.lit(shop_url), attribute(find_first("card.title", Element("a")), "href")).alias("url"),
@@ -180,8 +173,3 @@ def _read_cards(pages: DataFrame, cards: Column, shop_url: str, *keep: str) -> D
         text(find_first("card.size", *SIZE_TEXT)).alias("base_size"),
         F.lit(DATA_SOURCE).alias("data_source"),
     )
-
-
-def _capture(value: Column, pattern: str) -> Column:
-    """The first capture, which may be empty; null if the pattern doesn't match."""
-    return F.get(F.regexp_extract_all(value, F.lit(pattern)), 0)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators.partitions import use_all_cores
+from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.intake import admission, landing, listings, pages
 from shelfwatch.sources.landing import read_landing_folder
 from shelfwatch.sources.scratch import materialize
@@ -15,14 +15,16 @@ def typed_listings(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """The valid scraped records as typed listings; the others are quarantined or, if strict, fail the job."""
     store = Store(spark, data_dir).sandbox()
     records = store.read("raw_listings")
-    admission.quarantine_records(records, store, _WRITE_ID, strict)
+    admission.quarantine(listings.rejected_records(records), store.table("rejected_listings"), _WRITE_ID, strict)
     return listings.to_listings(records)
 
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the scraped records that can't be typed, each with its reason."""
     store = Store(spark, data_dir).sandbox()
-    return admission.quarantine_records(store.read("raw_listings"), store, _WRITE_ID)
+    table = store.table("rejected_listings")
+    admission.quarantine(listings.rejected_records(store.read("raw_listings")), table, _WRITE_ID)
+    return table.written_by(_WRITE_ID)
 
 
 def ingest_landing_files(spark: SparkSession, data_dir: str, landing_folder: str | None = None) -> DataFrame:
@@ -41,7 +43,7 @@ def extract_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scraped text record per product title on the saved pages; pages without any are quarantined."""
     store = Store(spark, data_dir).sandbox()
     scanned = materialize(pages.scan_pages(_read_pages(spark, data_dir)))
-    store.table("rejected_pages").append(pages.unusable_pages(scanned), _WRITE_ID)
+    admission.quarantine(pages.unusable_pages(scanned), store.table("rejected_pages"), _WRITE_ID)
     return pages.scanned_records(scanned)
 
 

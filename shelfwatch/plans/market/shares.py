@@ -13,6 +13,7 @@ from shelfwatch.operators.ordered import total, with_preceding
 from shelfwatch.plans.catalog.current import with_brand_name
 from shelfwatch.plans.history.observations import closing_values, month_before
 from shelfwatch.schemas import TABLES
+from shelfwatch.sources.database import Database
 from shelfwatch.sources.scratch import materialize
 from shelfwatch.sources.store import Store
 
@@ -58,6 +59,14 @@ def publish_report(store: Store, report_time: datetime) -> DataFrame:
     return table.written_by(write_id)
 
 
+def publish_report_to_database(database: Database, report_time: datetime) -> None:
+    """Append the report on a database's catalog tables to its ``market_share`` table."""
+    skus = database.read("skus", "id", "fk_brand_id", "sku_id", "keyword", "product", "created")
+    ratings = database.read("sku_ratings", "fk_sku_id", "ratings")
+    prices = database.read("sku_prices", "fk_sku_id", "price")
+    database.append("market_share", share_report(skus, ratings, prices, report_time))
+
+
 def top_products(revenues: DataFrame, places: int = 10) -> DataFrame:
     """Each keyword's leading rows of ``product_revenues``. A task passes on only its own leaders."""
     revenues = materialize(revenues)

@@ -17,7 +17,7 @@ MAX_PRICES_PER_TASK = 200_000
 _START_SIXTHS = (1, 3, 5)
 
 
-def price_tiers(skus: DataFrame, prices: DataFrame, max_prices_per_task: int = MAX_PRICES_PER_TASK) -> DataFrame:
+def price_tiers(skus: DataFrame, prices: DataFrame) -> DataFrame:
     """Per keyword and non-empty ``tier``: its ``centre``, number of products and price range.
 
     A pass gives each product to the nearest centre, the lower tier on ties, and moves each centre to the
@@ -27,7 +27,7 @@ def price_tiers(skus: DataFrame, prices: DataFrame, max_prices_per_task: int = M
     passes run on those counts in one task; for any other, each pass is a Spark job.
     """
     counts = materialize(value_counts(skus.join(current_prices(prices), "id"), ["keyword"], "price"))
-    large = counts.groupBy("keyword").count().where(F.col("count") > max_prices_per_task).select("keyword")
+    large = counts.groupBy("keyword").count().where(F.col("count") > MAX_PRICES_PER_TASK).select("keyword")
     if large.isEmpty():
         centres = _centres_within_tasks(counts)
     else:

@@ -31,6 +31,22 @@ RECORD = _schema(
     data_source=TEXT,
 )
 
+# What the scraper calls those columns in its maps and JSON objects, in the same order.
+RECORD_KEYS = (
+    "KeyWord",
+    "Brand",
+    "SKU_ID",
+    "Product",
+    "Price",
+    "Ratings",
+    "Stars",
+    "Create",
+    "url",
+    "img_url",
+    "BaseSize",
+    "source",
+)
+
 # A validated and typed record.
 LISTING = _schema(
     keyword=TEXT,

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of each expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds, so a stream would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -20,5 +22,6 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
             "spark.sql.shuffle.partitions": str(local_cores),
             # Local files are cheap to open, so even small ones are worth splitting among the cores.
             "spark.sql.files.openCostInBytes": "128k",
+            "spark.sql.artifact.isolation.enabled": "false",
         }
     return SparkSession.builder.appName("shelfwatch").config(map=chosen | (settings or {})).getOrCreate()

@@ -1,5 +1,7 @@
 """The few file operations that tables need, on whatever file system Spark is set up for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,9 +25,17 @@ class Location:
         """Create an empty file, failing if it exists."""
         self._file_system.create(self._path, False).close()
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that is removed when the application ends, failing if it exists."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Location):
+    """A new folder with a random name under ``parent``. It is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/shelfwatch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)

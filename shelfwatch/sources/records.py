@@ -1,0 +1,16 @@
+"""Scraped records that a scraper hands over in memory."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwatch.schemas import INPUT_TABLES, RECORD_KEYS
+
+
+def records_from_maps(spark: SparkSession, records: Iterable[Mapping[str, str | None]], batch_id: int) -> DataFrame:
+    """One run's records, keyed like landed JSON objects, with the columns of ``raw_listings``.
+
+    A missing key gives null. This is for the few hundred records of a run; anything larger belongs in files.
+    """
+    rows = [(batch_id, *(record.get(key) for key in RECORD_KEYS)) for record in records]
+    return spark.createDataFrame(rows, INPUT_TABLES["raw_listings"])

@@ -1,13 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.sources.files import Location
+from shelfwatch.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,9 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder in the shared folder. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/shelfwatch-{uuid.uuid4().hex}"
-    Location(spark, folder).make_temporary_folder()
-    return folder
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,17 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a checkpoint this cuts the lineage, but later plans also see the true size of the rows and
     read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the writes of a block. Lost parts are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for a block, so that a long-running job leaves nothing behind."""
+    spark = rows.sparkSession
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        yield _write_and_read(rows, folder.path)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

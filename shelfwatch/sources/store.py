@@ -96,6 +96,16 @@ class Table:
         """Make ``rows``, which may come from this table, its content, unless ``write_id`` was written before."""
         self._write(rows, "replace", write_id, ())
 
+    def compact(self, write_id: str) -> None:
+        """Rewrite the rows of many small appends as one write with files of a sensible size."""
+        self.replace(self.read().hint("rebalance"), write_id)
+
+    def superseded_paths(self) -> list[str]:
+        """The folders of replaced, failed or still running writes. The library leaves them for you to clear."""
+        names = Location(self._spark, self._folder).children()
+        folders = {f"{self._folder}/{name}" for name in names if name != "_commits"}
+        return sorted(folders - set(self.paths()))
+
     def _commit(self, write_id: str) -> Commit:
         for commit in self.commits():
             if commit.write_id == write_id:

@@ -1,6 +1,7 @@
 """Running a stream into a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwatch.functions.times import time_literal
-from shelfwatch.sources.scratch import cached
+from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store, Table
 
 
@@ -36,22 +37,21 @@ class StreamJob:
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         return (
             self.rows.writeStream.outputMode("update")
-            .foreachBatch(self._process)
+            .foreachBatch(lambda batch, number: self.write(batch, f"{self.name}-{number}"))
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
         )
 
-    def _process(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            # A stateful stream saves its state only when the batch is computed, even if no write is left to do.
-            batch.count()
-            self.write(batch, f"{self.name}-{number}")
 
+@contextmanager
+def with_changes(table: Table, changed: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The table's rows, with the ``changed`` ones of a streaming aggregation in place of those with their ``keys``.
 
-def with_changes(table: Table, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table's rows, with the ``changed`` ones in the place of those that have the same ``keys``."""
-    return table.read().select(*changed.columns).join(changed, list(keys), "left_anti").unionByName(changed)
+    The changes are computed exactly once, even if no write is left to do: that is when Spark saves its state.
+    """
+    with scratch_table(changed) as changes:
+        yield table.read().select(*changes.columns).join(changes, list(keys), "left_anti").unionByName(changes)
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], write_id: str) -> None:

@@ -28,7 +28,8 @@ def daily_keyword_stats(records: DataFrame, store: Store) -> StreamJob:
 
     def write(changed: DataFrame, write_id: str) -> None:
         table = store.table("daily_keyword_stats")
-        table.replace(with_changes(table, changed, ["keyword", "scrape_date"]), write_id)
+        with with_changes(table, changed, ["keyword", "scrape_date"]) as rows:
+            table.replace(rows, write_id)
 
     return StreamJob("daily-keyword-stats", store, stats, write)
 
@@ -43,6 +44,7 @@ def market_share(records: DataFrame, store: Store) -> StreamJob:
 
     def write(changed: DataFrame, write_id: str) -> None:
         table = store.table("live_market_share")
-        table.replace(with_share(with_changes(table, changed, ["keyword", "sku_id"]), spread_by=["sku_id"]), write_id)
+        with with_changes(table, changed, ["keyword", "sku_id"]) as rows:
+            table.replace(with_share(rows, spread_by=["sku_id"]), write_id)
 
     return StreamJob("market-share", store, revenues, write)

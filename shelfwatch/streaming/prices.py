@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import latest, lookup, stack
 from shelfwatch.plans.intake.listings import to_listings
-from shelfwatch.sources.scratch import cached
+from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store
 from shelfwatch.streaming.job import StreamJob, append_unseen
 
@@ -22,8 +22,8 @@ def price_drop_alerts(records: DataFrame, store: Store, drop_percent: int = 20)
             .where(f"100L * price <= {100 - drop_percent}L * stored_price")
             .selectExpr(*_OFFER, "stored_price", "(stored_price - price) / stored_price * 100 AS drop_percent")
         )
-        with cached(alerts):
-            append_unseen(store.table("price_drop_alerts"), alerts, _OFFER, write_id)
+        with scratch_table(alerts) as found:
+            append_unseen(store.table("price_drop_alerts"), found, _OFFER, write_id)
 
     return StreamJob("price-drop-alerts", store, to_listings(records).select(*_OFFER).where("price > 0"), write)
 
