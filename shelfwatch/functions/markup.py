@@ -18,9 +18,9 @@ from shelfwatch.functions.common import first_capture, let
 MAX_NESTING = 32
 
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|s(cript|tyle)[\s>].*?(?:</s\1\s*>|\z))"
-_UNTIDY = r"""<(?!!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*(?:="[^"<>]*")?)*+>)"""
+_UNTIDY = r"""<(?!!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*="[^"<>]*")*+>)"""
 _TAG = r"""</?[a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
-_ATTRIBUTE = r"""(?<=[\s"'/])([^\s"'/=<>]+)(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
+_ATTRIBUTE = r"""(?<=[\s"'])([^\s"'/=<>]+)(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
 _ENTITIES = " ".join(f"&{name};={chr(code)}" for name, code in (name2codepoint | {"apos": 39}).items())
 
 

@@ -10,7 +10,7 @@ def plain_form(name: Column | str) -> Column:
     Spark has no function for Unicode forms, but ships the ICU library, which has.
     """
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(True))
-    return F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]", "")
+    return F.when(F.isnotnull(name), F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]", ""))
 
 
 def words(name: Column | str) -> Column:

@@ -39,7 +39,8 @@ def lookup(
         return rows.join(F.broadcast(values), list(keys), how)
 
     salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    key_hash = F.xxhash64(*keys)
+    # Equal keys hash alike only if they have the same type on both sides.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
     hot_hashes = (
         rows.groupBy(key_hash.alias("key_hash"))
         .count()

@@ -64,7 +64,7 @@ def weekly_fixed_effects(skus: DataFrame, history: DataFrame) -> DataFrame:
         normal_matrix = np.diag(weeks.products) - shared
         effects = np.where(linked, 0.0, np.nan)
         effects[free] = np.linalg.solve(normal_matrix[np.ix_(free, free)], weeks.deviation.to_numpy()[free])
-        return weeks[["keyword", "week", "products"]].assign(effect=effects)
+        return weeks[["keyword", "week"]].assign(product_count=weeks.products, effect=effects)
 
     series = (
         _closing_prices(history, F.unix_date(week_of("created")).alias("week"))

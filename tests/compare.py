@@ -5,9 +5,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from shelfwatch.schemas import CATALOG_TABLES, INPUT_TABLES
+from shelfwatch.sources.database import Database
+from shelfwatch.sources.store import Store
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -63,3 +65,23 @@ def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def catalog_rows(source: Store | Database) -> dict[str, list[Row]]:
+    return {name: source.read(name).collect() for name in CATALOG_TABLES}
+
+
+def assert_catalog_is_linked(before: dict[str, list[Row]], after: dict[str, list[Row]]) -> None:
+    """No row is lost, new ids are distinct and highest, and new rows point to the first row of their key."""
+    added = {}
+    for name, rows in after.items():
+        old_ids, ids = {row.id for row in before[name]}, {row.id for row in rows}
+        added[name] = [row for row in rows if row.id not in old_ids]
+        assert old_ids <= ids and len(ids) == len(rows)
+        assert min(ids - old_ids, default=math.inf) > max(old_ids, default=0)
+
+    first_brands = {row.brand: row.id for row in sorted(after["brands"], reverse=True)}
+    first_products = {row.sku_id: row.id for row in sorted(after["skus"], reverse=True)}
+    assert {row.fk_brand_id for row in added["skus"]} <= set(first_brands.values())
+    for row in added["sku_prices"] + added["sku_ratings"] + added["sku_history"]:
+        assert row.fk_sku_id == first_products[row.sku_id]
