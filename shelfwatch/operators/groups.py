@@ -58,11 +58,20 @@ def lookup(
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
-    """Add aggregates of each row's group, like a window over the whole group but without gathering it."""
+    """Add aggregates of each row's group, like a window but without gathering the group. Keys must not be null."""
+    rows = with_known_keys(rows, keys)
     values = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
     return lookup(rows, values, keys, spread_by)
 
 
+def with_known_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State that ``keys`` aren't null before ``rows`` are joined to something computed from them.
+
+    Spark would otherwise add that filter to only one side, and then not notice that both can share a shuffle.
+    """
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name, with nulls for the columns that a frame lacks."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.groups import lookup
+from shelfwatch.operators.groups import lookup, with_known_keys
 from shelfwatch.sources.scratch import materialize
 
 # The largest group that a plain window is trusted with.
@@ -77,6 +77,7 @@ def with_preceding(
     else:
         sliced = rows.withColumn("_slice", slice_by)
     slice_keys = [*keys, "_slice"]
+    sliced = with_known_keys(sliced, slice_keys)
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -22,6 +22,7 @@ CIRCLES = {
     "same kind": "slice(words, 1, 1)",
     "same keyword": "array('')",
 }
+_CIRCLE = ("width", "circle")
 
 # Stars are averaged with this many imagined middling reviews, so that one glowing review doesn't win.
 PRIOR_REVIEWS = 10
@@ -36,14 +37,20 @@ def substitutes(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history:
     at equal prices the better rated wins. These are the exact optima over all products on sale, found by
     walking along each circle's prices, not by comparing pairs. Without a price, only the rating counts.
     """
-    products = materialize(_describe(skus, prices, ratings, history))
-    circles = ", ".join(f"to_json(array_prepend({common}, keyword))" for common in CIRCLES.values())
-    members = products.selectExpr("*", f"posexplode(array({circles})) AS (width, circle)")
-    stale = members.where("is_stale")
+    circles = ", ".join(f"unhex(md5(to_json(array_prepend({common}, keyword))))" for common in CIRCLES.values())
+    placed = materialize(_describe(skus, prices, ratings, history).withColumn("circles", F.expr(f"array({circles})")))
+    everyone = placed.selectExpr("*", "posexplode(circles) AS (width, circle)")
+    stale = everyone.where("is_stale")
+    # The best offer at each price, in the circles that have a stale product.
+    levels = materialize(
+        lookup(everyone, stale.select(*_CIRCLE).distinct(), _CIRCLE, spread_by=["id"], how="left_semi")
+        .groupBy(*_CIRCLE, "price")
+        .agg(F.min("offer").alias("offer"))
+    )
 
-    by_price = lookup(stale, _price_neighbours(members), ["width", "circle", "price"], ["id"], how="inner")
-    best_rated = members.groupBy("width", "circle").agg(F.expr("min(offer) AS pick"), F.expr("'best rated' AS reason"))
-    by_rating = lookup(stale, best_rated, ["width", "circle"], spread_by=["id"], how="inner")
+    by_price = lookup(stale, _price_neighbours(levels), [*_CIRCLE, "price"], ["id"], how="inner")
+    best_rated = levels.groupBy(*_CIRCLE).agg(F.expr("min(offer) AS pick"), F.expr("'best rated' AS reason"))
+    by_rating = lookup(stale, best_rated, _CIRCLE, spread_by=["id"], how="inner")
 
     vanished = ("id", "sku_id", "keyword", "product", "price")
     closest_first = Window.partitionBy("id").orderBy("width", F.expr("abs(pick.price - price)"), "pick.id")
@@ -82,16 +89,12 @@ def _describe(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: D
     )
 
 
-def _price_neighbours(members: DataFrame) -> DataFrame:
+def _price_neighbours(levels: DataFrame) -> DataFrame:
     """Per circle and price, the offer at or nearest below that price, and the one nearest above it."""
-    levels = (
-        members.where("price IS NOT NULL")
-        .groupBy("width", "circle", "price")
-        .agg(F.min("offer").alias("offer"))
-        .selectExpr("*", "stack(2, 'next cheaper', price, 'next dearer', -price) AS (reason, step)")
-    )
+    directions = "stack(2, 'next cheaper', price, 'next dearer', -price) AS (reason, step)"
+    both_ways = levels.where("price IS NOT NULL").selectExpr("*", directions)
     walked = with_preceding(
-        levels, ["width", "circle", "reason"], ["step"], int_slice("step"), passed=last_known(F.col("offer"))
+        both_ways, [*_CIRCLE, "reason"], ["step"], int_slice("step"), passed=last_known(F.col("offer"))
     )
     pick = "if(reason = 'next cheaper', coalesce(offer, passed), passed) AS pick"
-    return walked.selectExpr("width", "circle", "price", "reason", pick)
+    return walked.selectExpr(*_CIRCLE, "price", "reason", pick)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from shelfwatch.defaults import UNKNOWN_BRAND
 from shelfwatch.functions.listing_text import price_cents, price_digits
 from shelfwatch.functions.times import seconds_between
-from shelfwatch.operators.groups import with_group_values
+from shelfwatch.operators.groups import lookup, with_group_values
 from shelfwatch.operators.ordered import highest, with_preceding
 from shelfwatch.plans.intake.listings import check_records
 from shelfwatch.schemas import RECORD
+from shelfwatch.sources.scratch import materialize
 
 
 def quality_report(records: DataFrame) -> DataFrame:
@@ -34,16 +35,16 @@ def quality_report(records: DataFrame) -> DataFrame:
 def resent(records: DataFrame) -> DataFrame:
     """The batches that hold the same records, equally often, as one with a lower id.
 
-    A batch's fingerprint is its size and four sums over 240 bits of its records' SHA-256 digests. Sums
-    ignore row order and are added up where the rows are read, so no batch is sorted or gathered.
+    A batch's fingerprint is its size and the sums of its records under three 64-bit hashes. Sums ignore row
+    order and are added up where the rows are read, so no batch is sorted or gathered.
     """
-    digests = records.select("batch_id", F.sha2(F.to_json(F.struct(*RECORD.names)), 256).alias("digest"))
-    sums = {
-        f"sum_{part}": f"sum(CAST(conv(substr(digest, {1 + 15 * part}, 15), 16, 10) AS DECIMAL(28)))"
-        for part in range(4)
-    }
+    # Each text goes in with its length, or -1 for null, which a hash would otherwise skip.
+    content = ", ".join(f"coalesce(octet_length({name}), -1), {name}" for name in RECORD.names)
+    sums = {f"sum_{seed}": f"sum(CAST(xxhash64({seed}, {content}) AS DECIMAL(28)))" for seed in range(3)}
     fingerprint = {"row_count": "count(*)", **sums}
-    batches = digests.groupBy("batch_id").agg(*(F.expr(f"{value} AS {name}") for name, value in fingerprint.items()))
+    batches = materialize(
+        records.groupBy("batch_id").agg(*(F.expr(f"{value} AS {name}") for name, value in fingerprint.items()))
+    )
     return (
         with_group_values(batches, list(fingerprint), spread_by=["batch_id"], first_batch_id=F.min("batch_id"))
         .where("batch_id > first_batch_id")
@@ -70,17 +71,22 @@ def late(listings: DataFrame) -> DataFrame:
 
 def conflicts(listings: DataFrame) -> DataFrame:
     """The codes that one batch shows with more than one brand, name or price."""
+    code, values = ("batch_id", "sku_id"), ("brand", "product", "price")
+    variants = materialize(listings.groupBy(*code, *values).agg(F.count("*").alias("copies")))
+    # Distinct counts shuffle each row three times, so they are taken only for the few codes in conflict.
+    in_conflict = (
+        variants.groupBy(*code)
+        .agg(F.count("*").alias("variants"), F.sum("copies").alias("listing_count"))
+        .where("variants > 1")
+    )
     return (
-        listings.groupBy("batch_id", "sku_id", "brand", "product", "price")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("batch_id", "sku_id")
+        lookup(variants, in_conflict, code, spread_by=values, how="inner")
+        .groupBy(*code, "listing_count")
         .agg(
-            F.sum("copies").alias("listing_count"),
-            *(F.count_distinct(name).alias(f"{name}_count") for name in ("brand", "product", "price")),
+            *(F.count_distinct(name).alias(f"{name}_count") for name in values),
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )
-        .where("greatest(brand_count, product_count, price_count) > 1")
     )
 
 

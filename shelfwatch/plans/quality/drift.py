@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import month_of, newest_first
 from shelfwatch.operators.groups import latest, lookup, stack
-from shelfwatch.operators.medians import medians
+from shelfwatch.operators.medians import medians_of_counts, value_counts
 from shelfwatch.operators.ordered import last_known, with_preceding
 from shelfwatch.plans.history.observations import with_short_names
 from shelfwatch.sources.scratch import materialize
@@ -77,11 +77,18 @@ def price_jumps(listings: DataFrame, history: DataFrame, factor: int = 2) -> Dat
 
 
 def outliers(history: DataFrame, factor: int = 3, min_rows: int = 5) -> DataFrame:
-    """The history rows whose price is more than ``factor`` times above or below their code's median."""
+    """The history rows whose price is more than ``factor`` times above or below their code's median.
+
+    Prices are judged once per code and price. The few that stand out are then looked up in the history.
+    """
     rows = with_short_names(history)
-    usual = medians(rows, ["sku_id"], "price").where(f"group_rows >= {min_rows} AND median > 0")
-    return (
-        lookup(rows, usual, ["sku_id"], spread_by=["id"], how="inner")
+    counts = materialize(value_counts(rows, ["sku_id"], "price"))
+    usual = medians_of_counts(counts, ["sku_id"], "price").where(f"group_rows >= {min_rows} AND median > 0")
+    unusual = materialize(
+        lookup(counts, usual, ["sku_id"], spread_by=["price"], how="inner")
         .where(f"price > {factor} * median OR {factor}L * price < median")
-        .selectExpr("id", "sku_id", "created", "price", "median AS median_price", "price / median AS ratio")
+        .select("sku_id", "price", "median")
+    )
+    return lookup(rows, unusual, ["sku_id", "price"], spread_by=["id"], how="inner").selectExpr(
+        "id", "sku_id", "created", "price", "median AS median_price", "price / median AS ratio"
     )

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.times import seconds_between
 from shelfwatch.operators.groups import stack
 from shelfwatch.plans.history.observations import with_previous
+from shelfwatch.sources.scratch import materialize
 
 
 def keyword_coverage(listings: DataFrame, search_keywords: DataFrame) -> DataFrame:
     """How often, how recently and how evenly each configured or listed keyword was scraped."""
-    runs = with_previous(listings.select("keyword", "created").distinct(), "created", key="keyword")
-    codes = listings.select("keyword", "sku_id").distinct()
+    # One pass over the listings gives a keyword's distinct times and, in other rows, its distinct codes.
+    either = listings.selectExpr("keyword", "stack(2, created, NULL, NULL, sku_id) AS (created, sku_id)")
+    distinct = materialize(either.distinct())
+    runs = with_previous(distinct.where("sku_id IS NULL"), "created", key="keyword")
+    codes = distinct.where("sku_id IS NOT NULL")
     configured = search_keywords.selectExpr("keyword", "true AS configured")
     return (
         stack([runs, codes, configured])

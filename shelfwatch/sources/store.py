@@ -142,7 +142,7 @@ class Store:
         table = self.table(name)
         paths = table.paths()
         if not paths:
-            raise FileNotFoundError(f"There is no table {name} in {self.root}.")
+            raise FileNotFoundError(f"There is no table {name} in {(self.parent or self).root}.")
         return table.read_paths(paths)
 
     def read_all(self, *names: str) -> list[DataFrame]:

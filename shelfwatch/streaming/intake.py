@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.defaults import SHOP_URL
+from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.intake.admission import admit_scanned_pages
 from shelfwatch.plans.intake.listings import check_records, to_listings
 from shelfwatch.plans.intake.pages import scan_pages
 from shelfwatch.schemas import LISTING
+from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store
 from shelfwatch.streaming.job import StreamJob, append_unseen
 
@@ -24,15 +26,13 @@ _YIELD = {
 def page_extraction(pages: DataFrame, store: Store, shop_url: str = SHOP_URL) -> StreamJob:
     """Admit the listings on arriving pages, and keep each run's pages and records counted in ``run_yields``."""
 
-    def write(scanned: DataFrame, write_id: str) -> None:
-        admit_scanned_pages(scanned, store, write_id)
+    def write(batch: DataFrame, write_id: str) -> None:
         yields = store.table("run_yields")
-        figures = (f"{value} AS {name}" for name, value in _YIELD.items())
-        added = check_records(scanned).selectExpr("keyword", "run_time", *figures)
-        totals = (F.sum(name).alias(name) for name in _YIELD)
-        yields.replace(yields.read().unionByName(added).groupBy("keyword", "run_time").agg(*totals), write_id)
+        with scratch_table(scan_pages(use_all_cores(batch), shop_url)) as scanned:
+            admit_scanned_pages(scanned, store, write_id)
+            yields.replace(_add_yields(yields.read(), scanned), write_id)
 
-    return StreamJob("page-extraction", store, scan_pages(pages, shop_url), write)
+    return StreamJob("page-extraction", store, pages, write)
 
 
 def distinct_listings(records: DataFrame, store: Store) -> StreamJob:
@@ -42,3 +42,9 @@ def distinct_listings(records: DataFrame, store: Store) -> StreamJob:
         append_unseen(store.table("distinct_listings"), listings, LISTING.names, write_id)
 
     return StreamJob("distinct-listings", store, to_listings(records), write)
+
+
+def _add_yields(yields: DataFrame, scanned: DataFrame) -> DataFrame:
+    run = ("keyword", "run_time")
+    added = check_records(scanned).selectExpr(*run, *(f"{value} AS {name}" for name, value in _YIELD.items()))
+    return yields.unionByName(added).groupBy(*run).agg(*(F.sum(name).alias(name) for name in _YIELD))
