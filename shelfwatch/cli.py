@@ -18,12 +18,11 @@ from shelfwatch.plans.catalog.repair import merge_duplicate_products
 from shelfwatch.plans.intake.admission import admit_lines, admit_pages, admit_records
 from shelfwatch.plans.market.shares import publish_report, publish_report_to_database
 from shelfwatch.reports import all_queries
-from shelfwatch.schemas import CATALOG_TABLES, INPUT_TABLES
+from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.session import build_session
 from shelfwatch.sources.database import Database
-from shelfwatch.sources.landing import read_landing_folder
+from shelfwatch.sources.inputs import read_input, read_landing_folder, read_stream
 from shelfwatch.sources.store import Store
-from shelfwatch.sources.streams import read_stream
 from shelfwatch.streaming import catalog, intake, market, prices
 
 # Each streaming job and the kind of input that it reads.
@@ -117,10 +116,9 @@ def _input(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Ad
     if args.json_lines:
         return read_landing_folder(spark, args.json_lines), partial(admit_lines, strict=args.strict)
     if args.pages:
-        pages = spark.read.schema(INPUT_TABLES["result_pages"]).parquet(args.pages)
+        pages = read_input(spark, args.pages, "result_pages")
         return pages, partial(admit_pages, strict=args.strict, shop_url=args.shop_url)
-    records = spark.read.schema(INPUT_TABLES["raw_listings"]).parquet(args.records)
-    return records, partial(admit_records, strict=args.strict)
+    return read_input(spark, args.records, "raw_listings"), partial(admit_records, strict=args.strict)
 
 
 def _session(args: argparse.Namespace) -> SparkSession:

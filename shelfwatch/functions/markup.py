@@ -113,7 +113,7 @@ def trimmed_text(element: Column | str) -> Column:
 
 
 def decode_entities(encoded: Column) -> Column:
-    """Replace numeric references and the named entities of HTML 4, in one pass."""
+    """Replace numbered entities and the named ones of HTML 4, in one pass."""
 
     def decode(piece: Column) -> Column:
         named = F.try_element_at(F.str_to_map(F.lit(_ENTITIES), F.lit(" "), F.lit("=")), piece)

@@ -17,7 +17,9 @@ def has_small_input(rows: DataFrame) -> bool:
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out input that is too small on disk to be split but costly per row. Larger input isn't shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if has_small_input(rows) else rows
+    if rows.isStreaming or not has_small_input(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _threshold(rows: DataFrame) -> int:

@@ -1,17 +1,17 @@
-"""What a batch of listings changes in each catalog table.
+"""What a batch of admitted listings changes in each catalog table.
 
 These rules hold wherever the tables are kept. New rows come without an id: giving one is up to the
-Parquet store or the database. Codes and names compare exactly.
+Parquet store or the database. Codes and names compare exactly, and one that is stored twice is linked by
+its lowest id.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import time_literal
-from shelfwatch.operators.groups import latest, lookup
+from shelfwatch.operators.groups import lookup, stack
 
 # The tables of current values, and the listing columns that each of them follows.
 CURRENT_VALUES = {"sku_prices": ("price",), "sku_ratings": ("ratings", "stars")}
@@ -24,86 +24,92 @@ _PRODUCT_COLUMNS = ("brand", "keyword", "product", "url", "img_url", "base_size"
 
 def new_brands(listings: DataFrame, brands: DataFrame) -> DataFrame:
     """The listed brand names that ``brands`` doesn't have."""
-    return listings.select("brand").distinct().join(brands.select("brand").distinct(), "brand", "left_anti")
+    names = stack([listings.select("brand"), brands]).groupBy("brand").agg(F.count("id").alias("stored"))
+    return names.where("stored = 0").select("brand")
 
 
 def new_skus(listings: DataFrame, skus: DataFrame, brands: DataFrame) -> DataFrame:
     """One row per listed code that ``skus`` doesn't have, from its earliest listing, linked to its brand."""
     earliest = (
-        listings.groupBy("sku_id")
+        lookup(listings, skus.select("sku_id").distinct(), ["sku_id"], spread_by=["listing_no"], how="left_anti")
+        .groupBy("sku_id")
         .agg(F.min(F.struct("created", *_PRODUCT_COLUMNS)).alias("earliest"))
-        .join(skus.select("sku_id").distinct(), "sku_id", "left_anti")
         .select("sku_id", "earliest.*")
     )
-    return _with_foreign_key(earliest, brands, "brand", "fk_brand_id", spread_by=["sku_id"])
+    brand_ids = brands.groupBy("brand").agg(F.min("id").alias("fk_brand_id"))
+    linked = lookup(earliest, brand_ids, ["brand"], spread_by=["sku_id"])
+    return linked.withColumn("fk_brand_id", _required("fk_brand_id", "brand"))
 
 
-def current_values(listings: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Per listed code, the ``values`` of its latest listing."""
-    deciding = RECENCY[: RECENCY.index(values[-1]) + 1]
-    return _without_orphan_stars(latest(listings, ["sku_id"], *deciding)).select("sku_id", *values)
+def listed_codes(listings: DataFrame, skus: DataFrame, **current: DataFrame) -> DataFrame:
+    """All that the price, rating and history steps need to know of each listed code, found in one shuffle.
+
+    That is its ``fk_sku_id``, its ``latest`` listing and, under the name of each table of ``current``
+    values, whether that table has the code.
+    """
+    sources = [
+        listings.select("sku_id", F.struct(*RECENCY).alias("listing")),
+        skus.select("sku_id", "id"),
+        *(rows.selectExpr("sku_id", f"true AS {name}") for name, rows in current.items()),
+    ]
+    return (
+        stack(sources)
+        .groupBy("sku_id")
+        .agg(
+            F.max("listing").alias("latest"),
+            F.min("id").alias("fk_sku_id"),
+            *(F.expr(f"count({name}) > 0 AS {name}") for name in current),
+        )
+        .where("latest IS NOT NULL")
+        .withColumn("fk_sku_id", _required("fk_sku_id", "sku_id"))
+    )
 
 
-def updated_current_rows(
-    listings: DataFrame, stored: DataFrame, values: Sequence[str], load_time: datetime
-) -> DataFrame:
-    """All rows of a table of current values, with an ``outcome`` of ``updated`` or ``kept``.
+def updated_current_rows(name: str, stored: DataFrame, codes: DataFrame, load_time: datetime) -> DataFrame:
+    """All ``stored`` rows of the price or rating table, and whether each ``is_updated``.
 
-    Every row of a listed code takes the listed ``values``, even null or older ones, and the load time.
+    Every row of a listed code takes its latest values, even null or older ones, and the load time.
     """
-    listed = current_values(listings, values).select("sku_id", F.struct(*values).alias("listed"))
-    is_listed = F.col("listed").isNotNull()
-    changed = {name: F.col(f"listed.{name}") for name in values} | {"updated": time_literal(load_time)}
+    changed = {value: F.col(f"latest.{value}") for value in CURRENT_VALUES[name]}
+    if "stars" in changed:
+        changed["stars"] = _stars_with_count("latest.ratings", "latest.stars")
+    changed["updated"] = time_literal(load_time)
+    is_updated = F.col("latest").isNotNull()
     return (
-        lookup(stored, listed, ["sku_id"], spread_by=["id"])
-        .withColumns({name: F.when(is_listed, new).otherwise(F.col(name)) for name, new in changed.items()})
-        .select(*stored.columns, F.when(is_listed, "updated").otherwise("kept").alias("outcome"))
+        lookup(stored, codes.select("sku_id", "latest"), ["sku_id"], spread_by=["id"])
+        .withColumns({column: F.when(is_updated, new).otherwise(F.col(column)) for column, new in changed.items()})
+        .select(*stored.columns, is_updated.alias("is_updated"))
     )
 
 
-def new_current_rows(listings: DataFrame, stored: DataFrame, skus: DataFrame, values: Sequence[str]) -> DataFrame:
-    """For each code that a table of current values lacks, a row per distinct listed ``values`` and time."""
-    unknown_codes = (
-        listings.select("sku_id")
+def new_current_rows(name: str, listings: DataFrame, codes: DataFrame) -> DataFrame:
+    """For each code that the price or rating table lacks, one row per distinct listed values and time."""
+    unknown = codes.where(f"NOT {name}").select("sku_id", "fk_sku_id")
+    rows = (
+        lookup(listings, unknown, ["sku_id"], spread_by=["listing_no"], how="inner")
+        .select("sku_id", *CURRENT_VALUES[name], "created", "fk_sku_id")
         .distinct()
-        .join(stored.select("sku_id").distinct(), "sku_id", "left_anti")
-        .join(_lowest_ids(skus, "sku_id", "fk_sku_id"), "sku_id", "left")
+        .withColumn("updated", F.col("created"))
     )
-    offers = listings.select("sku_id", *values, "created").distinct()
-    rows = lookup(offers, unknown_codes, ["sku_id"], spread_by=[*values, "created"], how="inner")
-    linked = rows.withColumns({"updated": F.col("created"), "fk_sku_id": _required("fk_sku_id", "sku_id")})
-    return _without_orphan_stars(linked)
+    return rows.withColumn("stars", _stars_with_count("ratings", "stars")) if "stars" in rows.columns else rows
 
 
-def history_rows(listings: DataFrame, skus: DataFrame) -> DataFrame:
-    """One history row per listing, repeats included, with the ``listing_no`` that admission gave it."""
-    observed = listings.selectExpr(
+def history_rows(listings: DataFrame, codes: DataFrame) -> DataFrame:
+    """One history row per listing, repeats included, still with its ``listing_no``."""
+    return lookup(listings, codes.select("sku_id", "fk_sku_id"), ["sku_id"], spread_by=["listing_no"]).selectExpr(
         "listing_no",
         "sku_id",
+        "fk_sku_id",
         "price AS historical_price",
         "ratings AS historical_ratings",
         "stars AS historical_stars",
         "created",
     )
-    return _with_foreign_key(observed, skus, "sku_id", "fk_sku_id", spread_by=["listing_no"])
 
 
-def _without_orphan_stars(rows: DataFrame) -> DataFrame:
+def _stars_with_count(ratings: str, stars: str) -> Column:
     """Current ratings have stars only together with a review count."""
-    if "stars" not in rows.columns:
-        return rows
-    return rows.withColumn("stars", F.expr("if(ratings IS NULL, NULL, stars)"))
-
-
-def _lowest_ids(dimension: DataFrame, key: str, name: str) -> DataFrame:
-    """A key that is stored twice is linked by its lowest id."""
-    return dimension.groupBy(key).agg(F.min("id").alias(name))
-
-
-def _with_foreign_key(
-    rows: DataFrame, dimension: DataFrame, key: str, name: str, spread_by: Sequence[str]
-) -> DataFrame:
-    return lookup(rows, _lowest_ids(dimension, key, name), [key], spread_by).withColumn(name, _required(name, key))
+    return F.expr(f"if({ratings} IS NULL, NULL, {stars})")
 
 
 def _required(foreign_key: str, key: str) -> Column:

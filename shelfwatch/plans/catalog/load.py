@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.groups import lookup
 from shelfwatch.operators.ids import highest_id, with_new_ids
 from shelfwatch.plans.catalog import changes
 from shelfwatch.plans.catalog.summary import load_summary
-from shelfwatch.plans.intake.admission import admit_records
+from shelfwatch.plans.intake.admission import admit_pages, admit_records
 from shelfwatch.schemas import CATALOG_TABLES
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.inputs import read_input
+from shelfwatch.sources.scratch import scratch_table
+from shelfwatch.sources.store import Store, Table
 
 Admission = Callable[[DataFrame, Store, str], DataFrame]
 
@@ -49,51 +52,59 @@ class CatalogLoad:
         load_id = load_id or f"load-{load_time:%Y%m%dT%H%M%S}"
         return cls(store, admit(rows, store, load_id), load_time, load_id)
 
-    def run(self, tables: Iterable[str] = tuple(CATALOG_TABLES)) -> CatalogLoad:
-        """Write ``tables`` in order. A failed step raises, and leaves its table as it was."""
-        for name in tables:
-            table = self.store.table(name)
-            if table.has_write(self.load_id):
-                continue
-            if name in changes.CURRENT_VALUES:
-                table.replace(self.merged_rows(name), self.load_id)
-            else:
-                table.append(self._added_rows(name), self.load_id)
+    def run(self, tables: Collection[str] = tuple(CATALOG_TABLES)) -> CatalogLoad:
+        """Write ``tables`` in load order. A failed step raises, and leaves its table as it was."""
+        due = [name for name in CATALOG_TABLES if name in tables and not self._table(name).has_write(self.load_id)]
+        if "brands" in due:
+            self._append("brands", changes.new_brands(self.listings, self._before("brands")), ["brand"])
+        if "skus" in due:
+            new = changes.new_skus(self.listings, self._before("skus"), self.store.read("brands"))
+            self._append("skus", new, ["sku_id"])
+
+        current = {name: self._before(name) for name in due if name in changes.CURRENT_VALUES}
+        if current or "sku_history" in due:
+            with scratch_table(changes.listed_codes(self.listings, self.store.read("skus"), **current)) as codes:
+                for name, stored in current.items():
+                    self._merge(name, stored, codes)
+                if "sku_history" in due:
+                    self._append("sku_history", changes.history_rows(self.listings, codes), ["listing_no"])
         return self
 
     def written(self, name: str) -> DataFrame:
         """What the load wrote to a table: the added rows or, for prices and ratings, all of them."""
-        return self.store.table(name).written_by(self.load_id)
+        return self._table(name).written_by(self.load_id)
 
     def summary(self) -> DataFrame:
         """Row counts and value sums of the five tables before and after the finished load."""
         before = {name: self._before(name) for name in CATALOG_TABLES}
-        after = {name: self.store.table(name).read_after(self.load_id) for name in CATALOG_TABLES}
+        after = {name: self._table(name).read_after(self.load_id) for name in CATALOG_TABLES}
         return load_summary(before, after, self.listings)
 
-    def merged_rows(self, name: str) -> DataFrame:
-        """The price or rating table as this load leaves it, with each row's ``outcome``."""
-        values, stored = changes.CURRENT_VALUES[name], self._before(name)
-        updated = changes.updated_current_rows(self.listings, stored, values, self.load_time)
-        new = changes.new_current_rows(self.listings, stored, self.store.read("skus"), values)
-        inserted = self._with_ids(name, new, ["sku_id", "created", *values])
-        return updated.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
-
-    def _added_rows(self, name: str) -> DataFrame:
-        if name == "brands":
-            return self._with_ids(name, changes.new_brands(self.listings, self._before(name)), ["brand"])
-        if name == "skus":
-            new = changes.new_skus(self.listings, self._before(name), self.store.read("brands"))
-            return self._with_ids(name, new, ["sku_id"])
-        return self._with_ids(name, changes.history_rows(self.listings, self.store.read("skus")), ["listing_no"])
+    def outcomes(self, name: str) -> DataFrame:
+        """The written price or rating table, with each row's ``outcome``: inserted, updated or kept."""
+        listed = self.listings.selectExpr("sku_id", "'updated' AS outcome").distinct()
+        outcome = F.when(F.col("id") > self._highest_id(name), "inserted").otherwise(F.expr("nvl(outcome, 'kept')"))
+        rows = self.written(name)
+        return lookup(rows, listed, ["sku_id"], spread_by=["id"]).select(*rows.columns, outcome.alias("outcome"))
+
+    def _append(self, name: str, rows: DataFrame, identity: Sequence[str]) -> None:
+        self._table(name).append(with_new_ids(rows, identity, above=self._highest_id(name)), self.load_id)
+
+    def _merge(self, name: str, stored: DataFrame, codes: DataFrame) -> None:
+        updated = changes.updated_current_rows(name, stored, codes, self.load_time).drop("is_updated")
+        new = changes.new_current_rows(name, self.listings, codes)
+        inserted = with_new_ids(new, new.columns, above=self._highest_id(name))
+        self._table(name).replace(updated.unionByName(inserted), self.load_id)
+
+    def _table(self, name: str) -> Table:
+        return self.store.table(name)
 
     def _before(self, name: str) -> DataFrame:
-        return self.store.table(name).read(before=self.load_id)
+        return self._table(name).read(before=self.load_id)
 
-    def _with_ids(self, name: str, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Only the newest write is searched for the highest id, so a load doesn't scan the whole history."""
-        newest = self.store.table(name).newest_rows(before=self.load_id)
-        return with_new_ids(rows, identity, above=highest_id(newest))
+    def _highest_id(self, name: str) -> Column:
+        """Only the newest write before this load is searched, so a load doesn't scan the whole history."""
+        return highest_id(self._table(name).newest_rows(before=self.load_id))
 
 
 def load_batch(
@@ -105,3 +116,8 @@ def load_batch(
 ) -> CatalogLoad:
     """Admit ``rows`` and write brands, products, prices, ratings and history, creating missing tables."""
     return CatalogLoad.begin(rows, store, load_time, load_id, admit).run()
+
+
+def load_saved_pages(path: str, store: Store, load_time: datetime, load_id: str | None = None) -> CatalogLoad:
+    """The job that a scheduler calls after a scrape: load the result pages that were saved at ``path``."""
+    return load_batch(read_input(store.spark, path, "result_pages"), store, load_time, load_id, admit_pages)

@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.defaults import LOAD_TIME
-from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.catalog import archive, backfill, current, repair, summary
 from shelfwatch.plans.catalog.database_load import load_into_database
-from shelfwatch.plans.catalog.load import CatalogLoad, load_batch
-from shelfwatch.plans.intake.admission import admit_pages, admit_records
+from shelfwatch.plans.catalog.load import CatalogLoad, load_batch, load_saved_pages
+from shelfwatch.plans.intake.admission import admit_records
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.sources.database import Database, EmbeddedDatabase
@@ -22,7 +21,7 @@ from shelfwatch.sources.store import Store
 def scheduled_scrape_load(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The scheduled job from end to end: saved pages become listings and rows of the five tables."""
     store = Store(spark, data_dir).sandbox()
-    return load_batch(use_all_cores(store.read("result_pages")), store, load_time, admit=admit_pages).summary()
+    return load_saved_pages(f"{data_dir}/result_pages.parquet", store, load_time).summary()
 
 
 def load_catalog(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -45,12 +44,12 @@ def load_new_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_prices(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Merge the listings into the current prices; each row tells if it was kept, updated or inserted."""
-    return _upsert(_begin_load(spark, data_dir, load_time), "sku_prices")
+    return _begin_load(spark, data_dir, load_time).run(["brands", "skus", "sku_prices"]).outcomes("sku_prices")
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Merge the listings into the current ratings; a missing review count clears count and stars."""
-    return _upsert(_begin_load(spark, data_dir, load_time), "sku_ratings")
+    return _begin_load(spark, data_dir, load_time).run(["brands", "skus", "sku_ratings"]).outcomes("sku_ratings")
 
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,11 +127,5 @@ def _begin_load(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_T
     return CatalogLoad.begin(store.read("raw_listings"), store, load_time)
 
 
-def _upsert(load: CatalogLoad, name: str) -> DataFrame:
-    merged = materialize(load.run(["brands", "skus"]).merged_rows(name))
-    load.store.table(name).replace(merged, load.load_id)
-    return merged
-
-
 def _catalog(store: Store) -> Mapping[str, DataFrame]:
     return {name: store.read(name) for name in CATALOG_TABLES}

@@ -1,6 +1,6 @@
 """Reading product records and brand filters out of saved search result pages.
 
-A page is one row and is taken apart where it is read, in the JVM and without a shuffle.
+A page is one row and is taken apart where it is read, in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from shelfwatch.defaults import DATA_SOURCE, SHOP_URL, UNKNOWN_BRAND
 from shelfwatch.functions.common import first_capture
 from shelfwatch.functions.markup import Element, attribute, find_all, find_first, text, tidy_markup, trimmed_text
 from shelfwatch.functions.times import time_text
+from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.schemas import RECORD
 
 # Where the shop's pages show things, each as a path from an outer element to an inner one.
@@ -121,7 +122,7 @@ def facet_coverage(pages: DataFrame) -> DataFrame:
 
 
 def _with_markup(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("markup", tidy_markup(F.coalesce("html", F.lit(""))))
+    return use_all_cores(pages).withColumn("markup", tidy_markup(F.coalesce("html", F.lit(""))))
 
 
 def _with_part_lists(pages: DataFrame) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.intake import admission, landing, listings, pages
-from shelfwatch.sources.landing import read_landing_folder
+from shelfwatch.sources.inputs import read_landing_folder
 from shelfwatch.sources.scratch import materialize
 from shelfwatch.sources.store import Store
 
@@ -42,30 +41,26 @@ def ingest_landing_files(spark: SparkSession, data_dir: str, landing_folder: str
 def extract_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scraped text record per product title on the saved pages; pages without any are quarantined."""
     store = Store(spark, data_dir).sandbox()
-    scanned = materialize(pages.scan_pages(_read_pages(spark, data_dir)))
+    scanned = materialize(pages.scan_pages(store.read("result_pages")))
     admission.quarantine(pages.unusable_pages(scanned), store.table("rejected_pages"), _WRITE_ID)
     return pages.scanned_records(scanned)
 
 
 def extract_product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scraped text record per product card, read card by card so that no value can shift."""
-    return pages.card_records(_read_pages(spark, data_dir))
+    return pages.card_records(Store(spark, data_dir).read("result_pages"))
 
 
 def page_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show on which pages the lists of titles, prices, images and so on differ in length."""
-    return pages.list_alignment(_read_pages(spark, data_dir))
+    return pages.list_alignment(Store(spark, data_dir).read("result_pages"))
 
 
 def brand_facet_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand filter labels of each saved page, with the ticked one marked."""
-    return pages.facet_labels(_read_pages(spark, data_dir))
+    return pages.facet_labels(Store(spark, data_dir).read("result_pages"))
 
 
 def brand_facet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, the share of the offered brands that was captured and the pages that stopped early."""
-    return pages.facet_coverage(_read_pages(spark, data_dir))
-
-
-def _read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(Store(spark, data_dir).read("result_pages"))
+    return pages.facet_coverage(Store(spark, data_dir).read("result_pages"))

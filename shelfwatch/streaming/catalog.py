@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import count_by, latest
 from shelfwatch.plans.catalog.changes import CURRENT_VALUES, RECENCY
@@ -24,8 +25,8 @@ def catalog_load(records: DataFrame, store: Store, load_time: datetime | None =
         memory = store.table("latest_listings")
         candidates = memory.read().unionByName(load.listings.select("sku_id", *RECENCY))
         memory.replace(latest(candidates, ["sku_id"], *RECENCY), write_id)
-        winners = memory.read().join(load.listings.select("sku_id").distinct(), "sku_id", "left_semi")
-        replace(load, listings=winners).run(CURRENT_VALUES)
+        listed = load.listings.groupBy("sku_id").agg(F.min("listing_no").alias("listing_no"))
+        replace(load, listings=memory.read().join(listed, "sku_id")).run(CURRENT_VALUES)
         load.run(["sku_history"])
 
     return StreamJob("catalog-load", store, records, write)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.defaults import SHOP_URL
-from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.intake.admission import admit_scanned_pages
 from shelfwatch.plans.intake.listings import check_records, to_listings
 from shelfwatch.plans.intake.pages import scan_pages
@@ -28,7 +27,7 @@ def page_extraction(pages: DataFrame, store: Store, shop_url: str = SHOP_URL) ->
 
     def write(batch: DataFrame, write_id: str) -> None:
         yields = store.table("run_yields")
-        with scratch_table(scan_pages(use_all_cores(batch), shop_url)) as scanned:
+        with scratch_table(scan_pages(batch, shop_url)) as scanned:
             admit_scanned_pages(scanned, store, write_id)
             yields.replace(_add_yields(yields.read(), scanned), write_id)
 

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.defaults import LOAD_TIME
+from shelfwatch.sources.inputs import read_stream
 from shelfwatch.sources.store import Store
-from shelfwatch.sources.streams import read_stream
 from shelfwatch.streaming import catalog, intake, market, prices
 
 

@@ -11,6 +11,7 @@ from shelfwatch.plans.catalog import archive, changes, queries
 from shelfwatch.plans.catalog.backfill import replay_prices
 from shelfwatch.plans.catalog.load import CatalogLoad, load_batch
 from shelfwatch.plans.catalog.repair import merge_duplicate_products
+from shelfwatch.plans.intake.admission import admit_records
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.plans.market.shares import publish_report
 from shelfwatch.schemas import CATALOG_TABLES
@@ -112,12 +113,12 @@ def test_a_second_load_updates_what_the_first_inserted(spark, store):
     assert Counter(row.created for row in store.read("market_share").collect()) == {LOAD_TIME: 2, later: 2}
 
 
-def test_a_row_without_its_parent_fails_the_job(spark):
-    listings = to_listings(frame(spark, "raw_listings", {}))
+def test_a_row_without_its_parent_fails_the_job(spark, store):
+    listings = admit_records(frame(spark, "raw_listings", {}), store, "load")
     with pytest.raises(Exception, match="No fk_brand_id found for brand Acme"):
         changes.new_skus(listings, frame(spark, "skus"), frame(spark, "brands")).collect()
     with pytest.raises(Exception, match="No fk_sku_id found for sku_id A"):
-        changes.new_current_rows(listings, frame(spark, "sku_prices"), frame(spark, "skus"), ["price"]).collect()
+        changes.listed_codes(listings, frame(spark, "skus")).collect()
 
 
 def test_a_backfill_equals_loading_batch_by_batch(spark, awkward_dir):

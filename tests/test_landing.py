@@ -5,7 +5,7 @@ import gzip
 from shelfwatch.plans.intake.admission import admit_lines
 from shelfwatch.plans.intake.landing import classify_lines
 from shelfwatch.plans.intake.queries import ingest_landing_files
-from shelfwatch.sources.landing import read_landing_folder
+from shelfwatch.sources.inputs import read_landing_folder
 from tests.compare import assert_same_rows, sql_rows
 from tests.made_up import frame
 

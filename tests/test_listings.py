@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions import listing_text, names
 from shelfwatch.plans.intake.admission import RejectedInputError, admit_records
 from shelfwatch.plans.intake.listings import rejected_records, to_listings
-from shelfwatch.sources.records import records_from_maps
+from shelfwatch.sources.inputs import records_from_maps
 from tests.made_up import frame
 
 CONVERSIONS = {

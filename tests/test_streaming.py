@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwatch.sources.inputs import read_stream
 from shelfwatch.sources.store import Store
-from shelfwatch.sources.streams import read_stream
 from shelfwatch.specs import spec_sql
 from shelfwatch.streaming import catalog, intake, market, prices
 from shelfwatch.streaming.job import StreamJob
