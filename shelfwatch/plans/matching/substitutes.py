@@ -23,6 +23,7 @@ CIRCLES = {
     "same keyword": "array('')",
 }
 _CIRCLE = ("width", "circle")
+_OFFER = ("id", "sku_id", "product", "price", "stars")
 
 # Stars are averaged with this many imagined middling reviews, so that one glowing review doesn't win.
 PRIOR_REVIEWS = 10
@@ -64,7 +65,7 @@ def substitutes(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history:
         .select(
             *vanished,
             F.row_number().over(closest_first).alias("rank"),
-            *(F.col(f"pick.{name}").alias(f"substitute_{name}") for name in ("id", "sku_id", "product", "price", "stars")),
+            *(F.col(f"pick.{name}").alias(f"substitute_{name}") for name in _OFFER),
             F.get(F.lit(list(CIRCLES)), "width").alias("likeness"),
             "reasons",
         )
@@ -75,7 +76,7 @@ def _describe(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: D
     """The stale products, and those on sale with an ``offer``: a struct that sorts the best rated first."""
     reviews = "if(stars IS NULL, 0, ratings)"
     merit = f"(coalesce(stars, 0) * {reviews} + {PRIOR_STARS * PRIOR_REVIEWS}D) / ({reviews} + {PRIOR_REVIEWS}L)"
-    offer = f"struct(-{merit} AS demerit, id, sku_id, product, price, stars)"
+    offer = f"struct(-{merit} AS demerit, {', '.join(_OFFER)})"
     return (
         with_last_seen(skus, history)
         .join(current_prices(prices).where("price > 0"), "id", "left")

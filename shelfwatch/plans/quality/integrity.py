@@ -8,14 +8,14 @@ from shelfwatch.operators.groups import lookup, stack
 
 def duplicate_keys(brands: DataFrame, skus: DataFrame, prices: DataFrame, ratings: DataFrame) -> DataFrame:
     """The brand names and product codes that a table holds more than once."""
-    natural_keys = [
-        ("brands", brands, "brand"),
-        ("skus", skus, "sku_id"),
-        ("sku_prices", prices, "sku_id"),
-        ("sku_ratings", ratings, "sku_id"),
+    keys = [
+        brands.selectExpr("'brands' AS table_name", "brand AS key_value", "id"),
+        skus.selectExpr("'skus' AS table_name", "sku_id AS key_value", "id"),
+        prices.selectExpr("'sku_prices' AS table_name", "sku_id AS key_value", "id"),
+        ratings.selectExpr("'sku_ratings' AS table_name", "sku_id AS key_value", "id"),
     ]
     return (
-        stack(rows.selectExpr(f"'{name}' AS table_name", f"{key} AS key_value", "id") for name, rows, key in natural_keys)
+        stack(keys)
         .groupBy("table_name", "key_value")
         .agg(F.count("*").alias("row_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
         .where("row_count > 1")

@@ -104,7 +104,8 @@ def test_audit_sample_has_the_right_size_and_depends_only_on_the_seed(spark, dat
 
     assert len(set(sample)) == len(sample) and {row[:5] for row in sample} <= population
     sizes = Counter(row[0] for row in population)
-    assert Counter((row.keyword, row.population) for row in sample) == {pair: min(pair[1], 25) for pair in sizes.items()}
+    drawn = Counter((row.keyword, row.population) for row in sample)
+    assert drawn == {(keyword, size): min(size, 25) for keyword, size in sizes.items()}
     listings = to_listings(Store(spark, data_dir).read("raw_listings"))
     assert_same_rows(audit_sample(listings.union(listings.where("price < 200")).repartition(5)), sample)
     assert set(audit_sample(listings, seed=43).collect()) != set(sample)

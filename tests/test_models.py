@@ -38,7 +38,8 @@ def test_fair_prices_beat_the_keyword_median_without_seeing_held_out_prices(spar
     assert median(abs(math.log(row.predicted_price / row.price)) for row in held_out) <= 0.6 * baseline
 
     skus, prices = Store(spark, sample_dir).read_all("skus", "sku_prices")
-    again = products.predicted_prices(skus, prices.withColumn("price", F.expr("if(fk_sku_id % 5 = 0, int(sign(price)), price)")))
+    hidden = F.expr("if(fk_sku_id % 5 = 0, int(sign(price)), price)")
+    again = products.predicted_prices(skus, prices.withColumn("price", hidden))
     assert_same_rows(again.select("id", "predicted_price"), [(row.id, row.predicted_price) for row in predicted])
 
 
@@ -117,7 +118,11 @@ def test_planted_pricing_behaviours_are_found_and_named(spark):
         "falling": lambda week: 1_000 - 8 * week,
     }
     rows = [
-        {"sku_id": f"{name}/{n}", "created": DAY + timedelta(weeks=week), "historical_price": price(week) + rng.randrange(3)}
+        {
+            "sku_id": f"{name}/{n}",
+            "created": DAY + timedelta(weeks=week),
+            "historical_price": price(week) + rng.randrange(3),
+        }
         for name, price in behaviours.items()
         for n in range(15)
         for week in range(20)

@@ -24,7 +24,8 @@ def compare_all(gone, on_sale):
 
     def best(offers, by_price):
         def order(offer):
-            merit = (offer["score"] * offer["ratings"] + PRIOR_STARS * PRIOR_REVIEWS) / (offer["ratings"] + PRIOR_REVIEWS)
+            reviews = offer["ratings"]
+            merit = (offer["score"] * reviews + PRIOR_STARS * PRIOR_REVIEWS) / (reviews + PRIOR_REVIEWS)
             return narrowest_circle(gone, offer), by_price * abs(offer["price"] - gone["price"]), -merit, offer["id"]
 
         return sorted(offers, key=order)[:1]
@@ -69,7 +70,8 @@ def test_suggestions_are_the_optima_over_all_products_on_sale(spark, as_if_large
         if gone["created"] == DAY
         for suggestion in compare_all(gone, [row for row in on_sale if row["keyword"] == gone["keyword"]])
     ]
-    found = substitutes(*(frame(spark, name, *products) for name in ("skus", "sku_prices", "sku_ratings", "sku_history")))
+    tables = [frame(spark, name, *products) for name in ("skus", "sku_prices", "sku_ratings", "sku_history")]
+    found = substitutes(*tables)
     assert_same_rows(found.select("id", "rank", "substitute_id", "likeness", "reasons"), expected)
 
 
