@@ -31,6 +31,11 @@ def week_of(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "week")
 
 
+def hour_number(time: str) -> Column:
+    """Whole hours since the start of 1970."""
+    return F.expr(f"unix_date(to_date({time})) * 24 + hour({time})")
+
+
 def year_month(time: Column | str) -> Column:
     """The month as ``yyyy_MM``."""
     return F.date_format(F.to_date(time), "yyyy_MM")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwatch.operators.sizes import has_small_input, is_broadcastable
 
 HOT_KEY_ROWS = 1_000
-SALTED_KEYS = 256
+MAX_HOT_KEYS = 256
 MIN_SALTS = 32
 
 
@@ -22,36 +22,46 @@ def latest(rows: DataFrame, keys: Sequence[Column | str], *columns: Column | str
     return winners.select(*winners.columns[:-1], "_winner.*")
 
 
-def lookup(
-    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to ``values``, which has few rows per key, without sending a hot key to one task.
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether the columns ``keys`` hold one of the most frequent keys of ``rows``, as a test for any DataFrame.
 
-    Small ``rows`` need no care, and ``values`` of a checked small size are broadcast. Otherwise the rows of
-    the most frequent keys are salted with a hash of ``spread_by``, which should tell the rows of a key
-    apart, and their values are repeated for every salt. Any other key is small or holds less than
-    1/``SALTED_KEYS`` of the rows. The salt also gives both sides a shuffle of their own, without which
-    adaptive execution cannot split what skew remains.
+    At most ``MAX_HOT_KEYS`` keys are hot. Any other is small, or holds less than 1/``MAX_HOT_KEYS`` of the rows.
+    In input that is small altogether, none is.
     """
     if has_small_input(rows):
-        return rows.join(values, list(keys), how)
-    if is_broadcastable(values):
-        return rows.join(F.broadcast(values), list(keys), how)
-
-    salts = max(MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Equal keys hash alike only if they have the same type on both sides.
+        return F.lit(False)
+    # Equal keys hash alike only if they have the same type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
     hot_hashes = (
         rows.groupBy(key_hash.alias("key_hash"))
         .count()
         .where(f"count > {HOT_KEY_ROWS}")
         .orderBy(F.desc("count"), "key_hash")
-        .limit(SALTED_KEYS)
+        .limit(MAX_HOT_KEYS)
         .agg(F.collect_list("key_hash"))
     )
-    key_salts = F.when(F.array_contains(hot_hashes.scalar(), key_hash), salts).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), key_salts))
-    salted_values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), key_salts - 1)))
+    return F.array_contains(hot_hashes.scalar(), key_hash)
+
+
+def lookup(
+    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` to ``values``, which has few rows per key, without sending a hot key to one task.
+
+    Small ``rows`` need no care, and ``values`` of a checked small size are broadcast. Otherwise the rows of hot
+    keys are salted with a hash of ``spread_by``, which should tell the rows of a key apart, and their values are
+    repeated for every salt. The salt also gives both sides a shuffle of their own, without which adaptive
+    execution cannot split what skew remains.
+    """
+    if has_small_input(rows):
+        return rows.join(values, list(keys), how)
+    if is_broadcastable(values):
+        return rows.join(F.broadcast(values), list(keys), how)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot(rows, keys), max(MIN_SALTS, partitions)).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    salted_values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_values, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.times import hour_number, month_of
 from shelfwatch.operators.groups import lookup, with_known_keys
 from shelfwatch.sources.scratch import materialize
 
@@ -58,6 +59,11 @@ def int_slice(value: str) -> Column:
     return F.shiftright(value, 16)
 
 
+def time_slice(time: str, hot: Column) -> Column:
+    """Slices for an order of times: hours for ``hot`` keys, and months, which need fewer summaries, for the rest."""
+    return F.zeroifnull(F.when(hot, hour_number(time)).otherwise(F.unix_date(month_of(time))))
+
+
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
@@ -68,7 +74,7 @@ def with_preceding(
 ) -> DataFrame:
     """Add each fold over the rows of the same group that come before a row in ascending ``order``.
 
-    ``slice_by`` must never fall as the order rises, like the month of a time. Without it the slices
+    ``slice_by`` must never fall as the order rises; see ``time_slice`` and ``int_slice``. Without it the slices
     are equally large ranges of the order, which suits any distribution but costs a sort and a scratch
     table. ``group_totals`` are further columns, each summed over the whole group. Keys must not be null.
     """

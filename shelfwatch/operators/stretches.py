@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import month_of
 
-
-def stretches(series: DataFrame, key: str, time: str, state: str, measure: str) -> DataFrame:
+def stretches(series: DataFrame, key: str, time: str, time_slice: str, state: str, measure: str) -> DataFrame:
     """One row per longest run of a key's consecutive rows with equal ``state``. Times are distinct per key.
 
     A row has the key, the ``state``, ``started``, ``last_seen``, ``ended`` (when the next run starts,
     else null), its number of ``observations`` and the ``lowest`` of their ``measure``.
 
-    Runs are first found month by month. Only a month's first and last run can go on in another month, so
-    only those, two per month at most, meet in one task to be joined up.
+    Runs are first found within each ``time_slice``. Only a slice's first and last run can go on in another,
+    so only those, two per slice at most, meet in one task to be joined up.
     """
     singles = series.select(
         key,
-        month_of(time).alias("part"),
+        F.col(time_slice).alias("part"),
         F.col(state).alias("state"),
         F.col(time).alias("started"),
         F.col(time).alias("last_seen"),
@@ -26,8 +24,8 @@ def stretches(series: DataFrame, key: str, time: str, state: str, measure: str)
         F.col(measure).alias("lowest"),
         F.lit(True).alias("may_continue"),
     )
-    monthly = _join_neighbours(singles, key)
-    edges_together = monthly.withColumn("part", F.expr("if(may_continue OR ended IS NULL, NULL, part)"))
+    within_slices = _join_neighbours(singles, key)
+    edges_together = within_slices.withColumn("part", F.expr("if(may_continue OR ended IS NULL, NULL, part)"))
     return _join_neighbours(edges_together, key).drop("part", "may_continue")
 
 

@@ -9,18 +9,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.groups import lookup
+from shelfwatch.operators.groups import lookup, stack
 from shelfwatch.operators.ids import highest_id, with_new_ids
 from shelfwatch.plans.catalog import changes
 from shelfwatch.plans.catalog.summary import load_summary
 from shelfwatch.plans.intake.admission import admit_pages, admit_records
-from shelfwatch.schemas import CATALOG_TABLES
+from shelfwatch.schemas import CATALOG_TABLES, FOREIGN_KEYS
 from shelfwatch.sources.inputs import read_input
 from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store, Table
 
 Admission = Callable[[DataFrame, Store, str], DataFrame]
 
+# Ids will never grow to a foreign key beyond this, and starting above one could overflow.
+_IN_REACH = f"id < {2**62}"
+
 
 @dataclass(frozen=True)
 class CatalogLoad:
@@ -103,8 +106,17 @@ class CatalogLoad:
         return self._table(name).read(before=self.load_id)
 
     def _highest_id(self, name: str) -> Column:
-        """Only the newest write before this load is searched, so a load doesn't scan the whole history."""
-        return highest_id(self._table(name).newest_rows(before=self.load_id))
+        """The number above which this load's ids lie.
+
+        That is above every foreign key too, or a row that points nowhere might come to point to a new row. Once
+        a load has added rows, these hold the highest id, so later loads don't scan the whole history for it.
+        """
+        appended = self._table(name).last_appended(before=self.load_id)
+        if appended is not None:
+            return highest_id(appended)
+        foreign_key, children = FOREIGN_KEYS.get(name, (None, ()))
+        pointed_to = [self._before(child).selectExpr(f"{foreign_key} AS id").where(_IN_REACH) for child in children]
+        return highest_id(stack([self._before(name).select("id"), *pointed_to]))
 
 
 def load_batch(

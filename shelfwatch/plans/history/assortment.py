@@ -71,7 +71,7 @@ def stale_products(skus: DataFrame, history: DataFrame, days: int = STALE_AFTER_
         timeline,
         ["keyword"],
         [newest_first("last_seen")],
-        slice_by=-F.unix_date(month_of("last_seen")),
+        slice_by=-F.unix_date(F.to_date("last_seen")),
         runs_since=total(F.col("runs")),
     )
     return lookup(stale, counted, ["keyword", "last_seen"], spread_by=["id"]).select(*stale.columns, "runs_since")

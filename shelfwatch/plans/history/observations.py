@@ -8,9 +8,8 @@ join, and happens inside each reading task first, so a promoted product arrives
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import month_of
-from shelfwatch.operators.groups import latest
-from shelfwatch.operators.ordered import last_known, with_preceding
+from shelfwatch.operators.groups import is_hot, latest
+from shelfwatch.operators.ordered import last_known, time_slice, with_preceding
 
 _SHORT_NAMES = {"historical_price": "price", "historical_ratings": "ratings", "historical_stars": "stars"}
 
@@ -21,25 +20,28 @@ def with_short_names(history: DataFrame) -> DataFrame:
 
 
 def observations(history: DataFrame) -> DataFrame:
-    """Per ``sku_id`` and ``created``, the ``price`` and ``ratings`` of the row with the highest id."""
-    return history.groupBy("sku_id", "created").agg(
-        F.max_by("historical_price", "id").alias("price"),
-        F.max_by("historical_ratings", "id").alias("ratings"),
-    )
+    """Per ``sku_id`` and ``created``, the ``price`` and ``ratings`` of the row with the highest id.
 
+    ``time_slice`` cuts a code's series into pieces that each fit a task.
+    """
+    return (
+        history.groupBy("sku_id", "created")
+        .agg(F.max_by("historical_price", "id").alias("price"), F.max_by("historical_ratings", "id").alias("ratings"))
+        .withColumn("time_slice", time_slice("created", is_hot(history, ["sku_id"])))
+    )
 
-def with_previous(observed: DataFrame, *columns: str, key: str = "sku_id") -> DataFrame:
-    """Add ``previous_<column>`` from the key's observation just before; ``columns`` must not be null.
 
-    A task sees one month of a key at a time. Runs start on whole seconds, which bounds that to 2.7
-    million rows however large the history is.
-    """
+def with_previous(observed: DataFrame, *columns: str) -> DataFrame:
+    """Add ``previous_<column>`` from the code's observation just before; ``columns`` must not be null."""
     folds = {f"previous_{name}": last_known(F.col(name)) for name in columns}
-    return with_preceding(observed, [key], ["created"], slice_by=month_of("created"), **folds)
+    return with_preceding(observed, ["sku_id"], ["created"], F.col("time_slice"), **folds)
 
 
 def closing_values(history: DataFrame, key: str, period: Column, *values: str) -> DataFrame:
-    """Per ``key`` and named ``period``, the ``values`` (by their short names) of its last row."""
+    """Per ``key`` and named ``period``, the ``values`` (by their short names) of its last row.
+
+    The calendar bounds how many rows that leaves per key, so a plain window over a key is safe afterwards.
+    """
     return latest(with_short_names(history), [key, period], "created", "id", *values).drop("created", "id")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.defaults import DATA_SOURCE, SHOP_URL, UNKNOWN_BRAND
 from shelfwatch.functions.common import first_capture
+from shelfwatch.functions.listing_text import price_digits
 from shelfwatch.functions.markup import Element, attribute, find_all, find_first, text, tidy_markup, trimmed_text
 from shelfwatch.functions.times import time_text
 from shelfwatch.operators.sizes import use_all_cores
@@ -23,6 +24,7 @@ CARD_PARTS = {
     "size": (Element("div", "main-layout__infos"),),
     "rating": (Element("div", "main-layout__infos-product"),),
 }
+OLD_PRICE_TEXT = (Element("div", "product-price__amount product-price__amount--old"), Element("p"))
 SIZE_TEXT = (Element("div", "ds-product-card-refonte__shimzone--small"), Element("p"))
 REVIEWS_TEXT = (Element("div", "main-layout__rating"), Element("div"), Element("p"))
 STARS_TEXT = (Element("div", "main-layout__rating"), Element("a"), Element("span"))
@@ -75,6 +77,18 @@ def card_records(pages: DataFrame, shop_url: str = SHOP_URL) -> DataFrame:
     return scanned_records(_read_cards(_with_markup(pages), titled, shop_url))
 
 
+def struck_prices(pages: DataFrame) -> DataFrame:
+    """The cards that show an ``old_price`` next to their ``price``, where both and the code can be read."""
+    cards = _with_markup(pages).select("run_time", F.explode(find_all("markup", *CARD)).alias("card"))
+    reduced = cards.withColumn("old", F.explode(F.slice(find_all("card", *OLD_PRICE_TEXT), 1, 1)))
+    return reduced.select(
+        attribute("card", "id").alias("sku_id"),
+        "run_time",
+        price_digits(text(find_first("card", *CARD_PARTS["price"], Element("p")))).alias("price"),
+        price_digits(text("old")).alias("old_price"),
+    ).dropna()
+
+
 def list_alignment(pages: DataFrame) -> DataFrame:
     """Per page, the length of each list that ``scan_pages`` pairs, and a ``status``.
 

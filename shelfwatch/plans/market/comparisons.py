@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.listing_text import pack_size, star_value
+from shelfwatch.operators.groups import latest, lookup
 from shelfwatch.plans.catalog.current import current_prices, current_ratings, with_brand_name
 
 
@@ -32,3 +33,29 @@ def prices_per_unit(skus: DataFrame, prices: DataFrame) -> DataFrame:
         .join(current_prices(prices), "id", "left")
         .selectExpr("id", "keyword", "base_size", "price", "pack.*", "price / pack.quantity AS unit_price")
     )
+
+
+def pack_changes(listings: DataFrame, skus: DataFrame, prices: DataFrame) -> DataFrame:
+    """The priced products whose latest listing holds another amount of the same unit than the stored row.
+
+    A pack that shrinks at the same price is a price rise that the price history doesn't show.
+    """
+    listed = latest(listings, ["sku_id"], "created", "price", "base_size").select(
+        "sku_id", F.expr("created AS listed_at"), F.expr("price AS listed_price"), pack_size("base_size").alias("new")
+    )
+    stored = skus.join(current_prices(prices), "id").withColumn("old", pack_size("base_size"))
+    return (
+        lookup(stored, listed, ["sku_id"], spread_by=["id"], how="inner")
+        .withColumn("growth", F.expr("new.quantity / old.quantity"))
+        # Two ways of writing one amount can differ in the last bits.
+        .where("new.base_unit = old.base_unit AND abs(growth - 1) > 1e-9")
+        .selectExpr(
+            *("id", "sku_id", "product", "listed_at", "old.base_unit"),
+            "old.quantity AS stored_quantity",
+            "new.quantity AS listed_quantity",
+            "price AS stored_price",
+            "listed_price",
+            "(growth - 1) * 100 AS quantity_change_percent",
+            "(try_divide(listed_price, price) / growth - 1) * 100 AS unit_price_change_percent",
+        )
+    )

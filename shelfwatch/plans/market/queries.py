@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.defaults import LOAD_TIME
-from shelfwatch.plans.catalog.load import load_batch
+from shelfwatch.plans.catalog.load import CatalogLoad, load_batch
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.plans.market import bands, comparisons, listing_stats, rivals, shares, tiers
 from shelfwatch.sources.store import Store
@@ -23,6 +23,15 @@ def refresh_market_share(spark: SparkSession, data_dir: str, load_time: datetime
     return shares.publish_report(store, load_time)
 
 
+def market_share_changes(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """How far loading the waiting listings would move each product's market share."""
+    stored = Store(spark, data_dir)
+    loaded = stored.sandbox()
+    CatalogLoad.begin(stored.read("raw_listings"), loaded, load_time).run(["brands", *shares.REPORT_TABLES])
+    reports = (shares.share_report(*store.read_all(*shares.REPORT_TABLES), load_time) for store in (stored, loaded))
+    return shares.share_changes(*reports)
+
+
 def top_skus_per_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten leading products of each keyword by estimated revenue."""
     return shares.top_products(_revenues(Store(spark, data_dir)))
@@ -75,6 +84,12 @@ def unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.prices_per_unit(*Store(spark, data_dir).read_all("skus", "sku_prices"))
 
 
+def pack_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose pack shrank or grew since they were stored, and what that did to the unit price."""
+    records, skus, prices = Store(spark, data_dir).read_all("raw_listings", "skus", "sku_prices")
+    return comparisons.pack_changes(to_listings(records), skus, prices)
+
+
 def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far search words return the same products."""
     return listing_stats.keyword_overlaps(to_listings(Store(spark, data_dir).read("raw_listings")))
@@ -86,4 +101,4 @@ def listing_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revenues(store: Store) -> DataFrame:
-    return shares.product_revenues(*store.read_all("skus", "sku_ratings", "sku_prices"))
+    return shares.product_revenues(*store.read_all(*shares.REPORT_TABLES))

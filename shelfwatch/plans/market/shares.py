@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.revenue import percentage, revenue_index
 from shelfwatch.functions.times import month_of, newest_first, time_literal, year_month
-from shelfwatch.operators.groups import with_group_values
+from shelfwatch.operators.groups import stack, with_group_values
 from shelfwatch.operators.ordered import total, with_preceding
 from shelfwatch.plans.catalog.current import with_brand_name
 from shelfwatch.plans.history.observations import closing_values, month_before
@@ -17,6 +17,8 @@ from shelfwatch.sources.database import Database
 from shelfwatch.sources.scratch import materialize
 from shelfwatch.sources.store import Store
 
+REPORT_TABLES = ("skus", "sku_ratings", "sku_prices")
+
 
 def product_revenues(skus: DataFrame, ratings: DataFrame, prices: DataFrame) -> DataFrame:
     """The ``revenue_index`` of each code at each of its stored prices. Products need a price and a rating row.
@@ -55,7 +57,7 @@ def publish_report(store: Store, report_time: datetime) -> DataFrame:
     """Append the report to ``market_share``, once per ``report_time``, and return its rows."""
     table, write_id = store.table("market_share"), f"report-{report_time:%Y%m%dT%H%M%S}"
     if not table.has_write(write_id):
-        table.append(share_report(*store.read_all("skus", "sku_ratings", "sku_prices"), report_time), write_id)
+        table.append(share_report(*store.read_all(*REPORT_TABLES), report_time), write_id)
     return table.written_by(write_id)
 
 
@@ -67,6 +69,28 @@ def publish_report_to_database(database: Database, report_time: datetime) -> Non
     database.append("market_share", share_report(skus, ratings, prices, report_time))
 
 
+def share_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each code's share of a keyword in two reports, and the change in percentage points.
+
+    A code's rows at different prices add up. A code that a report lacks, or whose keyword had no revenue, has 0.
+    """
+    both = stack(
+        [
+            earlier.selectExpr("keyword", "sku_id", "coalesce(proportion, 0) AS earlier"),
+            later.selectExpr("keyword", "sku_id", "coalesce(proportion, 0) AS later"),
+        ]
+    )
+    return (
+        both.groupBy("keyword", "sku_id")
+        .agg(
+            F.expr("count(earlier) = 0 AS is_new"),
+            F.expr("coalesce(sum(earlier), 0) AS previous_proportion"),
+            F.expr("coalesce(sum(later), 0) AS proportion"),
+        )
+        .withColumn("change_points", F.expr("proportion - previous_proportion"))
+    )
+
+
 def top_products(revenues: DataFrame, places: int = 10) -> DataFrame:
     """Each keyword's leading rows of ``product_revenues``. A task passes on only its own leaders."""
     revenues = materialize(revenues)

@@ -1,17 +1,3 @@
-WITH parsed AS (
-    SELECT *, regexp_extract(
-               regexp_replace(lower(base_size), '[\x00-\x20\x{a0}]', '', 'g'),
-               '(?:([0-9]+)x)?([0-9]+(?:[.,][0-9]+)?)(kg|g|ml|cl|l)$', ['count', 'amount', 'unit']
-           ) AS pack
-    FROM {{current_products}}
-), measured AS (
-    SELECT *, nullif(
-               coalesce(TRY_CAST(pack.count AS DOUBLE), 1) * TRY_CAST(replace(pack.amount, ',', '.') AS DOUBLE)
-               / CASE pack.unit WHEN 'g' THEN 1000 WHEN 'ml' THEN 1000 WHEN 'cl' THEN 100 ELSE 1 END, 0
-           ) AS quantity
-    FROM parsed
-)
-SELECT id, keyword, base_size, price,
-       CASE WHEN quantity IS NULL THEN NULL WHEN pack.unit IN ('g', 'kg') THEN 'kg' ELSE 'l' END AS base_unit,
-       quantity, price / quantity AS unit_price
-FROM measured
+WITH sized AS (FROM skus)
+SELECT id, keyword, base_size, price, base_unit, quantity, price / quantity AS unit_price
+FROM {{current_products}} LEFT JOIN {{pack_sizes}} USING (base_size)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import month_of, newest_first
-from shelfwatch.operators.groups import latest, lookup, stack
+from shelfwatch.functions.times import newest_first
+from shelfwatch.operators.groups import is_hot, latest, lookup, stack
 from shelfwatch.operators.medians import medians_of_counts, value_counts
-from shelfwatch.operators.ordered import last_known, with_preceding
+from shelfwatch.operators.ordered import last_known, time_slice, with_preceding
 from shelfwatch.plans.history.observations import with_short_names
 from shelfwatch.sources.scratch import materialize
 
@@ -25,6 +25,26 @@ def price_drift(prices: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def reduction_claims(struck: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct advertised reduction from ``old_price`` to ``price``, with a ``verdict`` from the history.
+
+    It is ``unknown`` for a code without history, ``no_reduction`` if the price isn't below the last one in the
+    history, ``overstated`` if the old price is above that, and otherwise ``real``.
+    """
+    claims = struck.groupBy("sku_id", "price", "old_price").agg(
+        F.count("*").alias("cards"), F.min("run_time").alias("first_shown")
+    )
+    last = latest(history, ["sku_id"], "created", "id", F.expr("historical_price AS history_price"))
+    verdict = """
+        CASE WHEN history_price IS NULL THEN 'unknown'
+             WHEN price >= history_price THEN 'no_reduction'
+             WHEN old_price > history_price THEN 'overstated'
+             ELSE 'real'
+        END AS verdict"""
+    judged = lookup(claims, last, ["sku_id"], spread_by=["price", "old_price"])
+    return judged.selectExpr(*claims.columns, "history_price", verdict)
+
+
 def attribute_drift(listings: DataFrame, skus: DataFrame) -> DataFrame:
     """The stored names, links, images and sizes that none of the code's newest listings shows any more."""
     attributes = list(TRACKED_ATTRIBUTES)
@@ -60,13 +80,14 @@ def price_jumps(listings: DataFrame, history: DataFrame, factor: int = 2) -> Dat
     moment = F.greatest("created", offers.select(F.min("created")).scalar())
     known = latest(history.withColumn("moment", moment), ["sku_id", "moment"], "created", "id", "historical_price")
     timeline = stack([known.selectExpr("sku_id", "moment AS created", "created AS seen", "historical_price"), offers])
+    hot = is_hot(history.select("sku_id").union(offers.select("sku_id")), ["sku_id"])
     return (
         with_preceding(
             timeline,
             ["sku_id"],
             # History rows have a null price, so they come before listings of the same moment.
             ["created", "price"],
-            slice_by=month_of("created"),
+            slice_by=time_slice("created", hot),
             previous_price=last_known(F.col("historical_price")),
             previous_created=last_known(F.col("seen")),
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import seconds_between
 from shelfwatch.operators.groups import stack
-from shelfwatch.plans.history.observations import with_previous
+from shelfwatch.operators.ordered import last_known, with_preceding
 from shelfwatch.sources.scratch import materialize
 
 
@@ -16,7 +16,9 @@ def keyword_coverage(listings: DataFrame, search_keywords: DataFrame) -> DataFra
     # One pass over the listings gives a keyword's distinct times and, in other rows, its distinct codes.
     either = listings.selectExpr("keyword", "stack(2, created, NULL, NULL, sku_id) AS (created, sku_id)")
     distinct = materialize(either.distinct())
-    runs = with_previous(distinct.where("sku_id IS NULL"), "created", key="keyword")
+    time = F.col("created")
+    runs = distinct.where("sku_id IS NULL")
+    runs = with_preceding(runs, ["keyword"], [time], slice_by=F.to_date(time), previous=last_known(time))
     codes = distinct.where("sku_id IS NOT NULL")
     configured = search_keywords.selectExpr("keyword", "true AS configured")
     return (
@@ -28,7 +30,7 @@ def keyword_coverage(listings: DataFrame, search_keywords: DataFrame) -> DataFra
             F.count("sku_id").alias("sku_count"),
             F.min("created").alias("first_run"),
             F.max("created").alias("last_run"),
-            F.max(seconds_between(F.col("previous_created"), F.col("created"))).alias("longest_gap_seconds"),
+            F.max(seconds_between(F.col("previous"), time)).alias("longest_gap_seconds"),
         )
     )
 

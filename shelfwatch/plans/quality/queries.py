@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.plans.intake.listings import to_listings
+from shelfwatch.plans.intake.pages import struck_prices
 from shelfwatch.plans.quality import deliveries, drift, integrity, profile
 from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.sources.store import Store
@@ -77,6 +78,12 @@ def incoming_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.price_jumps(to_listings(records), history)
 
 
+def advertised_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the struck-out old prices on pages that aren't loaded yet against the last price in the history."""
+    pages, history = Store(spark, data_dir).read_all("result_pages", "sku_history")
+    return drift.reduction_claims(struck_prices(pages), history)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows whose price is far from the product's usual one, mostly misread texts."""
     return drift.outliers(Store(spark, data_dir).read("sku_history"))

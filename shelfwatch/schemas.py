@@ -101,6 +101,12 @@ CATALOG_TABLES = {
     ),
 }
 
+# For the tables that others point to: the pointing column, and the tables that have it.
+FOREIGN_KEYS = {
+    "brands": ("fk_brand_id", ("skus",)),
+    "skus": ("fk_sku_id", ("sku_prices", "sku_ratings", "sku_history")),
+}
+
 QUARANTINE_TABLES = {
     "rejected_listings": _schema(INPUT_TABLES["raw_listings"], reason=TEXT),
     "rejected_pages": _schema(INPUT_TABLES["result_pages"], reason=TEXT),

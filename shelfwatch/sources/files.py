@@ -1,6 +1,7 @@
 """The few file operations that tables need, on whatever file system Spark is set up for."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,8 @@ class Location:
     """A file or folder on a local, HDFS or object-store path."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._java_class = partial(getattr, spark._jvm)
+        self._path = self._java_class("org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -19,7 +21,10 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        # Joined in the JVM, since fetching thousands of names one by one would take seconds.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._path))
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def touch(self) -> None:
         """Create an empty file, failing if it exists."""

@@ -81,12 +81,10 @@ class Table:
         """The rows of one finished write."""
         return self.read_paths([self._commit(write_id).path])
 
-    def newest_rows(self, before: str | None = None) -> DataFrame:
-        """The rows of the last write that had any; where ids rise, the highest id is among them."""
-        paths = self.paths(before)
-        while len(paths) > 1 and self.read_paths(paths[-1:]).isEmpty():
-            paths.pop()
-        return self.read_paths(paths[-1:])
+    def last_appended(self, before: str | None = None) -> DataFrame | None:
+        """The rows that were last added to what the table started from or was replaced with, if there are any."""
+        appended = (self.read_paths([path]) for path in reversed(self.paths(before)[1:]))
+        return next((rows for rows in appended if not rows.isEmpty()), None)
 
     def append(self, rows: DataFrame, write_id: str, partition_by: tuple[str, ...] = ()) -> None:
         """Add the table's columns of ``rows``, unless ``write_id`` was written before."""

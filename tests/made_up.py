@@ -96,6 +96,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     sizes = [None, "", "500 g", "6 x 33 cL", "lot de 2\xa0x\xa01,5 KG\n", "0 g", "1.2.3l", "5 g environ", "x2ml"]
     edges = [datetime(2025, 1, 15), datetime(2025, 3, 1), datetime(2025, 3, 30, 2, 30), datetime(2024, 8, 31)]
     steps = [timedelta(0), timedelta(microseconds=1), timedelta(seconds=-1), timedelta(days=-30), timedelta(days=-9)]
+    steps += [timedelta(days=-30, minutes=minutes) for minutes in (-1, 1, 61)]
     moments = [edge + step for edge in edges for step in steps]
 
     def code() -> str:
@@ -120,7 +121,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
             "create_time": pick([f"{pick(moments):%Y-%m-%d %H:%M:%S}"] * 20 + ["2025-02-30 10:00:00", "2025-1-1"]),
             "url": pick(["u1", "u2"]),
             "img_url": pick(["i1", "i1", ""]),
-            "base_size": pick(sizes[:3]),
+            "base_size": pick([*sizes[:3], "0,45 kg"]),
             "data_source": "scrapping",
         }
         return fields | ({pick(RECORD.names): None} if rng.random() < 0.1 else {})
@@ -132,6 +133,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     def result_page() -> str | None:
         gaps = [""] * 12 + ["id", "image", "href", "rating", "size", "price"]
         extras = [""] * 9 + ['<div class="product-card-image"><img src="second"></div>']
+        extras += [f'<div class="product-price__amount product-price__amount--old"><p>{pick(prices)}</p></div>'] * 4
         names = ["Thé", "\n <b>Riz</b> &lt;bio&gt;&nbsp;", ""]
         cards = [card(code(), pick(names), pick(["1,50 €", "?"]), pick(gaps), pick(extras)) for _ in range(4)]
         html = page(*cards[: rng.randrange(5)], brands=tuple(brands[: rng.randrange(4)]), progress=pick([10, 100]))

@@ -18,7 +18,7 @@ from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.sources.store import Store, Table
 from shelfwatch.specs import spec_sql
 from tests.compare import assert_catalog_is_linked, assert_matches_sql, assert_same_rows, catalog_rows, sql_rows
-from tests.made_up import DAY, frame
+from tests.made_up import DAY, frame, write_table
 
 
 def assert_new_ids(ids, data_dir, table):
@@ -113,6 +113,16 @@ def test_a_second_load_updates_what_the_first_inserted(spark, store):
     assert Counter(row.created for row in store.read("market_share").collect()) == {LOAD_TIME: 2, later: 2}
 
 
+@pytest.mark.parametrize("child", ["sku_prices", "sku_history"])
+def test_rows_that_point_nowhere_are_not_adopted_by_new_rows(spark, store, child):
+    dangling = [{"fk_sku_id": 10**9}, {"fk_sku_id": 2**63 - 1}]
+    write_table(Path(store.root, f"{child}.parquet"), child, dangling)
+    write_table(Path(store.root, "skus.parquet"), "skus", [{"fk_brand_id": 10**8}])
+    load = CatalogLoad.begin(frame(spark, "raw_listings", {"sku_id": "new"}), store, LOAD_TIME).run(["brands", "skus"])
+    (product,) = load.written("skus").collect()
+    assert product.id > 10**9 and product.fk_brand_id > 10**8
+
+
 def test_a_row_without_its_parent_fails_the_job(spark, store):
     listings = admit_records(frame(spark, "raw_listings", {}), store, "load")
     with pytest.raises(Exception, match="No fk_brand_id found for brand Acme"):

@@ -77,11 +77,12 @@ def test_compacting_keeps_the_rows_and_removes_nothing(spark, store):
     assert table.superseded_paths() == earlier and all(Path(path).exists() for path in earlier)
 
 
-def test_the_newest_rows_skip_empty_writes(spark, store):
+def test_the_last_appended_rows_skip_empty_writes(spark, store):
     table = store.table("brands")
     for write_id, rows in {"one": ["a"], "two": ["b"], "three": []}.items():
         table.append(brands(spark, *rows), write_id)
-    assert names(table.newest_rows()) == ["b"]
+    assert names(table.last_appended()) == ["b"]
+    assert table.last_appended(before="two") is None
 
 
 def test_mistakes_are_reported(spark, store):
