@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -21,24 +22,33 @@ from shelfwatch.reports import all_queries
 from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.session import build_session
 from shelfwatch.sources.database import Database
-from shelfwatch.sources.inputs import read_input, read_landing_folder, read_stream
+from shelfwatch.sources.inputs import read_input, read_landing_folder, read_stream, stream_landing_folder
 from shelfwatch.sources.store import Store
 from shelfwatch.streaming import catalog, intake, market, prices
 
-# Each streaming job and the kind of input that it reads.
+_GROWING_TABLES = ("brands", "skus", "sku_history", "market_share", "distinct_listings", "price_drop_alerts")
+
+_RECORDS = partial(read_stream, table="raw_listings")
+_PAGES = partial(read_stream, table="result_pages")
+
+# Each streaming job and how its input is read.
 _STREAMS = {
-    "catalog-load": (catalog.catalog_load, "raw_listings"),
-    "page-extraction": (intake.page_extraction, "result_pages"),
-    "distinct-listings": (intake.distinct_listings, "raw_listings"),
-    "price-drop-alerts": (prices.price_drop_alerts, "raw_listings"),
-    "price-tracker": (prices.price_tracker, "raw_listings"),
-    "daily-keyword-stats": (market.daily_keyword_stats, "raw_listings"),
-    "market-share": (market.market_share, "raw_listings"),
+    "catalog-load": (catalog.catalog_load, _RECORDS),
+    "page-load": (catalog.page_load, _PAGES),
+    "landing-load": (catalog.landing_load, stream_landing_folder),
+    "page-extraction": (intake.page_extraction, _PAGES),
+    "distinct-listings": (intake.distinct_listings, _RECORDS),
+    "price-drop-alerts": (prices.price_drop_alerts, _RECORDS),
+    "price-tracker": (prices.price_tracker, _RECORDS),
+    "daily-keyword-stats": (market.daily_keyword_stats, _RECORDS),
+    "market-share": (market.market_share, _RECORDS),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shelfwatch").setLevel(logging.INFO)
     args.run(args)
 
 
@@ -63,9 +73,11 @@ def _load(args: argparse.Namespace) -> None:
     rows, admit = _input(store.spark, args)
     load = CatalogLoad.begin(rows, store, args.time, args.id, admit)
     if args.database:
-        load_into_database(load.listings, _database(args), args.time).show()
+        summary = load_into_database(load.listings, _database(args), args.time)
     else:
-        load.run().summary().show()
+        summary = load.run().summary()
+    if args.summary:
+        summary.show()
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -79,8 +91,8 @@ def _publish(args: argparse.Namespace) -> None:
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over a landing folder, carrying on where it last stopped."""
     store = _store(args)
-    build_job, table = _STREAMS[args.job]
-    job = build_job(read_stream(store.spark, args.input, table, args.files_per_batch), store)
+    build_job, read = _STREAMS[args.job]
+    job = build_job(read(store.spark, args.input, files_per_batch=args.files_per_batch), store)
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -99,7 +111,7 @@ def _merge_duplicates(args: argparse.Namespace) -> None:
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite a catalog table's many small writes as one, and print the folders it no longer needs."""
+    """Rewrite a table's many small appends as one write, and print the folders it no longer needs."""
     table = _store(args).table(args.table)
     table.compact(args.id)
     print(*table.superseded_paths(), sep="\n")
@@ -171,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--id", **options["--id"])
     load.add_argument("--database", **options["--database"])
     load.add_argument("--strict", action="store_true", help="fail instead of setting bad input aside")
+    load.add_argument("--summary", action="store_true", help="count and sum the whole tables afterwards")
     load.add_argument("--shop-url", default=SHOP_URL, help="what to put before the links on a page")
 
     target = command("publish", _publish, "--time").add_mutually_exclusive_group(required=True)
@@ -185,6 +198,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command("archive", _archive, "--store", "--id")
     command("merge-duplicates", _merge_duplicates, "--store", "--id")
-    command("compact", _compact, "--store", "--id").add_argument("table", choices=CATALOG_TABLES)
+    command("compact", _compact, "--store", "--id").add_argument("table", choices=_GROWING_TABLES)
     command("create-tables", _create_tables, "--database")
     return parser

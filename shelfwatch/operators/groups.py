@@ -6,10 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.operators.hot_keys import is_hot
 from shelfwatch.operators.sizes import has_small_input, is_broadcastable
 
-HOT_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 256
 MIN_SALTS = 32
 
 
@@ -22,27 +21,6 @@ def latest(rows: DataFrame, keys: Sequence[Column | str], *columns: Column | str
     return winners.select(*winners.columns[:-1], "_winner.*")
 
 
-def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether the columns ``keys`` hold one of the most frequent keys of ``rows``, as a test for any DataFrame.
-
-    At most ``MAX_HOT_KEYS`` keys are hot. Any other is small, or holds less than 1/``MAX_HOT_KEYS`` of the rows.
-    In input that is small altogether, none is.
-    """
-    if has_small_input(rows):
-        return F.lit(False)
-    # Equal keys hash alike only if they have the same type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
-    hot_hashes = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(f"count > {HOT_KEY_ROWS}")
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .agg(F.collect_list("key_hash"))
-    )
-    return F.array_contains(hot_hashes.scalar(), key_hash)
-
-
 def lookup(
     rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

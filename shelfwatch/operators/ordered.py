@@ -11,13 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import hour_number, month_of
+from shelfwatch.functions.times import hour_number
+from shelfwatch.operators import hot_keys
 from shelfwatch.operators.groups import lookup, with_known_keys
 from shelfwatch.sources.scratch import materialize
 
-# The largest group that a plain window is trusted with.
-MAX_WINDOW_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class Fold:
@@ -56,12 +54,12 @@ def last_known(value: Column) -> Fold:
 
 def int_slice(value: str) -> Column:
     """Slices for an order of distinct 32-bit values: at most 65,536 rows in each, and as many slices."""
-    return F.shiftright(value, 16)
+    return F.shiftright(F.zeroifnull(value), 16)
 
 
-def time_slice(time: str, hot: Column) -> Column:
-    """Slices for an order of times: hours for ``hot`` keys, and months, which need fewer summaries, for the rest."""
-    return F.zeroifnull(F.when(hot, hour_number(time)).otherwise(F.unix_date(month_of(time))))
+def time_slice(time: str, large: Column) -> Column:
+    """Slices for an order of times: hours for the keys that may be ``large``, and none for the others."""
+    return F.when(large, hour_number(time))
 
 
 def with_preceding(
@@ -74,16 +72,17 @@ def with_preceding(
 ) -> DataFrame:
     """Add each fold over the rows of the same group that come before a row in ascending ``order``.
 
-    ``slice_by`` must never fall as the order rises; see ``time_slice`` and ``int_slice``. Without it the slices
-    are equally large ranges of the order, which suits any distribution but costs a sort and a scratch
-    table. ``group_totals`` are further columns, each summed over the whole group. Keys must not be null.
+    ``slice_by`` must never fall as the order rises, and may be null for a whole group that needs no slicing; see
+    ``time_slice`` and ``int_slice``. Without it the slices are equally large ranges of the order, which suits any
+    distribution but costs a shuffle and a scratch table. ``group_totals`` are further columns, each summed over
+    the whole of a sliced group. Keys must not be null.
     """
     if slice_by is None:
         sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     else:
         sliced = rows.withColumn("_slice", slice_by)
     slice_keys = [*keys, "_slice"]
-    sliced = with_known_keys(sliced, slice_keys)
+    sliced = with_known_keys(sliced, keys)
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -94,11 +93,11 @@ def with_preceding(
     for name, value in (group_totals or {}).items():
         summaries.append(F.sum(value).alias(name))
         carried.append(F.sum(name).over(group).alias(name))
-    carry = sliced.groupBy(*slice_keys).agg(*summaries).select(*slice_keys, *carried)
+    carry = sliced.where("_slice IS NOT NULL").groupBy(*slice_keys).agg(*summaries).select(*slice_keys, *carried)
 
     return (
         sliced.withColumns({name: fold.reduce(fold.value).over(earlier_rows) for name, fold in folds.items()})
-        .join(carry, slice_keys)
+        .join(carry, slice_keys, "left")
         .withColumns({name: fold.combine(F.col(f"_{name}"), F.col(name)) for name, fold in folds.items()})
         .drop("_slice", *(f"_{name}" for name in folds))
     )
@@ -120,7 +119,7 @@ def with_tile_of_small_groups(
 ) -> DataFrame:
     """``ntile`` for many groups, most of them small: only those above ``MAX_WINDOW_ROWS`` are sliced."""
     tile = F.ntile(tiles).over(Window.partitionBy(*keys).orderBy(*order))
-    large_groups = rows.groupBy(*keys).agg((F.count("*") > MAX_WINDOW_ROWS).alias("_large")).where("_large")
+    large_groups = rows.groupBy(*keys).agg((F.count("*") > hot_keys.MAX_WINDOW_ROWS).alias("_large")).where("_large")
     if large_groups.isEmpty():
         return rows.withColumn(name, tile)
 

@@ -17,20 +17,23 @@ _SUMMED_COLUMN = {"sku_prices": "price", "sku_ratings": "ratings", "sku_history"
 
 def load_summary(before: Tables, after: Tables, listings: DataFrame) -> DataFrame:
     """One row per table: its rows before and after, how many were inserted and updated, and a checksum."""
-    names = listings.sparkSession.range(1).select(F.explode(F.lit(list(after))).alias("table_name"))
-    old_rows = [rows.selectExpr(f"'{name}' AS table_name", "1 AS old") for name, rows in before.items()]
+    # Rows are tagged with their table's number, which is much quicker to group by than its name.
+    number = {name: place for place, name in enumerate(after)}
+    tables = listings.sparkSession.range(len(number), numPartitions=1).selectExpr("int(id) AS number")
+    old_rows = [rows.selectExpr(f"{number[name]} AS number", "1 AS old") for name, rows in before.items()]
     new_rows = [
-        rows.selectExpr(f"'{name}' AS table_name", "1 AS new", f"{_SUMMED_COLUMN.get(name, 0)} AS value")
+        rows.selectExpr(f"{number[name]} AS number", "1 AS new", f"{_SUMMED_COLUMN.get(name, 0)} AS value")
         for name, rows in after.items()
     ]
+    per_table = ", ".join(f"{number[name]}, {name}" for name in CURRENT_VALUES)
     matched = (
         count_by("sku_id", listed=listings, **{name: before[name] for name in CURRENT_VALUES})
         .where("listed > 0")
-        .unpivot([], list(CURRENT_VALUES), "table_name", "matched")
+        .selectExpr(f"stack({len(CURRENT_VALUES)}, {per_table}) AS (number, matched)")
     )
     return (
-        stack([names, *old_rows, *new_rows, matched])
-        .groupBy("table_name")
+        stack([tables, *old_rows, *new_rows, matched])
+        .groupBy(F.col("number").alias("table_name"))
         .agg(
             F.expr("count(old) AS rows_before"),
             F.expr("count(new) - count(old) AS rows_inserted"),
@@ -38,6 +41,7 @@ def load_summary(before: Tables, after: Tables, listings: DataFrame) -> DataFram
             F.expr("count(new) AS rows_after"),
             F.expr("coalesce(sum(value), 0) AS value_sum"),
         )
+        .withColumn("table_name", F.get(F.lit(list(number)), "table_name"))
     )
 
 

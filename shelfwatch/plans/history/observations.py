@@ -8,7 +8,8 @@ join, and happens inside each reading task first, so a promoted product arrives
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.groups import is_hot, latest
+from shelfwatch.operators.groups import latest
+from shelfwatch.operators.hot_keys import may_be_large
 from shelfwatch.operators.ordered import last_known, time_slice, with_preceding
 
 _SHORT_NAMES = {"historical_price": "price", "historical_ratings": "ratings", "historical_stars": "stars"}
@@ -22,12 +23,12 @@ def with_short_names(history: DataFrame) -> DataFrame:
 def observations(history: DataFrame) -> DataFrame:
     """Per ``sku_id`` and ``created``, the ``price`` and ``ratings`` of the row with the highest id.
 
-    ``time_slice`` cuts a code's series into pieces that each fit a task.
+    ``time_slice`` cuts the series of a code that is too large for one task into pieces, and is otherwise null.
     """
     return (
         history.groupBy("sku_id", "created")
         .agg(F.max_by("historical_price", "id").alias("price"), F.max_by("historical_ratings", "id").alias("ratings"))
-        .withColumn("time_slice", time_slice("created", is_hot(history, ["sku_id"])))
+        .withColumn("time_slice", time_slice("created", may_be_large(history, ["sku_id"])))
     )
 
 

@@ -36,8 +36,10 @@ def admit_pages(
     pages: DataFrame, store: Store, write_id: str, strict: bool = False, shop_url: str = SHOP_URL
 ) -> DataFrame:
     """Admit the records on saved result pages and return the listings that were written."""
-    with scratch_table(scan_pages(pages, shop_url)) as scanned:
-        return admit_scanned_pages(scanned, store, write_id, strict)
+    if not store.table("listings").has_write(write_id):
+        with scratch_table(scan_pages(pages, shop_url)) as scanned:
+            admit_scanned_pages(scanned, store, write_id, strict)
+    return store.table("listings").written_by(write_id)
 
 
 def admit_scanned_pages(scanned: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
@@ -50,8 +52,10 @@ def admit_scanned_pages(scanned: DataFrame, store: Store, write_id: str, strict:
 
 def admit_lines(lines: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit the lines of landed JSON files and return the listings that were written."""
-    with scratch_table(classify_lines(lines)) as classified:
-        return admit_classified_lines(classified, store, write_id, strict)
+    if not store.table("listings").has_write(write_id):
+        with scratch_table(classify_lines(lines)) as classified:
+            admit_classified_lines(classified, store, write_id, strict)
+    return store.table("listings").written_by(write_id)
 
 
 def admit_classified_lines(classified: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:

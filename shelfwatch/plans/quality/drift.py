@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import newest_first
-from shelfwatch.operators.groups import is_hot, latest, lookup, stack
+from shelfwatch.operators.groups import latest, lookup, stack
+from shelfwatch.operators.hot_keys import may_be_large
 from shelfwatch.operators.medians import medians_of_counts, value_counts
 from shelfwatch.operators.ordered import last_known, time_slice, with_preceding
 from shelfwatch.plans.history.observations import with_short_names
@@ -80,14 +81,14 @@ def price_jumps(listings: DataFrame, history: DataFrame, factor: int = 2) -> Dat
     moment = F.greatest("created", offers.select(F.min("created")).scalar())
     known = latest(history.withColumn("moment", moment), ["sku_id", "moment"], "created", "id", "historical_price")
     timeline = stack([known.selectExpr("sku_id", "moment AS created", "created AS seen", "historical_price"), offers])
-    hot = is_hot(history.select("sku_id").union(offers.select("sku_id")), ["sku_id"])
+    large = may_be_large(history.select("sku_id").union(offers.select("sku_id")), ["sku_id"])
     return (
         with_preceding(
             timeline,
             ["sku_id"],
             # History rows have a null price, so they come before listings of the same moment.
             ["created", "price"],
-            slice_by=time_slice("created", hot),
+            slice_by=time_slice("created", large),
             previous_price=last_known(F.col("historical_price")),
             previous_created=last_known(F.col("seen")),
         )

@@ -5,10 +5,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfwatch.operators.ordered import total, with_preceding
 from shelfwatch.schemas import INPUT_TABLES, RECORD_KEYS
 
+_LINE = "json_text string"
+_LINE_AND_ORIGIN = ("json_text", "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start")
+
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet files at ``path`` with the schema of an input ``table``."""
@@ -16,37 +20,33 @@ def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the files at ``path``, a folder or a single file, with the declared schema of an input ``table``."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if it was last modified a week before the newest one, as a late one may be.
-    reader = reader.option("maxFileAge", "36500d")
+    """Stream the Parquet files at ``path``, a folder or a single file, with the schema of an input ``table``."""
     # A plain path would have to be a folder; a pattern that matches just that path may also be a file.
     parent, slash, name = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", str(path).rstrip("/")).rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return _file_stream(spark, files_per_batch).schema(INPUT_TABLES[table]).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file, blank ones included, with the columns of ``landing_lines``.
+    """Every line of the JSON-lines files in ``folder``, blank ones included, as rows of ``landing_lines``."""
+    return number_lines(spark.read.schema(_LINE).text(str(folder)).select(*_LINE_AND_ORIGIN))
+
+
+def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of arriving JSON-lines files. ``number_lines`` makes ``landing_lines`` of a micro-batch."""
+    return _file_stream(spark, files_per_batch).schema(_LINE).text(str(folder)).select(*_LINE_AND_ORIGIN)
+
 
-    ``batch_id`` is the last number in the file's name before its extensions, or a hash of the name if
-    there is none. Large files are read in blocks, and lines are numbered from 1 across them.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give lines, still in the order they were read in, a ``batch_id`` and a ``line_no``.
+
+    ``batch_id`` is the last number in the file's name before its extensions, or a hash of the name if there
+    is none. Large files are read in blocks, and lines are numbered from 1 across them.
     """
-    name = F.col("_metadata.file_name")
-    number = F.regexp_extract(F.substring_index(name, ".", 1), r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
-    lines = (
-        spark.read.schema("json_text string")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.coalesce(number, F.xxhash64(name)).alias("batch_id"),
-            "json_text",
-        )
+    number = F.regexp_extract(F.substring_index("file_name", ".", 1), r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
+    placed = lines.withColumns(
+        {"batch_id": F.coalesce(number, F.xxhash64("file_name")), "place": F.monotonically_increasing_id()}
     )
-    counted = with_preceding(lines, ["file"], ["place"], slice_by=F.col("block"), earlier=total(F.lit(1)))
+    counted = with_preceding(placed, ["file_path"], ["place"], F.col("file_block_start"), earlier=total(F.lit(1)))
     return counted.selectExpr("batch_id", "earlier + 1 AS line_no", "json_text")
 
 
@@ -57,3 +57,9 @@ def records_from_maps(spark: SparkSession, records: Iterable[Mapping[str, str |
     """
     rows = [(batch_id, *(record.get(key) for key in RECORD_KEYS)) for record in records]
     return spark.createDataFrame(rows, INPUT_TABLES["raw_listings"])
+
+
+def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default a file is ignored if it was last modified a week before the newest one, as a late one may be.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -9,6 +9,7 @@ may write to a table.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from itertools import takewhile
@@ -20,6 +21,8 @@ from shelfwatch.schemas import TABLES
 from shelfwatch.sources.files import Location
 from shelfwatch.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 class Commit(NamedTuple):
     """One finished write."""
@@ -115,6 +118,7 @@ class Table:
             raise ValueError(f"A write id may hold only letters, digits, '_', '.' and '-': {write_id!r}")
         earlier = self.commits()
         if any(commit.write_id == write_id for commit in earlier):
+            log.warning("Table %s already has the write %s, which is not repeated.", self.name, write_id)
             return
         name = f"{len(earlier):09d}-{mode}-{uuid.uuid4().hex[:8]}-{write_id}"
         columns = rows.select(*self.schema.names, *partition_by)
@@ -122,6 +126,7 @@ class Table:
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to table {self.name} during the write {write_id!r}.")
         Location(self._spark, f"{self._folder}/_commits/{name}").touch()
+        log.info("Table %s has taken the write %s.", self.name, write_id)
 
 
 class Store:

@@ -1,4 +1,4 @@
-"""Keeping the five catalog tables up to date from a stream of scraped records."""
+"""Keeping the five catalog tables up to date from a stream of scraped records, saved pages or JSON lines."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators.groups import count_by, latest
 from shelfwatch.plans.catalog.changes import CURRENT_VALUES, RECENCY
-from shelfwatch.plans.catalog.load import CatalogLoad
+from shelfwatch.plans.catalog.load import Admission, CatalogLoad
+from shelfwatch.plans.intake.admission import admit_lines, admit_pages, admit_records
+from shelfwatch.sources.inputs import number_lines
 from shelfwatch.sources.store import Store
 from shelfwatch.streaming.job import StreamJob
 
 
-def catalog_load(records: DataFrame, store: Store, load_time: datetime | None = None) -> StreamJob:
+def catalog_load(
+    rows: DataFrame, store: Store, load_time: datetime | None = None, admit: Admission = admit_records
+) -> StreamJob:
     """Load each micro-batch like a batch, except that a late listing never replaces a newer streamed one.
 
     For that, ``latest_listings`` remembers each code's latest listing so far, and it alone is merged into
-    the prices and ratings. Without a ``load_time``, updates are stamped with the clock.
+    the prices and ratings. Without a ``load_time``, updates are stamped with the clock. ``admit`` suits
+    the kind of ``rows``.
     """
 
     def write(batch: DataFrame, write_id: str) -> None:
-        load = CatalogLoad.begin(batch, store, load_time or datetime.now(), write_id).run(["brands", "skus"])
+        load = CatalogLoad.begin(batch, store, load_time or datetime.now(), write_id, admit).run(["brands", "skus"])
         memory = store.table("latest_listings")
         candidates = memory.read().unionByName(load.listings.select("sku_id", *RECENCY))
         memory.replace(latest(candidates, ["sku_id"], *RECENCY), write_id)
@@ -29,7 +34,21 @@ def catalog_load(records: DataFrame, store: Store, load_time: datetime | None =
         replace(load, listings=memory.read().join(listed, "sku_id")).run(CURRENT_VALUES)
         load.run(["sku_history"])
 
-    return StreamJob("catalog-load", store, records, write)
+    return StreamJob("catalog-load", store, rows, write)
+
+
+def page_load(pages: DataFrame, store: Store, load_time: datetime | None = None) -> StreamJob:
+    """``catalog_load`` straight from a stream of saved pages."""
+    return replace(catalog_load(pages, store, load_time, admit_pages), name="page-load")
+
+
+def landing_load(lines: DataFrame, store: Store, load_time: datetime | None = None) -> StreamJob:
+    """``catalog_load`` from the lines of ``stream_landing_folder``."""
+
+    def admit(batch: DataFrame, store: Store, write_id: str) -> DataFrame:
+        return admit_lines(number_lines(batch), store, write_id)
+
+    return replace(catalog_load(lines, store, load_time, admit), name="landing-load")
 
 
 def streamed_codes(store: Store) -> DataFrame:

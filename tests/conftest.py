@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfwatch.operators import groups, ordered
+from shelfwatch.operators import hot_keys
 from shelfwatch.plans.market import tiers
 from shelfwatch.session import build_session
 from shelfwatch.sources.store import Store
@@ -54,8 +54,8 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths meant for large ones: no broadcasts, salted joins, sliced groups."""
-    monkeypatch.setattr(groups, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 5)
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(hot_keys, "MAX_WINDOW_ROWS", 5)
     monkeypatch.setattr(tiers, "MAX_PRICES_PER_TASK", 8)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -51,6 +51,14 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(name, rows), path)
 
 
+def json_line(more: str = "") -> str:
+    """A valid landed record, with ``more`` text before its closing brace."""
+    return (
+        '{"KeyWord": "k", "Brand": "b", "SKU_ID": "A", "Product": "p", "Price": "1,00", '
+        f'"Create": "2025-06-15 08:00:00", "url": "u", "img_url": "i", "source": "s"{more}}}'
+    )
+
+
 def card(sku_id: str = "A", name: str = "Thé", price: str = "1,00 €", without: str = "", extra: str = "") -> str:
     """A product card, optionally ``without`` one of its parts."""
     parts = {
@@ -126,7 +134,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         }
         return fields | ({pick(RECORD.names): None} if rng.random() < 0.1 else {})
 
-    def json_line() -> str:
+    def landed_line() -> str:
         line = json.dumps(dict(zip(RECORD_KEYS, record().values(), strict=True)), ensure_ascii=pick([True, False]))
         return pick([line] * 8 + [line[:-1], f"{line} x", f"[{line}]", "", " \t", "{}", "null", "INFO done"])
 
@@ -175,7 +183,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "sku_history": [row for row in history if not (row["sku_id"].startswith("c1") and row["created"] > DAY)],
         "raw_listings": records,
         "search_keywords": [{"keyword": word} for word in ("thé", "café", "vin")],
-        "landing_lines": [{"batch_id": n % 3, "line_no": n, "json_text": json_line()} for n in range(150)],
+        "landing_lines": [{"batch_id": n % 3, "line_no": n, "json_text": landed_line()} for n in range(150)],
         "result_pages": [
             {"page_id": id_, "brand_index": pick([-1, 0, 1, 2]), "run_time": pick(moments), "html": result_page()}
             for id_ in ids(60)

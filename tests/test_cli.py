@@ -28,7 +28,7 @@ def test_from_pages_to_reports(spark, store, tmp_path):
     write_table(tmp_path / "pages/1.parquet", "result_pages", [{"html": page(card("A"), card("B", price="3,00 €"))}])
     write_table(tmp_path / "records/1.parquet", "raw_listings", [{"sku_id": "C"}])
 
-    run(f"load --store {store.root} --pages {tmp_path}/pages --time 2025-07-01T06:00")
+    run(f"load --store {store.root} --pages {tmp_path}/pages --time 2025-07-01T06:00 --summary")
     run(f"publish --store {store.root} --time 2025-07-01T06:00")
     run(f"stream distinct-listings --store {store.root} --input {tmp_path}/records")
     for command in ("merge-duplicates", "compact sku_history", "archive"):

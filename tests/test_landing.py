@@ -7,14 +7,7 @@ from shelfwatch.plans.intake.landing import classify_lines
 from shelfwatch.plans.intake.queries import ingest_landing_files
 from shelfwatch.sources.inputs import read_landing_folder
 from tests.compare import assert_same_rows, sql_rows
-from tests.made_up import frame
-
-
-def line(more: str = "") -> str:
-    return (
-        '{"KeyWord": "k", "Brand": "b", "SKU_ID": "A", "Product": "p", "Price": "1,00", '
-        f'"Create": "2025-06-15 08:00:00", "url": "u", "img_url": "i", "source": "s"{more}}}'
-    )
+from tests.made_up import frame, json_line
 
 
 def as_lines(spark, texts):
@@ -22,14 +15,15 @@ def as_lines(spark, texts):
 
 
 def test_only_one_well_formed_object_is_a_record(spark):
+    good = json_line()
     statuses = {
-        "valid": [line(), f" \t{line()}\r", line(', "debug": {"Price": [1, {}]}'), line(', "price": null')],
-        "invalid": ["{}", line(', "Price": null'), line(', "Ratings": 1.0'), line().replace("KeyWord", "keyword")],
+        "valid": [good, f" \t{good}\r", json_line(', "debug": {"Price": [1, {}]}'), json_line(', "price": null')],
+        "invalid": ["{}", json_line(', "Price": null'), json_line(', "Ratings": 1.0'), good.replace("Key", "key")],
         "blank": ["", " \x00\t"],
         "corrupt": [
-            *(line() + tail for tail in ("x", "}", "]", ",", ",{}", line(), '],"a":[1', "\x00")),
-            *(line(more) for more in (",", ', "a": NaN', ', "a": 01', ', "Stars": "\\x"', ', "Stars": "\t"')),
-            *(line()[:-1], line().replace('"', "'"), f"[{line()}]", "null", "7", '"text"', "\xa0", "INFO {}"),
+            *(good + tail for tail in ("x", "}", "]", ",", ",{}", good, '],"a":[1', "\x00")),
+            *(json_line(more) for more in (",", ', "a": NaN', ', "a": 01', ', "Stars": "\\x"', ', "Stars": "\t"')),
+            *(good[:-1], good.replace('"', "'"), f"[{good}]", "null", "7", '"text"', "\xa0", "INFO {}"),
         ],
     }
     expected = [(text, status) for status, texts in statuses.items() for text in texts]
@@ -38,13 +32,14 @@ def test_only_one_well_formed_object_is_a_record(spark):
 
 
 def test_other_values_keep_their_json_text_and_the_last_key_counts(spark):
-    text = line(', "Price": 2.50, "Ratings": 7, "SKU_ID": 1e3, "Stars": true, "Product": "\\u00e9 \\"Price\\": 1,"')
+    more = ', "Price": 2.50, "Ratings": 7, "SKU_ID": 1e3, "Stars": true, "Product": "\\u00e9 \\"Price\\": 1,"'
+    text = json_line(more)
     found = classify_lines(as_lines(spark, [text])).select("price", "ratings", "sku_id", "stars", "product")
     assert found.collect() == [(250, 7, "1e3", "true", 'é "Price": 1,')]
 
 
 def test_bad_lines_are_quarantined_with_their_text(spark, store):
-    assert admit_lines(as_lines(spark, [line(), "", "{", "{}"]), store, "run").count() == 1
+    assert admit_lines(as_lines(spark, [json_line(), "", "{", "{}"]), store, "run").count() == 1
     rejected = store.read("rejected_lines").select("line_no", "json_text", "reason")
     assert_same_rows(rejected, [(2, "{", "corrupt"), (3, "{}", "missing_keyword")])
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfwatch.operators import hot_keys
 from shelfwatch.operators.components import with_component
 from shelfwatch.operators.groups import lookup
 from shelfwatch.operators.ids import with_new_ids
+from shelfwatch.operators.look_back import with_look_back
 from shelfwatch.operators.medians import medians
 from shelfwatch.operators.ordered import highest, last_known, total, with_preceding, with_tile_of_small_groups
 from shelfwatch.operators.similarity import similar_pairs, similarity_links
@@ -59,6 +61,21 @@ def test_folds_equal_a_window_over_the_whole_group(skewed, slicing):
     assert_same_rows(found.select("id", *folds, "all"), expected)
 
 
+def test_no_large_key_is_taken_for_small(skewed, monkeypatch):
+    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 5)
+    taken_for_small = skewed.where(~hot_keys.may_be_large(skewed, ["key"]))
+    assert max(row["count"] for row in taken_for_small.groupBy("key").count().collect()) == 5
+
+    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 2)
+    assert skewed.where(~hot_keys.may_be_large(skewed, ["key"])).isEmpty()
+
+
+def test_a_look_back_is_the_same_for_large_keys(skewed):
+    series = skewed.dropna().withColumn("time", F.expr("TIMESTAMP_NTZ '1969-12-20' + id * INTERVAL 10 MINUTES"))
+    sliding, sliced = (with_look_back(series, "key", "time", "value", 2, F.lit(large)) for large in (False, True))
+    assert_same_rows(sliced, sliding)
+
+
 def test_tiles_equal_ntile_even_among_identical_rows(skewed):
     rows = skewed.selectExpr("key", "value % 2 AS value")
     expected = rows.withColumn("tile", F.ntile(4).over(Window.partitionBy("key").orderBy("value")))

@@ -8,13 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfwatch.sources.inputs import read_stream
+from shelfwatch.sources.inputs import read_stream, stream_landing_folder
 from shelfwatch.sources.store import Store
 from shelfwatch.specs import spec_sql
 from shelfwatch.streaming import catalog, intake, market, prices
 from shelfwatch.streaming.job import StreamJob
 from tests.compare import assert_catalog_is_linked, assert_matches_sql, catalog_rows, sql_rows
-from tests.made_up import write_table
+from tests.made_up import card, json_line, page, write_table
 
 
 def run_with_a_crash(spark, build_job, table, data_dir, tmp_path):
@@ -69,6 +69,18 @@ def test_catalog_stream(spark, awkward_dir, tmp_path):
     assert_catalog_is_linked(catalog_rows(store.parent), catalog_rows(store))
 
 
+def test_pages_and_json_lines_stream_into_one_catalog(spark, store, tmp_path):
+    write_table(tmp_path / "pages/1.parquet", "result_pages", [{"html": page(card("A"), card("B"))}])
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines/7.jsonl").write_text("\n".join([json_line(', "Price": "0,75"'), "", "a made-up log line"]))
+
+    catalog.landing_load(stream_landing_folder(spark, tmp_path / "lines"), store).run()
+    catalog.page_load(read_stream(spark, tmp_path / "pages", "result_pages"), store).run()
+
+    assert dict(store.read("sku_prices").select("sku_id", "price").collect()) == {"A": 75, "B": 100}
+    assert store.read("rejected_lines").select("batch_id", "line_no", "reason").collect() == [(7, 3, "corrupt")]
+
+
 def test_page_stream(spark, awkward_dir, tmp_path):
     store = run_with_a_crash(spark, intake.page_extraction, "result_pages", awkward_dir, tmp_path)
     yields = spec_sql("stream_page_extraction")
