@@ -5,11 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfwatch.operators import hot_keys
-from shelfwatch.plans.market import tiers
 from shelfwatch.session import build_session
 from shelfwatch.sources.store import Store
 from tests.made_up import write_awkward_tables
+from tests.scale import treated_as_large
 
 
 @pytest.fixture(scope="session")
@@ -52,20 +51,9 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the paths meant for large ones: no broadcasts, salted joins, sliced groups."""
-    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(hot_keys, "MAX_WINDOW_ROWS", 5)
-    monkeypatch.setattr(tiers, "MAX_PRICES_PER_TASK", 8)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with treated_as_large(spark):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -1,14 +1,32 @@
 """Every query that has an SQL statement of its result returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from shelfwatch.reports import all_queries
 from shelfwatch.specs import spec_names, spec_sql
 from tests.compare import assert_matches_sql
+from tests.scale import treated_as_large
 
 QUERIES = {name: query for name, query in all_queries().items() if name in spec_names()}
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark):
+    """The selected comparisons, run several at a time because small jobs mostly wait."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, spec_sql(name))
+
+    with treated_as_large(spark) if request.param == "awkward" else nullcontext(), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, spec_sql(name))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
