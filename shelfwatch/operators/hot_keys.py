@@ -1,8 +1,7 @@
 """Finding the keys that hold too many rows for one task.
 
 The most frequent keys are counted in a subquery that reads only the key columns and returns a bounded list.
-The tests built on it apply to any DataFrame with those columns. In input that is small altogether, no key
-needs care and nothing is counted.
+The tests built on it apply to any DataFrame with those columns.
 """
 
 from collections.abc import Sequence
@@ -10,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.sizes import has_small_input
-
 HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 256
 
@@ -21,8 +18,6 @@ MAX_WINDOW_ROWS = 20_000
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """True for at most ``MAX_HOT_KEYS`` keys. Any other is small, or has under 1/``MAX_HOT_KEYS`` of ``rows``."""
-    if has_small_input(rows):
-        return F.lit(False)
     return F.array_contains(_most_frequent(rows, keys)["hashes"], _key_hash(rows, keys))
 
 
@@ -31,8 +26,6 @@ def may_be_large(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     If there are more large keys than the list has room for, every key counts as large.
     """
-    if has_small_input(rows):
-        return F.lit(False)
     frequent = _most_frequent(rows, keys)
     return frequent["overflows"] | F.array_contains(frequent["hashes"], _key_hash(rows, keys))
 
