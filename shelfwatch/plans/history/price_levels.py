@@ -104,8 +104,8 @@ def _normal_equations(series: DataFrame) -> DataFrame:
                 shared = (priced.T / counts) @ priced
                 i, j = shared.nonzero()
                 cells = {"keyword": keyword, "week": weeks[i], "other_week": weeks[j], "shared": shared[i, j]}
-                sums = {"products": np.bincount(column)[i], "deviation": np.bincount(column, deviations)[i]}
-                yield pd.DataFrame(cells | sums)
+                per_week = {"products": np.bincount(column), "deviation": np.bincount(column, deviations)}
+                yield pd.DataFrame(cells | {name: sums[i] * (i == j) for name, sums in per_week.items()})
 
     cell = "keyword string, week int, other_week int, shared double, products bigint, deviation double"
     return (

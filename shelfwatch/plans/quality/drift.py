@@ -42,8 +42,8 @@ def reduction_claims(struck: DataFrame, history: DataFrame) -> DataFrame:
              WHEN old_price > history_price THEN 'overstated'
              ELSE 'real'
         END AS verdict"""
-    judged = lookup(claims, last, ["sku_id"], spread_by=["price", "old_price"])
-    return judged.selectExpr(*claims.columns, "history_price", verdict)
+    compared = lookup(claims, last, ["sku_id"], spread_by=["price", "old_price"])
+    return compared.selectExpr(*claims.columns, "history_price", verdict)
 
 
 def attribute_drift(listings: DataFrame, skus: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def price_jumps(listings: DataFrame, history: DataFrame, factor: int = 2) -> Dat
 def outliers(history: DataFrame, factor: int = 3, min_rows: int = 5) -> DataFrame:
     """The history rows whose price is more than ``factor`` times above or below their code's median.
 
-    Prices are judged once per code and price. The few that stand out are then looked up in the history.
+    Prices are checked once per code and price. The few that stand out are then looked up in the history.
     """
     rows = with_short_names(history)
     counts = materialize(value_counts(rows, ["sku_id"], "price"))

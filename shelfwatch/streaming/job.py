@@ -46,9 +46,10 @@ class StreamJob:
 
 @contextmanager
 def with_changes(table: Table, changed: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """The table's rows, with the ``changed`` ones of a streaming aggregation in place of those with their ``keys``.
+    """The table's rows, with the ``changed`` ones in place of those that have the same ``keys``.
 
-    The changes are computed exactly once, even if no write is left to do: that is when Spark saves its state.
+    The changes are computed exactly once, even if no write is left to do, because that is when a streaming
+    aggregation saves its state.
     """
     with scratch_table(changed) as changes:
         yield table.read().select(*changes.columns).join(changes, list(keys), "left_anti").unionByName(changes)

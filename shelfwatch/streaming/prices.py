@@ -7,7 +7,7 @@ from shelfwatch.operators.groups import latest, lookup, stack
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store
-from shelfwatch.streaming.job import StreamJob, append_unseen
+from shelfwatch.streaming.job import StreamJob, append_unseen, with_changes
 
 _OFFER = ("sku_id", "created", "price")
 
@@ -36,7 +36,9 @@ def price_tracker(records: DataFrame, store: Store) -> StreamJob:
 
     def write(offers: DataFrame, write_id: str) -> None:
         table = store.table("tracked_prices")
-        table.replace(_track(table.read(), offers), write_id)
+        touched = table.read().join(offers.select("sku_id").distinct(), "sku_id", "left_semi")
+        with with_changes(table, _track(touched, offers), ["sku_id"]) as rows:
+            table.replace(rows, write_id)
 
     return StreamJob("price-tracker", store, to_listings(records).select(*_OFFER), write)
 
