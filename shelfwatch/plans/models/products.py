@@ -4,7 +4,7 @@ Products whose id is divisible by five are held out of training and marked ``is_
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shelfwatch.sources.scratch import materialize
 
 _IS_TEST = "id % 5 = 0"
 
-# The classifier has about this many weights, shared among the keywords, whatever the size of the catalog.
+# The classifier has this many weights, shared among the keywords. That leaves room for 2,048 of them.
 _CLASSIFIER_WEIGHTS = 2**19
 _MIN_HASH_BUCKETS = 256
 _SMOOTHING = 0.01
@@ -34,14 +34,15 @@ def predicted_keywords(skus: DataFrame) -> DataFrame:
     """Each product's stored keyword next to the one that naive Bayes expects from its name and size."""
     described = skus.select("id", "keyword", F.expr(_IS_TEST).alias("is_test"), _category_traits().alias("traits"))
     training = described.where("NOT is_test")
-    if training.isEmpty():
+    keywords = _most_common(training.select("keyword"), _CLASSIFIER_WEIGHTS // _MIN_HASH_BUCKETS)
+    if not keywords:
         return described.selectExpr("id", "keyword", "is_test", "string(NULL) AS predicted_keyword")
 
-    labels = StringIndexer(inputCol="keyword", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    buckets = max(_MIN_HASH_BUCKETS, _CLASSIFIER_WEIGHTS // len(labels.labels))
+    labels = StringIndexerModel.from_labels(keywords, "keyword", outputCol="label", handleInvalid="skip")
+    buckets = _CLASSIFIER_WEIGHTS // len(keywords)
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=buckets, binary=True)
     model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(labels.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_keyword", labels=labels.labels)
+    names = IndexToString(inputCol="prediction", outputCol="predicted_keyword", labels=keywords)
     predicted = names.transform(model.transform(hashing.transform(described)))
     return predicted.select("id", "keyword", "is_test", "predicted_keyword")
 
@@ -58,7 +59,7 @@ def predicted_prices(skus: DataFrame, prices: DataFrame) -> DataFrame:
         )
     )
     training = products.where("NOT is_test")
-    vocabulary = _common_traits(training)
+    vocabulary = _most_common(training.select(F.explode("traits")), _PRICE_TRAITS)
     if not vocabulary:
         return products.selectExpr("id", "price", "is_test", "double(NULL) AS predicted_price")
 
@@ -91,9 +92,10 @@ def _price_traits() -> Column:
     return F.concat(words("product"), F.array(*labels))
 
 
-def _common_traits(training: DataFrame) -> list[str]:
-    counts = training.selectExpr("explode(traits) AS trait").groupBy("trait").count()
-    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(_PRICE_TRAITS)]
+def _most_common(values: DataFrame, limit: int) -> list[str]:
+    """The vocabulary of a model, from a single column. Its size, and so the model's, doesn't grow with the data."""
+    counts = values.toDF("value").groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
 
 
 def _clamp(log_gap: Column) -> Column:

@@ -22,6 +22,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
             "spark.sql.shuffle.partitions": str(local_cores),
             # Local files are cheap to open, so even small ones are worth splitting among the cores.
             "spark.sql.files.openCostInBytes": "128k",
+            # A single session has nothing to isolate, and generated code compiles sooner without it.
             "spark.sql.artifact.isolation.enabled": "false",
         }
     return SparkSession.builder.appName("shelfwatch").config(map=chosen | (settings or {})).getOrCreate()

@@ -94,6 +94,16 @@ def test_new_ids_are_distinct_and_independent_of_partitioning(skewed):
     assert_same_rows(with_new_ids(rows.repartition(3), ["code"], above=F.lit(50)), numbered)
 
 
+def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, skewed):
+    tiled = with_tile_of_small_groups(skewed.withColumnRenamed("id", "code"), ["key"], ["value"], 4, "tile")
+    numbered = with_new_ids(tiled.where("key = 0"), ["code"], above=F.lit(0))
+    first = numbered.collect()
+    # This is what Spark does when it notices that an executor is gone.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered, first)
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     rng = random.Random(2)
     nodes = rng.sample(range(-100, 1_400), 1_500)
