@@ -12,8 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.defaults import SHOP_URL
-from shelfwatch.plans.catalog.archive import archive_history
-from shelfwatch.plans.catalog.database_load import load_into_database
+from shelfwatch.plans.catalog.archive import archive_history, replaced_folders
+from shelfwatch.plans.catalog.database_load import load_into_database, load_with_summary
 from shelfwatch.plans.catalog.load import Admission, CatalogLoad
 from shelfwatch.plans.catalog.repair import merge_duplicate_products
 from shelfwatch.plans.intake.admission import admit_lines, admit_pages, admit_records
@@ -72,12 +72,14 @@ def _load(args: argparse.Namespace) -> None:
     store = _store(args)
     rows, admit = _input(store.spark, args)
     load = CatalogLoad.begin(rows, store, args.time, args.id, admit)
-    if args.database:
-        summary = load_into_database(load.listings, _database(args), args.time)
+    if args.database and args.summary:
+        load_with_summary(load.listings, _database(args), args.time, load.load_id).show()
+    elif args.database:
+        load_into_database(load.listings, _database(args), args.time, load.load_id)
+    elif args.summary:
+        load.run().summary().show()
     else:
-        summary = load.run().summary()
-    if args.summary:
-        summary.show()
+        load.run()
 
 
 def _publish(args: argparse.Namespace) -> None:
@@ -100,9 +102,10 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _archive(args: argparse.Namespace) -> None:
-    """Archive the history in monthly folders, without doubled rows."""
+    """Archive the history in monthly folders without doubled rows, and print the folders that these replace."""
     store = _store(args)
     archive_history(store.read("sku_history"), store, args.id)
+    print(*replaced_folders(store), sep="\n")
 
 
 def _merge_duplicates(args: argparse.Namespace) -> None:

@@ -27,12 +27,13 @@ def archive_history(history: DataFrame, store: Store, write_id: str) -> None:
 
 def month_folders(store: Store) -> dict[str, str]:
     """The folder in force for each archived month (``yyyy_MM``): the one written last."""
-    return {
-        name.removeprefix(_FOLDER_PREFIX): f"{path}/{name}"
-        for path in store.table(_TABLE).paths()
-        for name in Location(store.spark, path).children()
-        if name.startswith(_FOLDER_PREFIX)
-    }
+    return dict(_written_folders(store))
+
+
+def replaced_folders(store: Store) -> list[str]:
+    """The month folders that are no longer read. The library leaves them for you to clear."""
+    current = month_folders(store)
+    return [folder for month, folder in _written_folders(store) if folder != current[month]]
 
 
 def read_archive(store: Store, months: Collection[str] | None = None) -> DataFrame:
@@ -52,3 +53,12 @@ def archive_summary(history: DataFrame, archive: DataFrame) -> DataFrame:
         F.max("id").alias("max_id"),
     )
     return read.join(kept, "month").select(year_month("month").alias("year_month"), "*").drop("month")
+
+
+def _written_folders(store: Store) -> list[tuple[str, str]]:
+    return [
+        (name.removeprefix(_FOLDER_PREFIX), f"{path}/{name}")
+        for path in store.table(_TABLE).paths()
+        for name in Location(store.spark, path).children()
+        if name.startswith(_FOLDER_PREFIX)
+    ]

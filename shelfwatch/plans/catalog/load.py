@@ -17,7 +17,7 @@ from shelfwatch.plans.intake.admission import admit_pages, admit_records
 from shelfwatch.schemas import CATALOG_TABLES, FOREIGN_KEYS
 from shelfwatch.sources.inputs import read_input
 from shelfwatch.sources.scratch import scratch_table
-from shelfwatch.sources.store import Store, Table
+from shelfwatch.sources.store import Store, Table, timed_write_id
 
 Admission = Callable[[DataFrame, Store, str], DataFrame]
 
@@ -52,7 +52,7 @@ class CatalogLoad:
         ``admit`` suits the kind of input: text records, saved pages or JSON lines. A load is known by its
         time unless it is given a ``load_id``.
         """
-        load_id = load_id or f"load-{load_time:%Y%m%dT%H%M%S}"
+        load_id = load_id or timed_write_id("load", load_time)
         return cls(store, admit(rows, store, load_id), load_time, load_id)
 
     def run(self, tables: Collection[str] = tuple(CATALOG_TABLES)) -> CatalogLoad:

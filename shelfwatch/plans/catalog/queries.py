@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.defaults import LOAD_TIME
 from shelfwatch.plans.catalog import archive, backfill, current, repair, summary
-from shelfwatch.plans.catalog.database_load import load_into_database
+from shelfwatch.plans.catalog.database_load import load_with_summary
 from shelfwatch.plans.catalog.load import CatalogLoad, load_batch, load_saved_pages
 from shelfwatch.plans.intake.admission import admit_records
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.sources.database import Database, EmbeddedDatabase
 from shelfwatch.sources.scratch import scratch_folder
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.store import Store, timed_write_id
 
 
 def scheduled_scrape_load(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -79,14 +79,14 @@ def database_catalog_load(
 
     Without a ``database`` this is a trial run on an embedded one, filled from the data folder.
     """
-    store = Store(spark, data_dir).sandbox()
-    listings = admit_records(store.read("raw_listings"), store, "database")
+    store, load_id = Store(spark, data_dir).sandbox(), timed_write_id("load", load_time)
+    listings = admit_records(store.read("raw_listings"), store, load_id)
     if database:
-        return load_into_database(listings, database, load_time)
+        return load_with_summary(listings, database, load_time, load_id)
     with closing(EmbeddedDatabase(spark)) as embedded:
         for name, rows in _catalog(store).items():
             embedded.copy_in(name, rows)
-        return load_into_database(listings, embedded, load_time)
+        return load_with_summary(listings, embedded, load_time, load_id)
 
 
 def backfill_prices_by_batch(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfwatch.plans.history.observations import closing_values, month_before
 from shelfwatch.schemas import TABLES
 from shelfwatch.sources.database import Database
 from shelfwatch.sources.scratch import materialize
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.store import Store, timed_write_id
 
 REPORT_TABLES = ("skus", "sku_ratings", "sku_prices")
 
@@ -55,18 +55,22 @@ def share_report(skus: DataFrame, ratings: DataFrame, prices: DataFrame, report_
 
 def publish_report(store: Store, report_time: datetime) -> DataFrame:
     """Append the report to ``market_share``, once per ``report_time``, and return its rows."""
-    table, write_id = store.table("market_share"), f"report-{report_time:%Y%m%dT%H%M%S}"
+    table, write_id = store.table("market_share"), timed_write_id("report", report_time)
     if not table.has_write(write_id):
         table.append(share_report(*store.read_all(*REPORT_TABLES), report_time), write_id)
     return table.written_by(write_id)
 
 
 def publish_report_to_database(database: Database, report_time: datetime) -> None:
-    """Append the report on a database's catalog tables to its ``market_share`` table."""
+    """Append the report on a database's catalog tables to its ``market_share`` table, once per ``report_time``."""
+    write_id = timed_write_id("report", report_time)
+    if database.has_write(write_id):
+        return
     skus = database.read("skus", "id", "fk_brand_id", "sku_id", "keyword", "product", "created")
     ratings = database.read("sku_ratings", "fk_sku_id", "ratings")
     prices = database.read("sku_prices", "fk_sku_id", "price")
-    database.append("market_share", share_report(skus, ratings, prices, report_time))
+    with database.inserting("market_share", share_report(skus, ratings, prices, report_time)) as statement:
+        database.execute_once(write_id, statement)
 
 
 def share_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:

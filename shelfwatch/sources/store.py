@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from datetime import datetime
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -24,6 +25,11 @@ from shelfwatch.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 
+def timed_write_id(job: str, time: datetime) -> str:
+    """The write id of a job that runs once for each time."""
+    return f"{job}-{time.isoformat().replace(':', '')}"
+
+
 class Commit(NamedTuple):
     """One finished write."""
 

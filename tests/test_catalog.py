@@ -167,3 +167,4 @@ def test_archiving_a_month_again_replaces_only_that_month(spark, store):
     assert {row.created for row in archive.read_archive(store, ["2025_01"]).collect()} == {DAY}
     folders = sorted(Path(folder).name for folder in archive.month_folders(store).values())
     assert folders == ["year_month=2025_01", "year_month=2025_02"]
+    assert len(archive.replaced_folders(store)) == 3
