@@ -88,10 +88,12 @@ def _shared_prefixes(sets: DataFrame) -> DataFrame:
 
 def _prefix_matches(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """The pairs of fitting sizes, at least one of them long, that share a prefix word."""
-    partners = prefixes.selectExpr("word", "id AS partner", "n AS partner_n")
+    is_long = f"n > {_LONGEST_SHORT_SET}"
+    partners = prefixes.selectExpr("word", f"{is_long} AS long_partner", "id AS partner", "n AS partner_n")
+    seeking = probes.selectExpr("*", f"explode(if({is_long}, array(true, false), array(true))) AS long_partner")
     return (
-        lookup(probes, partners, ["word"], spread_by=["id"], how="inner")
-        .where(f"id != partner AND greatest(n, partner_n) > {_LONGEST_SHORT_SET}")
+        lookup(seeking, partners, ["word", "long_partner"], spread_by=["id"], how="inner")
+        .where("id != partner")
         .where("5 * least(n, partner_n) >= 4 * greatest(n, partner_n)")
         .selectExpr("least(id, partner) AS a", "greatest(id, partner) AS b")
     )

@@ -40,21 +40,27 @@ def frequent_values(
 ) -> DataFrame:
     """The values of text ``columns`` that at least one in ``one_in`` records has, with their counts.
 
-    A frequent-items sketch names at most ``2 * one_in`` candidates per column and misses no such value.
-    Only these are broadcast and counted, so the long tail of rare values is never shuffled.
+    Values are first counted by hash bucket. A frequent value's bucket is at least as frequent, which at most
+    ``one_in`` buckets of a column can be. Only their values are then counted one by one, so nearly all of the
+    long tail is never shuffled, and the counts are exact.
     """
-    candidates = (
-        records.freqItems(list(columns), support=0.5 / one_in)
-        .toDF(*columns)
-        .unpivot([], list(columns), "column_name", "candidates")
-        .selectExpr("column_name", "explode(candidates) AS column_value")
+    bucket = ("column_name", "bucket")
+    values = records.unpivot([], list(columns), "column_name", "column_value").withColumn(
+        "bucket", F.expr(f"pmod(xxhash64(column_value), {40 * one_in})")
+    )
+    full_buckets = (
+        values.groupBy(*bucket)
+        .count()
+        .withColumn("records", F.sum("count").over(Window.partitionBy("column_name")))
+        .where(f"count * {one_in} >= records")
     )
     return (
-        records.unpivot([], list(columns), "column_name", "column_value")
-        .join(F.broadcast(candidates), ["column_name", "column_value"], "left_semi")
-        .groupBy("column_name", "column_value")
+        values.where("column_value IS NOT NULL")
+        .join(F.broadcast(full_buckets), list(bucket))
+        .groupBy("column_name", "column_value", "records")
         .agg(F.count("*").alias("count_estimate"))
-        .where(F.col("count_estimate") * one_in >= records.select(F.count("*")).scalar())
+        .where(f"count_estimate * {one_in} >= records")
+        .drop("records")
     )
 
 

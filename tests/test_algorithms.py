@@ -10,7 +10,7 @@ from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.plans.market import queries as market
 from shelfwatch.plans.matching import queries as matching
 from shelfwatch.plans.quality import queries as quality
-from shelfwatch.plans.quality.profile import audit_sample
+from shelfwatch.plans.quality.profile import audit_sample, frequent_values
 from shelfwatch.sources.store import Store
 from shelfwatch.specs import spec_sql
 from tests import brute_force
@@ -97,6 +97,12 @@ def test_quartile_estimates(spark, data_dir):
             assert first <= last and first - (0.01 * count + 1) <= share * count <= last + (0.01 * count + 1)
 
 
+def test_frequent_values_are_found_right_at_the_threshold(spark):
+    code = "CASE WHEN id < 500 THEN 'enough' WHEN id < 999 THEN 'one short' WHEN id < 40000 THEN string(id) END"
+    records = spark.range(50_000).selectExpr(f"{code} AS sku_id")
+    assert frequent_values(records, ["sku_id"]).collect() == [("sku_id", "enough", 500)]
+
+
 def test_audit_sample_has_the_right_size_and_depends_only_on_the_seed(spark, data_dir):
     distinct = f"SELECT DISTINCT keyword, sku_id, created, price, url FROM ({spec_sql('typed_listings')})"
     population = set(sql_rows(data_dir, distinct))
