@@ -18,6 +18,7 @@ from shelfwatch.sources.scratch import materialize
 
 # How many Arrow batches, of 10,000 edges by default, a task holds in memory at a time.
 _BATCHES_AT_ONCE = 200
+_EDGES_PER_TASK = 1_000_000
 
 
 def links_by_shared_value(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,11 +26,19 @@ def links_by_shared_value(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_group_values(rows, keys, spread_by=["id"], hub=F.min("id")).selectExpr("id AS a", "hub AS b")
 
 
-def with_component(rows: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    """Add the lowest id that each row's unique ``id`` is connected to through any chain of ``links``."""
-    edges = materialize(_join_up_locally(_downward(links)))
+def with_component(rows: DataFrame, links: DataFrame, name: str, link_count: int | None = None) -> DataFrame:
+    """Add the lowest id that each row's unique ``id`` is connected to through any chain of ``links``.
+
+    Given ``link_count``, the edges are packed into full tasks, each of which can then join up more of them.
+    """
+
+    def joined_up(edges: DataFrame) -> DataFrame:
+        packed = edges if link_count is None else edges.coalesce(link_count // _EDGES_PER_TASK + 1)
+        return materialize(_join_up_locally(packed))
+
+    edges = joined_up(_downward(links))
     while not _is_flat(edges):
-        edges = materialize(_join_up_locally(_small_star(_large_star(edges))))
+        edges = joined_up(_small_star(_large_star(edges)))
     roots = edges.selectExpr("a AS id", f"b AS {name}")
     return rows.join(roots, "id", "left").withColumn(name, F.coalesce(name, "id"))
 
