@@ -89,7 +89,7 @@ def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str
 
     @F.arrow_udf("bigint")
     def checksum(ids: pa.Array) -> pa.Array:
-        values = ids.values.to_numpy().astype("<u4")
+        values = ids.values.to_numpy().astype("<i4", copy=False)
         return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_numpy())], pa.int64())
 
     folder = output or scratch_folder(docs.sparkSession)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shelfwatch.llm.words import NOT_SPACE, bounds_of, encode_words, split_words
+from shelfwatch.llm.words import NOT_SPACE, bounds_of, encode_words, hash_words, split_words
 
-_TEXTS_PER_CALL = 500
+_TEXTS_PER_CALL = 256
+_WORDS_PER_TEXT = 64
+_SEPARATOR = b" \x01 "
 _MAX_REMEMBERED_BYTES = 64 << 20
+_MEMORY_SLOTS = 1 << 23
 _PROBE = "One  two,\tthree's\r\n4 é"
 
 
@@ -49,6 +54,8 @@ class Encoder:
     """Applies an encoding within one task. Its memory of words starts afresh whenever it is full."""
 
     def __init__(self, encoding: Encoding):
+        # Spark gives a task one core, on which the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._encoding = encoding
         self._tokenizer = encoding.tokenizer()
         self._forget()
@@ -64,14 +71,36 @@ class Encoder:
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget()
         words, bounds = split_words(texts, NOT_SPACE, lower=False)
-        known = len(self._words)
-        self._words, places = encode_words(pa.concat_arrays([self._words, words.cast(pa.binary())]))
-        self._ids = pa.concat_arrays([self._ids, _encode_each(self._tokenizer, self._words[known:])])
-        per_word = self._ids.take(places[known:])
+        words, places = encode_words(words)
+        slots = (hash_words(words) % _MEMORY_SLOTS).astype(np.intp)
+        numbers, words = self._slots[slots], words.cast(pa.binary())
+        is_new = pc.not_equal(self._words.take(numbers), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        self._slots[slots[is_new]] = numbers[is_new] = len(self._words) + np.arange(len(new_words))
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, _encode_words(self._tokenizer, new_words)])
+
+        per_word = self._ids.take(numbers).take(places)
         return pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        """Each slot holds the number of the last word that hashed to it; at first that is the empty word."""
+        self._slots = np.zeros(_MEMORY_SLOTS, np.int32)
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """``_encode_each`` for words. They are quicker to encode many to a text, with a rare token between them."""
+    separator = tokenizer.encode(_SEPARATOR.decode(), add_special_tokens=False).ids
+    if len(separator) == 1:
+        groups = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words)
+        texts = pc.binary_join_element_wise(pc.binary_join(groups, _SEPARATOR), b"", _SEPARATOR)
+        ids = _encode_each(tokenizer, texts).values.to_numpy()
+        ends = np.flatnonzero(ids == separator[0])
+        # There are more if a word holds that token itself.
+        if len(ends) == len(words):
+            return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+    return _encode_each(tokenizer, words)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
