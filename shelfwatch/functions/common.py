@@ -14,3 +14,21 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def first_capture(text: Column | str, pattern: str) -> Column:
     """The group of the first match, which may be empty. Unlike ``regexp_extract``, null without a match."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+
+
+def nesting_depths(brackets: Column, opens: Callable[[Column], Column]) -> Column:
+    """For each of an array of opening and closing ``brackets``, the number of pairs around it. Partners get the same.
+
+    Spark has no running sum over an array, and none is needed: the bracket at place p that is number n of its kind
+    has n of that kind before it, and p - n of the other.
+    """
+
+    def keyed(place: Column, depth: Column) -> Column:
+        return F.shiftleft(place.cast("bigint"), 32) + depth
+
+    def depths(signed_places: Column) -> Column:
+        opening = F.transform(F.filter(signed_places, lambda p: p >= 0), lambda p, n: keyed(p, 2 * n - p))
+        closing = F.transform(F.filter(signed_places, lambda p: p < 0), lambda p, n: keyed(-1 - p, -2 - p - 2 * n))
+        return F.transform(F.sort_array(F.concat(opening, closing)), lambda key, p: key - keyed(p, F.lit(0)))
+
+    return let(F.transform(brackets, lambda bracket, p: F.when(opens(bracket), p).otherwise(-1 - p)), depths)

@@ -1,27 +1,28 @@
 """Finding elements, attributes and text in HTML with Spark's regular expression functions.
 
-A page goes through ``tidy_markup`` first, after which every tag is written the way a browser writes it. A
-found element is a string that runs from just after its tag name to its end tag, such as
+A page goes through ``tidy_markup`` first. After that every tag is written the way a browser writes it, and tags
+that nest in their own kind carry their depth, so that a pattern finds the right end tag however deep an element is.
+A found element is a string that runs from just after its tag name to its end tag, such as
 `` id="7"><b>Tea</b>``, and can be searched in turn.
 """
 
 import re
 from dataclasses import dataclass
-from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.common import first_capture, let
+from shelfwatch.functions.common import first_capture, let, nesting_depths
+from shelfwatch.functions.entities import decode_entities
 
-# How many levels of its own tag an element may hold before an inner end tag is taken for its own.
-MAX_NESTING = 32
+# The elements of HTML that have no content and no end tag.
+VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|s(cript|tyle)[\s>].*?(?:</s\1\s*>|\z))"
 _UNTIDY = r"""<(?!!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*="[^"<>]*")*+>)"""
 _TAG = r"""</?[a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
 _ATTRIBUTE = r"""(?<=[\s"'])([^\s"'/=<>]+)(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
-_ENTITIES = " ".join(f"&{name};={chr(code)}" for name, code in (name2codepoint | {"apos": 39}).items())
+_OPENS_TWICE = rf"<(?!(?:{'|'.join(VOID_TAGS)})[ >])([a-z][a-z0-9-]*+)(?=[ >](?:[^<]++|<(?!/?\1[ >]))*+<\1)"
 
 
 @dataclass(frozen=True)
@@ -33,28 +34,38 @@ class Element:
     having: tuple[str, str] | None = None
 
     def pattern(self, nested: bool) -> str:
-        """Captures such an element. With ``nested``, the search goes on inside it instead of after it."""
+        """Captures such an element's depth and itself. With ``nested``, the search goes on inside it, not after it."""
         wanted = [("class", rf'(?:[^"]*\s)??{re.escape(word)}[\s"]') for word in self.classes.split()]
         if self.having:
             wanted.append((self.having[0], f'{re.escape(self.having[1])}"'))
         tests = "".join(f"(?={_up_to_value(name)}{value})" for name, value in wanted) or "(?=[ >])"
-        element = "([^>]*>)" if self.tag == "img" else f"({_up_to_end_tag(self.tag)})"
-        return f"<{self.tag}{tests}" + (f"(?={element})" if nested else element)
+        element = "([^>]*>)" if self.tag in VOID_TAGS else rf"((?:[^<]++|<(?!/{self.tag}\1>))*+)"
+        return f"<{self.tag}(/-?[0-9]++|){tests}" + (f"(?={element})" if nested else element)
 
 
 def _up_to_value(name: str) -> str:
     return f'(?:(?! {name}=) [^ =>]+(?:="[^"]*")?)*+ {name}="'
 
 
-def _up_to_end_tag(tag: str) -> str:
-    """Skips inner pairs of the same tag. Nothing backtracks, so the time is linear in the text."""
-    content = f"(?:[^<]+|<(?!/{tag}>))*+"
-    for _ in range(MAX_NESTING):
-        content = f"(?:<(?!/?{tag}[ >])[^<]*|[^<]+|<(?!/){content}<?)*+"
-    return content
+def tidy_markup(html: Column) -> Column:
+    """The page as ``find_all`` needs it: ``browser_form`` with depths on nested tags, as in ``<p/0><p/1></p/1></p/0>``."""
 
+    def numbered(page: Column) -> Column:
+        return F.aggregate(F.array_distinct(F.regexp_extract_all(page, F.lit(_OPENS_TWICE))), page, _with_depths)
 
-def tidy_markup(html: Column) -> Column:
+    return let(browser_form(html), numbered)
+
+
+def _with_depths(page: Column, tag: Column) -> Column:
+    def rejoin(pieces: Column) -> Column:
+        depths = nesting_depths(F.slice(pieces, 1, F.size(pieces) - 1), lambda before: before.endswith("<"))
+        named = F.zip_with(pieces, depths, lambda before, depth: F.concat(before, tag, F.lit("/"), depth.cast("string")))
+        return F.concat_ws("", named, F.element_at(pieces, -1))
+
+    return let(F.split(page, F.format_string("%1$s(?<=<%1$s|</%1$s)(?=[ >])", tag)), rejoin)
+
+
+def browser_form(html: Column) -> Column:
     """The page without comments, scripts and styles, and with every tag in the form a browser writes.
 
     That form has lower-case names and double-quoted values without angle brackets. Only pages with some
@@ -85,21 +96,23 @@ def _tidy_tag(tag: Column) -> Column:
     return F.concat(F.lower(F.regexp_extract(tag, r"</?[^\s/>]+", 0)), F.array_join(attributes, ""), F.lit(">"))
 
 
-def find_all(markup: Column | str, *path: Element) -> Column:
+def find_all(markup: Column | str, *path: Element, outermost: bool = False) -> Column:
     """The elements of the path's last kind that lie within its earlier kinds, in document order."""
     outer, *inner = path
-    found = F.regexp_extract_all(markup, F.lit(outer.pattern(nested=not inner)))
-    return F.flatten(F.transform(found, lambda element: find_all(element, *inner))) if inner else found
+    found = F.regexp_extract_all(markup, F.lit(outer.pattern(nested=not (inner or outermost))), 2)
+    if not inner:
+        return found
+    return F.flatten(F.transform(found, lambda element: find_all(element, *inner, outermost=outermost)))
 
 
 def find_first(markup: Column | str, *path: Element) -> Column:
     """The first element that ``find_all`` finds, or null."""
-    return F.get(find_all(markup, *path), 0)
+    return F.get(find_all(markup, *path, outermost=True), 0)
 
 
 def attribute(element: Column | str, name: str) -> Column:
     """The decoded value of one of the element's own attributes, or null."""
-    return decode_entities(first_capture(element, rf'\A{_up_to_value(name)}([^"]*)'))
+    return decode_entities(first_capture(element, rf'\A{_up_to_value(name)}([^"]*)'), in_attribute=True)
 
 
 def text(element: Column | str) -> Column:
@@ -110,25 +123,3 @@ def text(element: Column | str) -> Column:
 def trimmed_text(element: Column | str) -> Column:
     """``text`` without the white space and control characters around it. No-break spaces stay."""
     return F.regexp_extract(text(element), r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?", 0)
-
-
-def decode_entities(encoded: Column) -> Column:
-    """Replace numbered entities and the named ones of HTML 4, in one pass."""
-
-    def decode(piece: Column) -> Column:
-        named = F.try_element_at(F.str_to_map(F.lit(_ENTITIES), F.lit(" "), F.lit("=")), piece)
-        return F.when(piece.startswith("&"), F.coalesce(named, _numbered(piece), piece)).otherwise(piece)
-
-    pieces = F.regexp_extract_all(encoded, F.lit(r"[^&]+|&#?\w+;|&"), 0)
-    return F.array_join(F.transform(pieces, decode), "")
-
-
-def _numbered(entity: Column) -> Column:
-    """The character for ``&#233;`` or ``&#xE9;``; null for other text."""
-    hex_digits = F.coalesce(
-        F.conv(F.regexp_extract(entity, r"&#0*([0-9]{1,7});", 1), 10, 16),
-        F.conv(F.regexp_extract(entity, r"(?i)&#x0*([0-9a-f]{1,6});", 1), 16, 16),
-    )
-    # Code points above U+10FFFF and surrogates are no characters.
-    code = first_capture(F.lpad(hex_digits, 8, "0"), r"\A(?!0000D[89A-F])(00(?:0.|10).*)")
-    return F.decode(F.unhex(code), "UTF-32")

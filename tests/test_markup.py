@@ -1,23 +1,17 @@
 """Reading HTML. All markup here is made up for the tests."""
 
 import random
+from html import unescape
+from html.entities import html5
 from xml.etree import ElementTree
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.markup import (
-    MAX_NESTING,
-    Element,
-    attribute,
-    decode_entities,
-    find_all,
-    find_first,
-    text,
-    tidy_markup,
-    trimmed_text,
-)
+from shelfwatch.functions.entities import decode_entities
+from shelfwatch.functions.markup import Element, attribute, find_all, find_first, text, tidy_markup, trimmed_text
 from shelfwatch.plans.intake.admission import admit_pages
-from shelfwatch.plans.intake.pages import card_records, scan_pages, scanned_records
+from shelfwatch.plans.intake.pages import card_records, facet_labels, scan_pages, scanned_records
 from tests.made_up import card, frame, page
 
 
@@ -64,16 +58,25 @@ def test_entities_are_decoded_once(spark):
     cases = {
         "&amp;lt; &nbsp;&quot;&apos;": "&lt; \xa0\"'",
         "&eacute;&euro;&#233;&#x1F375;&#0039;": "é€é\U0001f375'",
-        "R&D; &unknown; &#xD800; &#1114112; &": "R&D; &unknown; &#xD800; &#1114112; &",
+        "R&D; &unknown; &#; &#x; &": "R&D; &unknown; &#; &#x; &",
+        "&#xD800; &#1114112; &#0; &#99999999999999999999;": "\ufffd \ufffd \ufffd \ufffd",
+        "&lpar;12&rpar; 250&nbspg &#128; &#x99 &#129;&#xFEFF;": "(12) 250\xa0g € ™ \x81\ufeff",
+        "&notin; &notit; &amp=1": "∉ ¬it; &=1",
         "": "",
     }
     assert evaluate(spark, decode_entities, cases) == cases
 
 
+def test_every_named_entity_is_known(spark):
+    cases = {f"&{name}x": unescape(f"&{name}x") for name in html5}
+    assert evaluate(spark, decode_entities, cases) == cases
+
+
 def test_an_attribute_is_the_elements_own(spark):
     cases = {
         '<p data-id="1" title="x id=" id="2">': "2",
         '<p id="">': "",
+        '<p id="?a&copy=1&region&amp;&reg">': "?a&copy=1&region&®",
         "<p id>": "",
         '<p><b id="3"></b></p>': None,
         '<pre id="4">': None,
@@ -82,15 +85,33 @@ def test_an_attribute_is_the_elements_own(spark):
 
 
 def test_deep_long_and_unclosed_elements_are_read_whole(spark):
-    deep = "<div>" * MAX_NESTING + "a" + "</div>" * MAX_NESTING
+    deep = "<div>" * 20_000 + "a" + "</div>" * 20_000
     cases = {
         f"<div>{deep}b</div>c": "ab",
         "<div>" + "<div><b>ab</b></div>" * 100_000 + "</div>c": "ab" * 100_000,
+        "</div></div><div>a<div></div>b</div>c": "ab",
         "<div>\n a <div>b\xa0 ": "a b\xa0",
     }
     assert evaluate(spark, lambda html: trimmed_text(find_first(tidy_markup(html), Element("div"))), cases) == cases
 
 
+@pytest.mark.parametrize("levels", [33, 500])
+def test_deep_nesting_in_a_panel_or_a_card_loses_nothing(spark, levels):
+    def nest(tag):
+        return f"<{tag}>" * levels + f"</{tag}>" * levels
+
+    plain = page(card("A"), card("B"))
+    deep = plain.replace("<span>", f"<span>{nest('span')}").replace("<article", f"{nest('li')}<article")
+    for opening in ('"Marque">', 'infos">', 'infos-product">', 'rating">', 'title">', 'main">', 'image">'):
+        deep = deep.replace(opening, opening + nest("div"))
+    plain, deep = (frame(spark, "result_pages", {"html": html, "brand_index": 1}) for html in (plain, deep))
+
+    assert [row.label for row in facet_labels(deep).collect()] == ["Acme", " B & C"]
+    expected = card_records(plain).collect()
+    assert all(None not in record for record in expected) and len(expected) == 2
+    assert scanned_records(scan_pages(deep)).collect() == card_records(deep).collect() == expected
+
+
 def test_a_card_becomes_a_record(spark):
     pages = frame(spark, "result_pages", {"html": page(card("7", " Thé <i>vert</i>\n")), "brand_index": 1})
     (record,) = scanned_records(scan_pages(pages, shop_url="https://other.example")).collect()
