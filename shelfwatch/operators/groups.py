@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.hot_keys import is_hot
+from shelfwatch.operators.hot_keys import is_hot, shuffle_partitions
 from shelfwatch.operators.sizes import has_small_input, is_broadcastable
 
 MIN_SALTS = 32
@@ -22,22 +22,27 @@ def latest(rows: DataFrame, keys: Sequence[Column | str], *columns: Column | str
 
 
 def lookup(
-    rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``values``, which has few rows per key, without sending a hot key to one task.
 
     Small ``rows`` need no care, and ``values`` of a checked small size are broadcast. Otherwise the rows of hot
     keys are salted with a hash of ``spread_by``, which should tell the rows of a key apart, and their values are
     repeated for every salt. The salt also gives both sides a shuffle of their own, without which adaptive
-    execution cannot split what skew remains.
+    execution cannot split what skew remains. The keys are counted unless the ``hot`` ones are known already.
     """
     if has_small_input(rows):
         return rows.join(values, list(keys), how)
     if is_broadcastable(values):
         return rows.join(F.broadcast(values), list(keys), how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot(rows, keys), max(MIN_SALTS, partitions)).otherwise(1)
+    hot = is_hot(rows, keys) if hot is None else hot
+    salts = F.when(hot, max(MIN_SALTS, shuffle_partitions(rows))).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     salted_values = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_values, [*keys, "_salt"], how).drop("_salt")
@@ -69,3 +74,10 @@ def count_by(key: str, **tables: DataFrame) -> DataFrame:
     """Per value of ``key`` in any of ``tables``, a count of its rows in each of them, in one shuffle."""
     tagged = stack(rows.selectExpr(key, f"'{name}' AS source") for name, rows in tables.items())
     return tagged.groupBy(key).agg(*(F.expr(f"count_if(source = '{name}') AS {name}") for name in tables))
+
+
+def content_digest(rows: DataFrame) -> str:
+    """A short text that is the same for the same rows in any order, and otherwise almost surely differs."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    return f"{count}.{total or 0}"

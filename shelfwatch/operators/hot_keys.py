@@ -1,24 +1,31 @@
 """Finding the keys that hold too many rows for one task.
 
-The most frequent keys are counted in a subquery that reads only the key columns and returns a bounded list.
-The tests built on it apply to any DataFrame with those columns.
+The most frequent keys are counted in a subquery that reads only the key columns. Its list has room for
+``KEYS_PER_PARTITION`` keys for each shuffle partition, so on a cluster of any size a key that is left out makes up
+only a sliver of one task. The tests built on it apply to any DataFrame with those columns.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 256
+KEYS_PER_PARTITION = 64
 
 # The largest group that a plain window is trusted with.
 MAX_WINDOW_ROWS = 20_000
 
 
 def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True for at most ``MAX_HOT_KEYS`` keys. Any other is small, or has under 1/``MAX_HOT_KEYS`` of ``rows``."""
-    return F.array_contains(_most_frequent(rows, keys)["hashes"], _key_hash(rows, keys))
+    """False only for keys with at most ``HOT_KEY_ROWS``, or 1/``KEYS_PER_PARTITION`` of an average task's rows."""
+    return _is_listed(_hot_list(rows, keys), rows, keys)
+
+
+def is_hot_counted_now(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """``is_hot`` as a constant list, for use in several jobs that would otherwise each count the keys again."""
+    return _key_hash(rows, keys).isin([row.key_hash for row in _most_frequent(rows, keys).take(_room(rows))])
 
 
 def may_be_large(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -26,8 +33,16 @@ def may_be_large(rows: DataFrame, keys: Sequence[str]) -> Column:
 
     If there are more large keys than the list has room for, every key counts as large.
     """
-    frequent = _most_frequent(rows, keys)
-    return frequent["overflows"] | F.array_contains(frequent["hashes"], _key_hash(rows, keys))
+    listed = _hot_list(rows, keys)
+    return listed["overflows"] | _is_listed(listed, rows, keys)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _room(rows: DataFrame) -> int:
+    return KEYS_PER_PARTITION * shuffle_partitions(rows)
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -35,14 +50,26 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys))
 
 
-def _most_frequent(rows: DataFrame, keys: Sequence[str]) -> Column:
-    overflows = f"count_if(count > {MAX_WINDOW_ROWS}) = {MAX_HOT_KEYS}"
+def _most_frequent(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(_key_hash(rows, keys).alias("key_hash")).count()
+    return counts.where(f"count > {HOT_KEY_ROWS}").orderBy(F.desc("count"), "key_hash")
+
+
+def _hot_list(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The hashes are dealt into ``lanes``, so that each row is compared with only a few of them."""
+    room = _room(rows)
+    count = math.isqrt(room)
+    lanes = f"transform(sequence(0, {count - 1}), lane -> filter(hashes, hash -> pmod(hash, {count}) = lane))"
     return (
-        rows.groupBy(_key_hash(rows, keys).alias("key_hash"))
-        .count()
-        .where(f"count > {HOT_KEY_ROWS}")
-        .orderBy(F.desc("count"), "key_hash")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(f"struct(collect_list(key_hash) AS hashes, {overflows} AS overflows)")
+        _most_frequent(rows, keys)
+        .limit(room)
+        .selectExpr("collect_list(key_hash) AS hashes", f"count_if(count > {MAX_WINDOW_ROWS}) = {room} AS overflows")
+        .selectExpr(f"struct({lanes} AS lanes, overflows)")
         .scalar()
     )
+
+
+def _is_listed(listed: Column, rows: DataFrame, keys: Sequence[str]) -> Column:
+    key_hash = _key_hash(rows, keys)
+    lane = F.pmod(key_hash, F.lit(math.isqrt(_room(rows)))).cast("int")
+    return F.array_contains(F.get(listed["lanes"], lane), key_hash)
