@@ -15,18 +15,18 @@ from shelfwatch.defaults import SHOP_URL
 from shelfwatch.plans.catalog.archive import archive_history, replaced_folders
 from shelfwatch.plans.catalog.database_load import load_into_database, load_with_summary
 from shelfwatch.plans.catalog.load import Admission, CatalogLoad
-from shelfwatch.plans.catalog.repair import merge_duplicate_products
+from shelfwatch.plans.catalog.repair import merge_duplicate_products, repair_current_values
 from shelfwatch.plans.intake.admission import admit_lines, admit_pages, admit_records
 from shelfwatch.plans.market.shares import publish_report, publish_report_to_database
 from shelfwatch.reports import all_queries
-from shelfwatch.schemas import CATALOG_TABLES
+from shelfwatch.schemas import CATALOG_TABLES, STREAMED_TABLES
 from shelfwatch.session import build_session
-from shelfwatch.sources.database import Database
+from shelfwatch.sources.database import Database, Names
 from shelfwatch.sources.inputs import read_input, read_landing_folder, read_stream, stream_landing_folder
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.store import Store, timed_write_id
 from shelfwatch.streaming import catalog, intake, market, prices
 
-_GROWING_TABLES = ("brands", "skus", "sku_history", "market_share", "distinct_listings", "price_drop_alerts")
+_GROWING_TABLES = (*CATALOG_TABLES, "market_share", *STREAMED_TABLES)
 
 _RECORDS = partial(read_stream, table="raw_listings")
 _PAGES = partial(read_stream, table="result_pages")
@@ -94,7 +94,8 @@ def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job over a landing folder, carrying on where it last stopped."""
     store = _store(args)
     build_job, read = _STREAMS[args.job]
-    job = build_job(read(store.spark, args.input, files_per_batch=args.files_per_batch), store)
+    settings = {"shop_url": args.shop_url} if read is _PAGES else {}
+    job = build_job(read(store.spark, args.input, files_per_batch=args.files_per_batch), store, **settings)
     if args.every:
         job.start(args.every).awaitTermination()
     else:
@@ -102,9 +103,9 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _archive(args: argparse.Namespace) -> None:
-    """Archive the history in monthly folders without doubled rows, and print the folders that these replace."""
+    """Archive the history in monthly folders without doubled rows, and print the backups of replaced ones."""
     store = _store(args)
-    archive_history(store.read("sku_history"), store, args.id)
+    archive_history(store.read("sku_history"), store)
     print(*replaced_folders(store), sep="\n")
 
 
@@ -113,15 +114,21 @@ def _merge_duplicates(args: argparse.Namespace) -> None:
     merge_duplicate_products(_store(args), args.id).show()
 
 
+def _repair(args: argparse.Namespace) -> None:
+    """Mend the current prices and ratings from the history."""
+    outcomes = repair_current_values(_store(args), args.time, timed_write_id("repair", args.time))
+    outcomes.groupBy("price_outcome", "rating_outcome").count().show()
+
+
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite a table's many small appends as one write, and print the folders it no longer needs."""
+    """Rewrite a table's many small writes as one write, and print the folders it no longer needs."""
     table = _store(args).table(args.table)
     table.compact(args.id)
     print(*table.superseded_paths(), sep="\n")
 
 
 def _create_tables(args: argparse.Namespace) -> None:
-    """Create the catalog and market share tables in an empty database."""
+    """Create the catalog and market share tables that a database lacks."""
     database = _database(args)
     for name in (*CATALOG_TABLES, "market_share"):
         database.create(name)
@@ -147,7 +154,8 @@ def _store(args: argparse.Namespace) -> Store:
 def _database(args: argparse.Namespace) -> Database:
     """The settings come from a file, which keeps passwords off the command line."""
     properties = json.loads(Path(args.database).read_text(encoding="utf-8"))
-    return Database(_session(args), properties.pop("url"), properties)
+    names = Names(properties.pop("tables", {}), properties.pop("columns", {}))
+    return Database(_session(args), properties.pop("url"), properties, names=names)
 
 
 def _first_line(function: Callable) -> str:
@@ -163,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         "--database": {"metavar": "FILE", "help": "a JSON file with a JDBC url and properties such as user"},
         "--time": {"type": datetime.fromisoformat, "help": "the time of this run, such as 2025-07-01T00:00"},
         "--id": {"help": "a name for this run; a run that repeats it only finishes what is left"},
+        "--shop-url": {"default": SHOP_URL, "help": "what to put before the links on a page"},
     }
 
     def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
@@ -187,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--database", **options["--database"])
     load.add_argument("--strict", action="store_true", help="fail instead of setting bad input aside")
     load.add_argument("--summary", action="store_true", help="count and sum the whole tables afterwards")
-    load.add_argument("--shop-url", default=SHOP_URL, help="what to put before the links on a page")
+    load.add_argument("--shop-url", **options["--shop-url"])
 
     target = command("publish", _publish, "--time").add_mutually_exclusive_group(required=True)
     target.add_argument("--store", **options["--store"])
@@ -195,11 +204,13 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "--store")
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--input", required=True, help="the folder in which Parquet files arrive")
+    stream.add_argument("--input", required=True, help="the folder in which the files arrive")
     stream.add_argument("--every", help="keep running, at an interval such as '2 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--shop-url", **options["--shop-url"])
 
-    command("archive", _archive, "--store", "--id")
+    command("archive", _archive, "--store")
+    command("repair", _repair, "--store", "--time")
     command("merge-duplicates", _merge_duplicates, "--store", "--id")
     command("compact", _compact, "--store", "--id").add_argument("table", choices=_GROWING_TABLES)
     command("create-tables", _create_tables, "--database")

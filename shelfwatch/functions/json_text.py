@@ -1,37 +1,60 @@
 """Strict reading of a line that should be one JSON object."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.common import let
+from shelfwatch.functions.common import let, nesting_depths
 
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__corrupt__",
-}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false)"
+# A bracket outside strings, with all that follows it up to the next one. An unclosed string takes the rest.
+_STRETCH = rf'(?s)[{{}}\[\]](?:{_STRING}|[^"{{}}\[\]]++|".*)*+'
+_UP_TO_SCALAR = rf'(?s)\G((?:{_STRING}|[^":]++|:(?!\s*+{_SCALAR}))*+:\s*+)({_SCALAR})'
+_CORRUPT = "__corrupt__"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
+_ESCAPES = {"\\": "\\\\", '"': '\\"', "\t": "\\t", "\n": "\\n", "\r": "\\r"}
 
 
-def json_object(line: Column | str, keys: Sequence[str]) -> Column:
-    """A struct with the text under each of ``keys``; null unless the line is exactly one JSON object.
+def json_object(line: Column, keys: Sequence[str]) -> Column:
+    """A struct with the text under each top-level key of ``keys``; null unless the line is exactly one JSON object.
 
-    ``from_json`` alone would ignore anything after the object and rewrite ``2.50`` as ``2.5``, which
-    is another price. So numbers are quoted first, and the line is parsed inside a list whose closing
-    element is reached only if nothing else follows the object.
+    A value that isn't a string or null gives its JSON text as written. ``from_json`` alone would rewrite ``2.50``
+    as ``2.5``, which is another price, and ignore whatever follows the object. So the line is first cut at its
+    brackets, whose depths tell where the object ends and which values to put in quotes.
     """
-    key = "|".join(map(re.escape, keys))
-    quoted = F.regexp_replace(line, rf'("(?:{key})"\s*+:\s*+)({_NUMBER})(?=\s*+[,}}])', '$1"$2"')
-    wrapped = F.concat(F.lit('{"__line__":['), quoted, F.lit(',{"__end__":""}]}'))
-    fields = ", ".join(f"`{name}` string" for name in (*keys, "__end__"))
-    parsed = F.from_json(wrapped, f"__line__ array<struct<{fields}>>, __corrupt__ string", _STRICT)
-
-    def unwrap(wrapper: Column) -> Column:
-        elements = wrapper["__line__"]
-        closed = (F.size(elements) == 2) & F.get(elements, 1)["__end__"].isNotNull()
-        return F.when(wrapper["__corrupt__"].isNull() & closed, F.get(elements, 0))
-
-    return let(parsed, unwrap)
+    schema = ", ".join(f"`{name}` string" for name in (*keys, _CORRUPT))
+
+    def parsed(text: Column) -> Column:
+        return let(F.from_json(text, schema, _STRICT), lambda fields: F.when(fields[_CORRUPT].isNull(), fields))
+
+    def read(stretches: Column, depths: Column) -> Column:
+        ends_at_last_bracket = F.array_position(F.slice(depths, 2, F.size(depths)), 0) == F.size(depths) - 1
+        is_alone = ends_at_last_bracket & F.try_element_at(stretches, F.lit(-1)).rlike(r"\A\}[ \t\r\n]*\z")
+        # Quotes hide faults within nested values, so a line that has any is also parsed as it stands.
+        is_sound = (F.size(depths) == 2) | parsed(line).isNotNull()
+        return F.when(is_alone & is_sound, parsed(F.array_join(F.zip_with(stretches, depths, _quoted), "")))
+
+    def with_depths(stretches: Column) -> Column:
+        return let(nesting_depths(stretches, _opens), lambda depths: read(stretches, depths))
+
+    return F.when(line.rlike(r"\A[ \t\r\n]*\{"), let(F.regexp_extract_all(line, F.lit(_STRETCH), 0), with_depths))
+
+
+def _opens(stretch: Column) -> Column:
+    return stretch.startswith("{") | stretch.startswith("[")
+
+
+def _quoted(stretch: Column, depth: Column) -> Column:
+    """The stretch as it is written once every top-level value but null is a string."""
+    top_level = F.regexp_replace(stretch, _UP_TO_SCALAR, '$1"$2"')
+    nested = stretch
+    for plain, escaped in _ESCAPES.items():
+        nested = F.replace(nested, F.lit(plain), F.lit(escaped))
+    return (
+        F.when(depth == 0, top_level)
+        .when(depth > 1, nested)
+        .when(_opens(stretch), F.concat(F.lit('"'), nested))
+        .otherwise(F.overlay(top_level, F.lit('"'), 2, 0))
+    )

@@ -1,16 +1,22 @@
-"""An archive of the history in monthly folders, without the rows that repeated loads doubled."""
+"""An archive of the history in monthly folders, without the rows that repeated loads doubled.
 
+The archive is the plain Parquet folder ``history_archive/year_month=yyyy_MM/`` of a store, which any tool can read.
+"""
+
+import uuid
 from collections.abc import Collection
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import month_of, year_month
-from shelfwatch.sources.files import Location
+from shelfwatch.schemas import TABLES
+from shelfwatch.sources.files import Location, TemporaryFolder
 from shelfwatch.sources.store import Store
 
-_TABLE = "history_archive"
-_FOLDER_PREFIX = "year_month="
+_ARCHIVE = "history_archive"
+_REPLACED = "history_archive_replaced"
 
 
 def without_repeats(history: DataFrame) -> DataFrame:
@@ -19,27 +25,37 @@ def without_repeats(history: DataFrame) -> DataFrame:
     return history.groupBy(*content).agg(F.min("id").alias("id")).select(*history.columns)
 
 
-def archive_history(history: DataFrame, store: Store, write_id: str) -> None:
-    """Write one folder per month of ``history``. It replaces that month's earlier folder; other months stay."""
-    kept = without_repeats(history).withColumn("year_month", year_month("created"))
-    store.table(_TABLE).append(kept, write_id, partition_by=("year_month",))
-
+def archive_history(history: DataFrame, store: Store) -> None:
+    """Write one folder per month of ``history``. It replaces that month's earlier folder; other months stay.
 
-def month_folders(store: Store) -> dict[str, str]:
-    """The folder in force for each archived month (``yyyy_MM``): the one written last."""
-    return dict(_written_folders(store))
+    All months are staged first, so ``history`` may be the archive itself. A replaced folder is kept beside the
+    archive as a backup. A run that stops while it swaps the folders is finished by running it again.
+    """
+    spark, backups = store.spark, f"{store.root}/{_REPLACED}/{uuid.uuid4().hex}"
+    kept = without_repeats(history).withColumn("year_month", year_month("created")).hint("rebalance", "year_month")
+    with closing(TemporaryFolder(spark, store.root)) as staging:
+        kept.write.parquet(f"{staging.path}/rows", partitionBy="year_month")
+        staged = Location(spark, f"{staging.path}/rows").children()
+        for name in (name for name in staged if name.startswith("year_month=")):
+            month = f"{store.root}/{_ARCHIVE}/{name}"
+            if Location(spark, month).exists():
+                Location(spark, month).move_to(f"{backups}/{name}")
+            Location(spark, f"{staging.path}/rows/{name}").move_to(month)
 
 
 def replaced_folders(store: Store) -> list[str]:
-    """The month folders that are no longer read. The library leaves them for you to clear."""
-    current = month_folders(store)
-    return [folder for month, folder in _written_folders(store) if folder != current[month]]
+    """The backups of replaced months, one folder for each run. The library never clears them."""
+    folder = f"{store.root}/{_REPLACED}"
+    return [f"{folder}/{name}" for name in Location(store.spark, folder).children()]
 
 
 def read_archive(store: Store, months: Collection[str] | None = None) -> DataFrame:
-    """The archived history, or just ``months`` of it without opening the other folders."""
-    folders = [folder for month, folder in month_folders(store).items() if months is None or month in months]
-    return store.table(_TABLE).read_paths(folders)
+    """The archived history, or just ``months`` (``yyyy_MM``) of it without opening the other months' files."""
+    folder, schema = f"{store.root}/{_ARCHIVE}", TABLES["sku_history"]
+    if not Location(store.spark, folder).exists():
+        return store.table("sku_history").read_paths([])
+    rows = store.spark.read.schema(f"{schema.toDDL()}, year_month string").parquet(folder)
+    return (rows if months is None else rows.where(F.col("year_month").isin(*months))).select(*schema.names)
 
 
 def archive_summary(history: DataFrame, archive: DataFrame) -> DataFrame:
@@ -53,12 +69,3 @@ def archive_summary(history: DataFrame, archive: DataFrame) -> DataFrame:
         F.max("id").alias("max_id"),
     )
     return read.join(kept, "month").select(year_month("month").alias("year_month"), "*").drop("month")
-
-
-def _written_folders(store: Store) -> list[tuple[str, str]]:
-    return [
-        (name.removeprefix(_FOLDER_PREFIX), f"{path}/{name}")
-        for path in store.table(_TABLE).paths()
-        for name in Location(store.spark, path).children()
-        if name.startswith(_FOLDER_PREFIX)
-    ]

@@ -2,7 +2,7 @@
 
 These rules hold wherever the tables are kept. New rows come without an id: giving one is up to the
 Parquet store or the database. Codes and names compare exactly, and one that is stored twice is linked by
-its lowest id.
+its lowest id. ``hot`` marks the codes with very many listings, if the caller has counted them.
 """
 
 from datetime import datetime
@@ -28,10 +28,10 @@ def new_brands(listings: DataFrame, brands: DataFrame) -> DataFrame:
     return names.where("stored = 0").select("brand")
 
 
-def new_skus(listings: DataFrame, skus: DataFrame, brands: DataFrame) -> DataFrame:
+def new_skus(listings: DataFrame, skus: DataFrame, brands: DataFrame, hot: Column | None = None) -> DataFrame:
     """One row per listed code that ``skus`` doesn't have, from its earliest listing, linked to its brand."""
     earliest = (
-        lookup(listings, skus.select("sku_id").distinct(), ["sku_id"], spread_by=["listing_no"], how="left_anti")
+        lookup(listings, skus.select("sku_id").distinct(), ["sku_id"], ["listing_no"], "left_anti", hot)
         .groupBy("sku_id")
         .agg(F.min(F.struct("created", *_PRODUCT_COLUMNS)).alias("earliest"))
         .select("sku_id", "earliest.*")
@@ -66,37 +66,33 @@ def listed_codes(listings: DataFrame, skus: DataFrame, **current: DataFrame) ->
 
 
 def updated_current_rows(name: str, stored: DataFrame, codes: DataFrame, load_time: datetime) -> DataFrame:
-    """All ``stored`` rows of the price or rating table, and whether each ``is_updated``.
+    """The ``stored`` price or rating rows of the listed codes, as the load leaves them.
 
     Every row of a listed code takes its latest values, even null or older ones, and the load time.
     """
     changed = {value: F.col(f"latest.{value}") for value in CURRENT_VALUES[name]}
     if "stars" in changed:
-        changed["stars"] = _stars_with_count("latest.ratings", "latest.stars")
+        changed["stars"] = stars_with_count("latest.ratings", "latest.stars")
     changed["updated"] = time_literal(load_time)
-    is_updated = F.col("latest").isNotNull()
-    return (
-        lookup(stored, codes.select("sku_id", "latest"), ["sku_id"], spread_by=["id"])
-        .withColumns({column: F.when(is_updated, new).otherwise(F.col(column)) for column, new in changed.items()})
-        .select(*stored.columns, is_updated.alias("is_updated"))
-    )
+    listed = lookup(stored, codes.select("sku_id", "latest"), ["sku_id"], spread_by=["id"], how="inner")
+    return listed.withColumns(changed).select(*stored.columns)
 
 
-def new_current_rows(name: str, listings: DataFrame, codes: DataFrame) -> DataFrame:
+def new_current_rows(name: str, listings: DataFrame, codes: DataFrame, hot: Column | None = None) -> DataFrame:
     """For each code that the price or rating table lacks, one row per distinct listed values and time."""
     unknown = codes.where(f"NOT {name}").select("sku_id", "fk_sku_id")
     rows = (
-        lookup(listings, unknown, ["sku_id"], spread_by=["listing_no"], how="inner")
+        lookup(listings, unknown, ["sku_id"], ["listing_no"], "inner", hot)
         .select("sku_id", *CURRENT_VALUES[name], "created", "fk_sku_id")
         .distinct()
         .withColumn("updated", F.col("created"))
     )
-    return rows.withColumn("stars", _stars_with_count("ratings", "stars")) if "stars" in rows.columns else rows
+    return rows.withColumn("stars", stars_with_count("ratings", "stars")) if "stars" in rows.columns else rows
 
 
-def history_rows(listings: DataFrame, codes: DataFrame) -> DataFrame:
+def history_rows(listings: DataFrame, codes: DataFrame, hot: Column | None = None) -> DataFrame:
     """One history row per listing, repeats included, still with its ``listing_no``."""
-    return lookup(listings, codes.select("sku_id", "fk_sku_id"), ["sku_id"], spread_by=["listing_no"]).selectExpr(
+    return lookup(listings, codes.select("sku_id", "fk_sku_id"), ["sku_id"], ["listing_no"], hot=hot).selectExpr(
         "listing_no",
         "sku_id",
         "fk_sku_id",
@@ -107,7 +103,7 @@ def history_rows(listings: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
-def _stars_with_count(ratings: str, stars: str) -> Column:
+def stars_with_count(ratings: str, stars: str) -> Column:
     """Current ratings have stars only together with a review count."""
     return F.expr(f"if({ratings} IS NULL, NULL, {stars})")
 

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.defaults import SHOP_URL
 from shelfwatch.operators.groups import lookup, stack
+from shelfwatch.operators.hot_keys import is_hot_counted_now
 from shelfwatch.operators.ids import highest_id, with_new_ids
+from shelfwatch.operators.sizes import has_small_input
 from shelfwatch.plans.catalog import changes
 from shelfwatch.plans.catalog.summary import load_summary
 from shelfwatch.plans.intake.admission import admit_pages, admit_records
@@ -30,7 +34,8 @@ class CatalogLoad:
     """One load of admitted ``listings``.
 
     Each table is written in one step under ``load_id``, and steps that finished earlier are skipped. So a
-    load that stopped anywhere is finished by running it again, and a finished one changes nothing.
+    load that stopped anywhere is finished by running it again, and a finished one changes nothing. Only the
+    rows of listed codes are written, however large the catalog is.
     """
 
     store: Store
@@ -50,7 +55,7 @@ class CatalogLoad:
         """Admit the input ``rows``; a restart gets the listings of the first attempt.
 
         ``admit`` suits the kind of input: text records, saved pages or JSON lines. A load is known by its
-        time unless it is given a ``load_id``.
+        time unless it is given a ``load_id``. Other input under a time or id that is taken raises an error.
         """
         load_id = load_id or timed_write_id("load", load_time)
         return cls(store, admit(rows, store, load_id), load_time, load_id)
@@ -61,7 +66,7 @@ class CatalogLoad:
         if "brands" in due:
             self._append("brands", changes.new_brands(self.listings, self._before("brands")), ["brand"])
         if "skus" in due:
-            new = changes.new_skus(self.listings, self._before("skus"), self.store.read("brands"))
+            new = changes.new_skus(self.listings, self._before("skus"), self.store.read("brands"), self._hot_codes)
             self._append("skus", new, ["sku_id"])
 
         current = {name: self._before(name) for name in due if name in changes.CURRENT_VALUES}
@@ -70,11 +75,12 @@ class CatalogLoad:
                 for name, stored in current.items():
                     self._merge(name, stored, codes)
                 if "sku_history" in due:
-                    self._append("sku_history", changes.history_rows(self.listings, codes), ["listing_no"])
+                    history = changes.history_rows(self.listings, codes, self._hot_codes)
+                    self._append("sku_history", history, ["listing_no"])
         return self
 
     def written(self, name: str) -> DataFrame:
-        """What the load wrote to a table: the added rows or, for prices and ratings, all of them."""
+        """The rows that the load added to the brands, products or history."""
         return self._table(name).written_by(self.load_id)
 
     def summary(self) -> DataFrame:
@@ -84,20 +90,25 @@ class CatalogLoad:
         return load_summary(before, after, self.listings)
 
     def outcomes(self, name: str) -> DataFrame:
-        """The written price or rating table, with each row's ``outcome``: inserted, updated or kept."""
+        """The price or rating table after the load, with each row's ``outcome``: inserted, updated or kept."""
         listed = self.listings.selectExpr("sku_id", "'updated' AS outcome").distinct()
         outcome = F.when(F.col("id") > self._highest_id(name), "inserted").otherwise(F.expr("nvl(outcome, 'kept')"))
-        rows = self.written(name)
+        rows = self._table(name).read_after(self.load_id)
         return lookup(rows, listed, ["sku_id"], spread_by=["id"]).select(*rows.columns, outcome.alias("outcome"))
 
+    @cached_property
+    def _hot_codes(self) -> Column | None:
+        """Counted once for all steps of the load."""
+        return None if has_small_input(self.listings) else is_hot_counted_now(self.listings, ["sku_id"])
+
     def _append(self, name: str, rows: DataFrame, identity: Sequence[str]) -> None:
         self._table(name).append(with_new_ids(rows, identity, above=self._highest_id(name)), self.load_id)
 
     def _merge(self, name: str, stored: DataFrame, codes: DataFrame) -> None:
-        updated = changes.updated_current_rows(name, stored, codes, self.load_time).drop("is_updated")
-        new = changes.new_current_rows(name, self.listings, codes)
+        updated = changes.updated_current_rows(name, stored, codes, self.load_time)
+        new = changes.new_current_rows(name, self.listings, codes, self._hot_codes)
         inserted = with_new_ids(new, new.columns, above=self._highest_id(name))
-        self._table(name).replace(updated.unionByName(inserted), self.load_id)
+        self._table(name).upsert(updated.unionByName(inserted), self.load_id)
 
     def _table(self, name: str) -> Table:
         return self.store.table(name)
@@ -105,6 +116,11 @@ class CatalogLoad:
     def _before(self, name: str) -> DataFrame:
         return self._table(name).read(before=self.load_id)
 
+    def _on_disk(self, name: str) -> DataFrame:
+        """Like ``_before``, but with the old versions of updated rows too, which saves a join."""
+        table = self._table(name)
+        return table.read_paths(table.paths(before=self.load_id))
+
     def _highest_id(self, name: str) -> Column:
         """The number above which this load's ids lie.
 
@@ -115,8 +131,8 @@ class CatalogLoad:
         if appended is not None:
             return highest_id(appended)
         foreign_key, children = FOREIGN_KEYS.get(name, (None, ()))
-        pointed_to = [self._before(child).selectExpr(f"{foreign_key} AS id").where(_IN_REACH) for child in children]
-        return highest_id(stack([self._before(name).select("id"), *pointed_to]))
+        pointed_to = [self._on_disk(child).selectExpr(f"{foreign_key} AS id").where(_IN_REACH) for child in children]
+        return highest_id(stack([self._on_disk(name).select("id"), *pointed_to]))
 
 
 def load_batch(
@@ -130,6 +146,9 @@ def load_batch(
     return CatalogLoad.begin(rows, store, load_time, load_id, admit).run()
 
 
-def load_saved_pages(path: str, store: Store, load_time: datetime, load_id: str | None = None) -> CatalogLoad:
-    """The job that a scheduler calls after a scrape: load the result pages that were saved at ``path``."""
-    return load_batch(read_input(store.spark, path, "result_pages"), store, load_time, load_id, admit_pages)
+def load_saved_pages(
+    path: str, store: Store, load_time: datetime, load_id: str | None = None, shop_url: str = SHOP_URL
+) -> CatalogLoad:
+    """The job that a scheduler calls after a scrape: load the pages of the shop at ``shop_url`` saved at ``path``."""
+    pages = read_input(store.spark, path, "result_pages")
+    return load_batch(pages, store, load_time, load_id, partial(admit_pages, shop_url=shop_url))

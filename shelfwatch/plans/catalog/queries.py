@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.defaults import LOAD_TIME
+from shelfwatch.defaults import LOAD_TIME, SHOP_URL
 from shelfwatch.plans.catalog import archive, backfill, current, repair, summary
 from shelfwatch.plans.catalog.database_load import load_with_summary
 from shelfwatch.plans.catalog.load import CatalogLoad, load_batch, load_saved_pages
@@ -18,10 +18,12 @@ from shelfwatch.sources.scratch import scratch_folder
 from shelfwatch.sources.store import Store, timed_write_id
 
 
-def scheduled_scrape_load(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+def scheduled_scrape_load(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME, shop_url: str = SHOP_URL
+) -> DataFrame:
     """The scheduled job from end to end: saved pages become listings and rows of the five tables."""
     store = Store(spark, data_dir).sandbox()
-    return load_saved_pages(f"{data_dir}/result_pages.parquet", store, load_time).summary()
+    return load_saved_pages(f"{data_dir}/result_pages.parquet", store, load_time, shop_url=shop_url).summary()
 
 
 def load_catalog(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -102,7 +104,7 @@ def archive_history_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history as monthly folders without doubled rows, and describe each month."""
     store = Store(spark, data_dir).sandbox()
     history = store.read("sku_history")
-    archive.archive_history(history, store, "archive")
+    archive.archive_history(history, store)
     return archive.archive_summary(history, archive.read_archive(store))
 
 
@@ -111,6 +113,12 @@ def merge_duplicate_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.merge_duplicate_products(Store(spark, data_dir).sandbox(), "merge")
 
 
+def repair_current_tables(spark: SparkSession, data_dir: str, repair_time: datetime = LOAD_TIME) -> DataFrame:
+    """Mend the current prices and ratings from the history, and tell what that did to each code."""
+    store = Store(spark, data_dir).sandbox()
+    return repair.repair_current_values(store, repair_time, timed_write_id("repair", repair_time))
+
+
 def preview_known_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: for each listed code, which stored tables have it already."""
     records, *stored = Store(spark, data_dir).read_all("raw_listings", "skus", "sku_prices", "sku_ratings")

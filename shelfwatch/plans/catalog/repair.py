@@ -1,10 +1,17 @@
-"""Merging product rows that share a code."""
+"""Mending the catalog: merging product rows that share a code, and resetting current values from the history."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.groups import count_by, lookup, with_group_values
-from shelfwatch.sources.store import Store
+from shelfwatch.functions.times import time_literal
+from shelfwatch.operators.groups import count_by, latest, lookup, with_group_values
+from shelfwatch.operators.ids import highest_id, with_new_ids
+from shelfwatch.plans.catalog.changes import CURRENT_VALUES, stars_with_count
+from shelfwatch.plans.history.observations import with_short_names
+from shelfwatch.sources.scratch import materialize
+from shelfwatch.sources.store import Store, Table
 
 _CHILD_TABLES = {"sku_prices": "prices_moved", "sku_ratings": "ratings_moved", "sku_history": "history_moved"}
 
@@ -30,6 +37,49 @@ def merge_duplicate_products(store: Store, write_id: str) -> DataFrame:
     return merges
 
 
+def repair_current_values(store: Store, repair_time: datetime, write_id: str) -> DataFrame:
+    """Leave one price row and one rating row per code, with the values of its last history row, and report on each.
+
+    The most recently updated row survives under its id. Outcomes are ``inserted``, ``corrected`` or ``kept``. A
+    stopped run is finished by repeating it with the same ``write_id``, and a further one finds nothing to change.
+    """
+    history = with_short_names(store.read("sku_history"))
+    last = latest(history, ["sku_id"], "created", "id", "fk_sku_id", "price", "ratings", "stars")
+    last = materialize(last.withColumn("stars", stars_with_count("ratings", "stars")))
+    prices, ratings = (_repair(store.table(name), last, repair_time, write_id) for name in CURRENT_VALUES)
+    prices = prices.selectExpr("sku_id", "price", "outcome AS price_outcome", "removed AS prices_removed")
+    ratings = ratings.selectExpr("sku_id", "ratings", "stars", "outcome AS rating_outcome", "removed")
+    return prices.join(ratings, "sku_id", "full").selectExpr(
+        *("sku_id", "price", "ratings", "stars", "price_outcome", "rating_outcome"),
+        "coalesce(prices_removed, 0) + coalesce(removed, 0) AS rows_removed",
+    )
+
+
+def _repair(table: Table, last: DataFrame, repair_time: datetime, write_id: str) -> DataFrame:
+    """Rewrite the price or rating table, and return its rows with their ``outcome`` and the number ``removed``."""
+    stored, values = table.read(before=write_id), CURRENT_VALUES[table.name]
+    survivors = stored.groupBy("sku_id").agg(
+        F.max(F.struct("updated", "id", "created", "fk_sku_id", *values)).alias("old"),
+        F.expr("count(*) - 1 AS removed"),
+    )
+    unchanged = " AND ".join(f"old.{name} <=> new.{name}" for name in values)
+    outcome = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL OR {unchanged} THEN 'kept' ELSE 'corrected' END"
+    is_kept = F.col("outcome") == "kept"
+    rows = materialize(
+        survivors.join(last.select("sku_id", F.struct("*").alias("new")), "sku_id", "full")
+        .withColumn("outcome", F.expr(outcome))
+        .select(
+            *("old.id", "sku_id", "outcome", "removed"),
+            *(F.when(is_kept, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name) for name in values),
+            *(F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in ("created", "fk_sku_id")),
+            F.when(is_kept, F.col("old.updated")).otherwise(time_literal(repair_time)).alias("updated"),
+        )
+    )
+    inserted = with_new_ids(rows.where("id IS NULL").drop("id"), ["sku_id"], above=highest_id(stored))
+    table.replace(rows.where("id IS NOT NULL").unionByName(inserted), write_id)
+    return rows
+
+
 def _merges(store: Store) -> DataFrame:
     removed = (
         with_group_values(store.read("skus"), ["sku_id"], spread_by=["id"], kept_id=F.min("id"))

@@ -1,16 +1,18 @@
 """Letting input into a store: what is usable goes to ``listings``, the rest to quarantine with a reason.
 
-Each function writes under a ``write_id`` and adds nothing when called again with the same one. In ``strict``
-mode, anything in quarantine fails the job before a listing is written.
+Each function writes under a ``write_id``. Called again with the same id and input, it adds nothing; with the same id
+and other input, it fails. In ``strict`` mode, anything in quarantine fails the job before a listing is written.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.defaults import SHOP_URL
+from shelfwatch.operators.groups import content_digest
 from shelfwatch.plans.intake.landing import classify_lines
-from shelfwatch.plans.intake.listings import rejected_records, to_listings
-from shelfwatch.plans.intake.pages import scan_pages, scanned_records, unusable_pages
+from shelfwatch.plans.intake.listings import check_records, checked_listings
+from shelfwatch.plans.intake.pages import scan_pages, unusable_pages
+from shelfwatch.schemas import LISTING
 from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store, Table
 
@@ -19,6 +21,10 @@ class RejectedInputError(ValueError):
     """A job in strict mode met input that it cannot use."""
 
 
+class ConflictingInputError(ValueError):
+    """A write id, such as the time of a load, was already used for other input."""
+
+
 def quarantine(rejected: DataFrame, table: Table, write_id: str, strict: bool = False) -> None:
     """Append rows that have a ``reason`` to a quarantine table."""
     table.append(rejected, write_id)
@@ -28,45 +34,62 @@ def quarantine(rejected: DataFrame, table: Table, write_id: str, strict: bool =
 
 def admit_records(records: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit scraped text records and return the listings that were written."""
-    quarantine(rejected_records(records), store.table("rejected_listings"), write_id, strict)
-    return _append_listings(to_listings(records), store, write_id)
+    with scratch_table(check_records(records)) as checked:
+        return admit_checked_records(checked, store, write_id, strict)
+
+
+def admit_checked_records(checked: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
+    """Admit the result of ``check_records`` and return the listings that were written."""
+    rejected = checked.where("reason IS NOT NULL")
+    return _admit(checked_listings(checked), store, write_id, strict, rejected_listings=rejected)
 
 
 def admit_pages(
     pages: DataFrame, store: Store, write_id: str, strict: bool = False, shop_url: str = SHOP_URL
 ) -> DataFrame:
     """Admit the records on saved result pages and return the listings that were written."""
-    if not store.table("listings").has_write(write_id):
-        with scratch_table(scan_pages(pages, shop_url)) as scanned:
-            admit_scanned_pages(scanned, store, write_id, strict)
-    return store.table("listings").written_by(write_id)
+    with scratch_table(check_records(scan_pages(pages, shop_url))) as checked:
+        return admit_checked_pages(checked, store, write_id, strict)
 
 
-def admit_scanned_pages(scanned: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
-    """Admit the result of ``scan_pages`` and return the listings that were written."""
-    records = scanned_records(scanned)
-    quarantine(unusable_pages(scanned), store.table("rejected_pages"), write_id, strict)
-    quarantine(rejected_records(records), store.table("rejected_cards"), write_id, strict)
-    return _append_listings(to_listings(records), store, write_id)
+def admit_checked_pages(checked: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
+    """Admit the result of ``scan_pages`` and then ``check_records``, and return the listings that were written."""
+    rejected = {
+        "rejected_pages": unusable_pages(checked),
+        "rejected_cards": checked.where("card_no IS NOT NULL AND reason IS NOT NULL"),
+    }
+    return _admit(checked_listings(checked), store, write_id, strict, **rejected)
 
 
 def admit_lines(lines: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit the lines of landed JSON files and return the listings that were written."""
-    if not store.table("listings").has_write(write_id):
-        with scratch_table(classify_lines(lines)) as classified:
-            admit_classified_lines(classified, store, write_id, strict)
-    return store.table("listings").written_by(write_id)
+    with scratch_table(classify_lines(lines)) as classified:
+        return admit_classified_lines(classified, store, write_id, strict)
 
 
 def admit_classified_lines(classified: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit the result of ``classify_lines`` and return the listings that were written."""
-    unusable = classified.where("status IN ('corrupt', 'invalid')")
-    quarantine(unusable, store.table("rejected_lines"), write_id, strict)
-    return _append_listings(classified.where("status = 'valid'"), store, write_id)
+    rejected = classified.where("status IN ('corrupt', 'invalid')")
+    return _admit(classified.where("status = 'valid'"), store, write_id, strict, rejected_lines=rejected)
 
 
-def _append_listings(listings: DataFrame, store: Store, write_id: str) -> DataFrame:
+def _admit(listings: DataFrame, store: Store, write_id: str, strict: bool, **rejected: DataFrame) -> DataFrame:
     """``listing_no`` tells identical listings of a write apart, so later steps can spread them over tasks."""
     table = store.table("listings")
+    _require_same_rows(table, listings.select(*LISTING.names), write_id)
+    for name, rows in rejected.items():
+        aside = store.table(name)
+        _require_same_rows(aside, rows.select(*aside.schema.names), write_id)
+        quarantine(rows, aside, write_id, strict)
     table.append(listings.withColumn("listing_no", F.monotonically_increasing_id()), write_id)
     return table.written_by(write_id)
+
+
+def _require_same_rows(table: Table, rows: DataFrame, write_id: str) -> None:
+    """A write may be skipped as done only if it would write the same rows again."""
+    if not table.has_write(write_id):
+        return
+    if content_digest(rows) != content_digest(table.written_by(write_id).select(*rows.columns)):
+        raise ConflictingInputError(
+            f"Table {table.name} has other rows under the write {write_id!r}. Give this input its own time or id."
+        )

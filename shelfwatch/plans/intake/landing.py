@@ -12,9 +12,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Give each line a ``status``: ``blank``, ``corrupt`` (not one JSON object), ``invalid`` or ``valid``.
 
     Valid lines get the columns of a listing. The others keep their ``json_text`` and get a ``reason``.
+    Lines that come from a folder also keep their ``file``.
     """
     fields = [f"object.{key} AS {name}" for key, name in zip(RECORD_KEYS, RECORD.names, strict=True)]
-    records = lines.withColumn("object", json_object("json_text", RECORD_KEYS)).selectExpr("*", *fields)
+    records = lines.withColumn("object", json_object(F.col("json_text"), RECORD_KEYS)).selectExpr("*", *fields)
     status = r"""
         CASE WHEN NOT json_text RLIKE r'[^\x00-\x20]' THEN 'blank'
              WHEN object IS NULL THEN 'corrupt'
@@ -32,5 +33,6 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             "listing.*",
             "if(status IN ('blank', 'corrupt'), status, reason) AS reason",
             "if(status = 'valid', NULL, json_text) AS json_text",
+            "file" if "file" in lines.columns else "string(NULL) AS file",
         )
     )

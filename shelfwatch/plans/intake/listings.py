@@ -41,7 +41,12 @@ def check_records(records: DataFrame) -> DataFrame:
 
 def to_listings(records: DataFrame, *keep: str) -> DataFrame:
     """The valid records as typed listings, after any columns to ``keep``. Repeats stay."""
-    return check_records(records).where("reason IS NULL").selectExpr(*keep, *LISTING_COLUMNS)
+    return checked_listings(check_records(records), *keep)
+
+
+def checked_listings(checked: DataFrame, *keep: str) -> DataFrame:
+    """``to_listings`` for records that have been through ``check_records``."""
+    return checked.where("reason IS NULL").selectExpr(*keep, *LISTING_COLUMNS)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwatch.plans.intake import admission, landing, listings, pages
+from shelfwatch.plans.intake import admission, landing, listings, pages, recovery
 from shelfwatch.sources.inputs import read_landing_folder
 from shelfwatch.sources.scratch import materialize
 from shelfwatch.sources.store import Store
@@ -26,6 +26,19 @@ def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.written_by(_WRITE_ID)
 
 
+def recover_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete rejected records from the product table; those that become valid are written as listings."""
+    store = Store(spark, data_dir).sandbox()
+    rejected = listings.rejected_records(store.read("raw_listings")).withColumnRenamed("reason", "first_reason")
+    checked = materialize(listings.check_records(recovery.completed_records(rejected, store.read("skus"))))
+    admission.admit_checked_records(checked, store, "recovery")
+    typed = {"price": "typed_price", "ratings": "typed_ratings", "created": "created"}
+    return checked.withColumnsRenamed({"reason": "remaining_reason"}).selectExpr(
+        *("batch_id", "first_reason AS reason", "remaining_reason", "sku_id", "product", "url", "img_url"),
+        *(f"if(remaining_reason IS NULL, {value}, NULL) AS {name}" for name, value in typed.items()),
+    )
+
+
 def ingest_landing_files(spark: SparkSession, data_dir: str, landing_folder: str | None = None) -> DataFrame:
     """Read landed JSON lines into the listing table and tell what became of every line.
 
@@ -35,7 +48,7 @@ def ingest_landing_files(spark: SparkSession, data_dir: str, landing_folder: str
     lines = read_landing_folder(spark, landing_folder) if landing_folder else store.read("landing_lines")
     classified = materialize(landing.classify_lines(lines))
     admission.admit_classified_lines(classified, store, _WRITE_ID)
-    return classified.drop("reason", "json_text")
+    return classified.drop("reason", "json_text", "file")
 
 
 def extract_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:

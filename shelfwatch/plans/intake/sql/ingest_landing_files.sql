@@ -1,20 +1,11 @@
-WITH parsed AS (
-    SELECT *, CASE WHEN json_valid(json_text) AND regexp_matches(json_text, '^\s*\{') THEN json_text END AS object
-    FROM landing_lines
-), records AS (
-    SELECT batch_id, line_no,
-           object ->> 'KeyWord' AS keyword, object ->> 'Brand' AS brand, object ->> 'SKU_ID' AS sku_id,
-           object ->> 'Product' AS product, object ->> 'Price' AS price, object ->> 'Ratings' AS ratings,
-           object ->> 'Stars' AS stars, object ->> 'Create' AS create_time, object ->> 'url' AS url,
-           object ->> 'img_url' AS img_url, object ->> 'BaseSize' AS base_size, object ->> 'source' AS data_source
-    FROM parsed
-)
+WITH records AS MATERIALIZED {{landed_records}}
 SELECT batch_id, line_no,
-       CASE WHEN regexp_full_match(json_text, '[\x00-\x20]*') THEN 'blank'
-            WHEN object IS NULL THEN 'corrupt'
+       CASE WHEN is_blank THEN 'blank'
+            WHEN NOT is_object THEN 'corrupt'
             WHEN created IS NULL THEN 'invalid'
             ELSE 'valid'
        END AS status,
        keyword, sku_id, brand, product, price, ratings, stars, year_month, created,
        url, img_url, base_size, data_source
-FROM parsed LEFT JOIN {{valid_listings}} USING (batch_id, line_no)
+FROM (SELECT batch_id, line_no, is_blank, is_object FROM records)
+LEFT JOIN {{valid_listings}} USING (batch_id, line_no, is_blank, is_object)

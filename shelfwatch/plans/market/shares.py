@@ -62,13 +62,17 @@ def publish_report(store: Store, report_time: datetime) -> DataFrame:
 
 
 def publish_report_to_database(database: Database, report_time: datetime) -> None:
-    """Append the report on a database's catalog tables to its ``market_share`` table, once per ``report_time``."""
+    """Append the report on a database's catalog tables to its ``market_share`` table, once per ``report_time``.
+
+    That table is created if it doesn't exist.
+    """
     write_id = timed_write_id("report", report_time)
     if database.has_write(write_id):
         return
     skus = database.read("skus", "id", "fk_brand_id", "sku_id", "keyword", "product", "created")
     ratings = database.read("sku_ratings", "fk_sku_id", "ratings")
     prices = database.read("sku_prices", "fk_sku_id", "price")
+    database.create("market_share")
     with database.inserting("market_share", share_report(skus, ratings, prices, report_time)) as statement:
         database.execute_once(write_id, statement)
 

@@ -111,7 +111,7 @@ QUARANTINE_TABLES = {
     "rejected_listings": _schema(INPUT_TABLES["raw_listings"], reason=TEXT),
     "rejected_pages": _schema(INPUT_TABLES["result_pages"], reason=TEXT),
     "rejected_cards": _schema(_schema(page_id=LONG, card_no=INT), RECORD, reason=TEXT),
-    "rejected_lines": _schema(INPUT_TABLES["landing_lines"], reason=TEXT),
+    "rejected_lines": _schema(INPUT_TABLES["landing_lines"], reason=TEXT, file=TEXT),
 }
 
 DERIVED_TABLES = {
@@ -131,7 +131,6 @@ DERIVED_TABLES = {
     "merged_skus": _schema(
         removed_id=LONG, sku_id=TEXT, kept_id=LONG, prices_moved=LONG, ratings_moved=LONG, history_moved=LONG
     ),
-    "history_archive": CATALOG_TABLES["sku_history"],
     "price_periods": _schema(
         sku_id=TEXT, valid_from=TIME, valid_to=TIME, last_seen=TIME, price=INT, observations=LONG
     ),
@@ -139,6 +138,7 @@ DERIVED_TABLES = {
 
 STREAMED_TABLES = {
     "latest_listings": _schema(sku_id=TEXT, created=TIME, price=INT, ratings=INT, stars=TEXT),
+    "loaded_lines": _schema(batch_id=LONG, line_no=LONG, sku_id=TEXT),
     "distinct_listings": LISTING,
     "run_yields": _schema(
         keyword=TEXT,
@@ -182,3 +182,17 @@ STREAMED_TABLES = {
 }
 
 TABLES = INPUT_TABLES | CATALOG_TABLES | QUARANTINE_TABLES | DERIVED_TABLES | STREAMED_TABLES
+
+# The tables that take upserts, and the columns, never null, that tell their rows apart.
+ROW_KEYS = {
+    "sku_prices": ("id",),
+    "sku_ratings": ("id",),
+    "latest_listings": ("sku_id",),
+    "run_yields": ("keyword", "run_time"),
+    "daily_keyword_stats": ("keyword", "scrape_date"),
+    "tracked_prices": ("sku_id",),
+    "live_market_share": ("keyword", "sku_id"),
+}
+
+# The tables that are kept in one folder per day.
+DAILY_TABLES = ("distinct_listings", "price_drop_alerts")

@@ -34,6 +34,13 @@ class Location:
         """Create an empty file, failing if it exists."""
         self._file_system.create(self._path, False).close()
 
+    def move_to(self, path: str) -> None:
+        """Give this file or folder another path on the same file system, failing if that is taken."""
+        target = self._java_class("org.apache.hadoop.fs.Path")(path)
+        self._file_system.mkdirs(target.getParent())
+        if self._file_system.exists(target) or not self._file_system.rename(self._path, target):
+            raise OSError(f"Could not move {self._path.toString()} to {path}.")
+
 
 class TemporaryFolder(Location):
     """A new folder with a random name under ``parent``. It is removed at the latest when the application ends."""

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shelfwatch.operators.ordered import total, with_preceding
 from shelfwatch.schemas import INPUT_TABLES, RECORD_KEYS
+from shelfwatch.sources.files import Location
 
 _LINE = "json_text string"
-_LINE_AND_ORIGIN = ("json_text", "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start")
+_NUMBERED_FILE = r"\A(0|-?[1-9][0-9]*)\.jsonl\z"
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -28,26 +30,25 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the JSON-lines files in ``folder``, blank ones included, as rows of ``landing_lines``."""
-    return number_lines(spark.read.schema(_LINE).text(str(folder)).select(*_LINE_AND_ORIGIN))
+    return number_lines(_with_origin(spark.read.schema(_LINE).text(str(folder)), str(folder)))
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of arriving JSON-lines files. ``number_lines`` makes ``landing_lines`` of a micro-batch."""
-    return _file_stream(spark, files_per_batch).schema(_LINE).text(str(folder)).select(*_LINE_AND_ORIGIN)
+    return _with_origin(_file_stream(spark, files_per_batch).schema(_LINE).text(str(folder)), str(folder))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give lines, still in the order they were read in, a ``batch_id`` and a ``line_no``.
 
-    ``batch_id`` is the last number in the file's name before its extensions, or a hash of the name if there
-    is none. Large files are read in blocks, and lines are numbered from 1 across them.
+    The file ``12.jsonl`` has the id 12. Any file that isn't named exactly like that gets a 64-bit hash of its path
+    within the folder, so no two files share an id, and ``file`` keeps the path. Large files are read in blocks, and
+    lines are numbered from 1 across them.
     """
-    number = F.regexp_extract(F.substring_index("file_name", ".", 1), r"([0-9]+)[^0-9]*\z", 1).try_cast("bigint")
-    placed = lines.withColumns(
-        {"batch_id": F.coalesce(number, F.xxhash64("file_name")), "place": F.monotonically_increasing_id()}
-    )
-    counted = with_preceding(placed, ["file_path"], ["place"], F.col("file_block_start"), earlier=total(F.lit(1)))
-    return counted.selectExpr("batch_id", "earlier + 1 AS line_no", "json_text")
+    batch_id = F.coalesce(F.regexp_extract("file", _NUMBERED_FILE, 1).try_cast("bigint"), F.xxhash64("file"))
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    counted = with_preceding(placed, ["file"], ["place"], F.col("file_block_start"), earlier=total(F.lit(1)))
+    return counted.select(batch_id.alias("batch_id"), F.expr("earlier + 1 AS line_no"), "json_text", "file")
 
 
 def records_from_maps(spark: SparkSession, records: Iterable[Mapping[str, str | None]], batch_id: int) -> DataFrame:
@@ -59,6 +60,14 @@ def records_from_maps(spark: SparkSession, records: Iterable[Mapping[str, str |
     return spark.createDataFrame(rows, INPUT_TABLES["raw_listings"])
 
 
+def _with_origin(lines: DataFrame, folder: str) -> DataFrame:
+    """Add each line's block and ``file``: the path below ``folder``, or below where its wildcards begin."""
+    fixed_part = re.sub(r"/[^/]*[*?\[{].*", "", unquote(Location(lines.sparkSession, folder).uri()))
+    levels = len(re.findall("[^/]+", fixed_part))
+    below = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{0,{levels}}}", "")
+    return lines.select("json_text", below.alias("file"), "_metadata.file_block_start")
+
+
 def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a file is ignored if it was last modified a week before the newest one, as a late one may be.
     reader = spark.readStream.option("maxFileAge", "36500d")

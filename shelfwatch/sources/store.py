@@ -5,6 +5,8 @@ subfolder of ``NAME/`` and counts only once an empty marker of the same name is
 Readers therefore never see half a write, and nothing is ever overwritten or removed. A write carries
 an id, and a table accepts each id once: that is what makes jobs safe to restart. One job at a time
 may write to a table.
+
+An upsert writes only the changed rows, which take the place of older ones when the table is read.
 """
 
 from __future__ import annotations
@@ -12,18 +14,23 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwatch.schemas import TABLES
+from shelfwatch.operators.groups import latest, lookup, stack
+from shelfwatch.schemas import DAILY_TABLES, ROW_KEYS, TABLES
 from shelfwatch.sources.files import Location
 from shelfwatch.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
+_UPSERTS_PER_MERGE = 4
+
 
 def timed_write_id(job: str, time: datetime) -> str:
     """The write id of a job that runs once for each time."""
@@ -31,11 +38,12 @@ def timed_write_id(job: str, time: datetime) -> str:
 
 
 class Commit(NamedTuple):
-    """One finished write."""
+    """One finished write: an ``append``, a ``replace``, or an ``upsert`` that has ``absorbed`` some before it."""
 
     write_id: str
-    replaces: bool
+    mode: str
     path: str
+    absorbed: int = 0
 
 
 class Table:
@@ -52,28 +60,28 @@ class Table:
         """The finished writes, oldest first."""
         commits = []
         for marker in Location(self._spark, f"{self._folder}/_commits").children():
-            _number, mode, _attempt, write_id = marker.split("-", 3)
-            commits.append(Commit(write_id, mode == "replace", f"{self._folder}/{marker}"))
+            _number, kind, _attempt, write_id = marker.split("-", 3)
+            mode, _, absorbed = kind.partition(".")
+            commits.append(Commit(write_id, mode, f"{self._folder}/{marker}", int(absorbed or 0)))
         return commits
 
     def has_write(self, write_id: str) -> bool:
         return any(commit.write_id == write_id for commit in self.commits())
 
+    def exists(self) -> bool:
+        return bool(self._in_force())
+
     def paths(self, before: str | None = None) -> list[str]:
         """The paths that hold the table's rows, now or just before the write ``before``; oldest first."""
-        paths = []
-        for commit in reversed(list(takewhile(lambda commit: commit.write_id != before, self.commits()))):
-            paths.insert(0, commit.path)
-            if commit.replaces:
-                return paths
-        if self._store.parent:
-            return self._store.parent.table(self.name).paths() + paths
-        start = f"{self._folder}.parquet"
-        return [start, *paths] if Location(self._spark, start).exists() else paths
+        return self._paths_of(self._in_force(before))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The rows, now or just before the write ``before``. A table that was never written is empty."""
-        return self.read_paths(self.paths(before))
+    def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows, now or just before the write ``before``. A table that was never written is empty.
+
+        With ``matching``, a table of distinct values of columns that no upsert changes, only the rows that have
+        those values are read on, so that the rest of the table is never shuffled.
+        """
+        return self._rows_of(self._in_force(before), matching)
 
     def read_paths(self, paths: list[str]) -> DataFrame:
         if paths:
@@ -83,35 +91,55 @@ class Table:
 
     def read_after(self, write_id: str) -> DataFrame:
         """The table as one finished write left it."""
-        commit = self._commit(write_id)
-        return self.read_paths([commit.path] if commit.replaces else [*self.paths(write_id), commit.path])
+        commits = self.commits()
+        later = commits[commits.index(self._commit(write_id)) + 1 :]
+        return self.read(before=later[0].write_id if later else None)
 
     def written_by(self, write_id: str) -> DataFrame:
-        """The rows of one finished write."""
-        return self.read_paths([self._commit(write_id).path])
+        """The rows that one finished write put on disk."""
+        return self.read_paths(self._paths_of([self._commit(write_id)]))
 
     def last_appended(self, before: str | None = None) -> DataFrame | None:
-        """The rows that were last added to what the table started from or was replaced with, if there are any."""
-        appended = (self.read_paths([path]) for path in reversed(self.paths(before)[1:]))
+        """The rows that were last added to what the table started from or was changed to, if there are any."""
+        appends = takewhile(lambda commit: commit.mode == "append", reversed(self._in_force(before)[1:]))
+        appended = (self._rows_of([commit]) for commit in appends)
         return next((rows for rows in appended if not rows.isEmpty()), None)
 
-    def append(self, rows: DataFrame, write_id: str, partition_by: tuple[str, ...] = ()) -> None:
+    def append(self, rows: DataFrame, write_id: str) -> None:
         """Add the table's columns of ``rows``, unless ``write_id`` was written before."""
-        self._write(rows, "append", write_id, partition_by)
+        self._write(rows, "append", write_id)
 
     def replace(self, rows: DataFrame, write_id: str) -> None:
         """Make ``rows``, which may come from this table, its content, unless ``write_id`` was written before."""
-        self._write(rows, "replace", write_id, ())
+        self._write(rows, "replace", write_id)
+
+    def upsert(self, rows: DataFrame, write_id: str) -> None:
+        """Add ``rows``, one per key, in place of those with the same key, unless ``write_id`` was written before.
+
+        Every fourth upsert absorbs the three before it, every sixteenth also the three that did so, and so on. So
+        the folders to read, and the times that a changed row is written, grow only with the logarithm of the
+        number of upserts. Rows that never change are never written again.
+        """
+        number = 1 + len(list(takewhile(lambda commit: commit.mode == "upsert", reversed(self.commits()))))
+        absorbed = 0
+        while number % _UPSERTS_PER_MERGE == 0:
+            number, absorbed = number // _UPSERTS_PER_MERGE, absorbed + _UPSERTS_PER_MERGE - 1
+        earlier = [self.read_paths([path]) for path in self.paths()[-absorbed:]] if absorbed else []
+        self._write(self._newest([*earlier, rows]), f"upsert.{absorbed}", write_id)
 
     def compact(self, write_id: str) -> None:
-        """Rewrite the rows of many small appends as one write with files of a sensible size."""
+        """Rewrite the rows of many small writes as one write with files of a sensible size."""
         self.replace(self.read().hint("rebalance"), write_id)
 
     def superseded_paths(self) -> list[str]:
         """The folders of replaced, failed or still running writes. The library leaves them for you to clear."""
-        names = Location(self._spark, self._folder).children()
-        folders = {f"{self._folder}/{name}" for name in names if name != "_commits"}
-        return sorted(folders - set(self.paths()))
+        return sorted(set(self._all_paths()) - set(self.paths()))
+
+    def _all_paths(self) -> list[str]:
+        return [path for path in self._children(self._folder) if path != f"{self._folder}/_commits"]
+
+    def _children(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self._spark, folder).children()]
 
     def _commit(self, write_id: str) -> Commit:
         for commit in self.commits():
@@ -119,21 +147,89 @@ class Table:
                 return commit
         raise KeyError(f"Table {self.name} has no finished write {write_id!r}.")
 
-    def _write(self, rows: DataFrame, mode: str, write_id: str, partition_by: tuple[str, ...]) -> None:
+    def _in_force(self, before: str | None = None) -> list[Commit]:
+        """The writes that make up the table, oldest first. What it started from counts as one."""
+        in_force = []
+        for commit in takewhile(lambda commit: commit.write_id != before, self.commits()):
+            in_force[0 if commit.mode == "replace" else len(in_force) - commit.absorbed :] = [commit]
+        if in_force and in_force[0].mode == "replace":
+            return in_force
+        if self._store.parent:
+            return self._store.parent.table(self.name)._in_force() + in_force
+        start = Commit("", "replace", f"{self._folder}.parquet")
+        return [start, *in_force] if Location(self._spark, start.path).exists() else in_force
+
+    def _paths_of(self, commits: list[Commit]) -> list[str]:
+        return [commit.path for commit in commits]
+
+    def _rows_of(self, commits: list[Commit], matching: DataFrame | None = None) -> DataFrame:
+        def read(*some: Commit) -> DataFrame:
+            rows = self.read_paths(self._paths_of(list(some)))
+            return rows if matching is None else lookup(rows, matching, matching.columns, rows.columns, "left_semi")
+
+        rows = read(*(commit for commit in commits if commit.mode != "upsert"))
+        if changes := [read(commit) for commit in commits if commit.mode == "upsert"]:
+            keys = list(ROW_KEYS[self.name])
+            rows = rows.join(stack(changes).select(*keys), keys, "left_anti").unionByName(self._newest(changes))
+        return rows.select(*self.schema.names) if changes or matching is not None else rows
+
+    def _newest(self, changes: list[DataFrame]) -> DataFrame:
+        """For each key, its row in the last of ``changes`` that has one."""
+        if len(changes) == 1:
+            return changes[0]
+        keys = ROW_KEYS[self.name]
+        numbered = stack(rows.withColumn("_number", F.lit(number)) for number, rows in enumerate(changes))
+        values = [name for name in self.schema.names if name not in keys]
+        return latest(numbered, keys, "_number", *values).drop("_number")
+
+    def _write(self, rows: DataFrame, kind: str, write_id: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", write_id):
             raise ValueError(f"A write id may hold only letters, digits, '_', '.' and '-': {write_id!r}")
         earlier = self.commits()
         if any(commit.write_id == write_id for commit in earlier):
             log.warning("Table %s already has the write %s, which is not repeated.", self.name, write_id)
             return
-        name = f"{len(earlier):09d}-{mode}-{uuid.uuid4().hex[:8]}-{write_id}"
-        columns = rows.select(*self.schema.names, *partition_by)
-        columns.write.parquet(f"{self._folder}/{name}", partitionBy=list(partition_by))
+        name = f"{len(earlier):09d}-{kind}-{uuid.uuid4().hex[:8]}-{write_id}"
+        self._save(rows.select(*self.schema.names), name)
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to table {self.name} during the write {write_id!r}.")
         Location(self._spark, f"{self._folder}/_commits/{name}").touch()
         log.info("Table %s has taken the write %s.", self.name, write_id)
 
+    def _save(self, rows: DataFrame, name: str) -> None:
+        rows.write.parquet(f"{self._folder}/{name}")
+
+
+class DailyTable(Table):
+    """A table kept in ``NAME/day=DAY/write=WRITE/`` by the day of ``created``, so that single days can be read."""
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of ``days``. The folders of other days aren't even listed."""
+        rows = self.read_paths(self._paths_of(self._in_force(), days))
+        return rows.where(F.to_date("created").isin(*days))
+
+    def _all_paths(self) -> list[str]:
+        return self._day_paths(self._folder)
+
+    def _day_paths(self, folder: str, days: Collection[date] | None = None) -> list[str]:
+        present = (path for path in self._children(folder) if path.startswith(f"{folder}/day="))
+        day_folders = present if days is None else (f"{folder}/day={day}" for day in days)
+        return [path for day_folder in day_folders for path in self._children(day_folder)]
+
+    def _paths_of(self, commits: list[Commit], days: Collection[date] | None = None) -> list[str]:
+        starts = [commit.path for commit in commits if not commit.write_id]
+        writes = {tuple(commit.path.rsplit("/", 1)) for commit in commits if commit.write_id}
+        return starts + [
+            path
+            for folder in sorted({folder for folder, _ in writes})
+            for path in self._day_paths(folder, days)
+            if (folder, path.rpartition("/write=")[2]) in writes
+        ]
+
+    def _save(self, rows: DataFrame, name: str) -> None:
+        by_day = rows.withColumn("day", F.to_date("created")).hint("rebalance", "day")
+        by_day.withColumn("write", F.lit(name)).write.parquet(self._folder, "append", ["day", "write"])
+
 
 class Store:
     """The tables under ``root``. With a ``parent``, each table starts from the parent's rows."""
@@ -144,15 +240,14 @@ class Store:
         self.parent = parent
 
     def table(self, name: str) -> Table:
-        return Table(self, name)
+        return DailyTable(self, name) if name in DAILY_TABLES else Table(self, name)
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table that has to exist."""
+    def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of a table that has to exist; see ``Table.read``."""
         table = self.table(name)
-        paths = table.paths()
-        if not paths:
+        if not table.exists():
             raise FileNotFoundError(f"There is no table {name} in {(self.parent or self).root}.")
-        return table.read_paths(paths)
+        return table.read(matching=matching)
 
     def read_all(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]

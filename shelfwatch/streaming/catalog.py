@@ -2,18 +2,24 @@
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.operators.groups import count_by, latest
+from shelfwatch.defaults import SHOP_URL
+from shelfwatch.operators.groups import count_by, latest, lookup, stack
 from shelfwatch.plans.catalog.changes import CURRENT_VALUES, RECENCY
 from shelfwatch.plans.catalog.load import Admission, CatalogLoad
-from shelfwatch.plans.intake.admission import admit_lines, admit_pages, admit_records
+from shelfwatch.plans.intake.admission import admit_classified_lines, admit_pages, admit_records
+from shelfwatch.plans.intake.landing import classify_lines
 from shelfwatch.sources.inputs import number_lines
+from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store
 from shelfwatch.streaming.job import StreamJob
 
+_CURRENT = ("price", "ratings", "stars", "history_rows")
+
 
 def catalog_load(
     rows: DataFrame, store: Store, load_time: datetime | None = None, admit: Admission = admit_records
@@ -21,32 +27,39 @@ def catalog_load(
     """Load each micro-batch like a batch, except that a late listing never replaces a newer streamed one.
 
     For that, ``latest_listings`` remembers each code's latest listing so far, and it alone is merged into
-    the prices and ratings. Without a ``load_time``, updates are stamped with the clock. ``admit`` suits
-    the kind of ``rows``.
+    the prices and ratings. A batch writes only the rows of its own codes. Without a ``load_time``, updates are
+    stamped with the clock. ``admit`` suits the kind of ``rows``.
     """
 
     def write(batch: DataFrame, write_id: str) -> None:
         load = CatalogLoad.begin(batch, store, load_time or datetime.now(), write_id, admit).run(["brands", "skus"])
         memory = store.table("latest_listings")
-        candidates = memory.read().unionByName(load.listings.select("sku_id", *RECENCY))
-        memory.replace(latest(candidates, ["sku_id"], *RECENCY), write_id)
-        listed = load.listings.groupBy("sku_id").agg(F.min("listing_no").alias("listing_no"))
-        replace(load, listings=memory.read().join(listed, "sku_id")).run(CURRENT_VALUES)
+        with scratch_table(latest(load.listings, ["sku_id"], *RECENCY)) as listed:
+            candidates = memory.read(matching=listed.select("sku_id")).unionByName(listed)
+            with scratch_table(latest(candidates, ["sku_id"], *RECENCY)) as newest:
+                memory.upsert(newest, write_id)
+                replace(load, listings=newest.withColumn("listing_no", F.lit(0))).run(CURRENT_VALUES)
         load.run(["sku_history"])
 
     return StreamJob("catalog-load", store, rows, write)
 
 
-def page_load(pages: DataFrame, store: Store, load_time: datetime | None = None) -> StreamJob:
-    """``catalog_load`` straight from a stream of saved pages."""
-    return replace(catalog_load(pages, store, load_time, admit_pages), name="page-load")
+def page_load(pages: DataFrame, store: Store, load_time: datetime | None = None, shop_url: str = SHOP_URL) -> StreamJob:
+    """``catalog_load`` straight from a stream of saved pages of the shop at ``shop_url``."""
+    return replace(catalog_load(pages, store, load_time, partial(admit_pages, shop_url=shop_url)), name="page-load")
 
 
 def landing_load(lines: DataFrame, store: Store, load_time: datetime | None = None) -> StreamJob:
-    """``catalog_load`` from the lines of ``stream_landing_folder``."""
+    """``catalog_load`` from the lines of ``stream_landing_folder``, or from a stream of ``landing_lines``.
+
+    Bad lines are quarantined, and ``loaded_lines`` tells which code each of the others was loaded under.
+    """
 
     def admit(batch: DataFrame, store: Store, write_id: str) -> DataFrame:
-        return admit_lines(number_lines(batch), store, write_id)
+        with scratch_table(classify_lines(batch if "line_no" in batch.columns else number_lines(batch))) as classified:
+            listings = admit_classified_lines(classified, store, write_id)
+            store.table("loaded_lines").append(classified.where("status = 'valid'"), write_id)
+        return listings
 
     return replace(catalog_load(lines, store, load_time, admit), name="landing-load")
 
@@ -62,3 +75,20 @@ def streamed_codes(store: Store) -> DataFrame:
         .join(latest(ratings, ["sku_id"], "ratings", "stars"), "sku_id")
         .join(count_by("sku_id", sku_rows=skus, price_rows=prices, rating_rows=ratings, history_rows=history), "sku_id")
     )
+
+
+def streamed_products(store: Store, earlier_skus: DataFrame, shop_url: str) -> DataFrame:
+    """Each listed code with its current values and its link, and whether it is new since ``earlier_skus``."""
+    rows = stack([store.table("skus").read(), earlier_skus.selectExpr("sku_id", "true AS was_stored")])
+    products = rows.groupBy("sku_id").agg(F.expr("count(was_stored) = 0 AS is_new"), F.min_by("url", "id").alias("url"))
+    has_shop_url = F.col("url").startswith(shop_url).alias("has_shop_url")
+    return streamed_codes(store).join(products, "sku_id").select(*products.columns, has_shop_url, *_CURRENT)
+
+
+def streamed_lines(store: Store) -> DataFrame:
+    """Each line that wasn't blank: why it is in quarantine, or the current values of the code that it listed."""
+    status = F.expr("if(reason = 'corrupt', reason, 'invalid')")
+    rejected = store.table("rejected_lines").read().withColumn("status", status)
+    loaded = store.table("loaded_lines").read().withColumn("status", F.lit("valid"))
+    loaded = lookup(loaded, streamed_codes(store), ["sku_id"], spread_by=["batch_id", "line_no"])
+    return stack([rejected, loaded]).select("batch_id", "line_no", "status", "reason", "json_text", "sku_id", *_CURRENT)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.defaults import SHOP_URL
-from shelfwatch.plans.intake.admission import admit_scanned_pages
+from shelfwatch.plans.intake.admission import admit_checked_pages
 from shelfwatch.plans.intake.listings import check_records, to_listings
 from shelfwatch.plans.intake.pages import scan_pages
 from shelfwatch.schemas import LISTING
@@ -12,7 +12,8 @@ from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store
 from shelfwatch.streaming.job import StreamJob, append_unseen
 
-# What one row of ``scan_pages`` adds to its run's yield.
+_RUN = ("keyword", "run_time")
+# What one checked row of ``scan_pages`` adds to its run's yield.
 _YIELD = {
     "page_count": "int(coalesce(card_no, 0) = 0)",
     "barren_pages": "int(card_no IS NULL)",
@@ -27,9 +28,10 @@ def page_extraction(pages: DataFrame, store: Store, shop_url: str = SHOP_URL) ->
 
     def write(batch: DataFrame, write_id: str) -> None:
         yields = store.table("run_yields")
-        with scratch_table(scan_pages(batch, shop_url)) as scanned:
-            admit_scanned_pages(scanned, store, write_id)
-            yields.replace(_add_yields(yields.read(), scanned), write_id)
+        with scratch_table(check_records(scan_pages(batch, shop_url))) as checked:
+            admit_checked_pages(checked, store, write_id)
+            so_far = yields.read(matching=checked.select(*_RUN).distinct())
+            yields.upsert(_add_yields(so_far, checked), write_id)
 
     return StreamJob("page-extraction", store, pages, write)
 
@@ -43,7 +45,6 @@ def distinct_listings(records: DataFrame, store: Store) -> StreamJob:
     return StreamJob("distinct-listings", store, to_listings(records), write)
 
 
-def _add_yields(yields: DataFrame, scanned: DataFrame) -> DataFrame:
-    run = ("keyword", "run_time")
-    added = check_records(scanned).selectExpr(*run, *(f"{value} AS {name}" for name, value in _YIELD.items()))
-    return yields.unionByName(added).groupBy(*run).agg(*(F.sum(name).alias(name) for name in _YIELD))
+def _add_yields(yields: DataFrame, checked: DataFrame) -> DataFrame:
+    added = checked.selectExpr(*_RUN, *(f"{value} AS {name}" for name, value in _YIELD.items()))
+    return yields.unionByName(added).groupBy(*_RUN).agg(*(F.sum(name).alias(name) for name in _YIELD))

@@ -1,16 +1,14 @@
 """Running a stream into a store exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwatch.functions.times import time_literal
 from shelfwatch.sources.scratch import scratch_table
-from shelfwatch.sources.store import Store, Table
+from shelfwatch.sources.store import DailyTable, Store
 
 
 @dataclass(frozen=True)
@@ -19,6 +17,7 @@ class StreamJob:
 
     Progress is kept in the store under the job's ``name``. After a stop, Spark hands the unfinished batch
     over again with the same number. That gives the same write id, so what was written is not written twice.
+    The id also names the checkpoint: if that is cleared, every file in the input folder counts as new.
     """
 
     name: str
@@ -37,33 +36,24 @@ class StreamJob:
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         return (
             self.rows.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: self.write(batch, f"{self.name}-{number}"))
+            .foreachBatch(self._write_batch)
             .option("checkpointLocation", f"{self.store.root}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
         )
 
+    def _write_batch(self, batch: DataFrame, number: int) -> None:
+        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.write(batch, f"{self.name}-{checkpoint_id[:8]}-{number}")
 
-@contextmanager
-def with_changes(table: Table, changed: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
-    """The table's rows, with the ``changed`` ones in place of those that have the same ``keys``.
 
-    The changes are computed exactly once, even if no write is left to do, because that is when a streaming
-    aggregation saves its state.
-    """
-    with scratch_table(changed) as changes:
-        yield table.read().select(*changes.columns).join(changes, list(keys), "left_anti").unionByName(changes)
-
-
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], write_id: str) -> None:
+def append_unseen(table: DailyTable, rows: DataFrame, keys: Sequence[str], write_id: str) -> None:
     """Append the distinct ``rows`` whose ``keys``, which include ``created``, aren't in the table yet.
 
-    The table itself is the memory of what was seen, so there is no second copy in a state store, and repeats
-    are thinned out before any shuffle. Only stored rows within the batch's span of time are read.
+    The table itself is the memory of what was seen, so there is no second copy in a state store. Only the days
+    that occur in ``rows`` are read, however late a row is.
     """
-    first, last = rows.agg(F.min("created"), F.max("created")).first()
-    if first is None:
-        return
-    seen = table.read().where(F.col("created").between(time_literal(first), time_literal(last)))
-    same = F.expr(" AND ".join(f"new.{key} <=> seen.{key}" for key in keys))
-    table.append(rows.distinct().alias("new").join(seen.alias("seen"), same, "left_anti"), write_id)
+    with scratch_table(rows.distinct()) as new:
+        if days := new.agg(F.collect_set(F.to_date("created"))).first()[0]:
+            same = F.expr(" AND ".join(f"new.{key} <=> seen.{key}" for key in keys))
+            table.append(new.alias("new").join(table.read_days(days).alias("seen"), same, "left_anti"), write_id)

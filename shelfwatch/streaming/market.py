@@ -1,4 +1,8 @@
-"""Streams that keep figures per keyword current, as stateful aggregations."""
+"""Streams that keep figures per keyword current, as stateful aggregations.
+
+Each batch of changes is computed into a scratch table exactly once, even if no write is left to do, because that is
+when an aggregation saves its state.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +11,9 @@ from shelfwatch.functions.revenue import revenue_index
 from shelfwatch.operators.groups import latest
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.plans.market.shares import with_share
+from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store
-from shelfwatch.streaming.job import StreamJob, with_changes
+from shelfwatch.streaming.job import StreamJob
 
 
 def daily_keyword_stats(records: DataFrame, store: Store) -> StreamJob:
@@ -27,15 +32,17 @@ def daily_keyword_stats(records: DataFrame, store: Store) -> StreamJob:
     )
 
     def write(changed: DataFrame, write_id: str) -> None:
-        table = store.table("daily_keyword_stats")
-        with with_changes(table, changed, ["keyword", "scrape_date"]) as rows:
-            table.replace(rows, write_id)
+        with scratch_table(changed) as rows:
+            store.table("daily_keyword_stats").upsert(rows, write_id)
 
     return StreamJob("daily-keyword-stats", store, stats, write)
 
 
 def market_share(records: DataFrame, store: Store) -> StreamJob:
-    """Keep in ``live_market_share`` each product's share, by its latest listing, of every keyword that lists it."""
+    """Keep in ``live_market_share`` each product's share, by its latest listing, of every keyword that lists it.
+
+    A batch recomputes only its own keywords, and writes only the rows whose figures have moved.
+    """
     revenues = (
         latest(to_listings(records), ["keyword", "sku_id"], "created", "price", "ratings")
         .selectExpr("keyword", "sku_id", "coalesce(ratings, 0) AS ratings", "price")
@@ -44,7 +51,10 @@ def market_share(records: DataFrame, store: Store) -> StreamJob:
 
     def write(changed: DataFrame, write_id: str) -> None:
         table = store.table("live_market_share")
-        with with_changes(table, changed, ["keyword", "sku_id"]) as rows:
-            table.replace(with_share(rows, spread_by=["sku_id"]), write_id)
+        with scratch_table(changed) as listed, scratch_table(listed.select("keyword").distinct()) as keywords:
+            before = table.read(matching=keywords)
+            others = before.select(*listed.columns).join(listed, ["keyword", "sku_id"], "left_anti")
+            after = with_share(others.unionByName(listed), spread_by=["sku_id"])
+            table.upsert(after.join(before, [*listed.columns, "total_revenue"], "left_anti"), write_id)
 
     return StreamJob("market-share", store, revenues, write)

@@ -7,7 +7,7 @@ from shelfwatch.operators.groups import latest, lookup, stack
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.sources.scratch import scratch_table
 from shelfwatch.sources.store import Store
-from shelfwatch.streaming.job import StreamJob, append_unseen, with_changes
+from shelfwatch.streaming.job import StreamJob, append_unseen
 
 _OFFER = ("sku_id", "created", "price")
 
@@ -15,15 +15,16 @@ _OFFER = ("sku_id", "created", "price")
 def price_drop_alerts(records: DataFrame, store: Store, drop_percent: int = 20) -> StreamJob:
     """Append to ``price_drop_alerts``, once, each price at least ``drop_percent`` below the stored one."""
 
-    def write(offers: DataFrame, write_id: str) -> None:
-        stored = latest(store.read("sku_prices"), ["sku_id"], "updated", "id", F.expr("price AS stored_price"))
-        alerts = (
-            lookup(offers.distinct(), stored, ["sku_id"], spread_by=["created", "price"], how="inner")
-            .where(f"100L * price <= {100 - drop_percent}L * stored_price")
-            .selectExpr(*_OFFER, "stored_price", "(stored_price - price) / stored_price * 100 AS drop_percent")
-        )
-        with scratch_table(alerts) as found:
-            append_unseen(store.table("price_drop_alerts"), found, _OFFER, write_id)
+    def write(batch: DataFrame, write_id: str) -> None:
+        with scratch_table(batch.distinct()) as offers:
+            listed = store.read("sku_prices", matching=offers.select("sku_id").distinct())
+            stored = latest(listed, ["sku_id"], "updated", "id", F.expr("price AS stored_price"))
+            alerts = (
+                lookup(offers, stored, ["sku_id"], spread_by=["created", "price"], how="inner")
+                .where(f"100L * price <= {100 - drop_percent}L * stored_price")
+                .selectExpr(*_OFFER, "stored_price", "(stored_price - price) / stored_price * 100 AS drop_percent")
+            )
+            append_unseen(store.table("price_drop_alerts"), alerts, _OFFER, write_id)
 
     return StreamJob("price-drop-alerts", store, to_listings(records).select(*_OFFER).where("price > 0"), write)
 
@@ -34,11 +35,10 @@ def price_tracker(records: DataFrame, store: Store) -> StreamJob:
     Two moments per code are all the state there is: an older one can never become the last or the one before.
     """
 
-    def write(offers: DataFrame, write_id: str) -> None:
+    def write(batch: DataFrame, write_id: str) -> None:
         table = store.table("tracked_prices")
-        touched = table.read().join(offers.select("sku_id").distinct(), "sku_id", "left_semi")
-        with with_changes(table, _track(touched, offers), ["sku_id"]) as rows:
-            table.replace(rows, write_id)
+        with scratch_table(batch) as offers:
+            table.upsert(_track(table.read(matching=offers.select("sku_id").distinct()), offers), write_id)
 
     return StreamJob("price-tracker", store, to_listings(records).select(*_OFFER), write)
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.defaults import LOAD_TIME
-from shelfwatch.sources.inputs import read_stream
+from shelfwatch.sources.inputs import read_stream, stream_landing_folder
 from shelfwatch.sources.store import Store
 from shelfwatch.streaming import catalog, intake, market, prices
 
@@ -17,6 +17,31 @@ def stream_catalog_load(spark: SparkSession, data_dir: str, load_time: datetime
     return catalog.streamed_codes(store)
 
 
+def stream_scrape_load(
+    spark: SparkSession, data_dir: str, shop_url: str = "https://www.market.example", load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load a shop's result pages into the five tables as they are saved, and show each listed code with its link."""
+    pages, store = _open(spark, data_dir, "result_pages")
+    earlier_skus = store.read("skus")
+    catalog.page_load(pages, store, load_time, shop_url).run()
+    return catalog.streamed_products(store, earlier_skus, shop_url)
+
+
+def stream_landing_files(
+    spark: SparkSession, data_dir: str, landing_folder: str | None = None, load_time: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load JSON lines into the five tables as they land, and tell what became of each.
+
+    The lines come from the files in ``landing_folder`` or, without one, from the table ``landing_lines``.
+    """
+    if landing_folder:
+        lines, store = stream_landing_folder(spark, landing_folder), Store(spark, data_dir).sandbox()
+    else:
+        lines, store = _open(spark, data_dir, "landing_lines")
+    catalog.landing_load(lines, store, load_time).run()
+    return catalog.streamed_lines(store)
+
+
 def stream_page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract and validate records as saved pages arrive, and keep each run's yield up to date."""
     pages, store = _open(spark, data_dir, "result_pages")

@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-from shelfwatch.schemas import CATALOG_TABLES, INPUT_TABLES
+from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.sources.database import Database
 from shelfwatch.sources.store import Store
 
@@ -25,10 +25,8 @@ _DUCKDB_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES | CATALOG_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -29,12 +29,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +62,9 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set the environment variable TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

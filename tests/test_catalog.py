@@ -10,15 +10,15 @@ from shelfwatch.defaults import LOAD_TIME
 from shelfwatch.plans.catalog import archive, changes, queries
 from shelfwatch.plans.catalog.backfill import replay_prices
 from shelfwatch.plans.catalog.load import CatalogLoad, load_batch
-from shelfwatch.plans.catalog.repair import merge_duplicate_products
-from shelfwatch.plans.intake.admission import admit_records
+from shelfwatch.plans.catalog.repair import merge_duplicate_products, repair_current_values
+from shelfwatch.plans.intake.admission import ConflictingInputError, admit_pages, admit_records
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.plans.market.shares import publish_report
 from shelfwatch.schemas import CATALOG_TABLES
 from shelfwatch.sources.store import Store, Table
 from shelfwatch.specs import spec_sql
 from tests.compare import assert_catalog_is_linked, assert_matches_sql, assert_same_rows, catalog_rows, sql_rows
-from tests.made_up import DAY, frame, write_table
+from tests.made_up import DAY, card, frame, page, write_table
 
 
 def assert_new_ids(ids, data_dir, table):
@@ -113,6 +113,17 @@ def test_a_second_load_updates_what_the_first_inserted(spark, store):
     assert Counter(row.created for row in store.read("market_share").collect()) == {LOAD_TIME: 2, later: 2}
 
 
+def test_other_input_under_a_used_load_time_is_refused(spark, store):
+    records = frame(spark, "raw_listings", {}, {"price": "?"})
+    load_batch(records, store, LOAD_TIME)
+    load_batch(records.repartition(2), store, LOAD_TIME)
+    with pytest.raises(ConflictingInputError, match="Table listings"):
+        load_batch(frame(spark, "result_pages", {"html": page(card("B"))}), store, LOAD_TIME, admit=admit_pages)
+    with pytest.raises(ConflictingInputError, match="Table rejected_listings"):
+        load_batch(frame(spark, "raw_listings", {}, {"sku_id": None}), store, LOAD_TIME)
+    assert [row.sku_id for row in store.read("sku_history").collect()] == ["A"]
+
+
 @pytest.mark.parametrize("child", ["sku_prices", "sku_history"])
 def test_rows_that_point_nowhere_are_not_adopted_by_new_rows(spark, store, child):
     dangling = [{"fk_sku_id": 10**9}, {"fk_sku_id": 2**63 - 1}]
@@ -156,15 +167,35 @@ def test_merging_products_repoints_their_rows_and_survives_failures(spark, awkwa
     assert merges and merge_duplicate_products(store, "again").isEmpty()
 
 
+def test_a_repair_leaves_one_row_per_code_and_nothing_for_a_second_one(spark, awkward_dir):
+    store = Store(spark, awkward_dir).sandbox()
+    before = catalog_rows(store)
+    repair_current_values(store, LOAD_TIME, "first")
+    after = catalog_rows(store)
+    for name in changes.CURRENT_VALUES:
+        old_ids, ids = ({row.id for row in rows[name]} for rows in (before, after))
+        assert len(ids) == len({row.sku_id for row in after[name]}) == len(after[name])
+        assert all(id_ > max(old_ids) for id_ in ids - old_ids)
+
+    again = repair_current_values(store, LOAD_TIME + timedelta(days=1), "second")
+    assert again.where("price_outcome != 'kept' OR rating_outcome != 'kept' OR rows_removed > 0").isEmpty()
+    for name, rows in catalog_rows(store).items():
+        assert_same_rows(rows, after[name])
+
+
 def test_archiving_a_month_again_replaces_only_that_month(spark, store):
+    def plainly_read_ids():
+        return sorted(row.id for row in spark.read.parquet(f"{store.root}/history_archive").collect())
+
     february = {"created": datetime(2025, 2, 1)}
-    archive.archive_history(frame(spark, "sku_history", {}, {}, {"historical_stars": ""}, february), store, "one")
-    assert_same_rows(archive.read_archive(store).select("id"), [(1,), (3,), (4,)])
+    assert archive.read_archive(store).isEmpty()
+    archive.archive_history(frame(spark, "sku_history", {}, {}, {"historical_stars": ""}, february), store)
+    assert plainly_read_ids() == [1, 3, 4]
 
-    archive.archive_history(frame(spark, "sku_history", february | {"id": 9}), store, "two")
-    archive.archive_history(archive.read_archive(store), store, "three")
-    assert_same_rows(archive.read_archive(store).select("id"), [(1,), (3,), (9,)])
+    archive.archive_history(frame(spark, "sku_history", february | {"id": 9}), store)
+    archive.archive_history(archive.read_archive(store), store)
+    assert plainly_read_ids() == [1, 3, 9]
     assert {row.created for row in archive.read_archive(store, ["2025_01"]).collect()} == {DAY}
-    folders = sorted(Path(folder).name for folder in archive.month_folders(store).values())
-    assert folders == ["year_month=2025_01", "year_month=2025_02"]
-    assert len(archive.replaced_folders(store)) == 3
+    files = sorted(Path(store.root, "history_archive").rglob("*.parquet"))
+    assert [file.parent.name for file in files] == ["year_month=2025_01", "year_month=2025_02"]
+    assert sorted(spark.read.parquet(folder).count() for folder in archive.replaced_folders(store)) == [1, 3]

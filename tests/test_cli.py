@@ -31,8 +31,10 @@ def test_from_pages_to_reports(spark, store, tmp_path):
     run(f"load --store {store.root} --pages {tmp_path}/pages --time 2025-07-01T06:00 --summary")
     run(f"publish --store {store.root} --time 2025-07-01T06:00")
     run(f"stream distinct-listings --store {store.root} --input {tmp_path}/records")
-    for command in ("merge-duplicates", "compact sku_history", "archive"):
+    for command in ("merge-duplicates", "compact sku_history", "compact sku_prices"):
         run(f"{command} --store {store.root} --id weekly")
+    run(f"archive --store {store.root}")
+    run(f"repair --store {store.root} --time 2025-07-02")
     run(f"query current_catalog --store {store.root} --output {tmp_path}/catalog")
 
     assert dict(store.read("market_share").select("sku_id", "proportion").collect()) == {"A": 25, "B": 75}
@@ -40,6 +42,12 @@ def test_from_pages_to_reports(spark, store, tmp_path):
     assert store.read("distinct_listings").count() == 1 and read_archive(store).count() == 2
 
 
+def test_a_streamed_page_load_stores_the_callers_shop_address(spark, store, tmp_path):
+    write_table(tmp_path / "pages/1.parquet", "result_pages", [{"html": page(card("A"))}])
+    run(f"stream page-load --store {store.root} --input {tmp_path}/pages --shop-url https://mine.example")
+    assert store.read("skus").first().url == "https://mine.example/p/A"
+
+
 def test_a_strict_load_fails_on_a_bad_line(spark, store, tmp_path):
     (tmp_path / "1.jsonl").write_text("a made-up log line\n")
     with pytest.raises(RejectedInputError, match="corrupt"):

@@ -23,6 +23,8 @@ def test_only_one_well_formed_object_is_a_record(spark):
         "corrupt": [
             *(good + tail for tail in ("x", "}", "]", ",", ",{}", good, '],"a":[1', "\x00")),
             *(json_line(more) for more in (",", ', "a": NaN', ', "a": 01', ', "Stars": "\\x"', ', "Stars": "\t"')),
+            good + ',{"__end__":""}]} junk',
+            *(json_line(f', "Price": {value}') for value in ("[1,]", '{"a"}', "[1}", "1 2", "truey", '"a', "[{}")),
             *(good[:-1], good.replace('"', "'"), f"[{good}]", "null", "7", '"text"', "\xa0", "INFO {}"),
         ],
     }
@@ -38,6 +40,30 @@ def test_other_values_keep_their_json_text_and_the_last_key_counts(spark):
     assert found.collect() == [(250, 7, "1e3", "true", 'é "Price": 1,')]
 
 
+def test_nested_values_and_escaped_keys_are_read_as_written(spark):
+    nested = '[ {"a":\t"]\\"}\\\\"}, [1.0,true] ]'
+    cases = {
+        ', "Product": {"Price":1}': (100, '{"Price":1}'),
+        ', "Price": {"amount":3.50}': (350, "p"),
+        ', "Price": [2.50], "Product": 1.10': (250, "1.10"),
+        ', "Pr\\u0069ce": 2.50': (250, "p"),
+        f', "Product": {nested} , "__corrupt__": "x"': (100, nested),
+    }
+    found = classify_lines(as_lines(spark, map(json_line, cases))).orderBy("line_no").select("price", "product")
+    assert found.collect() == list(cases.values())
+
+
+def test_files_are_kept_apart_whatever_their_names(spark, tmp_path):
+    names = ["a/2025-05-01.jsonl", "a/2025-06-01.jsonl", "a/1.jsonl", "a/01.jsonl", "a/1.json", "b/1.jsonl"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    lines = read_landing_folder(spark, f"{tmp_path}/*").collect()
+    assert len({row.batch_id for row in lines}) == len(names) and all(row.file == row.json_text for row in lines)
+    ids = dict(read_landing_folder(spark, f"{tmp_path}/a").select("file", "batch_id").collect())
+    assert ids["1.jsonl"] == 1 and len(set(ids.values())) == 5
+
+
 def test_bad_lines_are_quarantined_with_their_text(spark, store):
     assert admit_lines(as_lines(spark, [json_line(), "", "{", "{}"]), store, "run").count() == 1
     rejected = store.read("rejected_lines").select("line_no", "json_text", "reason")
@@ -46,11 +72,12 @@ def test_bad_lines_are_quarantined_with_their_text(spark, store):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     texts = ["" if n % 7 == 0 else f"{n:>200}" for n in range(1, 5_001)]
-    (tmp_path / "2025-delivery-0012.jsonl").write_text("\n".join(texts))
+    (tmp_path / "12.jsonl").write_text("\n".join(texts))
     (tmp_path / "13.jsonl.gz").write_bytes(gzip.compress(b"a\r\nb\r\n"))
     assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
-    expected = [(12, n, text) for n, text in enumerate(texts, 1)] + [(13, 1, "a"), (13, 2, "b")]
-    assert_same_rows(read_landing_folder(spark, str(tmp_path)), expected)
+    expected = [(n, text, "12.jsonl") for n, text in enumerate(texts, 1)]
+    expected += [(1, "a", "13.jsonl.gz"), (2, "b", "13.jsonl.gz")]
+    assert_same_rows(read_landing_folder(spark, str(tmp_path)).drop("batch_id"), expected)
 
 
 def test_a_folder_of_files_gives_the_same_as_the_table_of_their_lines(spark, tiny_dir, tmp_path):

@@ -1,5 +1,6 @@
 """Parquet tables and scratch space."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.sources.scratch import materialize, scratch_table, shared_folder
 from shelfwatch.sources.store import Store, Table
-from tests.made_up import frame, write_table
+from tests.made_up import DAY, frame, write_table
 
 
 def brands(spark, *names):
@@ -85,6 +86,34 @@ def test_the_last_appended_rows_skip_empty_writes(spark, store):
     assert table.last_appended(before="two") is None
 
 
+def test_upserts_replace_rows_by_key_and_absorb_earlier_ones(spark, store):
+    write_table(Path(store.root, "sku_prices.parquet"), "sku_prices", [{"price": 0}] * 3)
+    table, expected = store.table("sku_prices"), {1: 0, 2: 0, 3: 0}
+    for number in range(1, 19):
+        changes = {2 + number % 5: number, 100 + number: -number}
+        rows = ({"id": id_, "price": price} for id_, price in changes.items())
+        table.upsert(frame(spark, "sku_prices", *rows), f"write{number}")
+        expected |= changes
+
+    assert sorted(table.read().select("id", "price").collect()) == sorted(expected.items())
+    assert len(table.paths()) == 4
+    assert dict(table.read_after("write1").select("id", "price").collect()) == {1: 0, 2: 0, 3: 1, 101: -1}
+    assert table.read(matching=spark.range(2, 3)).select("id", "price").collect() == [(2, 15)]
+    sandboxed = store.sandbox().table("sku_prices")
+    sandboxed.upsert(frame(spark, "sku_prices", {"id": 2, "price": 7}), "write1")
+    assert dict(sandboxed.read().select("id", "price").collect()) == expected | {2: 7}
+
+
+def test_a_daily_table_is_compacted_day_by_day(spark, store):
+    table, later = store.table("distinct_listings"), {"created": DAY + timedelta(days=1)}
+    table.append(frame(spark, "listings", {}, later), "one")
+    table.append(frame(spark, "listings", later), "two")
+    earlier = table.paths()
+    table.compact("compact")
+    assert table.read().count() == 3 and table.read_days([DAY.date()]).count() == 1
+    assert len(table.paths()) == 2 and table.superseded_paths() == earlier
+
+
 def test_mistakes_are_reported(spark, store):
     with pytest.raises(FileNotFoundError, match="no table brands"):
         store.read("brands")

@@ -2,18 +2,22 @@
 
 import os
 import random
+import shutil
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwatch.defaults import SHOP_URL
 from shelfwatch.sources.inputs import read_stream, stream_landing_folder
-from shelfwatch.sources.store import Store
+from shelfwatch.sources.store import DailyTable, Store
 from shelfwatch.specs import spec_sql
 from shelfwatch.streaming import catalog, intake, market, prices
 from shelfwatch.streaming.job import StreamJob
-from tests.compare import assert_catalog_is_linked, assert_matches_sql, catalog_rows, sql_rows
+from shelfwatch.streaming.queries import stream_scrape_load
+from tests.compare import assert_catalog_is_linked, assert_matches_sql, assert_same_rows, catalog_rows, sql_rows
 from tests.made_up import card, json_line, page, write_table
 
 
@@ -78,7 +82,7 @@ def test_pages_and_json_lines_stream_into_one_catalog(spark, store, tmp_path):
     catalog.page_load(read_stream(spark, tmp_path / "pages", "result_pages"), store).run()
 
     assert dict(store.read("sku_prices").select("sku_id", "price").collect()) == {"A": 75, "B": 100}
-    assert store.read("rejected_lines").select("batch_id", "line_no", "reason").collect() == [(7, 3, "corrupt")]
+    assert store.read("rejected_lines").drop("json_text").collect() == [(7, 3, "corrupt", "7.jsonl")]
 
 
 def test_page_stream(spark, awkward_dir, tmp_path):
@@ -101,3 +105,51 @@ def test_a_started_job_picks_up_later_files(spark, store, tmp_path):
     finally:
         query.stop()
     assert store.read("tracked_prices").select("price", "previous_price", "listing_count").collect() == [(50, 100, 2)]
+
+
+def test_a_scrape_load_links_new_products_to_the_callers_shop(spark, awkward_dir):
+    expected = f"""
+        WITH records AS MATERIALIZED ({spec_sql("extract_listing_records")}), listings AS ({spec_sql("valid_listings")})
+        SELECT *, (SELECT count(*) FROM (SELECT sku_id FROM sku_history UNION ALL SELECT sku_id FROM listings) seen
+                   WHERE seen.sku_id = l.sku_id),
+               (SELECT arg_min(url, id) FROM skus WHERE sku_id = l.sku_id)
+        FROM ({spec_sql("latest_values")}) l"""
+    found = stream_scrape_load(spark, awkward_dir).collect()
+    with_old_urls = [(row.sku_id, *row[4:], None if row.is_new else row.url) for row in found]
+    assert_same_rows(with_old_urls, sql_rows(awkward_dir, expected))
+    assert all(row.has_shop_url == row.is_new and not row.url.startswith(SHOP_URL) for row in found)
+
+
+def deliver(build_job, store, landing, name, records):
+    write_table(landing / f"{name}.parquet", "raw_listings", records)
+    build_job(read_stream(store.spark, landing, "raw_listings"), store).run()
+
+
+@pytest.mark.parametrize("build_job", [catalog.catalog_load, prices.price_tracker, market.market_share])
+def test_a_small_batch_writes_little_of_a_large_store(store, tmp_path, build_job):
+    def rows_on_disk():
+        return sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("part-*.parquet"))
+
+    records = [{"sku_id": str(n), "keyword": str(n // 50), "ratings": "1"} for n in range(5_000)]
+    deliver(build_job, store, tmp_path / "landing", "large", records)
+    before = rows_on_disk()
+    deliver(build_job, store, tmp_path / "landing", "small", [record | {"price": "9,00"} for record in records[:5]])
+    assert 5 <= rows_on_disk() - before <= 50
+
+
+def test_a_late_listing_reads_only_its_own_day(store, tmp_path, monkeypatch):
+    records = [{"create_time": f"{date(2025, 4, day)} 10:00:00"} for day in range(1, 21)]
+    deliver(intake.distinct_listings, store, tmp_path / "landing", "first", records)
+    opened, read_paths = [], DailyTable.read_paths
+    monkeypatch.setattr(DailyTable, "read_paths", lambda table, paths: opened.extend(paths) or read_paths(table, paths))
+    deliver(intake.distinct_listings, store, tmp_path / "landing", "late", [records[2], records[19] | {"sku_id": "B"}])
+
+    assert sorted(Path(path).parent.name for path in opened) == ["day=2025-04-03", "day=2025-04-20"]
+    assert store.read("distinct_listings").count() == 21
+
+
+def test_a_stream_with_a_fresh_checkpoint_loses_no_file(store, tmp_path):
+    deliver(catalog.catalog_load, store, tmp_path / "old", "1", [{}])
+    shutil.rmtree(Path(store.root, "_streams"))
+    deliver(catalog.catalog_load, store, tmp_path / "new", "1", [{"sku_id": "B"}])
+    assert sorted(row.sku_id for row in store.read("sku_history").collect()) == ["A", "B"]
