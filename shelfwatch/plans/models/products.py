@@ -1,101 +1,114 @@
 """Learning a product's category and its fair price from how the shop describes it.
 
-Products whose id is divisible by five are held out of training and marked ``is_test``.
+Products whose id is divisible by five are held out of training and marked ``is_test``. Both models are tables with
+a row per trait, such as a word or a brand. Every training row and trait takes part, and none is collected.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.listing_text import pack_size, size_label
 from shelfwatch.functions.names import words
-from shelfwatch.operators.groups import lookup
+from shelfwatch.operators.groups import lookup, with_group_values
 from shelfwatch.operators.medians import medians
 from shelfwatch.plans.catalog.current import current_prices
 from shelfwatch.sources.scratch import materialize
 
 _IS_TEST = "id % 5 = 0"
 
-# The classifier has this many weights, shared among the keywords. That leaves room for 2,048 of them.
-_CLASSIFIER_WEIGHTS = 2**19
-_MIN_HASH_BUCKETS = 256
-_SMOOTHING = 0.01
-
-# The regression has a weight for each of this many most common traits, and is solved in one pass.
-_PRICE_TRAITS = 512
-_RIDGE_PENALTY = 1.0
+# The families of traits whose effects on the price are fitted, one after the other.
+_PRICE_STAGES = ("name", "size", "brand", "name")
+# An effect is averaged with this many imagined products on which the trait has none.
+_PRIOR_PRODUCTS = 1.0
 # A price further than this from its keyword's median, in natural logarithms, is probably misread.
 _MAX_LOG_GAP = 2.0
 
 
 def predicted_keywords(skus: DataFrame) -> DataFrame:
-    """Each product's stored keyword next to the one that naive Bayes expects from its name and size."""
+    """Each product's stored keyword next to the one that the traits of its name and size vote for.
+
+    A trait votes for the keyword whose doubt, the chance of being wrong, it lowers by the greatest factor, and the
+    factors of several traits multiply. A product without a known trait gets the commonest keyword.
+    """
     described = skus.select("id", "keyword", F.expr(_IS_TEST).alias("is_test"), _category_traits().alias("traits"))
+    described = materialize(described)
     training = described.where("NOT is_test")
-    keywords = _most_common(training.select("keyword"), _CLASSIFIER_WEIGHTS // _MIN_HASH_BUCKETS)
-    if not keywords:
-        return described.selectExpr("id", "keyword", "is_test", "string(NULL) AS predicted_keyword")
-
-    labels = StringIndexerModel.from_labels(keywords, "keyword", outputCol="label", handleInvalid="skip")
-    buckets = _CLASSIFIER_WEIGHTS // len(keywords)
-    hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=buckets, binary=True)
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(labels.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_keyword", labels=keywords)
-    predicted = names.transform(model.transform(hashing.transform(described)))
-    return predicted.select("id", "keyword", "is_test", "predicted_keyword")
+    shares = materialize(training.groupBy("keyword").agg((F.count("*") / max(training.count(), 1)).alias("share")))
+    together = training.select("keyword", F.explode("traits").alias("trait")).groupBy("trait", "keyword").count()
+    together = with_group_values(together, ["trait"], spread_by=["keyword"], seen=F.sum("count"))
+
+    # The doubt falls from 1 - share to (seen - count + 1 - share) / (seen + 1). Whole numbers add up alike in any order.
+    weight = "bigint(1e9 * ln(try_divide((1 - share) * (seen + 1), seen - count + 1 - share))) AS weight"
+    votes = (
+        lookup(together, shares, ["keyword"], spread_by=["trait"])
+        .groupBy("trait")
+        .agg(F.expr(f"max(struct({weight}, keyword AS voted)) AS vote"))
+        .select("trait", "vote.*")
+    )
+    winners = (
+        lookup(described.select("id", F.explode("traits").alias("trait")), votes, ["trait"], ["id"], how="inner")
+        .groupBy("id", "voted")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("id")
+        .agg(F.expr("max(struct(weight, voted)).voted AS voted"))
+    )
+    commonest = shares.selectExpr("max(struct(share, keyword)).keyword").scalar()
+    predicted = F.coalesce("voted", commonest).alias("predicted_keyword")
+    return described.join(winners, "id", "left").select("id", "keyword", "is_test", predicted)
 
 
 def predicted_prices(skus: DataFrame, prices: DataFrame) -> DataFrame:
     """Each positively priced product with the price that is usual for its keyword, name, size and brand.
 
-    The keyword's median training price is the starting point. A ridge regression learns by what factor
-    each word, size and brand moves a price away from it.
+    The keyword's median training price is the starting point. Stage by stage, the words, sizes and brands then
+    explain what they can of the gap that is left, as smoothed means of its logarithm.
     """
     products = materialize(
         skus.join(current_prices(prices).where("price > 0"), "id").select(
-            "id", "price", F.expr(_IS_TEST).alias("is_test"), "keyword", _price_traits().alias("traits")
+            *("id", "price", F.expr(_IS_TEST).alias("is_test"), "keyword"),
+            _name_traits().alias("name"),
+            F.array(F.concat_ws(" ", "keyword", size_label("base_size"))).alias("size"),
+            F.array(F.col("fk_brand_id").cast("string")).alias("brand"),
         )
     )
     training = products.where("NOT is_test")
-    vocabulary = _most_common(training.select(F.explode("traits")), _PRICE_TRAITS)
-    if not vocabulary:
-        return products.selectExpr("id", "price", "is_test", "double(NULL) AS predicted_price")
-
     usual = materialize(medians(training, ["keyword"], "price"))
     overall = training.selectExpr("exp(avg(ln(price)))").scalar()
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="traits", outputCol="features")
-    encoded = (
-        encoder.transform(lookup(products, usual, ["keyword"], spread_by=["id"]))
+    fitted = (
+        lookup(products, usual, ["keyword"], spread_by=["id"])
         .withColumn("median", F.coalesce("median", overall))
-        .withColumn("label", _clamp(F.expr("ln(price / median)")))
+        .withColumns({"gap": _clamp(F.expr("ln(price / median)")), "explained": F.lit(0.0)})
+    )
+    for family in _PRICE_STAGES:
+        fitted = _explain_by(materialize(fitted), family)
+    fair_price = F.col("median") * F.exp(_clamp(F.col("explained")))
+    return fitted.select("id", "price", "is_test", fair_price.alias("predicted_price"))
+
+
+def _explain_by(products: DataFrame, family: str) -> DataFrame:
+    """Add to ``explained`` the effects of a product's traits in ``family``, weighing most those that scatter least."""
+    traits = products.selectExpr("id", "is_test", "gap - explained AS rest", f"explode({family}) AS trait")
+    effect = F.sum("rest") / (F.count("*") + _PRIOR_PRODUCTS)
+    scatter = (F.var_pop("rest") * F.count("*") + _PRIOR_PRODUCTS) / F.count("*")
+    effects = traits.where("NOT is_test").groupBy("trait").agg(effect.alias("effect"), (scatter**-2).alias("weight"))
+    steps = (
+        lookup(traits, effects, ["trait"], spread_by=["id"], how="inner")
+        .groupBy("id")
+        .agg(F.expr("sum(effect * weight) / sum(weight) AS step"))
     )
-    regression = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY / training.count(), standardization=False)
-    predicted = regression.fit(encoded.where("NOT is_test")).transform(encoded)
-    fair_price = F.col("median") * F.exp(_clamp(F.col("prediction")))
-    return predicted.select("id", "price", "is_test", fair_price.alias("predicted_price"))
+    stepped = products.join(steps, "id", "left").withColumn("explained", F.expr("explained + coalesce(step, 0)"))
+    return stepped.drop("step")
 
 
-def _category_traits() -> Column:
-    """The name's words, its first one and two words, which tell the kind of product, all of it, and the unit."""
+def _name_traits() -> Column:
+    """The name's words, its first one and two words, which tell the kind of product, and all of it."""
     name = words("product")
     phrases = [F.slice(name, 1, 1), F.slice(name, 1, 2), name]
-    unit = F.concat_ws(" ", F.lit("sold by"), pack_size("base_size")["base_unit"])
-    return F.concat(name, F.array(unit, *(F.concat_ws(" ", F.lit("starts"), phrase) for phrase in phrases)))
+    return F.array_union(name, F.array(*(F.concat(F.lit("starts "), F.array_join(phrase, " ")) for phrase in phrases)))
 
 
-def _price_traits() -> Column:
-    """The name's words, and labels that have a space so that no word can be mistaken for one."""
-    labelled = {"keyword": F.col("keyword"), "brand": F.col("fk_brand_id"), "size": size_label("base_size")}
-    labels = (F.concat(F.lit(f"{name} "), value.cast("string")) for name, value in labelled.items())
-    return F.concat(words("product"), F.array(*labels))
-
-
-def _most_common(values: DataFrame, limit: int) -> list[str]:
-    """The vocabulary of a model, from a single column. Its size, and so the model's, doesn't grow with the data."""
-    counts = values.toDF("value").groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(limit)]
+def _category_traits() -> Column:
+    return F.array_append(_name_traits(), F.concat_ws(" ", F.lit("sold by"), pack_size("base_size")["base_unit"]))
 
 
 def _clamp(log_gap: Column) -> Column:

@@ -43,6 +43,24 @@ def test_fair_prices_beat_the_keyword_median_without_seeing_held_out_prices(spar
     assert_same_rows(again.select("id", "predicted_price"), [(row.id, row.predicted_price) for row in predicted])
 
 
+def test_thousands_of_keywords_are_all_learned(spark):
+    name = "'kind' || id DIV 5 || ' bio extra fin variety' || id % 7 AS product"
+    skus = spark.range(15_000).selectExpr("id", "string(id DIV 5) AS keyword", name, "'1 kg' AS base_size")
+    assert products.predicted_keywords(skus).where("predicted_keyword <=> keyword").count() == 15_000
+
+
+def test_a_rare_dear_brand_counts_among_thousands_of_traits(spark):
+    rows = spark.range(6_000).selectExpr(
+        *("id", "id AS fk_sku_id", "'thé' AS keyword", "'1 kg' AS base_size", "0 AS updated"),
+        "'thé a' || id % 701 || ' b' || id % 809 AS product",
+        "if(id < 5, -1, id % 601) AS fk_brand_id",
+        "if(id < 5, 400, 100) AS price",
+    )
+    predicted = products.predicted_prices(rows.drop("price"), rows).where("id IN (0, 3000)").orderBy("id").collect()
+    assert all(row.is_test for row in predicted)
+    assert 250 < predicted[0].predicted_price < 400 and 95 < predicted[1].predicted_price < 105
+
+
 def test_product_models_cope_with_awkward_rows(spark, awkward_dir):
     keywords = queries.predict_keyword(spark, awkward_dir).collect()
     assert {row.predicted_keyword for row in keywords} <= {row.keyword for row in keywords if not row.is_test}
