@@ -4,13 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def plain_form(name: Column | str) -> Column:
-    """The name in Unicode form NFKD, lower-cased, with nothing but letters and decimal digits.
+def plain_words(name: Column | str) -> Column:
+    """The runs of letters and decimal digits of the name in Unicode form NFKD, lower-cased and without accents.
 
     Spark has no function for Unicode forms, but ships the ICU library, which has.
     """
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(True))
-    return F.when(F.isnotnull(name), F.regexp_replace(F.lower(decomposed), r"[^\p{L}\p{Nd}]", ""))
+    unmarked = F.regexp_replace(F.lower(decomposed), r"\p{M}", "")
+    return F.when(F.isnotnull(name), F.regexp_extract_all(unmarked, F.lit(r"[\p{L}\p{Nd}]+"), 0))
+
+
+def plain_form(name: Column | str) -> Column:
+    """``plain_words`` run together."""
+    return F.array_join(plain_words(name), "")
 
 
 def words(name: Column | str) -> Column:

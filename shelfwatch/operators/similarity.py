@@ -7,8 +7,9 @@ Short sets are matched by their *cores*, which are what is left after removing u
 are similar exactly if they have a common core with four words for each one removed from either. Every
 match is a true one, however common the single words are.
 
-Long sets have too many cores. For them, similar sets must share one of their rarest words (the prefix
-filter of Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007), and such pairs are then checked.
+Long sets have too many cores. For them, similar sets must share a *signature*: three of their rarest words
+that a hash puts into the same class (Wang et al., "Local Similarity Search for Unstructured Text", 2016). Unrelated
+sets hardly ever do, and the pairs that do are then checked.
 """
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from shelfwatch.sources.scratch import materialize
 _LONGEST_SHORT_SET = 14
 # Four fifths of the shortest long set.
 _SHORTEST_PARTNER_OF_LONG_SET = 12
+_WORDS_PER_CLASS = 12
 
 
 def similar_pairs(sets: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def similar_pairs(sets: DataFrame) -> DataFrame:
         .groupBy(F.expr("least(id, b) AS a"), F.expr("greatest(id, b) AS b"))
         .agg(F.expr("max(kept / (kept + removed + partner_removed)) AS similarity"))
     )
-    prefixes = _shared_prefixes(sets)
-    return pairs if prefixes.isEmpty() else pairs.union(_checked(_prefix_matches(prefixes, prefixes), sets))
+    signed = long_signatures(sets)
+    return pairs if signed.isEmpty() else pairs.union(_checked(signature_matches(signed, signed), sets))
 
 
 def similarity_links(sets: DataFrame) -> DataFrame:
@@ -47,8 +49,52 @@ def similarity_links(sets: DataFrame) -> DataFrame:
     """
     hubs = with_group_values(_cores(sets), ["core"], spread_by=["id"], hub=F.expr("min(struct(removed, id))"))
     links = hubs.where("hub.removed <= spare").selectExpr("id AS a", "hub.id AS b")
-    prefixes = _shared_prefixes(sets)
-    return links if prefixes.isEmpty() else links.union(_long_links(prefixes, sets))
+    signed = long_signatures(sets)
+    return links if signed.isEmpty() else links.union(_long_links(signed, sets))
+
+
+def long_signatures(sets: DataFrame) -> DataFrame:
+    """The signatures of each set that is long or could match a long one, with the most words it can then ``share``.
+
+    With the words ordered from rare to common, a set lacks at most a fifth of a similar one's. So the first
+    ``2 * classes + 1`` words that they share lie within the first fifth, plus that many, of either, and three of those
+    fall into one class. The number of classes is a power of two that follows the size of the larger set, which keeps
+    the signatures about as many as the words.
+    """
+    members = sets.where(f"size(words) >= {_SHORTEST_PARTNER_OF_LONG_SET}").selectExpr(
+        "id", "size(words) AS n", "explode(words) AS word"
+    )
+    class_counts = f"transform(array(n, n + n DIV 4), size -> shiftleft(1, length(bin(size DIV {_WORDS_PER_CLASS})) - 1))"
+    return materialize(
+        with_group_values(members, ["word"], spread_by=["id"], sets=F.count("*"))
+        .withColumn("place", F.expr("row_number() OVER (PARTITION BY id ORDER BY sets, word)"))
+        .withColumn("classes", F.explode(F.array_distinct(F.expr(class_counts))))
+        # Words that no other set has take up their places, but can be part of no match.
+        .where("place <= n DIV 5 + 2 * classes + 1 AND sets > 1")
+        .groupBy("id", "n", "classes", F.expr("pmod(xxhash64(word), classes)"))
+        .agg(F.expr("sort_array(collect_list(struct(place, word))) AS rare"))
+        .where("size(rare) >= 3")
+        .selectExpr("*", "explode(sequence(2, size(rare) - 1)) AS k")
+        .selectExpr("*", "explode(sequence(1, k - 1)) AS j")
+        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
+        .selectExpr(
+            *("id", "n"),
+            "xxhash64(classes, rare[i].word, rare[j].word, rare[k].word) AS signature",
+            "2 * classes + 1 + n - rare[k].place AS share",
+        )
+    )
+
+
+def signature_matches(probes: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)``, at least one of them long, with a common signature and room for enough common words."""
+    is_long = f"n > {_LONGEST_SHORT_SET}"
+    partners = signed.selectExpr("signature", f"{is_long} AS long_partner", "struct(id, n, share) AS partner")
+    seeking = probes.selectExpr("*", f"explode(if({is_long}, array(true, false), array(true))) AS long_partner")
+    return (
+        lookup(seeking, partners, ["signature", "long_partner"], spread_by=["id"], how="inner")
+        .where("id != partner.id AND 9 * least(n, share, partner.n, partner.share) >= 4 * (n + partner.n)")
+        .selectExpr("least(id, partner.id) AS a", "greatest(id, partner.id) AS b")
+    )
 
 
 def _cores(sets: DataFrame) -> DataFrame:
@@ -70,35 +116,6 @@ def _cores(sets: DataFrame) -> DataFrame:
     )
 
 
-def _shared_prefixes(sets: DataFrame) -> DataFrame:
-    """The rarest fifth of the words, plus one, of each set that is long or could match a long one.
-
-    Words that no other set has take up their places in a prefix, but are then left out.
-    """
-    members = sets.where(f"size(words) >= {_SHORTEST_PARTNER_OF_LONG_SET}").selectExpr(
-        "id", "size(words) AS n", "explode(words) AS word"
-    )
-    return materialize(
-        with_group_values(members, ["word"], spread_by=["id"], sets=F.count("*"))
-        .withColumn("place", F.expr("row_number() OVER (PARTITION BY id ORDER BY sets, word)"))
-        .where("place <= n DIV 5 + 1 AND sets > 1")
-        .select("id", "n", "word")
-    )
-
-
-def _prefix_matches(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The pairs of fitting sizes, at least one of them long, that share a prefix word."""
-    is_long = f"n > {_LONGEST_SHORT_SET}"
-    partners = prefixes.selectExpr("word", f"{is_long} AS long_partner", "id AS partner", "n AS partner_n")
-    seeking = probes.selectExpr("*", f"explode(if({is_long}, array(true, false), array(true))) AS long_partner")
-    return (
-        lookup(seeking, partners, ["word", "long_partner"], spread_by=["id"], how="inner")
-        .where("id != partner")
-        .where("5 * least(n, partner_n) >= 4 * greatest(n, partner_n)")
-        .selectExpr("least(id, partner) AS a", "greatest(id, partner) AS b")
-    )
-
-
 def _checked(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     """The distinct ``candidates`` that are similar, with their ``similarity``."""
     pairs = materialize(candidates.distinct())
@@ -112,9 +129,9 @@ def _checked(candidates: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _long_links(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
-    """Sets that match the first set with the same prefix word are connected, and needn't meet each other."""
-    spokes = with_group_values(prefixes, ["word"], spread_by=["id"], hub=F.min("id"))
+def _long_links(signed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sets that match the first set with the same signature are connected, and needn't meet each other."""
+    spokes = with_group_values(signed, ["signature"], spread_by=["id"], hub=F.min("id"))
     to_hubs = materialize(_checked(spokes.selectExpr("hub AS a", "id AS b"), sets))
     loose = spokes.join(to_hubs.selectExpr("a AS hub", "b AS id"), ["hub", "id"], "left_anti")
-    return to_hubs.union(_checked(_prefix_matches(loose, prefixes), sets)).select("a", "b")
+    return to_hubs.union(_checked(signature_matches(loose, signed), sets)).select("a", "b")

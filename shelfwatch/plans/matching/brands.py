@@ -1,10 +1,13 @@
-"""Brands that are stored under several spellings."""
+"""Brands that are stored under several spellings, and brands that product names mention."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.names import plain_form
-from shelfwatch.operators.groups import with_group_values
+from shelfwatch.defaults import UNKNOWN_BRAND
+from shelfwatch.functions.names import plain_form, plain_words
+from shelfwatch.operators.groups import lookup, with_group_values
+from shelfwatch.plans.catalog.current import with_brand_name
+from shelfwatch.sources.scratch import materialize
 
 
 def spelling_groups(brands: DataFrame, skus: DataFrame) -> DataFrame:
@@ -25,3 +28,41 @@ def spelling_groups(brands: DataFrame, skus: DataFrame) -> DataFrame:
         "group_skus": F.zeroifnull(F.sum("products")),
     }
     return with_group_values(keyed, ["form", "loner"], spread_by=["id"], **group).select("id", "brand", *group)
+
+
+def named_brands(brands: DataFrame, skus: DataFrame) -> DataFrame:
+    """Each product with the longest brand whose words occur in its name, and a ``verdict`` on its stored brand.
+
+    That is ``unnamed`` without any, ``found`` if none was stored, ``confirmed`` if the stored one is among those
+    named, and otherwise ``conflict``. Names aren't searched brand by brand: their runs of words, of the lengths
+    that brands have, are joined to the brands.
+    """
+    spelled = brands.where(F.col("brand") != UNKNOWN_BRAND).select("id", "brand", plain_words("brand").alias("words"))
+    spelled = spelled.selectExpr("id", "brand", "size(words) AS length", "array_join(words, ' ') AS phrase")
+    spelled = materialize(spelled.where("length > 0"))
+    best_by_phrase = spelled.groupBy("phrase").agg(F.expr("min(struct(-length AS shortness, id, brand)) AS named"))
+    own_phrases = spelled.selectExpr("id AS fk_brand_id", "phrase AS own_phrase")
+
+    runs = "transform(sequence(1, size(words) - length + 1), start -> array_join(slice(words, start, length), ' '))"
+    phrases = (
+        lookup(skus, own_phrases, ["fk_brand_id"], spread_by=["id"])
+        .withColumns({"words": plain_words("product"), "lengths": spelled.agg(F.collect_set("length")).scalar()})
+        .selectExpr("id", "own_phrase", "words", "explode(filter(lengths, length -> length <= size(words))) AS length")
+        .selectExpr("id", "own_phrase", f"explode({runs}) AS phrase")
+    )
+    mentions = (
+        lookup(phrases, best_by_phrase, ["phrase"], spread_by=["id"], how="inner")
+        .groupBy("id")
+        .agg(F.min("named").alias("named"), F.expr("bool_or(phrase = own_phrase) AS names_own"))
+    )
+    verdict = f"""
+        CASE WHEN named IS NULL THEN 'unnamed'
+             WHEN brand = '{UNKNOWN_BRAND}' THEN 'found'
+             WHEN names_own THEN 'confirmed'
+             ELSE 'conflict'
+        END AS verdict"""
+    return (
+        with_brand_name(skus, brands)
+        .join(mentions, "id", "left")
+        .selectExpr("id", "brand AS stored_brand", "named.id AS named_brand_id", "named.brand AS named_brand", verdict)
+    )

@@ -12,6 +12,11 @@ def brand_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return brands.spelling_groups(*Store(spark, data_dir).read_all("brands", "skus"))
 
 
+def infer_product_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each product's brand in its name, to fill in unknown brands and expose wrongly stored ones."""
+    return brands.named_brands(*Store(spark, data_dir).read_all("brands", "skus"))
+
+
 def relisted_sku_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group product rows that are the same article listed again, to follow its history across codes."""
     return products.relisted_groups(Store(spark, data_dir).read("skus"))

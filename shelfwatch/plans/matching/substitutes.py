@@ -1,101 +1,132 @@
-"""Replacements, still on sale, for the products that have vanished from the shop."""
+"""Replacements, still on sale, for the products that have vanished from the shop.
 
-from pyspark.sql import DataFrame, Window
+Products are never compared in all pairs. Each belongs to *circles* of products under its keyword that have some part
+of the name in common, wherever in the name that stands. Each circle proposes three of its products on sale to a
+vanished member, and only those are scored in full.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.listing_text import size_label, star_value
+from shelfwatch.functions.listing_text import pack_size, size_label, star_value
 from shelfwatch.functions.names import words
 from shelfwatch.operators.groups import lookup
 from shelfwatch.operators.ordered import int_slice, last_known, with_preceding
+from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.catalog.current import current_prices, current_ratings
 from shelfwatch.plans.history.assortment import with_last_seen
 from shelfwatch.sources.scratch import materialize
 
-# Ever wider circles of products under one keyword, and what the products in a circle have in common.
-# A name starts with the kind of product, followed by its variety.
-CIRCLES = {
-    "same name and size": "array_append(sort_array(words), size)",
-    "same name": "sort_array(words)",
-    "same variety and size": "array_append(slice(words, 1, 2), size)",
-    "same variety": "slice(words, 1, 2)",
-    "same kind and size": "array_append(slice(words, 1, 1), size)",
-    "same kind": "slice(words, 1, 1)",
-    "same keyword": "array('')",
-}
-_CIRCLE = ("width", "circle")
-_OFFER = ("id", "sku_id", "product", "price", "stars")
+# How much each aspect, a figure from 0 to 1, counts in a suggestion's score.
+WEIGHTS = {"name_similarity": 0.6, "size_similarity": 0.15, "price_similarity": 0.15, "merit": 0.1}
 
 # Stars are averaged with this many imagined middling reviews, so that one glowing review doesn't win.
 PRIOR_REVIEWS = 10
 PRIOR_STARS = 3.5
 
+_WORD_PAIR_DRAWS = 6
+_SHOWN = ("id", "sku_id", "product", "price", "stars")
 
-def substitutes(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: DataFrame) -> DataFrame:
-    """Up to three products on sale for each stale one, ranked by ``likeness`` and then by price gap.
-
-    The ``reasons`` for a suggestion are that it is the ``next cheaper`` (or equally priced) product, the
-    ``next dearer`` one, or the ``best rated``. Each is taken from the narrowest of ``CIRCLES`` that has one;
-    at equal prices the better rated wins. These are the exact optima over all products on sale, found by
-    walking along each circle's prices, not by comparing pairs. Without a price, only the rating counts.
-    """
-    circles = ", ".join(f"unhex(md5(to_json(array_prepend({common}, keyword))))" for common in CIRCLES.values())
-    placed = materialize(_describe(skus, prices, ratings, history).withColumn("circles", F.expr(f"array({circles})")))
-    everyone = placed.selectExpr("*", "posexplode(circles) AS (width, circle)")
-    stale = everyone.where("is_stale")
-    # The best offer at each price, in the circles that have a stale product.
-    levels = materialize(
-        lookup(everyone, stale.select(*_CIRCLE).distinct(), _CIRCLE, spread_by=["id"], how="left_semi")
-        .groupBy(*_CIRCLE, "price")
-        .agg(F.min("offer").alias("offer"))
-    )
 
-    by_price = lookup(stale, _price_neighbours(levels), [*_CIRCLE, "price"], ["id"], how="inner")
-    best_rated = levels.groupBy(*_CIRCLE).agg(F.expr("min(offer) AS pick"), F.expr("'best rated' AS reason"))
-    by_rating = lookup(stale, best_rated, _CIRCLE, spread_by=["id"], how="inner")
+def substitutes(
+    skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: DataFrame, places: int = 3
+) -> DataFrame:
+    """Up to ``places`` products on sale for each stale one, ranked by ``score``; see ``WEIGHTS``.
 
-    vanished = ("id", "sku_id", "keyword", "product", "price")
-    closest_first = Window.partitionBy("id").orderBy("width", F.expr("abs(pick.price - price)"), "pick.id")
+    Names are compared by the share of all their words that they have in common, sizes and prices by the ratio of
+    the smaller to the larger. An unknown size or price counts as unlike any other.
+    """
+    products = use_all_cores(materialize(_describe(skus, prices, ratings, history)))
+    offers = products.select(F.col("id").alias("proposed"), F.struct("*").alias("other"))
+    pairs = lookup(materialize(_proposals(products)).join(products, "id"), offers, ["proposed"], spread_by=["id"])
+    aspects = {
+        "name_similarity": "try_divide(size(array_intersect(words, other.words)), size(array_union(words, other.words)))",
+        "size_similarity": f"""
+            CASE WHEN pack.base_unit = other.pack.base_unit THEN {_ratio("pack.quantity")}
+                 WHEN size = other.size AND size != '' THEN 1
+            END""",
+        "price_similarity": f"if(price IS NULL, 0, {_ratio('price')})",
+        "merit": "other.merit",
+    }
+    score = F.round(sum(F.col(name) * weight for name, weight in WEIGHTS.items()), 9)
     return (
-        by_price.unionByName(by_rating)
-        .where("pick IS NOT NULL")
-        .groupBy(*vanished, "reason")
-        .agg(F.min("width").alias("width"), F.min_by("pick", "width").alias("pick"))
-        .groupBy(*vanished, "pick")
-        .agg(F.expr("min(width) AS width"), F.expr("array_join(sort_array(collect_list(reason)), ', ') AS reasons"))
+        pairs.withColumns({name: F.zeroifnull(F.expr(value)) for name, value in aspects.items()})
+        .withColumn("score", score)
         .select(
-            *vanished,
-            F.row_number().over(closest_first).alias("rank"),
-            *(F.col(f"pick.{name}").alias(f"substitute_{name}") for name in _OFFER),
-            F.get(F.lit(list(CIRCLES)), "width").alias("likeness"),
-            "reasons",
+            *("id", "sku_id", "keyword", "product", "price"),
+            F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "proposed")).alias("rank"),
+            *(F.col(f"other.{name}").alias(f"substitute_{name}") for name in _SHOWN),
+            *("score", *WEIGHTS),
         )
+        .where(F.col("rank") <= places)
     )
 
 
+def _ratio(value: str) -> str:
+    return f"least({value}, other.{value}) / greatest({value}, other.{value})"
+
+
 def _describe(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: DataFrame) -> DataFrame:
-    """The stale products, and those on sale with an ``offer``: a struct that sorts the best rated first."""
+    """The stale products and those on sale. ``merit`` is the smoothed share of five stars."""
     reviews = "if(stars IS NULL, 0, ratings)"
-    merit = f"(coalesce(stars, 0) * {reviews} + {PRIOR_STARS * PRIOR_REVIEWS}D) / ({reviews} + {PRIOR_REVIEWS}L)"
-    offer = f"struct(-{merit} AS demerit, {', '.join(_OFFER)})"
+    stars = f"(coalesce(stars, 0) * {reviews} + {PRIOR_STARS * PRIOR_REVIEWS}D) / ({reviews} + {PRIOR_REVIEWS}L)"
     return (
         with_last_seen(skus, history)
         .join(current_prices(prices).where("price > 0"), "id", "left")
         .join(current_ratings(ratings).where("ratings > 0"), "id", "left")
         .where("is_stale OR price IS NOT NULL")
-        .withColumns({"words": words("product"), "size": size_label("base_size"), "stars": star_value("stars")})
-        .selectExpr(
-            *("id", "sku_id", "keyword", "product", "price", "words", "size", "is_stale"),
-            f"if(is_stale, NULL, {offer}) AS offer",
+        .withColumn("stars", star_value("stars"))
+        .select(
+            *(*_SHOWN, "keyword", "is_stale"),
+            words("product").alias("words"),
+            size_label("base_size").alias("size"),
+            pack_size("base_size").alias("pack"),
+            F.expr(f"{stars} / 5 AS merit"),
         )
     )
 
 
+def _circles() -> Column:
+    """A number for each part of the name, once by itself and once with the size.
+
+    The parts are all of its words, all but any one, pairs drawn by MinHash, every single word, and none. So names
+    that differ by an added, dropped or replaced word always share a narrow circle, and similar ones mostly do.
+    """
+
+    def combined(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda whole, one: whole.bitwiseXOR(one))
+
+    def drawn_pair(draw: Column) -> Column:
+        return combined(F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word, draw))), 1, 2))
+
+    singles = F.array_append(F.transform("words", lambda word: F.xxhash64(word)), F.lit(0).cast("bigint"))
+    all_but = F.zip_with(singles, F.array_repeat(combined(singles), F.size(singles)), lambda a, b: a.bitwiseXOR(b))
+    pairs = F.transform(F.sequence(F.lit(1), F.lit(_WORD_PAIR_DRAWS)), drawn_pair)
+    parts = F.array_distinct(F.concat(singles, all_but, pairs))
+    return F.flatten(
+        F.transform(parts, lambda part: F.array(F.xxhash64("keyword", part), F.xxhash64("keyword", part, "size")))
+    )
+
+
+def _proposals(products: DataFrame) -> DataFrame:
+    """For each stale ``id``, the ``proposed`` products: each circle's next cheaper, next dearer and best rated."""
+    offer = F.expr("if(is_stale, NULL, struct(-merit AS demerit, id)) AS offer")
+    members = materialize(products.select("id", "price", "is_stale", offer, F.explode(_circles()).alias("circle")))
+    stale = members.where("is_stale")
+    # The best rated offer at each price, in the circles that have a stale product.
+    levels = materialize(
+        lookup(members, stale.select("circle").distinct(), ["circle"], spread_by=["id"], how="left_semi")
+        .groupBy("circle", "price")
+        .agg(F.min("offer").alias("offer"))
+    )
+    by_price = lookup(stale, _price_neighbours(levels), ["circle", "price"], spread_by=["id"], how="inner")
+    best_rated = levels.groupBy("circle").agg(F.min("offer").alias("pick"))
+    by_rating = lookup(stale, best_rated, ["circle"], spread_by=["id"], how="inner")
+    return by_price.unionByName(by_rating).selectExpr("id", "pick.id AS proposed").dropna().distinct()
+
+
 def _price_neighbours(levels: DataFrame) -> DataFrame:
     """Per circle and price, the offer at or nearest below that price, and the one nearest above it."""
-    directions = "stack(2, 'next cheaper', price, 'next dearer', -price) AS (reason, step)"
-    both_ways = levels.where("price IS NOT NULL").selectExpr("*", directions)
-    walked = with_preceding(
-        both_ways, [*_CIRCLE, "reason"], ["step"], int_slice("step"), passed=last_known(F.col("offer"))
-    )
-    pick = "if(reason = 'next cheaper', coalesce(offer, passed), passed) AS pick"
-    return walked.selectExpr(*_CIRCLE, "price", "reason", pick)
+    both_ways = levels.where("price IS NOT NULL").selectExpr("*", "stack(2, true, price, false, -price) AS (up, step)")
+    walked = with_preceding(both_ways, ["circle", "up"], ["step"], int_slice("step"), passed=last_known(F.col("offer")))
+    return walked.selectExpr("circle", "price", "if(up, coalesce(offer, passed), passed) AS pick")

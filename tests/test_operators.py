@@ -13,7 +13,7 @@ from shelfwatch.operators.ids import with_new_ids
 from shelfwatch.operators.look_back import with_look_back
 from shelfwatch.operators.medians import medians
 from shelfwatch.operators.ordered import highest, last_known, total, with_preceding, with_tile_of_small_groups
-from shelfwatch.operators.similarity import similar_pairs, similarity_links
+from shelfwatch.operators.similarity import long_signatures, signature_matches, similar_pairs, similarity_links
 from tests import brute_force
 from tests.compare import assert_same_rows
 
@@ -46,6 +46,14 @@ def test_lookup_spreads_a_hot_key(spark, skewed):
     assert largest_partition(lookup(skewed, values, ["key"], ["id"], "inner")) < 1_500
 
 
+@pytest.mark.parametrize("find_hot", [hot_keys.is_hot, hot_keys.is_hot_counted_now])
+def test_hundreds_of_hot_keys_are_all_spread(spark, find_hot):
+    rows, values = spark.range(30_000).selectExpr("id", "id % 300 AS key"), spark.range(300).selectExpr("id AS key")
+    joined = lookup(rows, values, ["key"], ["id"], "inner", find_hot(rows, ["key"]))
+    tasks_per_key = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks_per_key.where("count > 3").count() == 300
+
+
 @pytest.mark.parametrize("slicing", ["id DIV 500", None])
 def test_folds_equal_a_window_over_the_whole_group(skewed, slicing):
     value, earlier = F.col("value"), Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +74,7 @@ def test_no_large_key_is_taken_for_small(skewed, monkeypatch):
     taken_for_small = skewed.where(~hot_keys.may_be_large(skewed, ["key"]))
     assert max(row["count"] for row in taken_for_small.groupBy("key").count().collect()) == 5
 
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 2)
+    monkeypatch.setattr(hot_keys, "KEYS_PER_PARTITION", 1)
     assert skewed.where(~hot_keys.may_be_large(skewed, ["key"])).isEmpty()
 
 
@@ -121,8 +129,8 @@ def as_frame(spark, sets):
 
 def test_the_similarity_join_is_exact_for_sets_of_every_size(spark):
     rng, vocabulary, variants = random.Random(4), [f"w{n}" for n in range(70)], []
-    for size in [*range(22), 40, 60]:
-        family = rng.sample(vocabulary, size)
+    for size in [*range(26), 40, 47, 60, 100]:
+        family = rng.sample(vocabulary, min(size, 60)) + [f"rare{n}" for n in range(size - 60)]
         for _ in range(14):
             kept = rng.sample(family, size - rng.randint(0, size // 5))
             variants.append({*kept, *rng.sample(vocabulary, rng.randint(0, 1 + size // 6))})
@@ -134,6 +142,12 @@ def test_the_similarity_join_is_exact_for_sets_of_every_size(spark):
     assert linked == brute_force.components(sets, [pair[:2] for pair in expected])
 
 
+def test_unrelated_long_names_are_hardly_ever_candidates(spark):
+    words = "sort_array(array_distinct(transform(sequence(1, 17), n -> string(pmod(xxhash64(id, n), 3000))))) AS words"
+    signed = long_signatures(spark.range(20_000).selectExpr("id", words))
+    assert signature_matches(signed, signed).count() < 20_000
+
+
 @pytest.mark.parametrize("size", [9, 30])
 def test_a_flood_of_near_copies_is_linked_without_its_pairs(spark, size):
     sets = {id_: {f"own{id_}", *(f"w{n}" for n in range(size))} for id_ in range(1_000)}

@@ -1,82 +1,65 @@
-"""Suggested replacements for vanished products."""
+"""Suggested replacements for vanished products. All products are made up."""
 
 import random
-from collections import defaultdict
 from datetime import timedelta
 
+import pytest
+
 from shelfwatch.plans.matching.queries import suggest_substitutes
-from shelfwatch.plans.matching.substitutes import CIRCLES, PRIOR_REVIEWS, PRIOR_STARS, substitutes
+from shelfwatch.plans.matching.substitutes import substitutes
 from shelfwatch.specs import spec_sql
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import sql_rows
 from tests.made_up import DAY, frame
 
 
-def narrowest_circle(one, other):
-    a, b = one["product"].split(), other["product"].split()
-    for level, alike in enumerate([sorted(a) == sorted(b), a[:2] == b[:2], a[:1] == b[:1]]):
-        if alike:
-            return 2 * level + (one["base_size"] != other["base_size"])
-    return 6
+def suggestions(spark, gone, on_sale):
+    """Each vanished product's suggestions in order. Products are (name, size, price), and may add more columns."""
+    products = [
+        {"fk_sku_id": id_, "sku_id": str(id_), "product": name, "base_size": size, "price": price, **dict(more)}
+        | {"created": DAY + timedelta(days=60 * (id_ > len(gone)))}
+        for id_, (name, size, price, *more) in enumerate(gone + on_sale, 1)
+    ]
+    tables = [frame(spark, name, *products) for name in ("skus", "sku_prices", "sku_ratings", "sku_history")]
+    found = substitutes(*tables).orderBy("rank").collect()
+    return [[row for row in found if row.id == id_] for id_ in range(1, len(gone) + 1)]
 
 
-def compare_all(gone, on_sale):
-    """The suggestions for one product, from a look at every product on sale."""
+def test_the_nearly_equal_name_wins_wherever_its_words_stand(spark, as_if_large):
+    gone = [("Bio chocolat noir intense 70%", "100 g", 200), ("70% intense Bio noir chocolat", "100 g", 200)]
+    # For every single word there are decoys of the same size that are closer in price and better rated.
+    praised = (("ratings", 500), ("stars", "5/5"))
+    decoys = [(f"{word} x{price} y z", "100 g", price, *praised) for word in gone[0][0].split() for price in (200, 201)]
+    on_sale = [("Bio poudre cacao petit dej", "1 kg", 900), ("Chocolat noir intense 70%", "100 g", 210), *decoys]
 
-    def best(offers, by_price):
-        def order(offer):
-            reviews = offer["ratings"]
-            merit = (offer["score"] * reviews + PRIOR_STARS * PRIOR_REVIEWS) / (reviews + PRIOR_REVIEWS)
-            return narrowest_circle(gone, offer), by_price * abs(offer["price"] - gone["price"]), -merit, offer["id"]
+    for best, *others in suggestions(spark, gone, on_sale):
+        assert best.substitute_product == "Chocolat noir intense 70%" and len(others) == 2
+        assert best.score == pytest.approx(0.6 * 4 / 5 + 0.15 + 0.15 * 200 / 210 + 0.1 * 3.5 / 5)
 
-        return sorted(offers, key=order)[:1]
 
-    picks = {
-        "best rated": best(on_sale, by_price=False),
-        "next cheaper": best([offer for offer in on_sale if offer["price"] <= gone["price"]], by_price=True),
-        "next dearer": best([offer for offer in on_sale if offer["price"] > gone["price"] > 0], by_price=True),
-    }
-    reasons = defaultdict(list)
-    for reason, offers in picks.items():
-        for offer in offers:
-            reasons[narrowest_circle(gone, offer), abs(offer["price"] - gone["price"]), offer["id"]].append(reason)
-    return [
-        (gone["id"], rank, id_, list(CIRCLES)[width], ", ".join(reasons[width, gap, id_]))
-        for rank, (width, gap, id_) in enumerate(sorted(reasons), 1)
+def test_among_equal_names_size_price_and_rating_decide(spark):
+    on_sale = [
+        ("Riz long", "5 kg", 300),
+        ("Riz long", "1000 g", 330),
+        ("Riz long", "1 kg", 340, ("ratings", 90), ("stars", "5/5")),
+        ("Riz long", "1 kg", 300, ("keyword", "another keyword")),
     ]
+    (found,) = suggestions(spark, [("Riz long", "1 kg", 300)], on_sale)
+    assert [row.substitute_price for row in found] == [340, 330, 300]
+    assert [row.size_similarity for row in found] == [1, 1, 0.2]
 
 
-def test_suggestions_are_the_optima_over_all_products_on_sale(spark, as_if_large):
-    rng = random.Random(6)
-    products = [
-        {
-            "id": id_,
-            "fk_sku_id": id_,
-            "sku_id": str(id_),
-            "keyword": rng.choice("aab"),
-            "product": " ".join(rng.sample(["thé", "vert", "bio", "riz", "doux"], rng.randrange(4))),
-            "base_size": rng.choice([None, "1 kg", "2 kg"]),
-            "price": rng.choice([0, 50, 100, 100, 150, 70_000, 140_000]),
-            "ratings": rng.choice([0, 1, 50]),
-            "score": (score := rng.randint(1, 5)),
-            "stars": f"{score}/5",
-            "created": DAY + timedelta(days=rng.choice([0, 60])),
-        }
-        for id_ in range(150)
-    ]
-    on_sale = [row for row in products if row["created"] > DAY and row["price"] > 0]
-    expected = [
-        suggestion
-        for gone in products
-        if gone["created"] == DAY
-        for suggestion in compare_all(gone, [row for row in on_sale if row["keyword"] == gone["keyword"]])
-    ]
-    tables = [frame(spark, name, *products) for name in ("skus", "sku_prices", "sku_ratings", "sku_history")]
-    found = substitutes(*tables)
-    assert_same_rows(found.select("id", "rank", "substitute_id", "likeness", "reasons"), expected)
+def test_a_name_with_one_word_changed_is_found_in_any_crowd(spark):
+    rng, vocabulary = random.Random(6), [f"w{n}" for n in range(40)]
+    names = [rng.sample(vocabulary, 8) for _ in range(20)]
+    twins = [" ".join(rng.sample([*name[1:], f"new{number}"], 8)) for number, name in enumerate(names)]
+    crowd = [(" ".join(rng.sample(vocabulary, 4)), "1 kg", rng.randint(400, 600)) for _ in range(400)]
+    gone = [(" ".join(name), "1 kg", 500) for name in names]
+    found = suggestions(spark, gone, [(twin, "1 kg", 700) for twin in twins] + crowd)
+    assert [rows[0].substitute_product for rows in found] == twins
 
 
 def test_every_stale_sample_product_gets_a_replacement_that_is_on_sale(spark, sample_dir):
     stale = {row[0] for row in sql_rows(sample_dir, spec_sql("stale_skus"))}
-    suggestions = suggest_substitutes(spark, sample_dir).collect()
-    assert {row.id for row in suggestions} == stale
-    assert not stale & {row.substitute_id for row in suggestions}
+    found = suggest_substitutes(spark, sample_dir).collect()
+    assert {row.id for row in found} == stale
+    assert not stale & {row.substitute_id for row in found}
