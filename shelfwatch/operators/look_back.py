@@ -4,19 +4,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import hour_number
+from shelfwatch.operators.groups import with_known_keys
 
 
 def with_look_back(series: DataFrame, key: str, time: str, value: str, days: int, large: Column) -> DataFrame:
     """Add ``prior_count`` and ``prior_lowest`` of ``value`` over the key's rows in the ``days`` before a row.
 
-    The span includes its start but not the row's own time. Times are distinct per key. Keys for which ``large``
-    is false get a plain sliding window.
+    The span includes its start but not the row's own time. Times are distinct per key, and keys aren't null.
+    Those for which ``large`` is false get a plain sliding window.
     """
     span = (
         f"OVER (PARTITION BY {key} ORDER BY {time} "
         f"RANGE BETWEEN INTERVAL {days} DAYS 0 SECONDS PRECEDING AND INTERVAL 0 DAYS 0.000001 SECONDS PRECEDING)"
     )
-    rows = series.select(key, time, value)
+    rows = with_known_keys(series, [key]).select(key, time, value)
     sliding = (f"count(*) {span} AS prior_count", f"min({value}) {span} AS prior_lowest")
     small = rows.where(~large).selectExpr("*", *sliding)
     return small.union(_hour_by_hour(rows.where(large).toDF("key", "time", "value"), days))

@@ -115,17 +115,22 @@ def with_tile(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiles:
 
 
 def with_tile_of_small_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiles: int, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], tiles: int, name: str, census: DataFrame | None = None
 ) -> DataFrame:
-    """``ntile`` for many groups, most of them small: only those above ``MAX_WINDOW_ROWS`` are sliced."""
+    """``ntile`` for many groups, most of them small: only those above ``MAX_WINDOW_ROWS`` are sliced.
+
+    If ``rows`` are costly, a cheaper ``census`` can show that none is: it repeats a row at least as often as any group.
+    """
     tile = F.ntile(tiles).over(Window.partitionBy(*keys).orderBy(*order))
-    large_groups = rows.groupBy(*keys).agg((F.count("*") > hot_keys.MAX_WINDOW_ROWS).alias("_large")).where("_large")
-    if large_groups.isEmpty():
+    is_large = (F.count("*") > hot_keys.MAX_WINDOW_ROWS).alias("_large")
+    census = rows.select(*keys) if census is None else census
+    if census.groupBy(*census.columns).agg(is_large).where("_large").isEmpty():
         return rows.withColumn(name, tile)
 
     # Numbering the rows lets even identical ones be spread over tasks.
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    flagged = lookup(numbered, materialize(large_groups), keys, ["_row"])
+    large_groups = materialize(numbered.groupBy(*keys).agg(is_large).where("_large"))
+    flagged = lookup(numbered, large_groups, keys, ["_row"])
     small = flagged.where("_large IS NULL").withColumn(name, tile)
     large = with_tile(flagged.where("_large"), keys, [*order, "_row"], tiles, name)
     return small.unionByName(large).select(*rows.columns, name)

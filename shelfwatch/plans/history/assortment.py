@@ -59,7 +59,8 @@ def stale_products(skus: DataFrame, history: DataFrame, days: int = STALE_AFTER_
     stale = materialize(
         with_last_seen(skus, history, days).where("is_stale").select("id", "sku_id", "keyword", "last_seen")
     )
-    sightings = lookup(history, product_keywords(skus), ["fk_sku_id"], spread_by=["id"], how="inner")
+    moments = history.select("fk_sku_id", "created").distinct()
+    sightings = lookup(moments, product_keywords(skus), ["fk_sku_id"], spread_by=["created"], how="inner")
     # Runs and last sightings share one timeline per keyword, along which runs are counted backwards.
     timeline = (
         sightings.selectExpr("keyword", "created AS last_seen", "1 AS runs")
@@ -79,10 +80,11 @@ def stale_products(skus: DataFrame, history: DataFrame, days: int = STALE_AFTER_
 
 def estimated_codes(skus: DataFrame, history: DataFrame) -> DataFrame:
     """Per keyword, by month and over ``all`` months, the exact rows and an estimate of the distinct codes."""
-    sightings = lookup(history, product_keywords(skus), ["fk_sku_id"], spread_by=["id"], how="inner")
+    counts = history.groupBy("fk_sku_id", "sku_id", month_of("created").alias("month")).count()
+    sightings = lookup(materialize(counts), product_keywords(skus), ["fk_sku_id"], spread_by=["sku_id"], how="inner")
     # Codes are hashed because the sketch would skip the empty one.
-    monthly = sightings.groupBy("keyword", month_of("created").alias("month")).agg(
-        F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("sku_id"), _SKETCH_BITS).alias("codes")
+    monthly = sightings.groupBy("keyword", "month").agg(
+        F.sum("count").alias("rows"), F.hll_sketch_agg(F.xxhash64("sku_id"), _SKETCH_BITS).alias("codes")
     )
     return (
         monthly.withColumn("year_month", F.explode(F.array(year_month("month"), F.lit("all"))))

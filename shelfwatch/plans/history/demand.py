@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwatch.functions.times import month_of, year_month
-from shelfwatch.plans.history.observations import closing_values
+from shelfwatch.functions.times import SECONDS_PER_DAY, month_of, year_month
+from shelfwatch.plans.history.observations import closing_values, month_before, product_keywords, with_previous
+from shelfwatch.plans.history.prices import is_reduced, with_usual_price
 
 
 def review_growth(history: DataFrame) -> DataFrame:
@@ -27,3 +28,67 @@ def review_growth(history: DataFrame) -> DataFrame:
         )
         .withColumn("revenue_gain", F.expr("new_reviews * price"))
     )
+
+
+def lift_by_keyword(skus: DataFrame, history: DataFrame, discount_percent: int = 10) -> DataFrame:
+    """Per keyword, the reviews gained while prices were reduced, against what each code's usual pace would give.
+
+    The time between two rated observations is promoted if the first was reduced. It is ignored if the count fell,
+    and so are codes that weren't seen both promoted and not.
+    """
+    rated = with_usual_price(history, "ratings").where("ratings IS NOT NULL")
+    promoted, regular = "FILTER (WHERE previous_reduced)", "FILTER (WHERE NOT previous_reduced)"
+    codes = (
+        with_previous(rated.withColumn("reduced", is_reduced(discount_percent)), "reduced", "ratings", "created")
+        .where("ratings >= previous_ratings")
+        .selectExpr(
+            *("sku_id", "previous_reduced", "bigint(ratings) - previous_ratings AS gain"),
+            f"double(CAST(created - previous_created AS decimal(20, 6))) / {SECONDS_PER_DAY} AS days",
+        )
+        .groupBy("sku_id")
+        .agg(
+            F.expr(f"sum(days) {promoted} AS days"),
+            F.expr(f"sum(gain) {promoted} AS gain"),
+            F.expr(f"sum(gain) {regular} / sum(days) {regular} AS usual_pace"),
+        )
+        .dropna()
+    )
+    return (
+        codes.join(skus.groupBy("sku_id").agg(F.min_by("keyword", "id").alias("keyword")), "sku_id")
+        .groupBy("keyword")
+        .agg(
+            F.expr("count(*) AS sku_count"),
+            F.expr("sum(days) AS promoted_days"),
+            F.expr("sum(gain) AS promoted_reviews"),
+            F.expr("sum(usual_pace * days) AS expected_reviews"),
+        )
+        .withColumn("lift", F.try_divide("promoted_reviews", "expected_reviews"))
+    )
+
+
+def revenue_bridge(skus: DataFrame, history: DataFrame) -> DataFrame:
+    """Per keyword and month, the change in estimated revenue split into four effects that add up to it exactly.
+
+    Products seen in both months contribute a price effect at the earlier review count and a review effect at the
+    later price. The others entered or left.
+    """
+    closings = closing_values(history, "fk_sku_id", month_of("created").alias("month"), "price", "ratings").selectExpr(
+        "fk_sku_id", "month", "bigint(price) AS price", "bigint(coalesce(ratings, 0)) AS reviews"
+    )
+    figures = {
+        "previous_revenue": "if(is_own, NULL, reviews * price)",
+        "total_revenue": "if(is_own, reviews * price, NULL)",
+        "price_effect": "if(is_own, (price - old_price) * old_reviews, 0)",
+        "review_effect": "if(is_own, (reviews - old_reviews) * price, 0)",
+        "entry_effect": "if(is_own AND old_price IS NULL, reviews * price, 0)",
+        # All of last month's revenue leaves, except that of the products that are seen again.
+        "exit_effect": "if(is_own, old_reviews * old_price, -reviews * price)",
+    }
+    return (
+        closings.withColumns({f"old_{name}": month_before(name, "fk_sku_id") for name in ("price", "reviews")})
+        .join(product_keywords(skus), "fk_sku_id")
+        .selectExpr("*", "stack(2, true, month, false, add_months(month, 1)) AS (is_own, reported)")
+        .groupBy("keyword", year_month("reported").alias("year_month"))
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in figures.items()))
+        .dropna()
+    )

@@ -25,10 +25,11 @@ def observations(history: DataFrame) -> DataFrame:
 
     ``time_slice`` cuts the series of a code that is too large for one task into pieces, and is otherwise null.
     """
-    return (
-        history.groupBy("sku_id", "created")
-        .agg(F.max_by("historical_price", "id").alias("price"), F.max_by("historical_ratings", "id").alias("ratings"))
-        .withColumn("time_slice", time_slice("created", may_be_large(history, ["sku_id"])))
+    return history.groupBy("sku_id", "created").agg(
+        F.max_by("historical_price", "id").alias("price"),
+        F.max_by("historical_ratings", "id").alias("ratings"),
+        # As an aggregate, filters on it stay above the shuffle, which the branches of a plan can then share.
+        F.max(time_slice("created", may_be_large(history, ["sku_id"]))).alias("time_slice"),
     )
 
 

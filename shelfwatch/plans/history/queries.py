@@ -46,6 +46,16 @@ def promotion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.promotions(Store(spark, data_dir).read("sku_history"))
 
 
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, whether products gain reviews faster while their price is reduced."""
+    return demand.lift_by_keyword(*Store(spark, data_dir).read_all("skus", "sku_history"))
+
+
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's monthly change in estimated revenue, explained by prices, reviews, entries and exits."""
+    return demand.revenue_bridge(*Store(spark, data_dir).read_all("skus", "sku_history"))
+
+
 def monthly_review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly demand per product, estimated from the growth of its review count."""
     return demand.review_growth(Store(spark, data_dir).read("sku_history"))

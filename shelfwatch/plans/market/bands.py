@@ -10,16 +10,17 @@ BANDS = 4
 _PRICE_RANGE = "concat_ws(' - ', min(price), max(price)) AS price_range"
 
 
-def listing_bands(listings: DataFrame) -> DataFrame:
+def listing_bands(listings: DataFrame, records: DataFrame | None = None) -> DataFrame:
     """Each listing with its price ``quartile`` among the same-named listings of its run.
 
     A quartile's price range and size are taken over the whole input. Its average is taken over all
-    quartiles with the same range.
+    quartiles with the same range. Given the text ``records`` behind the listings, those are converted only once.
     """
     group = ["product", "created"]
     order = ["price", "sku_id"]
     order += [name for name in listings.columns if name not in group + order]
-    tiled = with_tile_of_small_groups(listings, group, order, BANDS, "quartile")
+    census = None if records is None else records.select("product", "create_time")
+    tiled = with_tile_of_small_groups(listings, group, order, BANDS, "quartile", census)
 
     same_range = Window.partitionBy("price_range")
     average = F.sum("price_sum").over(same_range) / F.sum("total_products_in_range").over(same_range)

@@ -7,6 +7,9 @@ from shelfwatch.functions.listing_text import pack_size, star_value
 from shelfwatch.operators.groups import latest, lookup
 from shelfwatch.plans.catalog.current import current_prices, current_ratings, with_brand_name
 
+# A price without cents is stored a hundred times too small. Half way there, two prices are taken to differ in unit.
+MAX_PLAUSIBLE_PRICE_FACTOR = 10
+
 
 def brand_ratings(brands: DataFrame, skus: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per brand, the mean stars of its products with reviews and readable stars, plain and weighted by reviews."""
@@ -38,7 +41,9 @@ def prices_per_unit(skus: DataFrame, prices: DataFrame) -> DataFrame:
 def pack_changes(listings: DataFrame, skus: DataFrame, prices: DataFrame) -> DataFrame:
     """The priced products whose latest listing holds another amount of the same unit than the stored row.
 
-    A pack that shrinks at the same price is a price rise that the price history doesn't show.
+    A pack that shrinks at the same price is a price rise that the price history doesn't show. Only a listing
+    that is newer than the stored row counts. ``price_units_differ`` flags a change in the unit price so large that one
+    price must be in euros and the other in cents; no change is stated then.
     """
     listed = latest(listings, ["sku_id"], "created", "price", "base_size").select(
         "sku_id", F.expr("created AS listed_at"), F.expr("price AS listed_price"), pack_size("base_size").alias("new")
@@ -48,7 +53,9 @@ def pack_changes(listings: DataFrame, skus: DataFrame, prices: DataFrame) -> Dat
         lookup(stored, listed, ["sku_id"], spread_by=["id"], how="inner")
         .withColumn("growth", F.expr("new.quantity / old.quantity"))
         # Two ways of writing one amount can differ in the last bits.
-        .where("new.base_unit = old.base_unit AND abs(growth - 1) > 1e-9")
+        .where("listed_at > created AND new.base_unit = old.base_unit AND abs(growth - 1) > 1e-9")
+        .withColumn("factor", F.expr("try_divide(listed_price, price) / growth"))
+        .withColumn("price_units_differ", F.expr(f"(abs(ln(factor)) > ln({MAX_PLAUSIBLE_PRICE_FACTOR})) IS TRUE"))
         .selectExpr(
             *("id", "sku_id", "product", "listed_at", "old.base_unit"),
             "old.quantity AS stored_quantity",
@@ -56,6 +63,7 @@ def pack_changes(listings: DataFrame, skus: DataFrame, prices: DataFrame) -> Dat
             "price AS stored_price",
             "listed_price",
             "(growth - 1) * 100 AS quantity_change_percent",
-            "(try_divide(listed_price, price) / growth - 1) * 100 AS unit_price_change_percent",
+            "if(price_units_differ, NULL, (factor - 1) * 100) AS unit_price_change_percent",
+            "price_units_differ",
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwatch.defaults import LOAD_TIME
 from shelfwatch.plans.catalog.load import CatalogLoad, load_batch
 from shelfwatch.plans.intake.listings import to_listings
-from shelfwatch.plans.market import bands, comparisons, listing_stats, rivals, shares, tiers
+from shelfwatch.plans.market import availability, bands, comparisons, listing_stats, rivals, shares, tiers
 from shelfwatch.sources.store import Store
 
 
@@ -56,7 +56,8 @@ def monthly_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price quartile among same-named products of its run, with the band's figures."""
-    return bands.listing_bands(to_listings(Store(spark, data_dir).read("raw_listings")))
+    records = Store(spark, data_dir).read("raw_listings")
+    return bands.listing_bands(to_listings(records), records)
 
 
 def keyword_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,11 @@ def pack_size_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.pack_changes(to_listings(records), skus, prices)
 
 
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which a product was missing although its shelf was scraped, and the price it came back at."""
+    return availability.stockouts(to_listings(Store(spark, data_dir).read("raw_listings")))
+
+
 def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far search words return the same products."""
     return listing_stats.keyword_overlaps(to_listings(Store(spark, data_dir).read("raw_listings")))

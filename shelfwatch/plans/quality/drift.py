@@ -26,23 +26,27 @@ def price_drift(prices: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def reduction_claims(struck: DataFrame, history: DataFrame) -> DataFrame:
+def reduction_claims(struck: DataFrame, history: DataFrame, run_times: DataFrame) -> DataFrame:
     """Each distinct advertised reduction from ``old_price`` to ``price``, with a ``verdict`` from the history.
 
-    It is ``unknown`` for a code without history, ``no_reduction`` if the price isn't below the last one in the
-    history, ``overstated`` if the old price is above that, and otherwise ``real``.
+    ``history_price`` is the code's last price strictly before the claim was first shown. History from the
+    ``run_times`` of the pages under review is no evidence, so loading those pages changes no verdict. The verdict is
+    ``unknown`` without such a price, ``no_reduction`` if the price isn't below it, ``overstated`` if the old price is
+    above it, and otherwise ``real``.
     """
+    own_runs = materialize(run_times.toDF("created").distinct())
+    history = lookup(history, own_runs, ["created"], spread_by=["id"], how="left_anti")
     claims = struck.groupBy("sku_id", "price", "old_price").agg(
         F.count("*").alias("cards"), F.min("run_time").alias("first_shown")
     )
-    last = latest(history, ["sku_id"], "created", "id", F.expr("historical_price AS history_price"))
     verdict = """
         CASE WHEN history_price IS NULL THEN 'unknown'
              WHEN price >= history_price THEN 'no_reduction'
              WHEN old_price > history_price THEN 'overstated'
              ELSE 'real'
         END AS verdict"""
-    compared = lookup(claims, last, ["sku_id"], spread_by=["price", "old_price"])
+    moments = materialize(claims.withColumn("created", F.expr("first_shown - INTERVAL 1 MICROSECOND")))
+    compared = with_price_as_of(moments, history).withColumnRenamed("previous_price", "history_price")
     return compared.selectExpr(*claims.columns, "history_price", verdict)
 
 
@@ -72,32 +76,31 @@ def attribute_drift(listings: DataFrame, skus: DataFrame) -> DataFrame:
 
 
 def price_jumps(listings: DataFrame, history: DataFrame, factor: int = 2) -> DataFrame:
-    """The listed prices that are ``factor`` times above or below what the history showed at their time.
-
-    This as-of join pairs no rows: both sides share one timeline per code, along which the last stored
-    price is carried. All history up to the earliest listing first shrinks to one row per code.
-    """
-    offers = materialize(listings.select("sku_id", "created", "price").distinct())
-    moment = F.greatest("created", offers.select(F.min("created")).scalar())
-    known = latest(history.withColumn("moment", moment), ["sku_id", "moment"], "created", "id", "historical_price")
-    timeline = stack([known.selectExpr("sku_id", "moment AS created", "created AS seen", "historical_price"), offers])
-    large = may_be_large(history.select("sku_id").union(offers.select("sku_id")), ["sku_id"])
+    """The listed prices that are ``factor`` times above or below what the history showed at their time."""
     return (
-        with_preceding(
-            timeline,
-            ["sku_id"],
-            # History rows have a null price, so they come before listings of the same moment.
-            ["created", "price"],
-            slice_by=time_slice("created", large),
-            previous_price=last_known(F.col("historical_price")),
-            previous_created=last_known(F.col("seen")),
-        )
+        with_price_as_of(materialize(listings.select("sku_id", "created", "price").distinct()), history)
         .where("previous_price > 0")
         .where(f"price >= {factor}L * previous_price OR {factor}L * price <= previous_price")
-        .selectExpr(*offers.columns, "previous_price", "previous_created", "price / previous_price AS ratio")
+        .withColumn("ratio", F.expr("price / previous_price"))
     )
 
 
+def with_price_as_of(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``previous_price`` and ``previous_created``, of the code's last history row at or before ``created``.
+
+    This as-of join pairs no rows: both sides share one timeline per code, along which the last stored
+    price is carried. All history up to the earliest of ``rows`` first shrinks to one row per code.
+    """
+    moment = F.greatest("created", rows.select(F.min("created")).scalar())
+    known = latest(history.withColumn("moment", moment), ["sku_id", "moment"], "created", "id", "historical_price")
+    known = known.selectExpr("sku_id", "moment AS created", "created AS seen", "historical_price")
+    timeline = stack([known, rows]).withColumn("asks", F.isnull("seen"))
+    large = may_be_large(history.select("sku_id").union(rows.select("sku_id")), ["sku_id"])
+    carried = {"previous_price": last_known(F.col("historical_price")), "previous_created": last_known(F.col("seen"))}
+    walked = with_preceding(timeline, ["sku_id"], ["created", "asks"], time_slice("created", large), **carried)
+    return walked.where("asks").select(*rows.columns, *carried)
+
+
 def outliers(history: DataFrame, factor: int = 3, min_rows: int = 5) -> DataFrame:
     """The history rows whose price is more than ``factor`` times above or below their code's median.
 

@@ -79,9 +79,9 @@ def incoming_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advertised_reductions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the struck-out old prices on pages that aren't loaded yet against the last price in the history."""
+    """Check the struck-out old prices on saved pages against the last price in the history before them."""
     pages, history = Store(spark, data_dir).read_all("result_pages", "sku_history")
-    return drift.reduction_claims(struck_prices(pages), history)
+    return drift.reduction_claims(struck_prices(pages), history, pages.select("run_time"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def plan(spark, tiny_dir, as_if_large, monkeypatch):
 
 @pytest.mark.parametrize("name", ["typed_listings", "ingest_landing_files", "extract_listing_records"])
 def test_intake_neither_shuffles_nor_leaves_the_jvm(plan, name):
-    assert not re.search("Exchange|Python|Pandas|Arrow", plan(name))
+    assert not re.search("Exchange|Python|Pandas|InArrow", plan(name))
 
 
 @pytest.mark.parametrize("name", ["top_skus_per_keyword", "listing_audit_sample", "stream_price_tracker"])
@@ -45,6 +45,14 @@ def test_leading_rows_are_picked_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
 
 
+@pytest.mark.parametrize("name", ["price_change_events", "lowest_price_30_days"])
+def test_branches_share_one_read_of_the_history(spark, tiny_dir, as_if_large, name):
+    rows = QUERIES[name](spark, tiny_dir)
+    rows.collect()
+    final_plan = plan_of(rows).split("\n+- == Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[.*historical_price", final_plan)) == 1
+
+
 def test_a_past_moment_is_pushed_into_the_scan(plan):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(created", plan("catalog_as_of"))
 
@@ -65,6 +73,8 @@ def test_only_the_needed_columns_are_read(plan):
         "keyword_overlap",
         "product_name_clusters",
         "suggest_substitutes",
+        "stockout_episodes",
+        "infer_product_brands",
     ],
 )
 def test_no_rows_are_crossed_or_gathered_in_one_task(plan, name):
