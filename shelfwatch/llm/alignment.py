@@ -7,20 +7,26 @@ rows near the diagonal are kept, since a cheap alignment can't stray far from it
 
 from collections.abc import Hashable, Sequence
 
+import numpy as np
+
 # How many columns are computed before the window of rows moves down.
 _STRIPE = 256
 _NARROW_MARGIN = 32
 
 
-def within_distance(first: Sequence[Hashable], second: Sequence[Hashable], limit: int) -> bool:
+def within_distance(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other."""
     shorter, longer = sorted((first, second), key=len)
     margin = (limit - len(longer) + len(shorter)) // 2
     if margin < 0:
         return False
-    # Most near copies align well enough in a narrow band, whose cost grows only with their length.
-    margins = sorted({min(margin, _NARROW_MARGIN), margin})
-    return any(banded_distance(longer, shorter, tried) <= limit for tried in margins)
+    # What both begin with costs nothing, and no more does what they begin with when reversed.
+    for _ in range(2):
+        common = np.flatnonzero(shorter != longer[: len(shorter)]).min(initial=len(shorter))
+        shorter, longer = shorter[common:][::-1], longer[common:][::-1]
+    # Most long near copies align well enough in a narrow band, whose cost grows only with their length.
+    margins = [_NARROW_MARGIN, margin] if 2 * margin > _STRIPE else [margin]
+    return any(banded_distance(longer.tolist(), shorter.tolist(), tried) <= limit for tried in margins)
 
 
 def banded_distance(longer: Sequence[Hashable], shorter: Sequence[Hashable], margin: int) -> int:

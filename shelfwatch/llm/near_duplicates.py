@@ -5,9 +5,10 @@ lowest id form a cell, so that a text is sent to few places. Cells are verified
 candidate pairs are ever shuffled, and no bucket is capped: the classes don't depend on the size of the tiles.
 
 A cell too large for one tile takes two rounds. In the first, each text goes to two random tiles, which joins up a
-large family of near copies at linear cost. In the second, the texts outside the cell's largest class meet all
-others, block by block. That round's cost grows with the square of the number of blocks if a passage makes up much of
-very many otherwise unrelated texts; strip such boilerplate beforehand, or raise ``kmers_per_sketch``.
+large family of near copies at linear cost. If several classes remain, their texts are bucketed anew by triples of
+rare words, which loses no link but parts the texts that merely share a passage. In the new cells, the texts outside
+the largest class meet all others, block by block. Only that last step is quadratic, and only in texts that come
+close to the threshold without reaching it.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.order_minhash import OrderMinHash, Tile
+from shelfwatch.llm.order_minhash import OrderMinHash, Tile, labelled_words
 from shelfwatch.llm.words import NOT_SPACE, bounded_batches
 from shelfwatch.operators.components import with_component
 from shelfwatch.operators.groups import lookup
@@ -26,6 +27,7 @@ from shelfwatch.sources.scratch import materialize
 
 BLOCK_WORDS = 1_000_000
 _SKETCH_BYTES = 1 << 19
+_FREQUENCY_SLOTS = 1 << 18
 
 
 def duplicate_classes(
@@ -41,18 +43,19 @@ def duplicate_classes(
     rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), text.alias("text")).where("id IS NOT NULL")
     rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
 
-    texts = materialize(_sketched_texts(rows, method))
-    candidates = materialize(rows.join(_with_cells(texts), ["id", "digest"]).dropDuplicates(["id", "digest"]))
-    members = candidates.select("id", "digest", "weight", "sketches", "text", F.explode("cells").alias("cell"))
-    blocks = members.groupBy("cell").agg(F.ceil(F.sum("weight") / block_words).alias("blocks"))
+    texts = materialize(_sketched_texts(rows, method)).withColumn("class_id", F.col("id"))
+    nodes = texts.select("id", "digest")
+    placed = _with_cells(texts, texts.select("id", "class_id", F.explode("sketches").alias("sketch")), "sketch")
+    candidates = materialize(rows.join(placed, nodes.columns).dropDuplicates(nodes.columns))
+    blocks = _members(candidates).groupBy("cell").agg(F.ceil(F.sum("weight") / block_words).alias("blocks"))
     large_cells = materialize(blocks.where("blocks > 1"))
 
-    links = _verified_links(_in_random_tiles(members, large_cells), method)
-    classes = with_component(texts.select("id", "digest"), links, "class_id", links.count())
-    if not large_cells.isEmpty():
-        unfinished = lookup(members, large_cells, ["cell"], ["digest"], "inner").join(classes, ["id", "digest"])
-        links = links.union(_verified_links(_in_remaining_tiles(materialize(unfinished), block_words), method))
-        classes = with_component(texts.select("id", "digest"), links, "class_id", links.count())
+    links = _verified_links(_in_random_tiles(_members(candidates), large_cells), method)
+    classes = with_component(nodes, links, "class_id", links.count())
+    if not large_cells.isEmpty() and not (crowded := _unfinished_texts(candidates, large_cells, classes)).isEmpty():
+        placed = materialize(_with_cells(crowded, _signatures(crowded, method), "signature"))
+        links = links.union(_verified_links(_in_remaining_tiles(_members(placed), block_words), method))
+        classes = with_component(nodes, links, "class_id", links.count())
 
     copies = materialize(rows.select(F.col("id").alias("doc_id"), "digest"))
     classified = lookup(copies, classes.drop("id"), ["digest"], spread_by=["doc_id"])
@@ -84,14 +87,48 @@ def _sketched_texts(rows: DataFrame, method: OrderMinHash) -> DataFrame:
     return sketched.groupBy("digest").agg(*(F.min(name).alias(name) for name in ("id", "weight", "sketches")))
 
 
-def _with_cells(texts: DataFrame) -> DataFrame:
-    """The texts that share a sketch with another, each with its ``cells``: at most one for every sketch."""
-    entries = texts.select("id", F.explode("sketches").alias("sketch"))
-    buckets = entries.groupBy("sketch").agg(F.min("id").alias("cell"), F.count("*").alias("size"))
-    shared = lookup(entries, buckets.where("size > 1").drop("size"), ["sketch"], spread_by=["id"], how="inner")
+def _with_cells(texts: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """The texts whose ``entries`` share a ``key`` with another class, with their ``cells``: one per entry at most."""
+    buckets = entries.groupBy(key).agg(F.min("class_id").alias("cell"), F.max("class_id").alias("last"))
+    shared = lookup(entries, buckets.where("cell != last").drop("last"), [key], spread_by=["id"], how="inner")
     return texts.join(shared.groupBy("id").agg(F.collect_set("cell").alias("cells")), "id")
 
 
+def _members(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("cell", F.explode("cells")).drop("cells")
+
+
+def _unfinished_texts(candidates: DataFrame, large_cells: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of the large cells that still hold several classes, each once and with its class so far."""
+    members = _members(candidates.select("id", "digest", "cells"))
+    members = materialize(lookup(members, large_cells, ["cell"], ["digest"], "inner").join(classes, ["id", "digest"]))
+    mixed = members.groupBy("cell").agg(F.expr("min(class_id) != max(class_id) AS mixed")).where("mixed")
+    wanted = lookup(members, mixed, ["cell"], ["digest"], "inner").select(*classes.columns).distinct()
+    return use_all_cores(materialize(candidates.drop("class_id", "cells").join(wanted, ["id", "digest"])))
+
+
+def _signatures(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+    """A row for each ``signature`` of each text. Words are counted in a table of fixed size, by their hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_FREQUENCY_SLOTS, np.int64)
+        for batch in bounded_batches(batches, "text", _SKETCH_BYTES):
+            np.add.at(counts, labelled_words(batch["text"])[0] % np.uint64(_FREQUENCY_SLOTS), 1)
+        yield pa.record_batch({"slot": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text", _SKETCH_BYTES):
+            signatures, owners = method.signatures(batch["text"], frequencies)
+            yield batch.select(["id", "class_id"]).take(owners).append_column("signature", pa.array(signatures))
+
+    per_task = texts.select("text").mapInArrow(count, "slot bigint, count bigint")
+    totals = per_task.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
+    frequencies = np.zeros(_FREQUENCY_SLOTS, np.int64)
+    frequencies[totals["slot"].to_numpy()] = totals["count"].to_numpy()
+    signed = texts.select("id", "class_id", "text").mapInArrow(sign, "id bigint, class_id bigint, signature bigint")
+    return materialize(signed)
+
+
 def _block(count: Column, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("digest", F.lit(draw)), count)
 

@@ -20,12 +20,15 @@ from shelfwatch.llm.words import (
     hash_runs,
     hash_words,
     occurrence_numbers,
+    owners_of,
     ranges,
     scramble,
     split_words,
 )
 
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
+_EDITS_PER_CLASS = 4
+_PADDING = 2
 
 
 @dataclass(frozen=True)
@@ -44,8 +47,8 @@ class OrderMinHash:
     sketches: int = 32
 
     def __post_init__(self):
-        if not 0 < self.similarity <= 1 or min(self.kmer_words, self.kmers_per_sketch, self.sketches) < 1:
-            raise ValueError("The similarity must be above 0 and at most 1, and the counts at least 1.")
+        if not 0.5 <= self.similarity <= 1 or min(self.kmer_words, self.kmers_per_sketch, self.sketches) < 1:
+            raise ValueError("The similarity must be from 0.5 to 1, and the counts at least 1.")
 
     def sketch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of words, and a row with a hash of each of its sketches."""
@@ -67,9 +70,46 @@ class OrderMinHash:
             columns.append(sketch)
         return np.diff(word_bounds), np.stack(columns, axis=1).view(np.int64)
 
-    def allowed_edits(self, length: int) -> int:
-        """The greatest edit distance at which the longer of two linked texts may have ``length`` words."""
-        return int(length * (1 - self.similarity) + 1e-6)
+    def allowed_edits(self, lengths: np.ndarray) -> np.ndarray:
+        """The greatest edit distance of two linked texts, for each length that the longer one may have."""
+        return (lengths * (1 - self.similarity) + 1e-6).astype(np.int64)
+
+    def signatures(self, texts: pa.Array, frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of triples of rare words, of which any two similar texts share one, and the text that each is of.
+
+        With the words ordered by their hashed ``frequencies``, the first ``2 * classes + 1`` that two similar texts
+        share lie within that many, plus the words that the other lacks, of either; and three of those hash to the
+        same class (Wang et al., "Local Similarity Search for Unstructured Text", 2016).
+        """
+        tokens, bounds = labelled_words(texts)
+        tokens = tokens[np.lexsort((tokens, frequencies[tokens % np.uint64(len(frequencies))], owners_of(bounds)))]
+        signed, classes, unshared = self._class_counts(np.diff(bounds) - _PADDING)
+        counts = np.minimum(unshared + 2 * classes + 1, np.diff(bounds)[signed])
+
+        rare = tokens[ranges(bounds[signed], counts)]
+        groups = np.repeat(bounds_of(classes)[:-1], counts) + rare.view(np.int64) % np.repeat(classes, counts)
+        order = np.argsort(groups, kind="stable")
+        rare, firsts = rare[order], np.searchsorted(groups[order], groups[order])
+        places, hashes = np.arange(len(rare)), rare
+        for _ in range(2):
+            earlier = places - firsts[places]
+            places = ranges(firsts[places], earlier)
+            hashes = np.repeat(hashes, earlier) + rare[places]
+        return hashes.view(np.int64), np.repeat(signed, counts)[places]
+
+    def _class_counts(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which text to sign with how many classes, and how many of its words a partner may then lack.
+
+        The number is a power of two that follows the longer text of a pair. So a text is signed a second time if a
+        partner can be long enough for the next power; such a partner must have nearly all of its words.
+        """
+        edits = self.allowed_edits(lengths)
+        classes = 1 << np.log2(np.maximum(edits // _EDITS_PER_CLASS, 1)).astype(np.int64)
+        next_edits = 2 * classes * _EDITS_PER_CLASS
+        again = np.flatnonzero(self.allowed_edits(lengths / self.similarity) >= next_edits)
+        least_shared = (next_edits[again] * self.similarity / (1 - self.similarity)).astype(np.int64)
+        signed = np.append(np.arange(len(lengths)), again)
+        return signed, np.append(classes, 2 * classes[again]), np.append(edits, lengths[again] - least_shared)
 
     def _labelled_kmers(self, hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A text that is shorter than a k-mer is padded, and so has exactly one."""
@@ -81,6 +121,14 @@ class OrderMinHash:
         return scramble(kmers + occurrence_numbers(kmers, bounds)), bounds
 
 
+def labelled_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word with its occurrence number, and the texts' bounds. Padding makes even one word a triple."""
+    words, bounds = split_words(texts, NOT_SPACE)
+    hashes = np.insert(hash_words(words), np.repeat(bounds[1:], _PADDING), 0)
+    bounds = bounds_of(np.diff(bounds) + _PADDING)
+    return scramble(hashes + occurrence_numbers(hashes, bounds)), bounds
+
+
 class Tile:
     """Texts with their ``sketches`` and the ``class_id`` that each is known to belong to so far."""
 
@@ -92,7 +140,7 @@ class Tile:
         _, tokens, counts = np.unique(labelled, return_inverse=True, return_counts=True)
         rarest_first = np.argsort(np.argsort(counts, kind="stable"))
 
-        self._method = method
+        self._limits = method.allowed_edits(np.diff(bounds)).tolist()
         self._words = np.split(codes, bounds[1:-1])
         self._tokens = [np.sort(own) for own in np.split(rarest_first[tokens], bounds[1:-1])]
         self._lone_tokens = np.count_nonzero(counts == 1)
@@ -110,7 +158,7 @@ class Tile:
         """
         holders = defaultdict(lambda: defaultdict(list))
         for text, tokens in enumerate(self._tokens):
-            rarest = tokens[: self._method.allowed_edits(len(tokens)) + 1]
+            rarest = tokens[: self._limits[text] + 1]
             met = [holders[token] for token in rarest[rarest >= self._lone_tokens].tolist()]
             self._last_holder[tokens] = text
             own_class, sketches, tried = self._current(self._class_ids[text]), set(self._sketches[text]), set()
@@ -137,8 +185,6 @@ class Tile:
 
     def _aligns(self, text: int, earlier: int) -> bool:
         length = max(len(self._words[text]), len(self._words[earlier]))
-        limit = self._method.allowed_edits(length)
+        limit = max(self._limits[text], self._limits[earlier])
         shared_words = np.count_nonzero(self._last_holder[self._tokens[earlier]] == text)
-        if shared_words < length - limit:
-            return False
-        return within_distance(self._words[text].tolist(), self._words[earlier].tolist(), limit)
+        return shared_words >= length - limit and within_distance(self._words[text], self._words[earlier], limit)

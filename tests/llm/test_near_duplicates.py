@@ -7,10 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwatch.llm import order_minhash
 from shelfwatch.llm.alignment import within_distance
 from shelfwatch.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from shelfwatch.llm.order_minhash import OrderMinHash, Tile
+from shelfwatch.llm.order_minhash import OrderMinHash, Tile, labelled_words
 from tests.brute_force import components
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_words, random_words
@@ -41,9 +40,9 @@ def test_the_band_decides_like_the_full_table():
         first = random_words(rng, rng.choice([1, 2, 20, 300, 700]), vocabulary=rng.choice([2, 50]))
         shift = rng.choice([0, 0, 3, 90])
         second = edited(rng, first[shift:] + first[: rng.choice([0, shift])], rng.choice([0, 1, 10, 80])) or ["x"]
-        distance = edit_distance(first, second)
+        distance, first, second = edit_distance(first, second), np.array(first), np.array(second)
         assert within_distance(first, second, distance) and not within_distance(first, second, distance - 1)
-    assert within_distance([], "ab", 2) and within_distance([], [], 0)
+    assert within_distance(np.arange(0), np.arange(2), 2) and within_distance(np.arange(0), np.arange(0), 0)
 
 
 def test_sketches_see_order_and_repeats_but_not_the_rest_of_the_batch():
@@ -55,6 +54,32 @@ def test_sketches_see_order_and_repeats_but_not_the_rest_of_the_batch():
     assert (sketches_of([["x"], [], first * 10])[2] == often).all()
 
 
+def signature_sets(method, word_lists):
+    texts = pa.array(map(" ".join, word_lists))
+    frequencies = np.bincount((labelled_words(texts)[0] % np.uint64(1 << 16)).astype(int), minlength=1 << 16)
+    signatures, owners = method.signatures(texts, frequencies)
+    return [set(signatures[owners == number].tolist()) for number in range(len(texts))]
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 1.0])
+def test_texts_at_the_threshold_always_share_a_signature(similarity):
+    rng, method, texts = random.Random(21), OrderMinHash(similarity), []
+    for length in [*range(1, 130), 159, 160, 161, 320, 700]:
+        words, edits = random_words(rng, length, rng.choice([3, 10**6])), int(method.allowed_edits(np.array(length)))
+        changed = set(rng.sample(range(length), edits))
+        texts += [words, [word for place, word in enumerate(words) if place not in changed]]
+        texts += [words[::-1], [f"{length}.{n}" if n in changed else word for n, word in enumerate(words[::-1])]]
+    sets = signature_sets(method, texts)
+    assert all(first & second for first, second in zip(sets[::2], sets[1::2], strict=True))
+
+
+def test_texts_that_only_share_a_passage_share_no_signature():
+    rng = random.Random(22)
+    passage = random_words(rng, 70)
+    sets = signature_sets(METHOD, [passage + random_words(rng, 30) for _ in range(1_000)])
+    assert sum(map(len, sets)) == len(set().union(*sets))
+
+
 @pytest.mark.parametrize("block_words", [1_000_000, 500])
 def test_no_link_is_lost_in_chains_families_or_crowded_buckets(spark, as_if_large, block_words):
     rng = random.Random(7)
@@ -81,7 +106,7 @@ def test_families_and_shared_passages_cost_few_comparisons(monkeypatch):
     texts = [edited(rng, original, 3) for _ in range(1_000)] + [passage + random_words(rng, 30) for _ in range(1_000)]
     columns = {"class_id": range(2_000), "sketches": sketches_of(texts).tolist(), "text": list(map(" ".join, texts))}
     aligns = Tile._aligns
-    monkeypatch.setattr(order_minhash.Tile, "_aligns", lambda *pair: comparisons.append(pair) or aligns(*pair))
+    monkeypatch.setattr(Tile, "_aligns", lambda *pair: comparisons.append(pair) or aligns(*pair))
     assert len(list(Tile(pa.table(columns), METHOD).links())) == 999
     assert len(comparisons) < 1_500
 
