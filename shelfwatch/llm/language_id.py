@@ -5,35 +5,34 @@ its parameters, so it travels with the job, and every whole text is classified w
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.llm.subword_classifier import LanguageModel, Training, fit
 from shelfwatch.llm.words import bounded_batches
+from shelfwatch.operators.groups import with_group_values
+from shelfwatch.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _PREDICTION = "lang string, score double, accepted boolean"
 _BATCH_BYTES = 4 << 20
-_LANES = 1_024
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang`` alone, of at most ``max_examples`` rows with ``max_bytes`` of text in all.
 
-    The languages take turns in the sample, so rare ones are in it too, and a hash of the text picks each one's
-    rows, so reruns agree. Repeated rows count once. Rows with a null language or without a letter are passed over.
-    Without any other rows the model knows no language.
+    All languages get about the same room in the sample, so rare ones are in it too, and a hash of the text picks
+    the rows, so reruns agree. Repeated rows count once. Rows with a null language or without a letter are passed
+    over. Without any other rows the model knows no language.
     """
     rows = labelled.select("lang", "text", F.xxhash64("text", "lang", F.lit(training.seed)).alias("draw"))
     usable = F.col("lang").isNotNull() & F.col("text").rlike(_LETTER) & (F.octet_length("text") <= training.max_bytes)
     candidates = rows.where(usable).select("lang", "draw", F.octet_length("text").alias("size")).distinct()
-    # Ranking within lanes first keeps the commonest language from gathering in one task.
-    for lanes in (_LANES, 1):
-        lane = Window.partitionBy("lang", F.pmod("draw", F.lit(lanes))).orderBy("draw")
-        candidates = candidates.withColumn("turn", F.row_number().over(lane)).where(f"turn <= {training.max_examples}")
-    drawn = candidates.orderBy("turn", "draw").take(training.max_examples)
+    # A draw's distance from the lowest possible one, times its language's rows, follows its rank in the language.
+    counted = with_group_values(materialize(candidates), ["lang"], spread_by=["draw"], peers=F.count("*"))
+    drawn = counted.orderBy((F.col("draw") + 2.0**63) * F.col("peers"), "draw").take(training.max_examples)
 
     chosen, room = [], training.max_bytes
     for row in drawn:
