@@ -79,7 +79,8 @@ class Mixer:
         while True:
             capped = weight * level > cap
             left = F.sum("source_size") * total_share - F.sum(F.when(capped, cap).otherwise(0.0))
-            count, next_level = sources.agg(F.count_if(capped), F.try_divide(left, F.sum(F.when(~capped, weight)))).first()
+            per_weight = F.try_divide(left, F.sum(F.when(~capped, weight)))
+            count, next_level = sources.agg(F.count_if(capped), per_weight).first()
             if count == capped_count or next_level is None:
                 return sources.withColumn("target", F.least(weight * level, cap)).drop("weight")
             level, capped_count = max(level, next_level), count

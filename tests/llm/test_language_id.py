@@ -1,6 +1,7 @@
 """Language identification on held-out texts. The languages of the small tests are made up."""
 
 import random
+from itertools import compress
 from statistics import mean
 
 import pyarrow as pa
@@ -30,7 +31,8 @@ def predictions(spark, model, rows):
 def model(spark):
     rng = random.Random(17)
     rows = [(lang, prose(rng, lang, rng.randint(1, 60))) for lang in ["aa"] * 900 + ["bb", "cc"] * 200]
-    return train_language_model(table(spark, LABELLED, [*rows, (None, "ka"), ("dd", None), ("dd", "12")]), Training(600))
+    rows += [(None, "ka"), ("dd", None), ("dd", "12")]
+    return train_language_model(table(spark, LABELLED, rows), Training(max_examples=600))
 
 
 def test_scores_are_calibrated_and_rejection_raises_the_precision(spark, model):
@@ -40,7 +42,7 @@ def test_scores_are_calibrated_and_rejection_raises_the_precision(spark, model):
     right = [prediction.lang == lang for (lang, _), prediction in zip(rows, found, strict=True)]
     assert mean(right) > 0.85
     assert mean(prediction.score for prediction in found) == pytest.approx(mean(right), abs=0.06)
-    assert mean(is_right for is_right, prediction in zip(right, found, strict=True) if prediction.accepted) > mean(right)
+    assert mean(compress(right, (prediction.accepted for prediction in found))) > mean(right)
 
 
 def test_whole_texts_count_and_unfamiliar_ones_are_rejected(spark, model):
@@ -76,6 +78,6 @@ def test_one_labelled_row_or_none(spark):
 
 def test_a_word_has_its_runs_of_one_to_four_bytes():
     buckets, bounds = subword_buckets(pa.array(["a", "aba"]), hash_bits=24)
-    runs = [word[n : n + size] for word in (" a ", " aba ") for size in range(1, 5) for n in range(len(word) - size + 1)]
+    runs = [word[at : at + n] for word in (" a ", " aba ") for n in range(1, 5) for at in range(len(word) - n + 1)]
     assert bounds.tolist() == [0, 6, 20]
     assert len(set(runs)) == len(set(buckets)) == len(set(zip(runs, buckets, strict=True)))

@@ -16,7 +16,7 @@ from shelfwatch.llm.queries import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words
 
-SCORES = {b" ": -2.0, b"a": -1.0, b"b": -1.5, b" a": -1.2, b"ab": -2.0, b"bab": -3.0, b" abab": -4.0, "é".encode(): -9.0}
+SCORES = {b" ": -2, b"a": -1, b"b": -1.5, b" a": -1.2, b"ab": -2, b"bab": -3, b" abab": -4, "é".encode(): -9}
 PIECES = list(dict.fromkeys([*(bytes([byte]) for byte in range(256)), *SCORES]))
 MODEL = PieceModel.from_scores(SCORES)
 

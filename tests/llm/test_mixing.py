@@ -54,7 +54,8 @@ def test_odd_rows_are_measured_and_mixed_with_all_their_columns(spark):
     mixer = Mixer(docs)
     plan = mixer.plan(mixer.repeating_weights((1,)), total_share=1.8, max_repeats=2)
     decisions = mixer.decisions(plan).collect()
-    assert_same_rows([(row.doc_id, row.size) for row in decisions], [(n, len(plain_words(text))) for n, _, text in rows])
+    sizes = [(doc_id, len(plain_words(text))) for doc_id, _, text in rows]
+    assert_same_rows([(row.doc_id, row.size) for row in decisions], sizes)
     assert [row.copies for row in decisions if row.source is None] == [2, 2]
     assert sum({row.source: row.target for row in decisions}.values()) == pytest.approx(1.8 * 200_010)
 

@@ -20,7 +20,8 @@ def test_each_stage_removes_what_it_should(spark, tiny_dir):
     sample = read_table(spark, tiny_dir, "documents")
     words = max(sample.collect(), key=lambda row: len(row.text)).text.split()[::-1]
     item = read_table(spark, tiny_dir, "benchmark").first().text
-    texts = [None, "", "1 2 3", "你好 世界", *map(" ".join, [words[:300], words[:300], words[3:300], [*words[300:600], item]])]
+    texts = [None, "", "1 2 3", "你好 世界"]
+    texts += map(" ".join, [words[:300], words[:300], words[3:300], [*words[300:600], item]])
     planted = spark.createDataFrame([(n, text, None, None, None) for n, text in enumerate(texts, 9_000)], sample.schema)
 
     docs, kept = sample.union(planted).withColumn("row", F.lit("extra")), {}

@@ -87,4 +87,5 @@ def test_scores_are_personalised_page_rank(spark, as_if_large):
 
 
 def test_empty_tables_give_no_rows(spark):
-    assert not judge_urls(table(spark, PAGES, []), rule_table(spark, []), table(spark, LINKS, []), None, BRIEF).collect()
+    pages, links = table(spark, PAGES, []), table(spark, LINKS, [])
+    assert not judge_urls(pages, rule_table(spark, []), links, propagation=BRIEF).collect()
