@@ -2,8 +2,13 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables. All but the
 last return the columns of their documents, whatever those are, and an empty table passes through as an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES_FOLDER TOKENS_FOLDER
 """
 
+import argparse
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwatch.llm.decontamination import drop_contaminated
@@ -11,7 +16,8 @@ from shelfwatch.llm.language_id import drop_unidentified, train_language_model
 from shelfwatch.llm.mixing import Mixer
 from shelfwatch.llm.near_duplicates import drop_near_duplicates
 from shelfwatch.llm.queries import export_tokens, read_table, standard_mix
-from shelfwatch.sources.scratch import materialize
+from shelfwatch.session import build_session
+from shelfwatch.sources.scratch import scratch_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,6 +62,21 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, writing and rereading each one's result. The token files go to ``output``."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, export) = STAGES
-    for _, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return export(spark, docs, sf_dir, output)
+    with ExitStack() as tables:
+        for _, stage in filters:
+            # Each stage's table is given up as soon as the next one is written.
+            with tables.pop_all():
+                docs = tables.enter_context(scratch_table(stage(spark, docs, sf_dir)))
+        return export(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    args = parser.parse_args()
+    run(build_session(), args.tables, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
