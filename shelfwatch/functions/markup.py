@@ -48,7 +48,7 @@ def _up_to_value(name: str) -> str:
 
 
 def tidy_markup(html: Column) -> Column:
-    """The page as ``find_all`` needs it: ``browser_form`` with depths on nested tags, as in ``<p/0><p/1></p/1></p/0>``."""
+    """The page as ``find_all`` needs it: ``browser_form`` with depths on nested tags: ``<p/0><p/1></p/1></p/0>``."""
 
     def numbered(page: Column) -> Column:
         return F.aggregate(F.array_distinct(F.regexp_extract_all(page, F.lit(_OPENS_TWICE))), page, _with_depths)
@@ -59,7 +59,7 @@ def tidy_markup(html: Column) -> Column:
 def _with_depths(page: Column, tag: Column) -> Column:
     def rejoin(pieces: Column) -> Column:
         depths = nesting_depths(F.slice(pieces, 1, F.size(pieces) - 1), lambda before: before.endswith("<"))
-        named = F.zip_with(pieces, depths, lambda before, depth: F.concat(before, tag, F.lit("/"), depth.cast("string")))
+        named = F.zip_with(pieces, depths.cast("array<string>"), lambda before, n: F.concat(before, tag, F.lit("/"), n))
         return F.concat_ws("", named, F.element_at(pieces, -1))
 
     return let(F.split(page, F.format_string("%1$s(?<=<%1$s|</%1$s)(?=[ >])", tag)), rejoin)

@@ -64,7 +64,7 @@ def long_signatures(sets: DataFrame) -> DataFrame:
     members = sets.where(f"size(words) >= {_SHORTEST_PARTNER_OF_LONG_SET}").selectExpr(
         "id", "size(words) AS n", "explode(words) AS word"
     )
-    class_counts = f"transform(array(n, n + n DIV 4), size -> shiftleft(1, length(bin(size DIV {_WORDS_PER_CLASS})) - 1))"
+    class_counts = f"transform(array(n, n + n DIV 4), m -> shiftleft(1, length(bin(m DIV {_WORDS_PER_CLASS})) - 1))"
     return materialize(
         with_group_values(members, ["word"], spread_by=["id"], sets=F.count("*"))
         .withColumn("place", F.expr("row_number() OVER (PARTITION BY id ORDER BY sets, word)"))

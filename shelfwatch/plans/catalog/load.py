@@ -14,7 +14,7 @@ from shelfwatch.defaults import SHOP_URL
 from shelfwatch.operators.groups import lookup, stack
 from shelfwatch.operators.hot_keys import is_hot_counted_now
 from shelfwatch.operators.ids import highest_id, with_new_ids
-from shelfwatch.operators.sizes import has_small_input
+from shelfwatch.operators.sizes import has_small_input, is_broadcastable
 from shelfwatch.plans.catalog import changes
 from shelfwatch.plans.catalog.summary import load_summary
 from shelfwatch.plans.intake.admission import admit_pages, admit_records
@@ -66,12 +66,13 @@ class CatalogLoad:
         if "brands" in due:
             self._append("brands", changes.new_brands(self.listings, self._before("brands")), ["brand"])
         if "skus" in due:
-            new = changes.new_skus(self.listings, self._before("skus"), self.store.read("brands"), self._hot_codes)
+            known = self._relevant("skus", before=self.load_id)
+            new = changes.new_skus(self.listings, known, self.store.read("brands"), self._hot_codes)
             self._append("skus", new, ["sku_id"])
 
-        current = {name: self._before(name) for name in due if name in changes.CURRENT_VALUES}
+        current = {name: self._relevant(name, before=self.load_id) for name in due if name in changes.CURRENT_VALUES}
         if current or "sku_history" in due:
-            with scratch_table(changes.listed_codes(self.listings, self.store.read("skus"), **current)) as codes:
+            with scratch_table(changes.listed_codes(self.listings, self._relevant("skus"), **current)) as codes:
                 for name, stored in current.items():
                     self._merge(name, stored, codes)
                 if "sku_history" in due:
@@ -116,6 +117,12 @@ class CatalogLoad:
     def _before(self, name: str) -> DataFrame:
         return self._table(name).read(before=self.load_id)
 
+    def _relevant(self, name: str, before: str | None = None) -> DataFrame:
+        """The table or, for a small batch against a large one, just the listed codes' rows, found without a shuffle."""
+        table, codes = self._table(name), self.listings.select("sku_id")
+        rows = table.read(before)
+        return table.read(before, matching=codes) if not has_small_input(rows) and is_broadcastable(codes) else rows
+
     def _on_disk(self, name: str) -> DataFrame:
         """Like ``_before``, but with the old versions of updated rows too, which saves a join."""
         table = self._table(name)

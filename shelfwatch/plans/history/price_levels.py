@@ -9,21 +9,28 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.times import month_of, week_of, year_month
 from shelfwatch.operators.groups import lookup
-from shelfwatch.plans.history.observations import closing_values, month_before, product_keywords
+from shelfwatch.operators.medians import value_counts, with_ranks
+from shelfwatch.plans.history.observations import closing_values, month_before, product_keywords, with_short_names
+from shelfwatch.sources.scratch import materialize
 
-# A quantile is off by at most this fraction of a keyword's rows.
-_RANK_ERROR = 1 / 1_000
 
+def price_quartiles(skus: DataFrame, history: DataFrame) -> DataFrame:
+    """Per keyword, the number of history rows and the quartiles of their prices.
 
-def estimated_quartiles(skus: DataFrame, history: DataFrame) -> DataFrame:
-    """Per keyword, the number of history rows and the quartiles of their prices, from a mergeable sketch."""
-    quartiles = F.percentile_approx("historical_price", [0.25, 0.5, 0.75], round(1 / _RANK_ERROR))
-    return (
-        lookup(history, product_keywords(skus), ["fk_sku_id"], spread_by=["id"], how="inner")
-        .groupBy("keyword")
-        .agg(F.count("*").alias("row_count"), quartiles.alias("p"))
-        .selectExpr("keyword", "row_count", "p[0] AS p25", "p[1] AS p50", "p[2] AS p75")
+    Prices repeat so much that counting them, which is exact, moves fewer rows than bringing each to a sketch.
+    """
+    per_product = materialize(value_counts(with_short_names(history), ["fk_sku_id"], "price"))
+    counts = (
+        lookup(per_product, product_keywords(skus), ["fk_sku_id"], spread_by=["price"], how="inner")
+        .groupBy("keyword", "price")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    quartiles = (
+        F.expr(f"min(if(100 * (rows_below + weight) >= {percent} * group_rows, price, NULL)) AS p{percent}")
+        for percent in (25, 50, 75)
     )
+    ranked = with_ranks(counts, ["keyword"], "price")
+    return ranked.groupBy("keyword", F.expr("group_rows AS row_count")).agg(*quartiles)
 
 
 def chained_monthly_index(skus: DataFrame, history: DataFrame) -> DataFrame:

@@ -77,8 +77,8 @@ def approx_distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated price band boundaries per keyword over the whole history."""
-    return price_levels.estimated_quartiles(*Store(spark, data_dir).read_all("skus", "sku_history"))
+    """Price band boundaries per keyword over the whole history."""
+    return price_levels.price_quartiles(*Store(spark, data_dir).read_all("skus", "sku_history"))
 
 
 def keyword_price_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def substitutes(
     offers = products.select(F.col("id").alias("proposed"), F.struct("*").alias("other"))
     pairs = lookup(materialize(_proposals(products)).join(products, "id"), offers, ["proposed"], spread_by=["id"])
     aspects = {
-        "name_similarity": "try_divide(size(array_intersect(words, other.words)), size(array_union(words, other.words)))",
+        "name_similarity": """
+            try_divide(size(array_intersect(words, other.words)), size(array_union(words, other.words)))""",
         "size_similarity": f"""
             CASE WHEN pack.base_unit = other.pack.base_unit THEN {_ratio("pack.quantity")}
                  WHEN size = other.size AND size != '' THEN 1

@@ -37,7 +37,7 @@ def predicted_keywords(skus: DataFrame) -> DataFrame:
     together = training.select("keyword", F.explode("traits").alias("trait")).groupBy("trait", "keyword").count()
     together = with_group_values(together, ["trait"], spread_by=["keyword"], seen=F.sum("count"))
 
-    # The doubt falls from 1 - share to (seen - count + 1 - share) / (seen + 1). Whole numbers add up alike in any order.
+    # The doubt falls from 1 - share to (seen - count + 1 - share) / (seen + 1). Integers add up alike in any order.
     weight = "bigint(1e9 * ln(try_divide((1 - share) * (seen + 1), seen - count + 1 - share))) AS weight"
     votes = (
         lookup(together, shares, ["keyword"], spread_by=["trait"])

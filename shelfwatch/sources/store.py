@@ -16,7 +16,7 @@ import re
 import uuid
 from collections.abc import Collection
 from datetime import date, datetime
-from itertools import takewhile
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,7 @@ from shelfwatch.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _UPSERTS_PER_MERGE = 4
+_MARKERS_PER_FOLDER = 1_000
 
 
 def timed_write_id(job: str, time: datetime) -> str:
@@ -57,13 +58,14 @@ class Table:
         self._folder = f"{store.root}/{name}"
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
+        """The finished writes, oldest first. A full folder of markers never changes, so a store lists it only once."""
         commits = []
-        for marker in Location(self._spark, f"{self._folder}/_commits").children():
-            _number, kind, _attempt, write_id = marker.split("-", 3)
-            mode, _, absorbed = kind.partition(".")
-            commits.append(Commit(write_id, mode, f"{self._folder}/{marker}", int(absorbed or 0)))
-        return commits
+        for folder in map(self._marker_folder, count(0, _MARKERS_PER_FOLDER)):
+            listed = self._store.full_marker_folders.get(folder) or self._commits_in(folder)
+            commits += listed
+            if len(listed) < _MARKERS_PER_FOLDER:
+                return commits
+            self._store.full_marker_folders[folder] = listed
 
     def has_write(self, write_id: str) -> bool:
         return any(commit.write_id == write_id for commit in self.commits())
@@ -78,7 +80,7 @@ class Table:
     def read(self, before: str | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows, now or just before the write ``before``. A table that was never written is empty.
 
-        With ``matching``, a table of distinct values of columns that no upsert changes, only the rows that have
+        With ``matching``, a table of values of columns that no upsert changes, only the rows that have
         those values are read on, so that the rest of the table is never shuffled.
         """
         return self._rows_of(self._in_force(before), matching)
@@ -136,7 +138,18 @@ class Table:
         return sorted(set(self._all_paths()) - set(self.paths()))
 
     def _all_paths(self) -> list[str]:
-        return [path for path in self._children(self._folder) if path != f"{self._folder}/_commits"]
+        return [path for path in self._children(self._folder) if not path.startswith(self._marker_folder(0))]
+
+    def _marker_folder(self, number: int) -> str:
+        return f"{self._folder}/_commits{number // _MARKERS_PER_FOLDER or ''}"
+
+    def _commits_in(self, marker_folder: str) -> list[Commit]:
+        commits = []
+        for marker in Location(self._spark, marker_folder).children():
+            _number, kind, _attempt, write_id = marker.split("-", 3)
+            mode, _, absorbed = kind.partition(".")
+            commits.append(Commit(write_id, mode, f"{self._folder}/{marker}", int(absorbed or 0)))
+        return commits
 
     def _children(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Location(self._spark, folder).children()]
@@ -193,7 +206,7 @@ class Table:
         self._save(rows.select(*self.schema.names), name)
         if self.commits() != earlier:
             raise RuntimeError(f"Another job wrote to table {self.name} during the write {write_id!r}.")
-        Location(self._spark, f"{self._folder}/_commits/{name}").touch()
+        Location(self._spark, f"{self._marker_folder(len(earlier))}/{name}").touch()
         log.info("Table %s has taken the write %s.", self.name, write_id)
 
     def _save(self, rows: DataFrame, name: str) -> None:
@@ -238,6 +251,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.parent = parent
+        self.full_marker_folders: dict[str, list[Commit]] = {}
 
     def table(self, name: str) -> Table:
         return DailyTable(self, name) if name in DAILY_TABLES else Table(self, name)

@@ -113,6 +113,15 @@ def test_a_second_load_updates_what_the_first_inserted(spark, store):
     assert Counter(row.created for row in store.read("market_share").collect()) == {LOAD_TIME: 2, later: 2}
 
 
+def test_a_small_batch_loads_alike_when_only_its_codes_are_read(spark, awkward_dir, monkeypatch):
+    stored = Store(spark, awkward_dir)
+    records = frame(spark, "raw_listings", {"sku_id": "hot"}, {"sku_id": "new"})
+    expected = catalog_rows(load_batch(records, stored.sandbox(), LOAD_TIME).store)
+    monkeypatch.setattr("shelfwatch.plans.catalog.load.has_small_input", lambda rows: False)
+    for name, rows in catalog_rows(load_batch(records, stored.sandbox(), LOAD_TIME).store).items():
+        assert_same_rows(rows, expected[name])
+
+
 def test_other_input_under_a_used_load_time_is_refused(spark, store):
     records = frame(spark, "raw_listings", {}, {"price": "?"})
     load_batch(records, store, LOAD_TIME)

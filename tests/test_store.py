@@ -86,7 +86,8 @@ def test_the_last_appended_rows_skip_empty_writes(spark, store):
     assert table.last_appended(before="two") is None
 
 
-def test_upserts_replace_rows_by_key_and_absorb_earlier_ones(spark, store):
+def test_upserts_replace_rows_by_key_and_absorb_earlier_ones(spark, store, monkeypatch):
+    monkeypatch.setattr("shelfwatch.sources.store._MARKERS_PER_FOLDER", 6)
     write_table(Path(store.root, "sku_prices.parquet"), "sku_prices", [{"price": 0}] * 3)
     table, expected = store.table("sku_prices"), {1: 0, 2: 0, 3: 0}
     for number in range(1, 19):
@@ -96,7 +97,7 @@ def test_upserts_replace_rows_by_key_and_absorb_earlier_ones(spark, store):
         expected |= changes
 
     assert sorted(table.read().select("id", "price").collect()) == sorted(expected.items())
-    assert len(table.paths()) == 4
+    assert len(table.paths()) == 4 and len(table.superseded_paths()) == 15
     assert dict(table.read_after("write1").select("id", "price").collect()) == {1: 0, 2: 0, 3: 1, 101: -1}
     assert table.read(matching=spark.range(2, 3)).select("id", "price").collect() == [(2, 15)]
     sandboxed = store.sandbox().table("sku_prices")

@@ -77,8 +77,10 @@ def test_market_shares_with_ties_no_revenue_and_large_revenue(spark):
 
 
 def test_share_changes_add_up_a_codes_prices(spark):
-    earlier = frame(spark, "market_share", {"proportion": 30.0}, {"proportion": 10.0}, {"sku_id": "B", "proportion": 60.0})
-    later = frame(spark, "market_share", {"proportion": 25.0}, {"sku_id": "C", "proportion": 75.0})
+    earlier, later = (
+        frame(spark, "market_share", *({"sku_id": code, "proportion": share} for code, share in report))
+        for report in ([("A", 30.0), ("A", 10.0), ("B", 60.0)], [("A", 25.0), ("C", 75.0)])
+    )
     assert_same_rows(
         shares.share_changes(earlier, later).drop("keyword"),
         [("A", False, 40.0, 25.0, -15.0), ("B", False, 60.0, 0.0, -60.0), ("C", True, 0.0, 75.0, 75.0)],
@@ -92,7 +94,8 @@ def test_concentration_of_two_brands(spark, tmp_path):
 
 def test_the_nearest_rival_is_of_another_brand(spark, tmp_path):
     offers = [(1, 100), (1, 101), (2, 90), (3, 110)]
-    folder = catalog(tmp_path, [{"fk_brand_id": brand, "price": price} for brand, price in offers] + [{"keyword": "vin"}])
+    products = [{"fk_brand_id": brand, "price": price} for brand, price in offers]
+    folder = catalog(tmp_path, [*products, {"keyword": "vin"}])
     assert_same_rows(
         nearest_price_rival(spark, folder).select("id", "rival_id", "price_gap"),
         [(1, 3, -10), (2, 4, 9), (3, 1, 10), (4, 2, -9), (5, None, None)],
@@ -101,9 +104,9 @@ def test_the_nearest_rival_is_of_another_brand(spark, tmp_path):
 
 def test_a_promotion_is_at_least_a_tenth_below_the_median(spark):
     series = [100, 90, 0, 80, 100, 91, 100, 100, 100, 50]
-    history = frame(spark, "sku_history", *({"created": day(n), "historical_price": p} for n, p in enumerate(series, 1)))
+    rows = ({"created": day(n), "historical_price": price} for n, price in enumerate(series, 1))
     assert_same_rows(
-        prices.promotions(history),
+        prices.promotions(frame(spark, "sku_history", *rows)),
         [("A", day(2), day(4), day(5), 2, 80, 100.0), ("A", day(10), day(10), None, 1, 50, 100.0)],
     )
 
