@@ -18,16 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwatch.llm.words import (
-    ALPHANUMERIC,
-    bounded_batches,
-    bounds_of,
-    hash_runs,
-    hash_words,
-    ranges,
-    scramble,
-    split_words,
-)
+from shelfwatch.llm.batches import bounded_batches, prefer_small_batches
+from shelfwatch.llm.words import ALPHANUMERIC, bounds_of, hash_runs, hash_words, ranges, scramble, split_words
 from shelfwatch.operators.groups import lookup
 from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.sources.scratch import materialize
@@ -51,6 +43,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     repeated or has a null id. An item id is listed once, and a null one not at all, though its words are hit.
     Either table may be empty, and other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     items = benchmark.select("item_id", "text")
     item_marks = materialize(_marked(items, window_words).select("item_id", F.inline("marks")))
     lengths = item_marks.agg(F.collect_set("window_words")).first()[0]

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.batches import bounded_batches, prefer_small_batches
 from shelfwatch.llm.subword_classifier import LanguageModel, Training, fit
-from shelfwatch.llm.words import bounded_batches
 from shelfwatch.operators.groups import with_group_values
 from shelfwatch.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _PREDICTION = "lang string, score double, accepted boolean"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
 
 
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -69,4 +69,5 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs``, repeated ones too and with all their columns, whose ``text`` the model accepts."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(language_of(F.col("text"), model)["accepted"])

@@ -17,8 +17,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.batches import bounded_batches, gathered_batches
 from shelfwatch.llm.lattice import Lattice, PieceModel
-from shelfwatch.llm.words import NOT_SPACE, bounded_batches, encode_words, split_words, sums
+from shelfwatch.llm.words import NOT_SPACE, encode_words, split_words, sums
 from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.sources.scratch import materialize
 
@@ -56,7 +57,7 @@ def score_documents(
     rows = docs.select(F.col("doc_id").cast("bigint"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_shard, bounded_batches(batches, "text", shard_bytes))
+        return map(_shard, bounded_batches(gathered_batches(batches, shard_bytes * 3 // 4), "text", shard_bytes))
 
     shards = use_all_cores(rows).mapInArrow(to_shards, _SHARDS)
     shards = materialize(shards.withColumn("shard", F.monotonically_increasing_id()))

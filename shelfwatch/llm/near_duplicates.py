@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.batches import bounded_batches, prefer_small_batches
 from shelfwatch.llm.order_minhash import OrderMinHash, Tile, labelled_words
-from shelfwatch.llm.words import NOT_SPACE, bounded_batches
+from shelfwatch.llm.words import NOT_SPACE
 from shelfwatch.operators.components import with_component
 from shelfwatch.operators.groups import lookup
 from shelfwatch.operators.sizes import use_all_cores
@@ -39,6 +40,7 @@ def duplicate_classes(
     linked. Null, empty and blank texts count as equal. Rows with the same id are one document with the links of
     all their texts, and rows with a null id take no part. An empty table gives no rows; other columns are ignored.
     """
+    prefer_small_batches(docs.sparkSession)
     text = F.when(F.col("text").rlike(NOT_SPACE.decode()), F.col("text")).otherwise("")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), text.alias("text")).where("id IS NOT NULL")
     rows = rows.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))

@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwatch.llm.batches import bounded_batches, prefer_small_batches
 from shelfwatch.llm.tokenization import Encoder, Encoding
-from shelfwatch.llm.words import bounded_batches, bounds_of
+from shelfwatch.llm.words import bounds_of
 from shelfwatch.operators.groups import lookup
 
 _ENCODED = "doc_id bigint, start_in_shard bigint, n_tokens bigint, ids array<int>"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,7 @@ def write_tokens(docs: DataFrame, folder: str, encoding: Encoding, layout: Layou
     Other columns are ignored.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     text_bytes = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(text_bytes // layout.shard_text_bytes + 1, spark.sparkContext.defaultParallelism)

@@ -18,7 +18,7 @@ _TEXTS_PER_CALL = 256
 _WORDS_PER_TEXT = 64
 _SEPARATOR = b" \x01 "
 _MAX_REMEMBERED_BYTES = 64 << 20
-_MEMORY_SLOTS = 1 << 23
+_MEMORY_SLOTS = 1 << 22
 _PROBE = "One  two,\tthree's\r\n4 é"
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfwatch.llm.batches import bounded_batches
 from shelfwatch.llm.warc_format import ArchiveReader, ArchiveWriter, Record, train_dictionary
-from shelfwatch.llm.words import bounded_batches
 from shelfwatch.operators.groups import lookup
 from shelfwatch.sources.files import Location
 from shelfwatch.sources.scratch import materialize

@@ -4,12 +4,9 @@ Ragged data is kept flat: item ``i`` owns the entries ``bounds[i]:bounds[i + 1]`
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # The bytes of UTF-8 text that words are made of. Characters beyond ASCII always belong to words.
 NOT_SPACE = rb"[^\x20\x09-\x0D]"
@@ -21,16 +18,6 @@ _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in even batches, each with at most ``size`` bytes in ``column`` plus one whole value."""
-    for batch in batches:
-        if batch.num_rows:
-            offsets = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + 1)
-            parts = offsets[:-1] * (offsets[-1] // size + 1) // offsets[-1]
-            for start, end in pairwise([0, *np.flatnonzero(np.diff(parts)) + 1, batch.num_rows]):
-                yield batch.slice(start, end - start)
-
-
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where each item's entries begin, followed by the number of all entries."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfwatch.llm import words
+from shelfwatch.llm.batches import bounded_batches, gathered_batches
 
 TEXTS = st.lists(st.none() | st.text("aAb0 \t\n\x00.é\U0001f375", max_size=30), max_size=8)
 QUICK = settings(deadline=None, database=None)
@@ -38,6 +39,9 @@ def test_occurrences_are_counted_within_each_item():
 @given(TEXTS, st.integers(1, 50))
 def test_bounded_batches_keep_every_row_whole(texts, size):
     batch = pa.record_batch({"text": pa.array(texts, pa.string())})
-    parts = [part["text"].to_pylist() for part in words.bounded_batches([batch], "text", size)]
+    parts = [part["text"].to_pylist() for part in bounded_batches([batch], "text", size)]
     assert [text for part in parts for text in part] == texts
     assert all(len("".join(filter(None, part[:-1])).encode()) <= size for part in parts)
+
+    gathered = list(gathered_batches(bounded_batches([batch], "text", 1), size))
+    assert [text for part in gathered for text in part["text"].to_pylist()] == texts
