@@ -1,22 +1,30 @@
 """Decoding the character references of HTML5 with Spark's string functions."""
 
+import re
 from html import unescape
 from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PIECE = "[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)?"
+
 # The oldest names are also known without their semicolon. The longest that fits counts.
-_OLD_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+_OLD_NAMES = "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
 # Spark searches a map from its start, so the old names, which are the common ones, come first.
-_NAMES = sorted(html5, key=lambda name: name.rstrip(";") not in html5)
-_TABLE = "\1".join(f"&{name}\2{html5[name]}" for name in _NAMES)
+_PAIRS = "\1".join(f"&{name}\2{html5[name]}" for name in sorted(html5, key=lambda name: name[:-1] not in html5))
+_NAMED = "str_to_map('{}', '\1', '\2')".format(re.sub(r"['\\]", r"\\\g<0>", _PAIRS))
+
 # Numbers from 128 to 159 stand for the characters of Windows-1252.
 _CONTROLS = "".join(map(chr, range(128, 160)))
 _INSTEAD_OF_CONTROLS = "".join(unescape(f"&#{code};") for code in range(128, 160))
-
-_BYTE_ORDER_MARK = "0000FEFF"
-_PIECE = "[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)?"
+_HEX_DIGITS = r"""coalesce(
+    conv(regexp_extract(piece, r'#0*([0-9]{1,7});?\z'), 10, 16),
+    conv(regexp_extract(piece, r'(?i)#x0*([0-9a-f]{1,6});?\z'), 16, 16),
+    '0')"""
+# Zero, surrogates and numbers beyond Unicode give U+FFFD. The leading U+FEFF tells the decoder the byte order.
+_CODE = rf"regexp_replace(lpad({_HEX_DIGITS}, 8, '0'), r'\A(?:0{{8}}|0000D[89A-F]..|(?!000|0010).+)', '0000FFFD')"
+_NUMBERED = f"translate(decode(unhex('0000FEFF' || {_CODE}), 'UTF-32'), '{_CONTROLS}', '{_INSTEAD_OF_CONTROLS}')"
 
 
 def decode_entities(encoded: Column, in_attribute: bool = False) -> Column:
@@ -24,35 +32,15 @@ def decode_entities(encoded: Column, in_attribute: bool = False) -> Column:
 
     Within an attribute, a name without its semicolon stays if it looks like a parameter of a link: ``?a=1&copy=2``.
     """
-    old_name = f"&(?:{'|'.join(_OLD_NAMES)})" + (r"\z" if in_attribute else "")
-
-    def decode(piece: Column) -> Column:
-        return (
-            F.when(~piece.startswith("&"), piece)
-            .when(piece.startswith("&#"), _numbered(piece))
-            .otherwise(_named(piece, F.regexp_extract(piece, old_name, 0)))
-        )
-
-    return F.array_join(F.transform(F.regexp_extract_all(encoded, F.lit(_PIECE), 0), decode), "")
-
-
-def _named(piece: Column, old_name: Column) -> Column:
-    """The text of a whole reference, else that of the ``old_name`` that it begins with and the rest, else itself."""
-
-    def replaced(name: Column) -> Column:
-        table = F.str_to_map(F.lit(_TABLE), F.lit("\1"), F.lit("\2"))
-        return F.concat(F.try_element_at(table, name), F.substr(piece, F.length(name) + 1))
-
-    return F.coalesce(F.get(F.array_compact(F.transform(F.array(piece, old_name), replaced)), 0), piece)
-
-
-def _numbered(reference: Column) -> Column:
-    """The character for ``&#233;`` or ``&#xE9;``; U+FFFD for zero, surrogates and numbers beyond Unicode."""
-    hex_digits = F.coalesce(
-        F.conv(F.regexp_extract(reference, r"#0*([0-9]{1,7});?\z", 1), 10, 16),
-        F.conv(F.regexp_extract(reference, r"(?i)#x0*([0-9a-f]{1,6});?\z", 1), 16, 16),
-        F.lit("0"),
-    )
-    code = F.regexp_replace(F.lpad(hex_digits, 8, "0"), r"\A(?:0{8}|0000D[89A-F]..|(?!000|0010).+)", "0000FFFD")
-    character = F.decode(F.unhex(F.concat(F.lit(_BYTE_ORDER_MARK), code)), "UTF-32")
-    return F.translate(character, _CONTROLS, _INSTEAD_OF_CONTROLS)
+    old_name = f"&(?:{_OLD_NAMES})" + (r"\z" if in_attribute else "")
+    decode = f"""piece ->
+        CASE WHEN NOT startswith(piece, '&') THEN piece
+             WHEN startswith(piece, '&#') THEN {_NUMBERED}
+             ELSE aggregate(
+                 array(piece, regexp_extract(piece, r'{old_name}', 0)),
+                 string(NULL),
+                 (found, name) -> coalesce(found, try_element_at({_NAMED}, name) || substr(piece, length(name) + 1)),
+                 found -> coalesce(found, piece))
+        END"""
+    pieces = F.regexp_extract_all(encoded, F.lit(_PIECE), 0)
+    return F.array_join(F.call_function("transform", pieces, F.expr(decode)), "")

@@ -7,6 +7,7 @@ A found element is a string that runs from just after its tag name to its end ta
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -22,7 +23,8 @@ _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|s(cript|tyle)[\s>].*?(?:</s\1\s*>|\z))"
 _UNTIDY = r"""<(?!!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*="[^"<>]*")*+>)"""
 _TAG = r"""</?[a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
 _ATTRIBUTE = r"""(?<=[\s"'])([^\s"'/=<>]+)(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
-_OPENS_TWICE = rf"<(?!(?:{'|'.join(VOID_TAGS)})[ >])([a-z][a-z0-9-]*+)(?=[ >](?:[^<]++|<(?!/?\1[ >]))*+<\1)"
+_ANY_NAME = f"(?!(?:{'|'.join(VOID_TAGS)})[ >])[a-z][a-z0-9-]*+"
+_OPENS_AGAIN = r"(?=[ >](?:[^<]++|<(?!/?\1[ >]))*+<\1)"
 
 
 @dataclass(frozen=True)
@@ -47,11 +49,16 @@ def _up_to_value(name: str) -> str:
     return f'(?:(?! {name}=) [^ =>]+(?:="[^"]*")?)*+ {name}="'
 
 
-def tidy_markup(html: Column) -> Column:
-    """The page as ``find_all`` needs it: ``browser_form`` with depths on nested tags: ``<p/0><p/1></p/1></p/0>``."""
+def tidy_markup(html: Column, wanted: Iterable[Element] | None = None) -> Column:
+    """The page as ``find_all`` needs it: ``browser_form`` with depths on nested tags: ``<p/0><p/1></p/1></p/0>``.
+
+    Naming all kinds of elements that will be ``wanted`` saves looking at other tags.
+    """
+    names = _ANY_NAME if wanted is None else "|".join(sorted({element.tag for element in wanted} - set(VOID_TAGS)))
+    nested_tag = f"<({names}){_OPENS_AGAIN}"
 
     def numbered(page: Column) -> Column:
-        return F.aggregate(F.array_distinct(F.regexp_extract_all(page, F.lit(_OPENS_TWICE))), page, _with_depths)
+        return F.aggregate(F.array_distinct(F.regexp_extract_all(page, F.lit(nested_tag))), page, _with_depths)
 
     return let(browser_form(html), numbered)
 

@@ -28,8 +28,8 @@ def observations(history: DataFrame) -> DataFrame:
     return history.groupBy("sku_id", "created").agg(
         F.max_by("historical_price", "id").alias("price"),
         F.max_by("historical_ratings", "id").alias("ratings"),
-        # As an aggregate, filters on it stay above the shuffle, which the branches of a plan can then share.
-        F.max(time_slice("created", may_be_large(history, ["sku_id"]))).alias("time_slice"),
+        # Depending on an aggregate keeps filters on it above the shuffle, which a plan's branches can then share.
+        time_slice("created", F.max("id").isNull() | may_be_large(history, ["sku_id"])).alias("time_slice"),
     )
 
 

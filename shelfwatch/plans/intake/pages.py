@@ -31,6 +31,8 @@ STARS_TEXT = (Element("div", "main-layout__rating"), Element("a"), Element("span
 BRAND_PANEL = Element("div", having=("aria-label", "Marque"))
 BRAND_LABEL = Element("span", "filters-checkbox__option__label")
 FULL_PROGRESS_BAR = (Element("div", "pagination__bar-bg"), Element("div", having=("style", "width: 100%;")))
+# All tags that are looked for, in the paths above or within what they find.
+_KINDS = tuple(map(Element, ("a", "article", "div", "h3", "img", "li", "p", "span")))
 
 # A card words its rating as "(12)" and "Note moyenne de 4,5 sur 5".
 REVIEWS_PATTERN = r"\(([0-9]+)\)"
@@ -136,7 +138,7 @@ def facet_coverage(pages: DataFrame) -> DataFrame:
 
 
 def _with_markup(pages: DataFrame) -> DataFrame:
-    return use_all_cores(pages).withColumn("markup", tidy_markup(F.coalesce("html", F.lit(""))))
+    return use_all_cores(pages).withColumn("markup", tidy_markup(F.coalesce("html", F.lit("")), _KINDS))
 
 
 def _with_part_lists(pages: DataFrame) -> DataFrame:
