@@ -48,7 +48,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     item_marks = materialize(_marked(items, window_words).select("item_id", F.inline("marks")))
     lengths = item_marks.agg(F.collect_set("window_words")).first()[0]
     fingerprints = materialize(item_marks.select("fingerprint").distinct())
-    item_windows = materialize(_windows(item_marks).select("fingerprint", "words", "item_id").distinct())
+    holders = F.sort_array(F.collect_set("item_id")).alias("holders")
+    item_windows = materialize(_windows(item_marks).groupBy("fingerprint", "words").agg(holders))
 
     rows = use_all_cores(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
     marked = _marked(rows, window_words, lengths, BloomFilter(fingerprints))
@@ -56,10 +57,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     hits = lookup(marked.select("row", F.inline("marks")), fingerprints, ["fingerprint"], ["row"], "inner")
     shared = lookup(_windows(hits), item_windows, ["fingerprint", "words"], ["row"], "inner")
 
-    covered = F.flatten(F.collect_set(F.expr("sequence(start, start + window_words - 1)")))
-    found = shared.groupBy("row").agg(
-        F.sort_array(F.array_distinct(covered)).alias("places"), F.sort_array(F.collect_set("item_id")).alias("ids")
-    )
+    covered = F.expr("sequence(start, start + window_words - 1)")
+    found = shared.groupBy("row").agg(_union(covered).alias("places"), _union(F.col("holders")).alias("ids"))
     return (
         marked.join(found, "row", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("places", "ids")})
@@ -179,6 +178,11 @@ def _windows(marks: DataFrame) -> DataFrame:
     )
 
 
+def _union(arrays: Column) -> Column:
+    """An aggregate of the sorted distinct elements. A template's windows all have the same items, which count once."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+
+
 def _runs(places: Column) -> Column:
     """The runs of consecutive numbers in a sorted array."""
     starts = F.filter(places, lambda place, n: ~F.get(places, n - 1).eqNullSafe(place - 1))
