@@ -30,7 +30,7 @@ def reduction_claims(struck: DataFrame, history: DataFrame, run_times: DataFrame
     """Each distinct advertised reduction from ``old_price`` to ``price``, with a ``verdict`` from the history.
 
     ``history_price`` is the code's last price strictly before the claim was first shown. History from the
-    ``run_times`` of the pages under review is no evidence, so loading those pages changes no verdict. The verdict is
+    ``run_times`` of the pages being judged is no evidence, so loading those pages changes no verdict. The verdict is
     ``unknown`` without such a price, ``no_reduction`` if the price isn't below it, ``overstated`` if the old price is
     above it, and otherwise ``real``.
     """
