@@ -45,7 +45,7 @@ def score_documents(
     The result has ``doc_id`` and ``held_out``, and:
 
     - ``score``: the log10 probability of the tokens, summed over all segmentations into the pieces of ``model``.
-      First, ``passes`` rounds of expectation maximisation adapt the pieces' probabilities to the training rows,
+      First, ``passes`` steps of expectation maximisation adapt the pieces' probabilities to the training rows,
       with the given ones counting as ``prior_weight`` observations. With no passes they are used as they are.
     - ``base_score``: the same under a model of whole tokens with add-one smoothing, as a yardstick.
     - ``n_tokens``, ``n_known`` (those that occur in training rows) and ``train_tokens`` (all of those rows').

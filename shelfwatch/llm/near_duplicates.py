@@ -4,7 +4,7 @@ Exact copies are reduced to one text first. Texts that agree in a sketch form a
 lowest id form a cell, so that a text is sent to few places. Cells are verified in tiles of bounded size. No
 candidate pairs are ever shuffled, and no bucket is capped: the classes don't depend on the size of the tiles.
 
-A cell too large for one tile takes two rounds. In the first, each text goes to two random tiles, which joins up a
+A cell too large for one tile takes two passes. In the first, each text goes to two random tiles, which joins up a
 large family of near copies at linear cost. If several classes remain, their texts are bucketed anew by triples of
 rare words, which loses no link but parts the texts that merely share a passage. In the new cells, the texts outside
 the largest class meet all others, block by block. Only that last step is quadratic, and only in texts that come
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.sources.scratch import materialize
 
 BLOCK_WORDS = 1_000_000
+# Longer words count as several, so that a block's bytes are bounded too.
+_LONG_WORD_BYTES = 16
 _SKETCH_BYTES = 1 << 19
 _FREQUENCY_SLOTS = 1 << 18
 
@@ -82,7 +85,8 @@ def _sketched_texts(rows: DataFrame, method: OrderMinHash) -> DataFrame:
         for batch in bounded_batches(batches, "text", _SKETCH_BYTES):
             lengths, sketches = method.sketch(batch["text"])
             lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * method.sketches, sketches.ravel())
-            columns = {"weight": lengths + method.sketches, "sketches": lists}
+            by_size = pc.binary_length(batch["text"]).to_numpy() // _LONG_WORD_BYTES
+            columns = {"weight": np.maximum(lengths, by_size) + method.sketches, "sketches": lists}
             yield pa.record_batch({"id": batch["id"], "digest": batch["digest"], **columns})
 
     sketched = use_all_cores(rows).mapInArrow(sketch, "id bigint, digest binary, weight bigint, sketches array<bigint>")
