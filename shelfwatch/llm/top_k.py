@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, with the no-random-access algorithm.
 
 See Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware" (2003). Queries and candidates are cut
-into blocks of bounded size, and each pair of blocks is searched by one task, so nothing is broadcast. A task sorts
-its candidates into one list per dimension, by falling magnitude, and reads all lists from the top. What it has read
-of a candidate, and the magnitudes at which the lists now stand, give a lower and an upper bound of the score. A
-query stops once no outsider's upper bound reaches the k-th best lower bound, and only its winners are scored in full.
+into blocks with a bounded number of components, and each pair of blocks is searched by one task, so nothing is
+broadcast. A task takes its candidates a run at a time. It sorts a run into one list per dimension, by falling
+magnitude, and reads all lists from the top. What it has read of a candidate, and the magnitudes at which the lists
+now stand, give a lower and an upper bound of the score. A query stops once no outsider's upper bound reaches the
+k-th best lower bound, and only its winners are scored in full.
 
 Sparse or peaked vectors stop early. Dense ones with even components need most of each list.
 """
@@ -15,11 +16,17 @@ from itertools import tee
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # Few enough that their bounds stay in the processor's cache, and that they soon agree on candidates to drop.
 _QUERIES_AT_ONCE = 32
+# Blocks are large because a vector is shuffled once for each block of the other side. Runs are smaller because
+# every step of reading their lists is kept for the next queries.
+_BLOCK_COMPONENTS = 4_000_000
+_RUN_COMPONENTS = 640_000
+_TASKS_PER_CORE = 4
 
 
 def quantized(vector: Column | str, scale: int) -> Column:
@@ -32,7 +39,7 @@ def quantized(vector: Column | str, scale: int) -> Column:
     return F.transform(vector, component)
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 10_000) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 100_000) -> DataFrame:
     """Each query's ``k`` candidates with the highest inner product: ``query_id, rank, vec_id, score``.
 
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. Ties go to the smaller
@@ -40,20 +47,21 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 1
     all. Rows with a null id, vector or component take no part. A shorter vector, even an empty one, counts as
     padded with zeros. Repeated rows count once, and a query id with several vectors is searched with the greatest.
     An empty table gives no rows. A winning score beyond 64 bits fails the job.
+
+    A task holds up to about ``block_rows`` of either table, and fewer if the vectors are long or ``k`` is large.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, candidates = _usable(queries), _usable(candidates)
-    sides = {"query_block": queries, "candidate_block": candidates}
-    blocks = {side: rows.count() // block_rows + 1 for side, rows in sides.items()}
+    blocks = _block_counts(queries, candidates, k, block_rows)
 
     def in_block_pairs(rows: DataFrame, own: str, other: str) -> GroupedData:
         own_block = F.pmod(F.hash("vec_id", "vector"), F.lit(blocks[own]))
         other_blocks = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
-        return rows.select("*", own_block.alias(own), other_blocks.alias(other)).groupBy(*sides)
+        return rows.select("*", own_block.alias(own), other_blocks.alias(other)).groupBy(*blocks)
 
     def search(query_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        return _search_blocks(query_rows, candidate_rows.sort_by("vec_id"), k)
+        return search_block(query_rows, candidate_rows, k)
 
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     winners = (
@@ -65,6 +73,18 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 1
     return winners.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def search_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best of the ``candidates`` that one task holds: ``query_id, vec_id, score``."""
+    best = np.zeros((3, 0), np.int64)
+    if len(queries) and len(candidates):
+        width = max(pc.max(pc.list_value_length(rows["vector"])).as_py() for rows in (queries, candidates))
+        run_rows = math.ceil(_RUN_COMPONENTS / max(width, _QUERIES_AT_ONCE))
+        candidates = candidates.sort_by("vec_id")
+        for start in range(0, len(candidates), run_rows):
+            best = _leaders(np.hstack([best, *_search_run(queries, candidates.slice(start, run_rows), k)]), k)
+    return pa.table(list(best), ["query_id", "vec_id", "score"])
+
+
 def read_sorted_lists(vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Read on in every dimension's list, each time through half of what is left.
 
@@ -113,18 +133,35 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(vector, component -> component IS NOT NULL)")
 
 
-def _search_blocks(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _block_counts(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int) -> dict[str, int]:
+    """As few blocks as memory allows, unless that leaves cores idle while a task has several runs to search."""
+    (query_count, query_width), (count, width) = (
+        rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first() for rows in (queries, candidates)
+    )
+    block_rows = min(block_rows, math.ceil(_BLOCK_COMPONENTS / max(query_width, width, min(k, count))))
+    query_blocks = query_count // block_rows + 1
+    tasks = _TASKS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    for_all_cores = min(tasks // query_blocks, count * width // _RUN_COMPONENTS)
+    return {"query_block": query_blocks, "candidate_block": max(count // block_rows, for_all_cores) + 1}
+
+
+def _search_run(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarray]:
+    """Columns of query id, id and score for the winners among ``candidates``, which are sorted by id."""
     query_ids, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-    found = [np.zeros((3, 0), np.int64)]
-    if len(query_ids) and len(ids):
-        stacked = _exact_matrix(pa.concat_arrays(queries["vector"].chunks + candidates["vector"].chunks))
-        weights, vectors = np.split(stacked, [len(query_ids)])
-        groups = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / _QUERIES_AT_ONCE))
-        for group, steps in zip(groups, tee(read_sorted_lists(vectors), len(groups)), strict=True):
-            for places, winners in settle(weights[group], query_ids[group, None] != ids, steps, k):
-                scores = (weights[group[places]] * vectors[winners]).sum(axis=1).astype(np.int64)
-                found.append(np.stack([query_ids[group[places]], ids[winners], scores]))
-    return pa.table(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+    stacked = _exact_matrix(pa.concat_arrays(queries["vector"].chunks + candidates["vector"].chunks))
+    weights, vectors = np.split(stacked, [len(query_ids)])
+    groups = np.array_split(np.arange(len(weights)), math.ceil(len(weights) / _QUERIES_AT_ONCE))
+    for group, steps in zip(groups, tee(read_sorted_lists(vectors), len(groups)), strict=True):
+        for places, winners in settle(weights[group], query_ids[group, None] != ids, steps, k):
+            scores = (weights[group[places]] * vectors[winners]).sum(axis=1).astype(np.int64)
+            yield np.stack([query_ids[group[places]], ids[winners], scores])
+
+
+def _leaders(found: np.ndarray, k: int) -> np.ndarray:
+    """Each query's ``k`` best columns of query id, id and score."""
+    query_ids, ids, scores = found
+    ranked = found[:, np.lexsort((ids, ~scores, query_ids))]
+    return ranked[:, np.arange(len(ids)) - np.searchsorted(ranked[0], ranked[0]) < k]
 
 
 def _exact_matrix(vectors: pa.ListArray) -> np.ndarray:

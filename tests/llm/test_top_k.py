@@ -2,12 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from operator import mul
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwatch.llm.top_k import quantized, read_sorted_lists, settle, top_k
+from shelfwatch.llm.top_k import quantized, read_sorted_lists, search_block, settle, top_k
 from tests.compare import assert_same_rows
 from tests.llm.corpus import table
 
@@ -30,6 +32,28 @@ def test_the_search_is_exact_with_ties_and_odd_rows(spark, magnitude, k, block_r
     assert_same_rows(found, compare_all(rows[:9] + rows[9::3], rows, k))
 
 
+def test_winners_of_many_runs_and_blocks_are_merged_with_their_ties(spark, monkeypatch):
+    monkeypatch.setattr("shelfwatch.llm.top_k._BLOCK_COMPONENTS", 400)
+    monkeypatch.setattr("shelfwatch.llm.top_k._RUN_COMPONENTS", 200)
+    rng = random.Random(23)
+    rows = [(id_, [rng.randint(-2, 2) for _ in range(4)]) for id_ in rng.sample(range(-200, 200), 300)]
+    found = top_k(table(spark, VECTORS, rows[::2]), table(spark, VECTORS, rows), k=5)
+    assert_same_rows(found, compare_all(rows[::2], rows, 5))
+
+
+def test_long_vectors_are_searched_in_bounded_memory():
+    vectors = np.random.default_rng(24).integers(-64, 64, (2_000, 2_000))
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "vector": list(vectors)})
+    tracemalloc.start()
+    found = search_block(rows.slice(0, 64), rows, k=1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    scores = vectors[:64].astype(float) @ vectors.T
+    np.fill_diagonal(scores, -math.inf)
+    assert found["vec_id"].to_pylist() == scores.argmax(axis=1).tolist()
+    assert peak < 200 << 20
+
+
 def test_a_clear_winner_stops_the_reading_early():
     vectors = np.random.default_rng(2).integers(-3, 4, (1_000, 6)).astype(float)
     vectors[17] = -100
