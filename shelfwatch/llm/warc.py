@@ -11,7 +11,8 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -77,6 +78,11 @@ def write_archives(
 
     planned = _with_originals(pages, options.min_revisit_bytes).sortWithinPartitions("digest", "page_id", "url")
     planned.mapInArrow(archive, _INDEX).write.parquet(f"{folder}/_index/records")
+    return read_index(spark, folder)
+
+
+def read_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each page's record lies, as ``write_archives`` returned it."""
     return spark.read.schema(_INDEX).parquet(f"{folder}/_index/records")
 
 
@@ -97,6 +103,22 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.mapInArrow(read, _RECORDS)
 
 
+def fetch_records(entries: DataFrame, folder: str) -> DataFrame:
+    """Like ``read_archives``, but only for some ``entries`` of the index, and reading nothing but their frames.
+
+    Each entry gives one record, also a repeated one. Entries with a null in their address are passed over.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+    uri = Location(entries.sparkSession, folder).uri()
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = groupby((entry for batch in batches for entry in batch.to_pylist()), itemgetter("archive"))
+        return _in_batches((row for name, own in files for row in _read_frames(uri, name, own)), schema)
+
+    addresses = entries.select("archive", "offset", "length").dropna()
+    return addresses.repartition("archive").sortWithinPartitions("archive", "offset").mapInArrow(fetch, _RECORDS)
+
+
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Each page's ``payload``, its ``digest`` and, if it is a revisit, the id and URL of its ``original``."""
     payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
@@ -183,17 +205,29 @@ def _read_file(uri: str, name: str) -> Iterator[dict]:
     file_system, folder = _resolve(uri)
     with file_system.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=_BATCH_BYTES) as stream:
         for record in ArchiveReader(stream):
-            fields = record.fields
-            if fields["WARC-Type"] in ("response", "revisit"):
-                yield {
-                    "page_id": int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None,
-                    "url": fields["WARC-Target-URI"],
-                    "record_id": fields["WARC-Record-ID"],
-                    "record_type": fields["WARC-Type"],
-                    "refers_to": fields.get("WARC-Refers-To"),
-                    "payload_digest": fields.get("WARC-Payload-Digest"),
-                    "payload": record.http_body() if fields["WARC-Type"] == "response" else None,
-                }
+            if record.fields["WARC-Type"] in ("response", "revisit"):
+                yield _as_row(record)
+
+
+def _read_frames(uri: str, name: str, entries: Iterator[dict]) -> Iterator[dict]:
+    file_system, folder = _resolve(uri)
+    with file_system.open_input_file(f"{folder}/{name}") as file:
+        reader = ArchiveReader(file)
+        for entry in entries:
+            yield _as_row(reader.record_at(entry["offset"], entry["length"]))
+
+
+def _as_row(record: Record) -> dict:
+    fields = record.fields
+    return {
+        "page_id": int(fields["WARC-Page-ID"]) if "WARC-Page-ID" in fields else None,
+        "url": fields["WARC-Target-URI"],
+        "record_id": fields["WARC-Record-ID"],
+        "record_type": fields["WARC-Type"],
+        "refers_to": fields.get("WARC-Refers-To"),
+        "payload_digest": fields.get("WARC-Payload-Digest"),
+        "payload": record.http_body() if fields["WARC-Type"] == "response" else None,
+    }
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 import zstandard
 
-from shelfwatch.llm.warc import ArchiveOptions, read_archives, write_archives
+from shelfwatch.llm.warc import ArchiveOptions, fetch_records, read_archives, read_index, write_archives
 from shelfwatch.llm.warc_format import ArchiveReader
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, random_words, table
@@ -56,6 +56,21 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(spark, tm
         list(ArchiveReader(io.BytesIO(content[:-3])))
 
 
+def test_chosen_records_are_fetched_without_reading_the_others(spark, tmp_path):
+    rows = [(n, f"http://a.example/{n}", f"page {n % 150} " * 30) for n in range(300)]
+    index = write_archives(table(spark, PAGES, rows), str(tmp_path), CAPTURED, ArchiveOptions(file_bytes=5_000))
+    expected = read_archives(spark, str(tmp_path)).where("page_id % 7 = 0").collect()
+    for entry in index.where("page_id % 7 != 0").collect():
+        with (tmp_path / entry.archive).open("r+b") as file:
+            file.seek(entry.offset)
+            file.write(bytes(entry.length))
+
+    wanted = read_index(spark, str(tmp_path)).where("page_id % 7 = 0")
+    assert_same_rows(fetch_records(wanted, str(tmp_path)), expected)
+    assert {record.record_type for record in expected} == {"response", "revisit"}
+    assert not fetch_records(wanted.selectExpr("archive", "offset", "int(NULL) AS length"), str(tmp_path)).collect()
+
+
 def test_an_empty_table_gives_no_archives(spark, tmp_path):
     assert not write_archives(table(spark, PAGES, []), str(tmp_path), CAPTURED).collect()
     assert not read_archives(spark, str(tmp_path)).collect()
