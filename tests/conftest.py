@@ -16,6 +16,8 @@ def spark() -> SparkSession:
     return build_session(
         local_cores=8,
         settings={
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "4g",
             # Tests run many short jobs, which start sooner without the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
