@@ -11,6 +11,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR = r"(?:-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false)"
 # A bracket outside strings, with all that follows it up to the next one. An unclosed string takes the rest.
 _STRETCH = rf'(?s)[{{}}\[\]](?:{_STRING}|[^"{{}}\[\]]++|".*)*+'
+_FLAT_OBJECT = rf'(?s)\A[ \t\r\n]*+\{{(?:{_STRING}|[^"{{}}\[\]]++)*+\}}[ \t\r\n]*+\z'
 _UP_TO_SCALAR = rf'(?s)\G((?:{_STRING}|[^":]++|:(?!\s*+{_SCALAR}))*+:\s*+)({_SCALAR})'
 _CORRUPT = "__corrupt__"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _CORRUPT}
@@ -22,7 +23,8 @@ def json_object(line: Column, keys: Sequence[str]) -> Column:
 
     A value that isn't a string or null gives its JSON text as written. ``from_json`` alone would rewrite ``2.50``
     as ``2.5``, which is another price, and ignore whatever follows the object. So the line is first cut at its
-    brackets, whose depths tell where the object ends and which values to put in quotes.
+    brackets, whose depths tell where the object ends and which values to put in quotes. Most lines have no
+    brackets but their outer ones, and are spared that.
     """
     schema = ", ".join(f"`{name}` string" for name in (*keys, _CORRUPT))
 
@@ -39,16 +41,22 @@ def json_object(line: Column, keys: Sequence[str]) -> Column:
     def with_depths(stretches: Column) -> Column:
         return let(nesting_depths(stretches, _opens), lambda depths: read(stretches, depths))
 
-    return F.when(line.rlike(r"\A[ \t\r\n]*\{"), let(F.regexp_extract_all(line, F.lit(_STRETCH), 0), with_depths))
+    by_depths = let(F.regexp_extract_all(line, F.lit(_STRETCH), 0), with_depths)
+    flat = parsed(_with_quoted_scalars(line))
+    return F.when(line.rlike(_FLAT_OBJECT), flat).when(line.rlike(r"\A[ \t\r\n]*\{"), by_depths)
 
 
 def _opens(stretch: Column) -> Column:
     return stretch.startswith("{") | stretch.startswith("[")
 
 
+def _with_quoted_scalars(text: Column) -> Column:
+    return F.regexp_replace(text, _UP_TO_SCALAR, '$1"$2"')
+
+
 def _quoted(stretch: Column, depth: Column) -> Column:
     """The stretch as it is written once every top-level value but null is a string."""
-    top_level = F.regexp_replace(stretch, _UP_TO_SCALAR, '$1"$2"')
+    top_level = _with_quoted_scalars(stretch)
     nested = stretch
     for plain, escaped in _ESCAPES.items():
         nested = F.replace(nested, F.lit(plain), F.lit(escaped))

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# Less input than this isn't worth a task, nor the file that the task may write.
+_MIN_TASK_BYTES = 16 << 10
+
 
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -10,16 +13,20 @@ def is_broadcastable(rows: DataFrame) -> bool:
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether every table that ``rows`` come from is within that threshold. An unknown size counts as large."""
-    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    threshold = _threshold(rows)
-    return all(sources.apply(n).stats().sizeInBytes() <= threshold for n in range(sources.size()))
+    return max(_input_sizes(rows)) <= _threshold(rows)
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out input that is too small on disk to be split but costly per row. Larger input isn't shuffled."""
     if rows.isStreaming or not has_small_input(rows):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(sum(_input_sizes(rows)) // _MIN_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
+def _input_sizes(rows: DataFrame) -> list[int]:
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return [sources.apply(n).stats().sizeInBytes() for n in range(sources.size())]
 
 
 def _threshold(rows: DataFrame) -> int:

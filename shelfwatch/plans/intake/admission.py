@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.defaults import SHOP_URL
 from shelfwatch.operators.groups import content_digest
+from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.intake.landing import classify_lines
 from shelfwatch.plans.intake.listings import check_records, checked_listings
 from shelfwatch.plans.intake.pages import scan_pages, unusable_pages
@@ -34,7 +35,7 @@ def quarantine(rejected: DataFrame, table: Table, write_id: str, strict: bool =
 
 def admit_records(records: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit scraped text records and return the listings that were written."""
-    with scratch_table(check_records(records)) as checked:
+    with scratch_table(check_records(use_all_cores(records))) as checked:
         return admit_checked_records(checked, store, write_id, strict)
 
 

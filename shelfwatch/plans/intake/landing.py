@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.json_text import json_object
+from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.intake.listings import LISTING_COLUMNS, check_records
 from shelfwatch.schemas import RECORD, RECORD_KEYS
 
@@ -15,7 +16,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Lines that come from a folder also keep their ``file``.
     """
     fields = [f"object.{key} AS {name}" for key, name in zip(RECORD_KEYS, RECORD.names, strict=True)]
-    records = lines.withColumn("object", json_object(F.col("json_text"), RECORD_KEYS)).selectExpr("*", *fields)
+    objects = use_all_cores(lines).withColumn("object", json_object(F.col("json_text"), RECORD_KEYS))
+    records = objects.selectExpr("*", *fields)
     status = r"""
         CASE WHEN NOT json_text RLIKE r'[^\x00-\x20]' THEN 'blank'
              WHEN object IS NULL THEN 'corrupt'
