@@ -129,6 +129,13 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert not drop_near_duplicates(documents(spark, [])).collect()
 
 
+@pytest.mark.parametrize("repeats", [1, 30])
+def test_copies_go_without_a_broadcast_whether_or_not_ids_repeat(spark, as_if_large, repeats):
+    rows = [(1, "a b"), (2, "A B")] * repeats + [(3, "c"), *[(None, "c")] * 9]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert_same_rows(kept.select("doc_id", "text"), [(1, "a b"), (3, "c"), *[(None, "c")] * 9])
+
+
 def test_the_sample_documents_get_the_classes_of_all_pairs(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     words = {row.doc_id: plain_words(row.text) for row in docs.collect()}
