@@ -1,8 +1,9 @@
 """Replacements, still on sale, for the products that have vanished from the shop.
 
-Products are never compared in all pairs. Each belongs to *circles* of products under its keyword that have some part
-of the name in common, wherever in the name that stands. Each circle proposes three of its products on sale to a
-vanished member, and only those are scored in full.
+The result is that of scoring every product on sale under the same keyword, but pairs that cannot matter are skipped.
+Each product belongs to *circles* of products under its keyword that have some part of the name in common. Each circle
+proposes a few of its offers to a vanished member, and their scores set a *floor* that its best replacements must reach.
+Then every offer is scored that may share enough words to reach the floor, which can be all offers of the keyword.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfwatch.functions.listing_text import pack_size, size_label, star_value
 from shelfwatch.functions.names import words
 from shelfwatch.operators.groups import lookup
+from shelfwatch.operators.hot_keys import is_hot
 from shelfwatch.operators.ordered import int_slice, last_known, with_preceding
 from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.catalog.current import current_prices, current_ratings
@@ -31,14 +33,26 @@ _SHOWN = ("id", "sku_id", "product", "price", "stars")
 def substitutes(
     skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: DataFrame, places: int = 3
 ) -> DataFrame:
-    """Up to ``places`` products on sale for each stale one, ranked by ``score``; see ``WEIGHTS``.
+    """For each stale product, the ``places`` best on sale under its keyword, by ``score`` and id; see ``WEIGHTS``.
 
     Names are compared by the share of all their words that they have in common, sizes and prices by the ratio of
-    the smaller to the larger. An unknown size or price counts as unlike any other.
+    the smaller to the larger. An unknown name, size or price counts as unlike any other.
     """
     products = use_all_cores(materialize(_describe(skus, prices, ratings, history)))
-    offers = products.select(F.col("id").alias("proposed"), F.struct("*").alias("other"))
-    pairs = lookup(materialize(_proposals(products)).join(products, "id"), offers, ["proposed"], spread_by=["id"])
+    return (
+        _contenders(products, _floors(products, places))
+        .select(
+            *("id", "sku_id", "keyword", "product", "price"),
+            _rank().alias("rank"),
+            *(F.col(f"other.{name}").alias(f"substitute_{name}") for name in _SHOWN),
+            *("score", *WEIGHTS),
+        )
+        .where(F.col("rank") <= places)
+    )
+
+
+def _scored(pairs: DataFrame) -> DataFrame:
+    """Add the aspects and the ``score`` of the offer ``other`` as a replacement for each row's product."""
     aspects = {
         "name_similarity": """
             try_divide(size(array_intersect(words, other.words)), size(array_union(words, other.words)))""",
@@ -49,18 +63,16 @@ def substitutes(
         "price_similarity": f"if(price IS NULL, 0, {_ratio('price')})",
         "merit": "other.merit",
     }
-    score = F.round(sum(F.col(name) * weight for name, weight in WEIGHTS.items()), 9)
-    return (
-        pairs.withColumns({name: F.zeroifnull(F.expr(value)) for name, value in aspects.items()})
-        .withColumn("score", score)
-        .select(
-            *("id", "sku_id", "keyword", "product", "price"),
-            F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "proposed")).alias("rank"),
-            *(F.col(f"other.{name}").alias(f"substitute_{name}") for name in _SHOWN),
-            *("score", *WEIGHTS),
-        )
-        .where(F.col("rank") <= places)
-    )
+    compared = pairs.withColumns({name: F.zeroifnull(F.expr(value)) for name, value in aspects.items()})
+    return compared.withColumn("score", _score(**{name: F.col(name) for name in WEIGHTS}))
+
+
+def _score(**aspects: Column) -> Column:
+    return F.round(sum(aspects[name] * weight for name, weight in WEIGHTS.items()), 9)
+
+
+def _rank() -> Column:
+    return F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other.id"))
 
 
 def _ratio(value: str) -> str:
@@ -79,7 +91,7 @@ def _describe(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: D
         .withColumn("stars", star_value("stars"))
         .select(
             *(*_SHOWN, "keyword", "is_stale"),
-            words("product").alias("words"),
+            F.coalesce(words("product"), F.array()).alias("words"),
             size_label("base_size").alias("size"),
             pack_size("base_size").alias("pack"),
             F.expr(f"{stars} / 5 AS merit"),
@@ -87,6 +99,54 @@ def _describe(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: D
     )
 
 
+def _floors(products: DataFrame, places: int) -> DataFrame:
+    """For each stale ``id`` with enough proposals, the score of the one that would take the last place."""
+    offers = products.select(F.col("id").alias("proposed"), F.struct("*").alias("other"))
+    pairs = lookup(materialize(_proposals(products)).join(products, "id"), offers, ["proposed"], spread_by=["id"])
+    return _scored(pairs).withColumn("rank", _rank()).where(F.col("rank") == places).selectExpr("id", "score AS floor")
+
+
+def _contenders(products: DataFrame, floors: DataFrame) -> DataFrame:
+    """Each stale product with every offer, ``other``, that reaches its floor; scored, and each pair once."""
+    # Every name also holds the empty word, under which all offers of a keyword are found.
+    terms = products.withColumn("word", F.explode(F.array_append("words", "")))
+    terms = terms.withColumn("term", F.struct("keyword", "word"))
+    offers = terms.where("NOT is_stale").select("term", F.struct(*products.columns).alias("other"))
+    supply = materialize(offers.groupBy("term").count())
+    rarest_first = (
+        lookup(terms.where("is_stale AND word != ''"), supply, ["term"], spread_by=["id"])
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rarest_first"))
+    )
+    stale = products.where("is_stale").join(floors, "id", "left").join(rarest_first, "id", "left")
+    searches = materialize(_searches(stale))
+    hot = is_hot(offers, ["term"]) | is_hot(searches, ["term"])
+    pairs = lookup(offers, searches, ["term"], spread_by=["other.id"], how="inner", hot=hot)
+    return _scored(pairs.where("NOT arrays_overlap(lacking, other.words)")).where("score >= floor")
+
+
+def _searches(stale: DataFrame) -> DataFrame:
+    """A row for each ``term`` under which a stale product may find offers that reach its ``floor``.
+
+    An offer is found under the rarest word that it shares, or the empty word if it shares none. So it is ``lacking``
+    all rarer words of the name, and that bounds its score.
+    """
+    ceiling = _score(
+        name_similarity=F.expr("zeroifnull(try_divide(size(words) - place, size(words)))"),
+        size_similarity=F.expr("double(size != '')"),
+        price_similarity=F.expr("double(price IS NOT NULL)"),
+        merit=F.lit(1.0),
+    )
+    return (
+        stale.fillna(0.0, ["floor"])
+        .withColumn("rarest_first", F.array_append(F.coalesce("rarest_first", F.array()), ""))
+        .select("*", F.posexplode("rarest_first").alias("place", "word"))
+        .where(ceiling >= F.col("floor"))
+        .selectExpr("*", "struct(keyword, word) AS term", "slice(rarest_first, 1, place) AS lacking")
+        .drop("rarest_first", "place", "word")
+    )
+
+
 def _circles() -> Column:
     """A number for each part of the name, once by itself and once with the size.
 

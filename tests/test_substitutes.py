@@ -12,7 +12,7 @@ from tests.compare import sql_rows
 from tests.made_up import DAY, frame
 
 
-def suggestions(spark, gone, on_sale):
+def suggestions(spark, gone, on_sale, places=3):
     """Each vanished product's suggestions in order. Products are (name, size, price), and may add more columns."""
     products = [
         {"fk_sku_id": id_, "sku_id": str(id_), "product": name, "base_size": size, "price": price, **dict(more)}
@@ -20,10 +20,63 @@ def suggestions(spark, gone, on_sale):
         for id_, (name, size, price, *more) in enumerate(gone + on_sale, 1)
     ]
     tables = [frame(spark, name, *products) for name in ("skus", "sku_prices", "sku_ratings", "sku_history")]
-    found = substitutes(*tables).orderBy("rank").collect()
+    found = substitutes(*tables, places).orderBy("rank").collect()
     return [[row for row in found if row.id == id_] for id_ in range(1, len(gone) + 1)]
 
 
+def best_of_all(product, on_sale, places):
+    """(Position in ``on_sale``, score) of the best replacements, from scoring them all. Sizes are in grams."""
+
+    def ratio(a, b):
+        return min(a, b) / max(a, b) if a and b else 0
+
+    def traits(name, size, price, *more):
+        return set((name or "").lower().split()), size and int(size.removesuffix(" g")), price, dict(more)
+
+    words, grams, price, more = traits(*product)
+    scores = {}
+    for position, offer in enumerate(on_sale):
+        other_words, other_grams, other_price, other = traits(*offer)
+        if other.get("keyword", "") == more.get("keyword", ""):
+            name = len(words & other_words) / (len(words | other_words) or 1)
+            reviews, stars = other.get("ratings", 0), int(other.get("stars", "0/5")[0])
+            merit = (stars * reviews + 35) / (reviews + 10) / 5
+            score = 0.6 * name + 0.15 * ratio(grams, other_grams) + 0.15 * ratio(price, other_price) + 0.1 * merit
+            scores[position] = round(score, 9)
+    return sorted(scores.items(), key=lambda item: -item[1])[:places]
+
+
+def assert_best_of_all(spark, gone, on_sale, places=3):
+    for product, rows in zip(gone, suggestions(spark, gone, on_sale, places), strict=True):
+        expected = best_of_all(product, on_sale, places)
+        assert [row.substitute_id - len(gone) - 1 for row in rows] == [position for position, _ in expected]
+        assert [row.score for row in rows] == pytest.approx([score for _, score in expected])
+
+
+def test_equal_names_at_one_price_or_on_one_side_of_the_price_all_count(spark):
+    unrated = ("ratings", 0)
+    on_sale = [("Riz long", "500 g", 300, unrated)] * 4 + [("Sel fin", "100 g", 900, unrated)]
+    on_sale += [("Thé vert", "50 g", price, unrated) for price in (240, 230, 220, 210)]
+    assert_best_of_all(spark, [("Riz long", "500 g", 300), ("Thé vert", "50 g", 200)], on_sale)
+
+
+@pytest.mark.parametrize("places", [3, 12])
+def test_suggestions_are_those_of_scoring_every_offer(spark, as_if_large, places):
+    rng, vocabulary = random.Random(9), [f"w{n}" for n in range(8)]
+
+    def product():
+        name = " ".join(rng.sample(vocabulary, rng.randint(0, 4))) or rng.choice(["", None])
+        rating = ("ratings", rng.choice([0, 0, 4, 900])), ("stars", rng.choice(["1/5", "5/5"]))
+        keyword = "keyword", rng.choice(["a", "a", "b", None])
+        return name, rng.choice(["100 g", "250 g", None]), rng.choice([100, 100, 120, 900]), keyword, *rating
+
+    gone = [product() for _ in range(40)]
+    gone += [("unheard of", "100 g", 100, ("keyword", "a")), ("w1 w2", None, None, ("keyword", "a"))]
+    gone += [("w1", "100 g", 100, ("keyword", keyword)) for keyword in ("one offer", "no offer")]
+    on_sale = [product() for _ in range(200)] + [("w2", None, 900, ("keyword", "one offer"), ("ratings", 0))]
+    assert_best_of_all(spark, gone, on_sale, places)
+
+
 def test_the_nearly_equal_name_wins_wherever_its_words_stand(spark, as_if_large):
     gone = [("Bio chocolat noir intense 70%", "100 g", 200), ("70% intense Bio noir chocolat", "100 g", 200)]
     # For every single word there are decoys of the same size that are closer in price and better rated.
