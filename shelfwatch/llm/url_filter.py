@@ -6,8 +6,10 @@ Anti-Trust Rank", 2006). Both are personalised PageRank and are computed togethe
 """
 
 import string
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,19 @@ _STEPS_PER_TABLE = 5
 class Propagation:
     """How trust and distrust spread, and how much distrust blocks a host.
 
-    Each of ``steps`` passes on ``damping`` of a host's score. A host is blocked if distrust makes up more than
-    ``max_distrust_share`` of its two scores. One that neither score reaches is allowed.
+    Each step passes on ``damping`` of a host's score. After the first ``steps``, more follow until no new host is
+    reached and no score changes by more than ``tolerance`` of itself. A host is blocked if distrust makes up more
+    than ``max_distrust_share`` of its two scores. One that neither score reaches is allowed.
     """
 
     damping: float = 0.85
     steps: int = 20
     max_distrust_share: float = 0.5
+    tolerance: float = 1e-6
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.damping < 1 and self.tolerance > 0):
+            raise ValueError("Scores settle only with a damping from 0 to below 1 and a tolerance above 0.")
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -100,14 +108,19 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     node = ["trusted", "host"]
     edges = materialize(with_group_values(materialize(both_ways), node, ["next"], degree=F.count("*")))
     seeds = seeds.select(*node).where("trusted IS NOT NULL AND host != ''").distinct()
-    scores = restarts = materialize(seeds.withColumn("score", F.lit(1.0)))
+    scores = earlier = materialize(seeds.withColumn("score", F.lit(1.0)))
+    # The seeds get back just what damping takes away, so that no steps are spent on building up the total.
+    restarts = scores.withColumn("score", F.lit(1.0 - propagation.damping))
 
-    for step in range(1, propagation.steps + 1):
+    for step in count(1):
         share = F.col("score") * propagation.damping / F.col("degree")
         passed_on = lookup(edges, scores, node, ["next"], "inner").select("trusted", "next", share)
         scores = restarts.union(passed_on).groupBy(*node).agg(F.sum("score").alias("score"))
         if step % _STEPS_PER_TABLE == 0 or step == propagation.steps:
             scores = materialize(scores)
+            if step >= propagation.steps and _has_settled(scores, earlier, propagation.tolerance):
+                break
+            earlier = scores
 
     def normalized(trusted: bool) -> Column:
         own = F.sum(F.when(F.col("trusted") == trusted, F.col("score")).otherwise(0.0))
@@ -116,6 +129,17 @@ def host_scores(links: DataFrame, seeds: DataFrame, propagation: Propagation = P
     return scores.groupBy("host").agg(normalized(True).alias("trust"), normalized(False).alias("distrust"))
 
 
+def _has_settled(scores: DataFrame, earlier: DataFrame, tolerance: float) -> bool:
+    """Whether ``scores`` have no host that ``earlier`` lacks, and each has changed by at most ``tolerance`` of itself.
+
+    The test is relative because a verdict rests on the ratio of two scores, however small they are.
+    """
+    compared = scores.join(earlier.withColumnRenamed("score", "earlier"), ["trusted", "host"], "left")
+    # Below the smallest normal number, rounding alone could keep a score moving for ever.
+    allowed = F.col("score") * tolerance + sys.float_info.min
+    return compared.where(F.isnull("earlier") | (F.expr("abs(score - earlier)") > allowed)).isEmpty()
+
+
 def _rules_by_host(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """For each host of ``urls``, the rules of itself and its parent domains, as structs that sort by precedence."""
     rules = rules.select("verdict", _lower_ascii(F.col("host")).alias("domain"), "path").dropna().where("domain != ''")

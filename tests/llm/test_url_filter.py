@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from shelfwatch.llm.queries import URL_RULES
 from shelfwatch.llm.url_filter import Propagation, host_links, host_scores, judge_urls, rule_table
@@ -86,6 +87,26 @@ def test_scores_are_personalised_page_rank(spark, as_if_large):
     assert np.allclose(found.T, [solve(linked, seeds[True]), solve(linked.T, seeds[False])], atol=1e-6)
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    hosts = [f"h{number}.net" for number in range(27)]
+    pages = table(spark, PAGES, [(0, f"http://{host}/", None) for host in hosts])
+    links = table(spark, LINKS, list(zip(hosts[1:], hosts[:-1], strict=True)))
+    found = judge_urls(pages, rule_table(spark, [("block", hosts[0], "/")]), links)
+    assert_same_rows(found.select("host", "verdict"), [(host, "block") for host in hosts])
+
+
+def test_scores_that_swing_between_two_hosts_are_followed_until_they_settle(spark):
+    links, seeds = table(spark, LINKS, [("a", "b"), ("b", "a")]), [("a", True)]
+    scores = host_scores(links, table(spark, "host string, trusted boolean", seeds), Propagation(damping=0.7))
+    assert dict(scores.select("host", "trust").collect()) == pytest.approx({"a": 1 / 1.7, "b": 0.7 / 1.7}, rel=1e-6)
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1.0}, {"tolerance": 0.0}])
+def test_settings_that_would_never_settle_are_refused(settings):
+    with pytest.raises(ValueError, match="settle"):
+        Propagation(**settings)
+
+
 def test_empty_tables_give_no_rows(spark):
     pages, links = table(spark, PAGES, []), table(spark, LINKS, [])
     assert not judge_urls(pages, rule_table(spark, []), links, propagation=BRIEF).collect()
