@@ -1,32 +1,35 @@
 """Replacements, still on sale, for the products that have vanished from the shop.
 
 The result is that of scoring every product on sale under the same keyword, but pairs that cannot matter are skipped.
-Each product belongs to *circles* of products under its keyword that have some part of the name in common. Each circle
-proposes a few of its offers to a vanished member, and their scores set a *floor* that its best replacements must reach.
-Then every offer is scored that may share enough words to reach the floor, which can be all offers of the keyword.
+A keyword's stale products and its offers are each dealt into blocks of bounded size, and every two such blocks meet in
+a *tile*. Only the few pairs that lead in a tile ever become rows, to be scored in full and ranked across the tiles.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.listing_text import pack_size, size_label, star_value
 from shelfwatch.functions.names import words
 from shelfwatch.operators.groups import lookup
-from shelfwatch.operators.hot_keys import is_hot
-from shelfwatch.operators.ordered import int_slice, last_known, with_preceding
-from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.catalog.current import current_prices, current_ratings
 from shelfwatch.plans.history.assortment import with_last_seen
+from shelfwatch.plans.matching.shortlist import SCORE_DIGITS, WEIGHTS, shortlists, weigh
 from shelfwatch.sources.scratch import materialize
 
-# How much each aspect, a figure from 0 to 1, counts in a suggestion's score.
-WEIGHTS = {"name_similarity": 0.6, "size_similarity": 0.15, "price_similarity": 0.15, "merit": 0.1}
-
 # Stars are averaged with this many imagined middling reviews, so that one glowing review doesn't win.
 PRIOR_REVIEWS = 10
 PRIOR_STARS = 3.5
 
-_WORD_PAIR_DRAWS = 6
+# A block holds about this many characters. A product counts as its name and ``_ROW_CHARS`` more.
+BLOCK_CHARS = 32_000_000
+_ROW_CHARS = 64
+
+_STALE_PER_BATCH = 1_000
 _SHOWN = ("id", "sku_id", "product", "price", "stars")
 
 
@@ -38,9 +41,9 @@ def substitutes(
     Names are compared by the share of all their words that they have in common, sizes and prices by the ratio of
     the smaller to the larger. An unknown name, size or price counts as unlike any other.
     """
-    products = use_all_cores(materialize(_describe(skus, prices, ratings, history)))
+    products = materialize(_describe(skus, prices, ratings, history))
     return (
-        _contenders(products, _floors(products, places))
+        _scored(_contenders(products, places))
         .select(
             *("id", "sku_id", "keyword", "product", "price"),
             _rank().alias("rank"),
@@ -68,7 +71,7 @@ def _scored(pairs: DataFrame) -> DataFrame:
 
 
 def _score(**aspects: Column) -> Column:
-    return F.round(sum(aspects[name] * weight for name, weight in WEIGHTS.items()), 9)
+    return F.round(weigh(**aspects), SCORE_DIGITS)
 
 
 def _rank() -> Column:
@@ -99,95 +102,40 @@ def _describe(skus: DataFrame, prices: DataFrame, ratings: DataFrame, history: D
     )
 
 
-def _floors(products: DataFrame, places: int) -> DataFrame:
-    """For each stale ``id`` with enough proposals, the score of the one that would take the last place."""
-    offers = products.select(F.col("id").alias("proposed"), F.struct("*").alias("other"))
-    pairs = lookup(materialize(_proposals(products)).join(products, "id"), offers, ["proposed"], spread_by=["id"])
-    return _scored(pairs).withColumn("rank", _rank()).where(F.col("rank") == places).selectExpr("id", "score AS floor")
-
-
-def _contenders(products: DataFrame, floors: DataFrame) -> DataFrame:
-    """Each stale product with every offer, ``other``, that reaches its floor; scored, and each pair once."""
-    # Every name also holds the empty word, under which all offers of a keyword are found.
-    terms = products.withColumn("word", F.explode(F.array_append("words", "")))
-    terms = terms.withColumn("term", F.struct("keyword", "word"))
-    offers = terms.where("NOT is_stale").select("term", F.struct(*products.columns).alias("other"))
-    supply = materialize(offers.groupBy("term").count())
-    rarest_first = (
-        lookup(terms.where("is_stale AND word != ''"), supply, ["term"], spread_by=["id"])
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("rarest_first"))
-    )
-    stale = products.where("is_stale").join(floors, "id", "left").join(rarest_first, "id", "left")
-    searches = materialize(_searches(stale))
-    hot = is_hot(offers, ["term"]) | is_hot(searches, ["term"])
-    pairs = lookup(offers, searches, ["term"], spread_by=["other.id"], how="inner", hot=hot)
-    return _scored(pairs.where("NOT arrays_overlap(lacking, other.words)")).where("score >= floor")
-
-
-def _searches(stale: DataFrame) -> DataFrame:
-    """A row for each ``term`` under which a stale product may find offers that reach its ``floor``.
+def _contenders(products: DataFrame, places: int) -> DataFrame:
+    """Each stale product with the offers, ``other``, that can take one of its ``places``; each pair once."""
+    columns = products.columns
 
-    An offer is found under the rarest word that it shares, or the empty word if it shares none. So it is ``lacking``
-    all rarer words of the name, and that bounds its score.
-    """
-    ceiling = _score(
-        name_similarity=F.expr("zeroifnull(try_divide(size(words) - place, size(words)))"),
-        size_similarity=F.expr("double(size != '')"),
-        price_similarity=F.expr("double(price IS NOT NULL)"),
-        merit=F.lit(1.0),
-    )
-    return (
-        stale.fillna(0.0, ["floor"])
-        .withColumn("rarest_first", F.array_append(F.coalesce("rarest_first", F.array()), ""))
-        .select("*", F.posexplode("rarest_first").alias("place", "word"))
-        .where(ceiling >= F.col("floor"))
-        .selectExpr("*", "struct(keyword, word) AS term", "slice(rarest_first, 1, place) AS lacking")
-        .drop("rarest_first", "place", "word")
-    )
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches).select(columns)
+        (tile,) = tile.sort_by([("is_stale", "ascending"), ("id", "ascending")]).combine_chunks().to_batches()
+        offers = tile["is_stale"].false_count
+        found = shortlists(tile, offers, places)
+        for first in range(offers, len(tile), _STALE_PER_BATCH):
+            lists = list(islice(found, _STALE_PER_BATCH))
+            stale = tile.take(np.repeat(first + np.arange(len(lists)), [len(rows) for rows in lists]))
+            yield stale.append_column("other", tile.take(np.concatenate(lists)).to_struct_array())
 
+    return _tiles(products).applyInArrow(pair_up, products.withColumn("other", F.struct(*columns)).schema)
 
-def _circles() -> Column:
-    """A number for each part of the name, once by itself and once with the size.
 
-    The parts are all of its words, all but any one, pairs drawn by MinHash, every single word, and none. So names
-    that differ by an added, dropped or replaced word always share a narrow circle, and similar ones mostly do.
-    """
+def _tiles(products: DataFrame) -> GroupedData:
+    """Groups of bounded size, in exactly one of which a stale product meets each offer of its keyword."""
 
-    def combined(hashes: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda whole, one: whole.bitwiseXOR(one))
+    def block_count(side: str) -> Column:
+        return F.expr(f"ceil(sum(zeroifnull(length(product)) + {_ROW_CHARS}) FILTER (WHERE {side}) / {BLOCK_CHARS})")
 
-    def drawn_pair(draw: Column) -> Column:
-        return combined(F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word, draw))), 1, 2))
+    def blocks(side: str, count: str) -> Column:
+        return F.explode(F.expr(f"if({side}, array(pmod(xxhash64(id), {count})), sequence(0, {count} - 1))"))
 
-    singles = F.array_append(F.transform("words", lambda word: F.xxhash64(word)), F.lit(0).cast("bigint"))
-    all_but = F.zip_with(singles, F.array_repeat(combined(singles), F.size(singles)), lambda a, b: a.bitwiseXOR(b))
-    pairs = F.transform(F.sequence(F.lit(1), F.lit(_WORD_PAIR_DRAWS)), drawn_pair)
-    parts = F.array_distinct(F.concat(singles, all_but, pairs))
-    return F.flatten(
-        F.transform(parts, lambda part: F.array(F.xxhash64("keyword", part), F.xxhash64("keyword", part, "size")))
+    # Inside a struct, an unknown keyword is joined like any other.
+    shelved = products.withColumn("shelf", F.struct("keyword"))
+    counts = shelved.groupBy("shelf").agg(
+        block_count("is_stale").alias("stale_blocks"), block_count("NOT is_stale").alias("offer_blocks")
     )
-
-
-def _proposals(products: DataFrame) -> DataFrame:
-    """For each stale ``id``, the ``proposed`` products: each circle's next cheaper, next dearer and best rated."""
-    offer = F.expr("if(is_stale, NULL, struct(-merit AS demerit, id)) AS offer")
-    members = materialize(products.select("id", "price", "is_stale", offer, F.explode(_circles()).alias("circle")))
-    stale = members.where("is_stale")
-    # The best rated offer at each price, in the circles that have a stale product.
-    levels = materialize(
-        lookup(members, stale.select("circle").distinct(), ["circle"], spread_by=["id"], how="left_semi")
-        .groupBy("circle", "price")
-        .agg(F.min("offer").alias("offer"))
+    return (
+        lookup(shelved, materialize(counts.dropna()), ["shelf"], spread_by=["id"], how="inner")
+        .withColumn("stale_block", blocks("is_stale", "stale_blocks"))
+        .select(*products.columns, "stale_block", blocks("NOT is_stale", "offer_blocks").alias("offer_block"))
+        .groupBy("keyword", "stale_block", "offer_block")
     )
-    by_price = lookup(stale, _price_neighbours(levels), ["circle", "price"], spread_by=["id"], how="inner")
-    best_rated = levels.groupBy("circle").agg(F.min("offer").alias("pick"))
-    by_rating = lookup(stale, best_rated, ["circle"], spread_by=["id"], how="inner")
-    return by_price.unionByName(by_rating).selectExpr("id", "pick.id AS proposed").dropna().distinct()
-
-
-def _price_neighbours(levels: DataFrame) -> DataFrame:
-    """Per circle and price, the offer at or nearest below that price, and the one nearest above it."""
-    both_ways = levels.where("price IS NOT NULL").selectExpr("*", "stack(2, true, price, false, -price) AS (up, step)")
-    walked = with_preceding(both_ways, ["circle", "up"], ["step"], int_slice("step"), passed=last_known(F.col("offer")))
-    return walked.selectExpr("circle", "price", "if(up, coalesce(offer, passed), passed) AS pick")

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 
+from shelfwatch.plans.matching import substitutes as search
 from shelfwatch.plans.matching.queries import suggest_substitutes
 from shelfwatch.plans.matching.substitutes import substitutes
 from shelfwatch.specs import spec_sql
@@ -77,6 +78,53 @@ def test_suggestions_are_those_of_scoring_every_offer(spark, as_if_large, places
     assert_best_of_all(spark, gone, on_sale, places)
 
 
+@pytest.mark.parametrize("crowd", [10, 40])
+def test_the_pairs_that_become_rows_grow_only_with_the_stale_products(spark, monkeypatch, crowd):
+    pair_counts, scored = [], search._scored
+
+    def counting_scored(pairs):
+        pair_counts.append(pairs.count())
+        return scored(pairs)
+
+    monkeypatch.setattr(search, "_scored", counting_scored)
+    rice = ("Riz long", "500 g", 300, ("ratings", 0))
+    assert_best_of_all(spark, [rice] * crowd, [rice] * 5 * crowd)
+    assert sum(pair_counts) == 3 * crowd
+
+
+def test_a_large_keyword_is_split_into_tiles_without_losing_an_offer(spark, as_if_large, monkeypatch):
+    rng, vocabulary = random.Random(4), [f"w{n}" for n in range(6)]
+    tile_sizes, tiles = [], search._tiles
+
+    def counting_tiles(products):
+        tile_sizes.extend(row["count"] for row in tiles(products).count().collect())
+        return tiles(products)
+
+    def product():
+        name = " ".join([*rng.sample(vocabulary, rng.randint(0, 3)), f"model{rng.randrange(150)}"])
+        return name, rng.choice(["100 g", "250 g", None]), rng.choice([100, 120, 900]), ("ratings", 0)
+
+    monkeypatch.setattr(search, "BLOCK_CHARS", 6_000)
+    monkeypatch.setattr(search, "_STALE_PER_BATCH", 7)
+    monkeypatch.setattr(search, "_tiles", counting_tiles)
+    assert_best_of_all(spark, [product() for _ in range(120)], [product() for _ in range(350)])
+    assert len(tile_sizes) == 2 * 5 and max(tile_sizes) < 170
+
+
+def test_scores_that_round_alike_are_ranked_by_id(spark):
+    on_sale = [("Riz long", "500 g", price, ("ratings", 0)) for price in range(400, 406)]
+    (found,) = suggestions(spark, [("Riz long", "500 g", 2_000_000_000)], on_sale)
+    assert [row.substitute_price for row in found] == [400, 401, 402]
+
+
+def test_names_that_share_hundreds_of_words_are_compared_whole(spark):
+    def name(length):
+        return " ".join(f"w{n}" for n in range(length))
+
+    on_sale = [(name(length), "500 g", 300, ("ratings", 0)) for length in (100, 200, 255, 256, 290)]
+    assert_best_of_all(spark, [(name(300), "500 g", 300)], on_sale)
+
+
 def test_the_nearly_equal_name_wins_wherever_its_words_stand(spark, as_if_large):
     gone = [("Bio chocolat noir intense 70%", "100 g", 200), ("70% intense Bio noir chocolat", "100 g", 200)]
     # For every single word there are decoys of the same size that are closer in price and better rated.
