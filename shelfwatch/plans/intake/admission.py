@@ -35,7 +35,7 @@ def quarantine(rejected: DataFrame, table: Table, write_id: str, strict: bool =
 
 def admit_records(records: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit scraped text records and return the listings that were written."""
-    with scratch_table(check_records(use_all_cores(records))) as checked:
+    with scratch_table(check_records(use_all_cores(records)), fixed_order=True) as checked:
         return admit_checked_records(checked, store, write_id, strict)
 
 
@@ -49,7 +49,7 @@ def admit_pages(
     pages: DataFrame, store: Store, write_id: str, strict: bool = False, shop_url: str = SHOP_URL
 ) -> DataFrame:
     """Admit the records on saved result pages and return the listings that were written."""
-    with scratch_table(check_records(scan_pages(pages, shop_url))) as checked:
+    with scratch_table(check_records(scan_pages(pages, shop_url)), fixed_order=True) as checked:
         return admit_checked_pages(checked, store, write_id, strict)
 
 
@@ -64,7 +64,7 @@ def admit_checked_pages(checked: DataFrame, store: Store, write_id: str, strict:
 
 def admit_lines(lines: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit the lines of landed JSON files and return the listings that were written."""
-    with scratch_table(classify_lines(lines)) as classified:
+    with scratch_table(classify_lines(lines), fixed_order=True) as classified:
         return admit_classified_lines(classified, store, write_id, strict)
 
 

@@ -122,6 +122,13 @@ def test_a_small_batch_loads_alike_when_only_its_codes_are_read(spark, awkward_d
         assert_same_rows(rows, expected[name])
 
 
+def test_records_of_equal_size_are_numbered_alike_each_time(spark, store):
+    records = frame(spark, "raw_listings", *({"sku_id": code} for code in "ABCDEFGH")).repartitionByRange(8, "sku_id")
+    first = admit_records(records, store, "first")
+    for write_id in ("second", "third"):
+        assert_same_rows(admit_records(records, store, write_id), first)
+
+
 def test_other_input_under_a_used_load_time_is_refused(spark, store):
     records = frame(spark, "raw_listings", {}, {"price": "?"})
     load_batch(records, store, LOAD_TIME)
