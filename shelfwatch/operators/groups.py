resume_interrupted_load: stop reading the same rows again

Symptom: Restarting or resubmitting a load cost almost as much intake work as the first attempt, and the query read 33.6 million rows from tables that hold 4.4 million.
Evidence: Both resubmissions wrote all checked records to a scratch table (14 and 12 task seconds) only to scan it twice for digests. New product ids read the foreign keys of all 3.1 million history rows, and the final count merged and read the prices twice.
Fix: Read only what each step needs, once. Records submitted again are compared with the finished write in one pass, with no scratch copy; other input is still refused. The highest stored id is pushed into the foreign key scans, and all and updated prices are counted in the same read.
Effect: at 1 GB of input CPU 1970 -> 1649 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 8.88 -> 6.06 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 7874 -> 7584 s, shuffle 22.20 -> 22.19 GB, spill 0.00 -> 0.00 GB, read 54.37 -> 37.28 GB, longest task 46 -> 49 s, peak JVM execution memory of a task 412 -> 412 MB; with hot keys, at 1 GB of input CPU 1909 -> 1605 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 8.69 -> 5.90 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -70,10 +70,17 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def count_by(key: str, **tables: DataFrame) -> DataFrame:
-    """Per value of ``key`` in any of ``tables``, a count of its rows in each of them, in one shuffle."""
-    tagged = stack(rows.selectExpr(key, f"'{name}' AS source") for name, rows in tables.items())
-    return tagged.groupBy(key).agg(*(F.expr(f"count_if(source = '{name}') AS {name}") for name in tables))
+def count_by(key: str, *flags: str, **tables: DataFrame) -> DataFrame:
+    """Per value of ``key`` in any of ``tables``, a count of its rows in each of them, in one shuffle.
+
+    ``flags`` are boolean columns of some of the tables. The rows in which they are true are counted in the same read.
+    """
+    tagged = stack(
+        rows.selectExpr(key, f"'{name}' AS source", *(flag for flag in flags if flag in rows.columns))
+        for name, rows in tables.items()
+    )
+    counted = {name: f"source = '{name}'" for name in tables} | {flag: flag for flag in flags}
+    return tagged.groupBy(key).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()))
 
 
 def content_digest(rows: DataFrame) -> str:

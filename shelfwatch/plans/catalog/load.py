@@ -137,9 +137,14 @@ class CatalogLoad:
         appended = self._table(name).last_appended(before=self.load_id)
         if appended is not None:
             return highest_id(appended)
-        foreign_key, children = FOREIGN_KEYS.get(name, (None, ()))
-        pointed_to = [self._on_disk(child).selectExpr(f"{foreign_key} AS id").where(_IN_REACH) for child in children]
-        return highest_id(stack([self._on_disk(name).select("id"), *pointed_to]))
+        highest = highest_id(self._on_disk(name))
+        if name not in FOREIGN_KEYS:
+            return highest
+        foreign_key, children = FOREIGN_KEYS[name]
+        pointed_to = stack(self._on_disk(child).selectExpr(f"{foreign_key} AS id") for child in children)
+        # A constant reaches the Parquet reader, which then skips the row groups that point to no higher id.
+        bound = F.lit(self.store.spark.range(1, numPartitions=1).select(highest).first()[0])
+        return F.greatest(bound, highest_id(pointed_to.where(F.col("id") > bound).where(_IN_REACH)))
 
 
 def load_batch(

@@ -64,14 +64,14 @@ def rows_per_product(tables: Tables) -> DataFrame:
 
 def rows_per_code(tables: Tables, load_time: datetime) -> DataFrame:
     """Each code's number of rows in four of the tables, and of price rows updated at ``load_time``."""
-    prices = tables["sku_prices"]
+    prices = tables["sku_prices"].withColumn("updated_price_rows", F.col("updated") == time_literal(load_time))
     return count_by(
         "sku_id",
+        "updated_price_rows",
         sku_rows=tables["skus"],
         price_rows=prices,
         rating_rows=tables["sku_ratings"],
         history_rows=tables["sku_history"],
-        updated_price_rows=prices.where(prices.updated == time_literal(load_time)),
     )
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwatch.defaults import SHOP_URL
-from shelfwatch.operators.groups import content_digest
+from shelfwatch.operators.groups import content_digest, stack
 from shelfwatch.operators.sizes import use_all_cores
 from shelfwatch.plans.intake.landing import classify_lines
-from shelfwatch.plans.intake.listings import check_records, checked_listings
+from shelfwatch.plans.intake.listings import LISTING_COLUMNS, check_records, checked_listings
 from shelfwatch.plans.intake.pages import scan_pages, unusable_pages
 from shelfwatch.schemas import LISTING
 from shelfwatch.sources.scratch import scratch_table
@@ -35,8 +35,14 @@ def quarantine(rejected: DataFrame, table: Table, write_id: str, strict: bool =
 
 def admit_records(records: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
     """Admit scraped text records and return the listings that were written."""
-    with scratch_table(check_records(use_all_cores(records)), fixed_order=True) as checked:
-        return admit_checked_records(checked, store, write_id, strict)
+    listings, rejected = store.table("listings"), store.table("rejected_listings")
+    checked = check_records(use_all_cores(records))
+    if _were_admitted(checked, listings, rejected, write_id):
+        # This writes nothing, but a strict job still fails on what the first attempt set aside.
+        quarantine(checked.where("reason IS NOT NULL"), rejected, write_id, strict)
+        return listings.written_by(write_id)
+    with scratch_table(checked, fixed_order=True) as kept:
+        return admit_checked_records(kept, store, write_id, strict)
 
 
 def admit_checked_records(checked: DataFrame, store: Store, write_id: str, strict: bool = False) -> DataFrame:
@@ -86,6 +92,22 @@ def _admit(listings: DataFrame, store: Store, write_id: str, strict: bool, **rej
     return table.written_by(write_id)
 
 
+def _were_admitted(checked: DataFrame, listings: Table, rejected: Table, write_id: str) -> bool:
+    """Whether both tables have the write, with exactly the ``checked`` records. These are read once and not kept.
+
+    The columns of both tables are laid side by side, and each record fills those of the table that it belongs in.
+    """
+    if not (listings.has_write(write_id) and rejected.has_write(write_id)):
+        return False
+    valid, aside = F.isnull("reason"), {name: f"rejected_{name}" for name in rejected.schema.names}
+    offered = checked.select(
+        *(F.when(valid, F.expr(value)).alias(name) for name, value in zip(LISTING.names, LISTING_COLUMNS, strict=True)),
+        *(F.when(~valid, F.col(name)).alias(alias) for name, alias in aside.items()),
+    )
+    written = stack([listings.written_by(write_id), rejected.written_by(write_id).withColumnsRenamed(aside)])
+    return content_digest(offered) == content_digest(written.select(*offered.columns))
+
+
 def _require_same_rows(table: Table, rows: DataFrame, write_id: str) -> None:
     """A write may be skipped as done only if it would write the same rows again."""
     if not table.has_write(write_id):

@@ -5,13 +5,15 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfwatch.defaults import LOAD_TIME
 from shelfwatch.plans.catalog import archive, changes, queries
 from shelfwatch.plans.catalog.backfill import replay_prices
 from shelfwatch.plans.catalog.load import CatalogLoad, load_batch
 from shelfwatch.plans.catalog.repair import merge_duplicate_products, repair_current_values
-from shelfwatch.plans.intake.admission import ConflictingInputError, admit_pages, admit_records
+from shelfwatch.plans.catalog.summary import rows_per_code
+from shelfwatch.plans.intake.admission import ConflictingInputError, RejectedInputError, admit_pages, admit_records
 from shelfwatch.plans.intake.listings import to_listings
 from shelfwatch.plans.market.shares import publish_report
 from shelfwatch.schemas import CATALOG_TABLES
@@ -140,6 +142,47 @@ def test_other_input_under_a_used_load_time_is_refused(spark, store):
     assert [row.sku_id for row in store.read("sku_history").collect()] == ["A"]
 
 
+# Made up for the tests: repeated records, nulls, empty texts and a deliberately unreadable price.
+ODD_RECORDS = [{}, {}, {"stars": "x"}, {"sku_id": ""}, {"sku_id": None}, {"sku_id": None}, {"price": "?"}]
+
+
+@pytest.mark.parametrize("rows", [ODD_RECORDS, []], ids=["odd", "empty"])
+def test_records_that_are_submitted_again_are_not_written_anywhere(spark, store, monkeypatch, rows):
+    first = admit_records(frame(spark, "raw_listings", *rows), store, "load")
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: pytest.fail(f"{path} was written."))
+    assert_same_rows(admit_records(frame(spark, "raw_listings", *reversed(rows)), store, "load"), first)
+
+
+@pytest.mark.parametrize(
+    ("place", "other", "table"),
+    [
+        (0, {"sku_id": ""}, "listings"),
+        (2, {"base_size": "x"}, "listings"),
+        (4, {"price": "?"}, "rejected_listings"),
+        (6, {"price": "?", "batch_id": 2}, "rejected_listings"),
+    ],
+)
+def test_one_changed_record_is_noticed_when_submitted_again(spark, store, place, other, table):
+    admit_records(frame(spark, "raw_listings", *ODD_RECORDS), store, "load")
+    changed = frame(spark, "raw_listings", *ODD_RECORDS[:place], other, *ODD_RECORDS[place + 1 :])
+    with pytest.raises(ConflictingInputError, match=f"Table {table} "):
+        admit_records(changed, store, "load")
+
+
+def test_strict_mode_fails_on_records_that_an_earlier_attempt_set_aside(spark, store):
+    records = frame(spark, "raw_listings", {}, {"sku_id": None})
+    admit_records(records, store, "load")
+    with pytest.raises(RejectedInputError, match="missing_sku_id"):
+        admit_records(records, store, "load", strict=True)
+
+
+def test_rows_are_counted_for_null_and_repeated_codes(spark):
+    prices = [{"updated": LOAD_TIME}, {"updated": LOAD_TIME}, {"updated": None}, {"sku_id": None, "updated": LOAD_TIME}]
+    rows = {"skus": [{}, {}], "sku_prices": prices, "sku_ratings": [], "sku_history": [{"sku_id": ""}]}
+    counts = rows_per_code({name: frame(spark, name, *some) for name, some in rows.items()}, LOAD_TIME)
+    assert_same_rows(counts, [("A", 2, 3, 0, 0, 2), (None, 0, 1, 0, 0, 1), ("", 0, 0, 0, 1, 0)])
+
+
 @pytest.mark.parametrize("child", ["sku_prices", "sku_history"])
 def test_rows_that_point_nowhere_are_not_adopted_by_new_rows(spark, store, child):
     dangling = [{"fk_sku_id": 10**9}, {"fk_sku_id": 2**63 - 1}]

@@ -7,7 +7,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfwatch.defaults import LOAD_TIME
+from shelfwatch.plans.catalog.summary import rows_per_code
 from shelfwatch.reports import all_queries
+from shelfwatch.sources.store import Store
 
 QUERIES = all_queries()
 
@@ -57,6 +60,16 @@ def test_a_past_moment_is_pushed_into_the_scan(plan):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(created", plan("catalog_as_of"))
 
 
+def test_new_ids_look_only_for_foreign_keys_above_the_stored_ids(plan):
+    scans = re.findall(r"FileScan parquet \[fk_sku_id#\w+\].*", plan("load_new_skus"))
+    assert scans and all(re.search(r"PushedFilters: .*GreaterThan\(fk_sku_id", scan) for scan in scans)
+
+
+def test_all_and_updated_prices_are_counted_in_one_read(spark, tiny_dir):
+    tables = {name: Store(spark, tiny_dir).read(name) for name in ("skus", "sku_prices", "sku_ratings", "sku_history")}
+    assert plan_of(rows_per_code(tables, LOAD_TIME)).count("FileScan") == len(tables)
+
+
 def test_only_the_needed_columns_are_read(plan):
     assert "ReadSchema: struct<price:string>" in plan("price_text_audit")
 
