extract_product_cards: do less pattern matching per element

Symptom: Reading 158,927 cards from 21,447 pages took 53.7 CPU seconds, all in one stage that neither shuffles nor runs Python.
Evidence: Timing each step and sampling the JVM put most of it in regular expressions. Patterns made several calls per character and backtracked through class lists, a lookup of the first element extracted every match, and each field was cut up for entity decoding even without an ampersand.
Fix: Match only what the result needs. Text between tags is read in runs, class lists word by word, a lookup of one kind of element stops at its first match, and only texts with an ampersand are decoded. All page queries share these helpers and return the same rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 948 -> 430 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 79 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4097 -> 2149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 235 -> 118 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 798 -> 526 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 70 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfwatch.functions.common import let
+
 _PIECE = "[^&]+|&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[a-zA-Z0-9]+[;=]?)?"
 
 # The oldest names are also known without their semicolon. The longest that fits counts.
@@ -42,5 +44,9 @@ def decode_entities(encoded: Column, in_attribute: bool = False) -> Column:
                  (found, name) -> coalesce(found, try_element_at({_NAMED}, name) || substr(piece, length(name) + 1)),
                  found -> coalesce(found, piece))
         END"""
-    pieces = F.regexp_extract_all(encoded, F.lit(_PIECE), 0)
-    return F.array_join(F.call_function("transform", pieces, F.expr(decode)), "")
+
+    def decoded(text: Column) -> Column:
+        pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
+        return F.array_join(F.call_function("transform", pieces, F.expr(decode)), "")
+
+    return let(encoded, lambda text: F.when(text.contains("&"), decoded(text)).otherwise(text))

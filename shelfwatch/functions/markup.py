@@ -20,11 +20,11 @@ from shelfwatch.functions.entities import decode_entities
 VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|s(cript|tyle)[\s>].*?(?:</s\1\s*>|\z))"
-_UNTIDY = r"""<(?!!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*="[^"<>]*")*+>)"""
+_TIDY = r"""(?:!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*="[^"<>]*")*+>)"""
 _TAG = r"""</?[a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
 _ATTRIBUTE = r"""(?<=[\s"'])([^\s"'/=<>]+)(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*)["']?)?"""
 _ANY_NAME = f"(?!(?:{'|'.join(VOID_TAGS)})[ >])[a-z][a-z0-9-]*+"
-_OPENS_AGAIN = r"(?=[ >](?:[^<]++|<(?!/?\1[ >]))*+<\1)"
+_OTHER_CLASS = r'(?>[^ \t\n\x0b\f\r"]*)\s'
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,24 @@ class Element:
 
     def pattern(self, nested: bool) -> str:
         """Captures such an element's depth and itself. With ``nested``, the search goes on inside it, not after it."""
-        wanted = [("class", rf'(?:[^"]*\s)??{re.escape(word)}[\s"]') for word in self.classes.split()]
+        words = [rf'{re.escape(word)}[\s"]' for word in self.classes.split()]
+        wanted = [("class", f"(?:(?!{word}){_OTHER_CLASS})*+{word}") for word in words]
         if self.having:
             wanted.append((self.having[0], f'{re.escape(self.having[1])}"'))
-        tests = "".join(f"(?={_up_to_value(name)}{value})" for name, value in wanted) or "(?=[ >])"
-        element = "([^>]*>)" if self.tag in VOID_TAGS else rf"((?:[^<]++|<(?!/{self.tag}\1>))*+)"
+        tests = "".join(f"(?= )(?={_up_to_value(name)}{value})" for name, value in wanted) or "(?=[ >])"
+        up_to_end_tag = _text_and_tags(rf"(?!/{self.tag}\1>)")
+        element = "([^>]*>)" if self.tag in VOID_TAGS else f"({up_to_end_tag})"
         return f"<{self.tag}(/-?[0-9]++|){tests}" + (f"(?={element})" if nested else element)
 
 
+def _text_and_tags(passed: str) -> str:
+    """Matches up to the first ``<`` that isn't followed by ``passed``, and never gives any of it back.
+
+    Only the groups are possessive: Java reads ``[^<]*`` in one loop, but ``[^<]*+`` with several calls per character.
+    """
+    return f"(?>[^<]*(?:<{passed}[^<]*)*+)"
+
+
 def _up_to_value(name: str) -> str:
     return f'(?:(?! {name}=) [^ =>]+(?:="[^"]*")?)*+ {name}="'
 
@@ -55,7 +65,8 @@ def tidy_markup(html: Column, wanted: Iterable[Element] | None = None) -> Column
     Naming all kinds of elements that will be ``wanted`` saves looking at other tags.
     """
     names = _ANY_NAME if wanted is None else "|".join(sorted({element.tag for element in wanted} - set(VOID_TAGS)))
-    nested_tag = f"<({names}){_OPENS_AGAIN}"
+    other_tags = _text_and_tags(r"(?!/?\1[ >])")
+    nested_tag = rf"<({names})(?=[ >]{other_tags}<\1)"
 
     def numbered(page: Column) -> Column:
         return F.aggregate(F.array_distinct(F.regexp_extract_all(page, F.lit(nested_tag))), page, _with_depths)
@@ -87,7 +98,8 @@ def browser_form(html: Column) -> Column:
             .when(piece.rlike(rf"\A{_TAG}"), _tidy_tag(piece))
             .otherwise(piece),
         )
-        return F.when(visible.rlike(_UNTIDY), F.array_join(rewritten, "")).otherwise(visible)
+        untidy = visible.rlike(rf"\A{_text_and_tags(_TIDY)}<")
+        return F.when(untidy, F.array_join(rewritten, "")).otherwise(visible)
 
     return let(F.regexp_replace(html, _HIDDEN, ""), tidy)
 
@@ -114,7 +126,10 @@ def find_all(markup: Column | str, *path: Element, outermost: bool = False) -> C
 
 def find_first(markup: Column | str, *path: Element) -> Column:
     """The first element that ``find_all`` finds, or null."""
-    return F.get(find_all(markup, *path, outermost=True), 0)
+    if len(path) > 1:
+        return F.get(find_all(markup, *path, outermost=True), 0)
+    # This stops at the first match. An element holds at least the rest of its tag, so empty means that there is none.
+    return let(F.regexp_extract(markup, path[0].pattern(nested=False), 2), lambda found: F.when(found != "", found))
 
 
 def attribute(element: Column | str, name: str) -> Column:

@@ -12,6 +12,7 @@ from shelfwatch.functions.entities import decode_entities
 from shelfwatch.functions.markup import Element, attribute, find_all, find_first, text, tidy_markup, trimmed_text
 from shelfwatch.plans.intake.admission import admit_pages
 from shelfwatch.plans.intake.pages import card_records, facet_labels, scan_pages, scanned_records
+from tests.compare import assert_same_rows
 from tests.made_up import card, frame, page
 
 
@@ -84,6 +85,26 @@ def test_an_attribute_is_the_elements_own(spark):
     assert evaluate(spark, lambda html: attribute(find_first(tidy_markup(html), Element("p")), "id"), cases) == cases
 
 
+def test_a_class_is_found_as_a_whole_word_in_the_first_element_that_has_it(spark):
+    cases = {
+        '<p>0</p><p class="b a">1</p><p class="a b">2</p>': "1",
+        '<p class=" ab\ta\n\nb ">1</p>': "1",
+        '<p class="' + "x " * 50_000 + 'a b">1</p>': "1",
+        '<p class="a b"></p><p class="a b">2</p>': "",
+        '<p class="a\xa0b">1</p><p class="a-x b">2</p><p class="a" title=" b ">3</p>': None,
+        "": None,
+        None: None,
+    }
+    assert evaluate(spark, lambda html: text(find_first(tidy_markup(html), Element("p", "a b"))), cases) == cases
+
+
+def test_null_and_empty_pages_give_no_cards_and_repeats_stay(spark):
+    repeated = page(card("A"), card("A"), card("B", name="", without="id"))
+    pages = frame(spark, "result_pages", *({"html": html, "keyword": None} for html in (None, "", repeated, repeated)))
+    cards = card_records(pages).select("card_no", "keyword", "sku_id", "product")
+    assert_same_rows(cards, [(0, None, "A", "Thé"), (1, None, "A", "Thé"), (2, None, None, "")] * 2)
+
+
 def test_deep_long_and_unclosed_elements_are_read_whole(spark):
     deep = "<div>" * 20_000 + "a" + "</div>" * 20_000
     cases = {

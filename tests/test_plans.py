@@ -43,6 +43,16 @@ def test_intake_neither_shuffles_nor_leaves_the_jvm(plan, name):
     assert not re.search("Exchange|Python|Pandas|InArrow", plan(name))
 
 
+def test_a_card_is_searched_only_up_to_its_title(plan):
+    title_search = r"(regexp_\w+)\(lambda [\w#]+, <div[^,]*card__title"
+    assert set(re.findall(title_search, plan("extract_product_cards"))) == {"regexp_extract"}
+
+
+def test_only_texts_with_an_ampersand_are_cut_up_for_decoding(plan):
+    text = plan("extract_product_cards")
+    assert len(re.findall(r"CASE WHEN Contains\(lambda [\w#]+, &\)", text)) == text.count("[^&]+|&") > 0
+
+
 @pytest.mark.parametrize("name", ["top_skus_per_keyword", "listing_audit_sample", "stream_price_tracker"])
 def test_leading_rows_are_picked_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan(name))
