stream_page_extraction: number tags only on deep or broken pages

Symptom: Streaming 21,447 pages took 46.8 CPU seconds, nearly all in the stage that parses them.
Evidence: Timing each step showed that over a third of the parsing went into preparing a page. Every page was searched for nested tags, split at each div, given depths and joined again, although its tags already paired up.
Fix: One pass now tests whether a page's tags pair up within 32 levels, and on such a page the patterns step over inner pairs themselves. Deeper or broken pages are numbered as before, so elements of any depth are still read whole and all page queries return the same rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1632 -> 1150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 137 -> 88 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7410 -> 4831 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 396 -> 243 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1546 -> 1116 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 133 -> 91 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -1,7 +1,8 @@
 """Finding elements, attributes and text in HTML with Spark's regular expression functions.
 
-A page goes through ``tidy_markup`` first. After that every tag is written the way a browser writes it, and tags
-that nest in their own kind carry their depth, so that a pattern finds the right end tag however deep an element is.
+A page goes through ``tidy_markup`` first. After that every tag is written the way a browser writes it, and a pattern
+finds the right end tag however deep an element is: on an ordinary page it steps over inner pairs of tags, and on a
+very deep or broken one the tags that nest in their own kind carry their depth.
 A found element is a string that runs from just after its tag name to its end tag, such as
 `` id="7"><b>Tea</b>``, and can be searched in turn.
 """
@@ -19,6 +20,9 @@ from shelfwatch.functions.entities import decode_entities
 # The elements of HTML that have no content and no end tag.
 VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
+# Patterns step over pairs of tags down to this depth. Deeper pages give the same results, but are numbered first.
+_UNNUMBERED_DEPTH = 32
+
 _HIDDEN = r"(?is)<(?:!--.*?(?:-->|\z)|s(cript|tyle)[\s>].*?(?:</s\1\s*>|\z))"
 _TIDY = r"""(?:!|/?[a-z][a-z0-9-]*(?: [a-z][\w:-]*="[^"<>]*")*+>)"""
 _TAG = r"""</?[a-zA-Z](?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+>"""
@@ -42,7 +46,7 @@ class Element:
         if self.having:
             wanted.append((self.having[0], f'{re.escape(self.having[1])}"'))
         tests = "".join(f"(?= )(?={_up_to_value(name)}{value})" for name, value in wanted) or "(?=[ >])"
-        up_to_end_tag = _text_and_tags(rf"(?!/{self.tag}\1>)")
+        up_to_end_tag = _pairs(self.tag) + _text_and_tags(rf"(?!/{self.tag}\1>)")
         element = "([^>]*>)" if self.tag in VOID_TAGS else f"({up_to_end_tag})"
         return f"<{self.tag}(/-?[0-9]++|){tests}" + (f"(?={element})" if nested else element)
 
@@ -55,23 +59,35 @@ def _text_and_tags(passed: str) -> str:
     return f"(?>[^<]*(?:<{passed}[^<]*)*+)"
 
 
+def _pairs(names: str, depth: int = _UNNUMBERED_DEPTH) -> str:
+    """Matches for as long as the tags of these ``names`` come in unnumbered pairs, at most ``depth`` in each other."""
+    other_tag = f"(?!/?(?:{names})[ />])"
+    if depth == 0:
+        return _text_and_tags(other_tag)
+    # Captures slow every search, and a single name needs none to be repeated in the end tag.
+    name, same_name = (names, names) if names.isalnum() else (f"(?<name{depth}>{names})", rf"\k<name{depth}>")
+    return _text_and_tags(f"(?:{other_tag}|{name}[ >]{_pairs(names, depth - 1)}</{same_name}>)")
+
+
 def _up_to_value(name: str) -> str:
     return f'(?:(?! {name}=) [^ =>]+(?:="[^"]*")?)*+ {name}="'
 
 
 def tidy_markup(html: Column, wanted: Iterable[Element] | None = None) -> Column:
-    """The page as ``find_all`` needs it: ``browser_form`` with depths on nested tags: ``<p/0><p/1></p/1></p/0>``.
+    """The page as ``find_all`` needs it: ``browser_form``, and if need be with depths: ``<p/0><p/1></p/1></p/0>``.
 
+    Only a page whose tags don't pair up, or lie deeper than a pattern follows, pays for having them numbered.
     Naming all kinds of elements that will be ``wanted`` saves looking at other tags.
     """
     names = _ANY_NAME if wanted is None else "|".join(sorted({element.tag for element in wanted} - set(VOID_TAGS)))
     other_tags = _text_and_tags(r"(?!/?\1[ >])")
     nested_tag = rf"<({names})(?=[ >]{other_tags}<\1)"
 
-    def numbered(page: Column) -> Column:
-        return F.aggregate(F.array_distinct(F.regexp_extract_all(page, F.lit(nested_tag))), page, _with_depths)
+    def searchable(page: Column) -> Column:
+        numbered = F.aggregate(F.array_distinct(F.regexp_extract_all(page, F.lit(nested_tag))), page, _with_depths)
+        return F.when(page.rlike(rf"\A{_pairs(names)}\z"), page).otherwise(numbered)
 
-    return let(browser_form(html), numbered)
+    return let(browser_form(html), searchable)
 
 
 def _with_depths(page: Column, tag: Column) -> Column:

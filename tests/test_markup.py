@@ -29,7 +29,8 @@ def random_tree(rng, depth=0):
     return node
 
 
-def test_paths_find_what_a_walk_of_the_tree_finds(spark):
+@pytest.mark.parametrize("stray_tag", ["", "</div>"], ids=["paired", "broken"])
+def test_paths_find_what_a_walk_of_the_tree_finds(spark, stray_tag):
     def walk(node, inside):
         classes = node.get("class", "").split()
         if inside and node.tag == "div" and "b" in classes:
@@ -39,7 +40,7 @@ def test_paths_find_what_a_walk_of_the_tree_finds(spark):
 
     rng = random.Random(3)
     trees = [random_tree(rng) for _ in range(300)]
-    expected = {ElementTree.tostring(tree, "unicode", "html"): list(walk(tree, False)) for tree in trees}
+    expected = {stray_tag + ElementTree.tostring(tree, "unicode", "html"): list(walk(tree, False)) for tree in trees}
     path = (Element("div", "a"), Element("div", "b"))
     assert evaluate(spark, lambda html: F.transform(find_all(tidy_markup(html), *path), text), expected) == expected
 
@@ -55,6 +56,22 @@ def test_tags_are_rewritten_the_way_a_browser_writes_them(spark):
     assert evaluate(spark, tidy_markup, cases) == cases
 
 
+def test_tags_that_pair_up_are_not_numbered(spark):
+    paired = '<div id="a"><div><p>x<br></p></div><div></div></div>'
+    cases = {paired: paired, "<p><p></p>": "<p/0><p/1></p/1>", "": "", None: None}
+    assert evaluate(spark, tidy_markup, cases) == cases
+
+
+def test_an_element_ends_at_its_own_end_tag_at_any_depth_and_among_broken_tags(spark):
+    cases = {f"<div>a{'<div>' * depth}b{'</div>' * depth}c</div>d": "abc" for depth in range(70)} | {
+        "<div>a<p><div>b</p></div>c</div>d": "abc",
+        '<div>a<div>b</div id="x">c</div>d': "abc",
+        "<div>a<p><div>b</div>c</div>d": "abc",
+        "<div>a<div>b</div>c": "abc",
+    }
+    assert evaluate(spark, lambda html: text(find_first(tidy_markup(html), Element("div"))), cases) == cases
+
+
 def test_entities_are_decoded_once(spark):
     cases = {
         "&amp;lt; &nbsp;&quot;&apos;": "&lt; \xa0\"'",
