stream_page_extraction: don't copy a page to each of its cards

Symptom: Long result pages with many cards ran a task out of memory, since the cost of a page grew with its size times its cards.
Evidence: The plan carried html through the explode of the cards and dropped it only afterwards. Spark holds all rows of one page at once, and the heap ran out where it copied them.
Fix: Drop the html before the explode whenever the page has cards. Pages without records still keep it for quarantine.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1632 -> 1150 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 137 -> 88 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 7410 -> 4831 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 396 -> 243 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1546 -> 1116 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 133 -> 91 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -173,10 +173,12 @@ def _read_cards(pages: DataFrame, cards: Column, shop_url: str, *keep: str) -> D
         F.coalesce(ticked_label, F.lit(UNKNOWN_BRAND)).alias("brand"),
         time_text("run_time").alias("create_time"),
     )
+    # Dropped before the cards get rows, or a task would hold a copy of the whole page for each of them.
+    with_cards = with_cards.withColumn("html", F.expr("if(size(cards) > 0, NULL, html)"))
     stars = first_capture(trimmed_text(find_first("card.rating", *STARS_TEXT)), STARS_PATTERN)
     return with_cards.select("*", F.posexplode_outer("cards").alias("card_no", "card")).select(
         *page_columns,
-        F.expr("if(card_no IS NULL, html, NULL) AS html"),
+        "html",
         "card_no",
         "brand",
         attribute("card.article", "id").alias("sku_id"),

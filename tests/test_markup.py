@@ -178,6 +178,13 @@ def test_an_extra_image_shifts_paired_lists_but_not_cards(spark):
     assert card_records(pages).where("sku_id = 'B'").first().img_url == "/B.jpg?a&b"
 
 
+def test_only_pages_without_records_keep_their_html(spark):
+    barren = [None, "", page(), page(), page(card(without="price"))]
+    pages = frame(spark, "result_pages", *({"html": html} for html in [*barren, page(card(), card())]))
+    expected = [*((None, html) for html in barren), (0, None), (1, None)]
+    assert_same_rows(scan_pages(pages).select("card_no", "html"), expected)
+
+
 def test_unusable_pages_and_cards_are_quarantined(spark, store):
     htmls = [None, page(), page(card(), card(without="price")), page(card("A"), card("B", price="?"))]
     pages = frame(spark, "result_pages", *({"page_id": number, "html": html} for number, html in enumerate(htmls)))

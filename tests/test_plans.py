@@ -48,6 +48,13 @@ def test_a_card_is_searched_only_up_to_its_title(plan):
     assert set(re.findall(title_search, plan("extract_product_cards"))) == {"regexp_extract"}
 
 
+def test_a_page_is_not_copied_to_the_row_of_each_card(plan):
+    text = plan("extract_listing_records")
+    html = re.search(r"FileScan parquet .*?(html#\d+)", text)[1]
+    (copied,) = re.findall(r"Generate posexplode\(cards#\d+\), \[(.*?)\]", text)
+    assert html not in copied.split(", ")
+
+
 def test_only_texts_with_an_ampersand_are_cut_up_for_decoding(plan):
     text = plan("extract_product_cards")
     assert len(re.findall(r"CASE WHEN Contains\(lambda [\w#]+, &\)", text)) == text.count("[^&]+|&") > 0
